@@ -40,26 +40,26 @@ def write_lifecycle_report(
 
         in_family = run.step(family.select_family, holdings, family_text)
         run.table("family_describe", family.describe_units, in_family)
-        run.table("family_volume", family.volume_by_date, in_family)
+        run.table("family_volume", family.volume_by_date, in_family, is_sorted=True)
         run.table("family_extremes", family.unit_extremes, in_family)
 
         moves = run.table("fund_flows", flows.fund_flows, positions)
         per_client = run.table("funds_per_client", clients.funds_per_client, positions)
-        combinations = run.table("fund_combinations", portfolios.fund_combinations, positions)
+        combinations = run.table("fund_combinations", portfolios.fund_combinations, positions, is_sorted=True)
         run.table("clients_per_fund", clients.clients_per_fund, positions)
         run.table("clients_per_fund_month", clients.clients_per_fund_month, positions)
         run.table("churn_by_fund_month", retention.churn_by_fund_month, positions)
         run.table("retention_by_fund_month", retention.retention_by_fund_month, positions)
         run.table("acquisition_by_month", retention.acquisition_by_month, positions, cutoff)
         run.table("acquisition_by_fund_month", retention.acquisition_by_fund_month, positions, cutoff)
-        run.table("top_acquisition_funds", retention.top_acquisition_funds, positions, cutoff)
+        run.table("top_acquisition_funds", retention.top_acquisition_funds, positions, cutoff, is_sorted=True)
 
         run.table("client_profiles", clients.client_profiles, movements)
         run.table("churn_by_month", retention.churn_by_month, movements)
         run.table("funds_per_client_kpis", clients.funds_per_client_kpis, per_client)
         run.table("clients_with_most_funds", clients.clients_with_most_funds, per_client)
         run.table("combination_count", portfolios.combination_count, combinations)
-        run.table("flow_matrix", flows.flow_matrix, moves)
+        run.table("flow_matrix", flows.flow_matrix, moves, is_sorted=True)
     return run.result()
 
 

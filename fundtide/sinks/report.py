@@ -67,10 +67,19 @@ class Report:
 
     def read_csv(self, table_name: str, like: DataFrame) -> DataFrame:
         """Read an export back with the columns of the table `like`. Months stay text."""
-        reader = self.spark.read.schema(_as_exported(like).schema)
+        # With the default null marker, quoted empty text would be read as null too.
+        reader = self.spark.read.schema(_as_exported(like).schema).option("nullValue", "\0")
         return reader.csv(f"{self.csv_path}/{_checked(table_name)}", multiLine=True, **_CSV_FORMAT)
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """A table read from a report, in the order in which it was written.
+
+    Spark reads the largest file of a table first, so a plain read does not keep that order.
+    """
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def count_rows(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """One row per `table_name`, with its number of rows."""
     counts = (
