@@ -27,10 +27,10 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     every value two or three times. It leaves filters above a generator, so the columns are
     emitted through a one-row generator, which stays inside whole-stage code generation.
     """
-    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns.items())
-    names = dict.fromkeys([*rows.columns, *columns])
-    return rows.selectExpr("*", f"explode(array(named_struct({fields}))) AS _once").selectExpr(
-        *(f"_once.{name}" if name in columns else quoted(name) for name in names)
+    derived = derive(rows, **columns)
+    emitted = derived.selectExpr("*", f"explode(array(struct({', '.join(columns)}))) AS _once")
+    return emitted.selectExpr(
+        *(f"_once.{name}" if name in columns else quoted(name) for name in derived.columns)
     )
 
 
@@ -39,10 +39,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of `rows`. Input that is already split that far is left alone."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a small input by `keys` before costly work, if most cores would get none of it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
 @contextmanager

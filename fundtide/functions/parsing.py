@@ -24,7 +24,9 @@ def _matches(text: str, pattern: str) -> str:
 
 def strip(text: str) -> str:
     """`text` without leading and trailing white space, tabs and no-break spaces included."""
-    return f"btrim({text}, '{_WHITE_SPACE}')"
+    # Trimming by a set of characters is slow, and needless between two visible ASCII characters.
+    ends = (f"substr(binary({text}), {place}, 1) BETWEEN X'21' AND X'7E'" for place in (1, -1))
+    return f"if({' AND '.join(ends)}, {text}, btrim({text}, '{_WHITE_SPACE}'))"
 
 
 def parse_number(text: str) -> str:
@@ -32,9 +34,12 @@ def parse_number(text: str) -> str:
 
     `1 234,5` is 1234.5 and `1,234` is 1.234, while `1.234,5` and `5%` are not numbers.
     """
-    numeral = f"replace(replace({text}, ',', '.'), ' ', '')"
-    valid = _matches(numeral, _DECIMAL + r"(?:[eE][+-]?+\d++)?+")
-    return finite(f"double(if({valid}, {numeral}, NULL))")
+    dotted = f"replace({text}, ',', '.')"
+    numeral = f"replace({dotted}, ' ', '')"
+    # Nearly all values are plain, and testing for that first takes less than half the time.
+    is_plain = _matches(text, r"-?\d+(?:[.,]\d*|)")
+    is_numeral = _matches(numeral, _DECIMAL + r"(?:[eE][+-]?+\d++)?+")
+    return finite(f"double(CASE WHEN {is_plain} THEN {dotted} WHEN {is_numeral} THEN {numeral} END)")
 
 
 def parse_whole_number(text: str) -> str:
@@ -54,14 +59,12 @@ def parse_whole_number(text: str) -> str:
     )
 
 
-def _compact_as_iso(text: str) -> str:
-    return f"concat(substr({text}, 1, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7, 2))"
-
-
 def parse_compact_date(text: str) -> str:
     """A real day written as exactly eight digits, `yyyyMMdd`."""
-    valid = _matches(text, _YEAR + r"\d{4}")
-    return f"try_cast(if({valid}, {_compact_as_iso(text)}, NULL) AS DATE)"
+    is_plausible = _matches(text, _YEAR + r"(?:0[1-9]|1[0-2])(?!00)\d\d")
+    digits = f"int(if({is_plausible}, {text}, NULL))"
+    month, day = f"make_date({digits} DIV 10000, {digits} DIV 100 % 100, 1)", f"{digits} % 100"
+    return f"if({day} <= day(last_day({month})), date_add({month}, {day} - 1), NULL)"
 
 
 def parse_date(text: str) -> str:
@@ -73,9 +76,10 @@ def parse_date(text: str) -> str:
     is_compact = _matches(day, _YEAR + r"\d{4}")
     is_iso = _matches(day, _YEAR + rf"-\d\d-\d\d(?:[ T]{_TIME_OF_DAY})?")
     is_month_first = _matches(day, r"\d\d?/\d\d?/" + _YEAR)
+    dashed = f"concat_ws('-', substr({day}, 1, 4), substr({day}, 5, 2), substr({day}, 7, 2))"
     month_and_day = f"replace(substring_index({day}, '/', 2), '/', '-')"
     return (
-        f"try_cast(CASE WHEN {is_compact} THEN {_compact_as_iso(day)} "
+        f"try_cast(CASE WHEN {is_compact} THEN {dashed} "
         f"WHEN {is_iso} THEN substr({day}, 1, 10) "
         f"WHEN {is_month_first} THEN concat(substr({day}, -4), '-', {month_and_day}) END AS DATE)"
     )

@@ -66,7 +66,9 @@ class MergedTable:
         version = self._state.get("version", 0) + 1
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         written = Folder(self.spark, f"{self.path}/data/{folder}")
-        derive(rows, part=part_of).write.partitionBy("part").parquet(written.path)
+        # Rebalancing gives small parts one file each and still splits a large one over many tasks.
+        by_part = derive(rows, part=part_of).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(written.path)
 
         kept = {part: place for part, place in self._state["parts"].items() if part not in parts}
         fresh = {name.removeprefix("part="): folder for name in written.names("part=*")}
