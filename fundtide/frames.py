@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,17 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*named)
 
 
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Like `aggregate`, for a result that is joined on `keys` to a table where one key may be hot.
+
+    Adaptive execution only splits a hot join key if both sides come straight from a shuffle, and
+    a plain aggregate on the join keys is fused with the join. Grouping by their hash as well gives
+    the result a shuffle of its own, whose measured size also decides whether it is broadcast.
+    """
+    hashed = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
+    return aggregate(hashed, ["_hash", *keys], **aggregates).drop("_hash")
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -43,13 +53,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a small input by `keys` before costly work, if most cores would get none of it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

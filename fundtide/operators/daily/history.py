@@ -69,7 +69,10 @@ def keep_last(rows: DataFrame) -> DataFrame:
     """
     key = [name for name in KEY if name in rows.columns]
     rest = ", ".join(quoted(name) for name in rows.columns if name not in key)
-    winners = aggregate(rows, key, _last=f"max_by(struct({rest}), struct({', '.join(ORIGIN)}))")
+    last = f"max_by(struct({rest}), struct({', '.join(ORIGIN)}))"
+    # Spark sorts for this aggregate, which is quicker on a leading hash than on the key's text.
+    hashed = derive(rows, _hash=f"xxhash64({', '.join(key)})")
+    winners = aggregate(hashed, ["_hash", *key], _last=last)
     return winners.selectExpr(
         *(name if name in key else f"_last.{quoted(name)}" for name in rows.columns)
     )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate
+from fundtide.frames import aggregate, aggregate_for_join
 from fundtide.functions.numbers import comparable
 from fundtide.operators import tiles
 from fundtide.operators.daily.correlation import CorrelatedTile, ReturnSeries
@@ -67,7 +67,7 @@ def _search_by_landmarks(series: ReturnSeries, funds: DataFrame, min_shared_days
     lists = checkpoint(nearest.where(f"choice <= {_SEARCHED_UNDER}"))
 
     # A landmark that attracts many funds gets more tiles; nobody is dropped from its list.
-    sizes = aggregate(
+    sizes = aggregate_for_join(
         lists,
         ["landmark"],
         row_blocks=f"int(count(*) DIV {series.block_size}) + 1",

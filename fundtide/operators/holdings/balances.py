@@ -12,6 +12,8 @@ from fundtide.sources.holdings_csv import COLUMNS
 POSITION = ("client_id", "fund")
 SNAPSHOT = (*POSITION, "snapshot_date")
 
+_SNAPSHOT_DATE = parse_compact_date("string(fecha_contenido)")
+
 # Why a line is rejected when that field is unreadable. The first reason that applies is given.
 _REASONS = {
     "snapshot_date": "bad_date",
@@ -26,7 +28,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         lines,
         client_id=parse_whole_number("string(nuc)"),
         fund=f"nullif({strip('des_produto')}, '')",
-        snapshot_date=parse_compact_date("string(fecha_contenido)"),
+        snapshot_date=_SNAPSHOT_DATE,
         units=parse_number("string(nr_unidades)"),
     )
 
@@ -36,6 +38,12 @@ def clean_lots(lines: DataFrame) -> DataFrame:
     return _parse(lines).select(*SNAPSHOT, "units").dropna()
 
 
+def snapshot_dates(lines: DataFrame) -> DataFrame:
+    """Each readable `snapshot_date` of the lines once, without reading their other fields."""
+    texts = lines.select("fecha_contenido").distinct()
+    return derive_once(texts, snapshot_date=_SNAPSHOT_DATE).select("snapshot_date").dropna()
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that `clean_lots` drops, unchanged, each with its `reason`."""
     cases = " ".join(f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in _REASONS.items())

@@ -20,8 +20,10 @@ def approx_client_counts(holdings: DataFrame, precision: int = 14) -> DataFrame:
         ["month", "fund"],
         sketch=f"hll_sketch_agg(client_id, {precision:d})",
     )
-    estimate = F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_clients")
-    return sketches.cube("month", "fund").agg(estimate).where("approx_clients > 0")
+    merged = sketches.cube("month", "fund").agg(F.hll_union_agg("sketch").alias("sketch"))
+    # The estimate of a sketch that was never merged depends on the order of its input.
+    estimated = derive(merged, approx_clients="hll_sketch_estimate(hll_union(sketch, sketch))")
+    return estimated.where("approx_clients > 0").drop("sketch")
 
 
 def approx_unit_quantiles(holdings: DataFrame, rank_error: float = 0.002) -> DataFrame:

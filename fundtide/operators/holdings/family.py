@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def select_family(rows: DataFrame, text: str = DEFAULT_FAMILY, column: str = "fu
 
     With `column` it also applies to raw lines, which spares parsing those of other funds.
     """
-    return rows.where(F.lower(column).contains(F.lower(F.lit(text))))
+    either_case = (f"[{re.escape(letter.lower() + letter.upper())}]" for letter in text)
+    return rows.where(F.col(column).rlike("".join(either_case)))
 
 
 def describe_units(holdings: DataFrame) -> DataFrame:

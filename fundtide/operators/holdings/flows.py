@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, aggregate_for_join
 from fundtide.operators.graphs import page_rank
 from fundtide.storage import checkpoint
 
@@ -23,7 +23,7 @@ def _changes(positions: DataFrame) -> DataFrame:
     Each position is compared with the months in which its client was seen at all. A client's
     funds are never gathered in one place, however many there are.
     """
-    seen = aggregate(
+    seen = aggregate_for_join(
         positions.selectExpr("client_id", "explode(months) AS month"),
         ["client_id"],
         seen="sort_array(collect_set(month))",
@@ -41,7 +41,7 @@ def _changes(positions: DataFrame) -> DataFrame:
 
 
 def _switches(changes: DataFrame) -> DataFrame:
-    steps = aggregate(
+    steps = aggregate_for_join(
         changes,
         _STEP,
         from_fund="max(if(is_exit, fund, NULL))",

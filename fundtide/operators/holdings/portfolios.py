@@ -11,10 +11,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive
 from fundtide.operators import tiles
 from fundtide.operators.holdings.balances import POSITION
-from fundtide.operators.holdings.clients import clients_per_fund, funds_per_client
+from fundtide.operators.holdings.clients import funds_per_client
 from fundtide.storage import checkpoint
 
 # Portfolios up to this size have their pairs listed; larger ones go through matrix products.
@@ -27,6 +27,10 @@ def _portfolios(positions: DataFrame) -> DataFrame:
     return aggregate(positions, ["client_id"], funds="sort_array(collect_list(fund))")
 
 
+def _fund_sizes(positions: DataFrame) -> DataFrame:
+    return aggregate_for_join(positions, ["fund"], clients="count(*)")
+
+
 def _combinations(positions: DataFrame) -> DataFrame:
     return aggregate(_portfolios(positions).where("size(funds) > 1"), ["funds"], count="count(*)")
 
@@ -92,7 +96,7 @@ def fund_pair_overlap(
     else:
         counts = _narrow_overlaps(positions)
 
-    sizes = clients_per_fund(positions)
+    sizes = _fund_sizes(positions)
     return (
         aggregate(counts, ["fund_1", "fund_2"], shared_clients="sum(count)")
         .join(sizes.toDF("fund_1", "clients_1"), "fund_1")
@@ -119,7 +123,7 @@ def frequent_fund_sets(
     positions = checkpoint(positions.select(*POSITION))
     clients = positions.select("client_id").distinct().count()
     needed = max(min_clients, math.ceil(Fraction(str(min_share)) * clients), 1)
-    common = clients_per_fund(positions).where(f"unique_clients >= {needed}")
+    common = _fund_sizes(positions).where(f"clients >= {needed}")
     baskets = _portfolios(positions.join(common, "fund", "left_semi")).where("size(funds) > 1")
     baskets = checkpoint(baskets.select("funds"))
 

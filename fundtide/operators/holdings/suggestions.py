@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive
 from fundtide.functions.calendar import month_of
 from fundtide.operators.holdings.flows import switch_routes
 from fundtide.operators.ordering import number_rows
@@ -54,7 +54,8 @@ def learn_rules(known: DataFrame) -> DataFrame:
     """The `confidence` with which `to_fund` follows `from_fund`."""
     evidence = _successions(known).union(switch_routes(known))
     cases = checkpoint(aggregate(evidence, ["from_fund", "to_fund"], cases="sum(cases)"))
-    rules = cases.join(aggregate(cases, ["from_fund"], total="sum(cases)"), "from_fund").selectExpr(
+    totals = aggregate_for_join(cases, ["from_fund"], total="sum(cases)")
+    rules = cases.join(totals, "from_fund").selectExpr(
         "from_fund", "to_fund", f"cases / (total + {_SMOOTHING}) AS confidence"
     )
     return rules.where(f"confidence >= {_MIN_CONFIDENCE}")
@@ -78,8 +79,9 @@ def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0
     known = hold_out_months(positions, months_held_out)
     offered = _funds_on_offer(known)
     places = offered.select("fund", "place")
-    clients = aggregate(known, ["client_id"], held="count(*)", is_current="bool_or(is_current)")
-    clients = clients.where("is_current")
+    clients = aggregate_for_join(
+        known, ["client_id"], held="count(*)", is_current="bool_or(is_current)"
+    ).where("is_current")
     portfolios = known.select("client_id", "fund").join(clients, "client_id", "left_semi")
 
     # Holding a fund votes for the funds that its rules lead to, and vetoes the fund itself.

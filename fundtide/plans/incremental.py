@@ -11,11 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, cached, derive
+from fundtide.frames import aggregate, derive
 from fundtide.functions.calendar import month_label, month_of
 from fundtide.operators.daily.history import FIELDS, MEASURES, ORIGIN, clean_lines, keep_last
 from fundtide.operators.daily.periods import Period
-from fundtide.operators.holdings.balances import SNAPSHOT, clean_lots
+from fundtide.operators.holdings.balances import SNAPSHOT, clean_lots, snapshot_dates
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, link_snapshots, tag_linked
 from fundtide.sinks.merged import MergedTable, distinct_parts
 
@@ -42,10 +42,9 @@ def merge_history(
 
     A stored row only gives way to a later origin, so a stale copy that arrives late is harmless.
     """
-    with cached(clean_lines(lines, period).select(*FIELDS, *ORIGIN)) as arrived:
-        months = distinct_parts(arrived, TRADE_MONTH)
-        merged = keep_last(history.read(months).unionByName(arrived))
-        history.replace(batch, months, merged, TRADE_MONTH)
+    arrived = clean_lines(lines, period).select(*FIELDS, *ORIGIN)
+    months = distinct_parts(arrived, TRADE_MONTH)
+    history.replace(batch, months, keep_last(history.read(months).union(arrived)), TRADE_MONTH)
     return months
 
 
@@ -59,26 +58,30 @@ def open_movements(spark: SparkSession, path: str) -> MergedTable:
     )
 
 
+def snapshot_months(lines: DataFrame) -> list[str]:
+    """The months that holdings lines are dated in, in order."""
+    return distinct_parts(snapshot_dates(lines), month_label("snapshot_date"))
+
+
 def merge_movements(
     movements: MergedTable, batch: int, lines: DataFrame, cutoff: date = DEFAULT_CUTOFF
 ) -> None:
     """Insert new snapshots, add late lines to stored ones, and revise the tags around both."""
-    with cached(clean_lots(lines)) as lots:
-        months = distinct_parts(lots, month_label("snapshot_date"))
-        reopened = [part for part in movements.parts if months and part >= months[0]]
-        stored = movements.read(reopened).select(*SNAPSHOT, "units", "previous_units")
-        summed = aggregate(
-            stored.unionByName(lots, allowMissingColumns=True),
-            SNAPSHOT,
-            units="sum(units)",
-            month=month_of("snapshot_date"),
-            stored_previous="max(previous_units)",
-        )
-        # The first reopened row of a position still follows a row that stays closed.
-        linked = derive(
-            link_snapshots(summed), previous_units="coalesce(previous_units, stored_previous)"
-        ).drop("stored_previous")
-        movements.replace(batch, reopened, tag_linked(linked, cutoff), _FOLLOWED_IN)
+    months = snapshot_months(lines)
+    reopened = [part for part in movements.parts if months and part >= months[0]]
+    stored = movements.read(reopened).select(*SNAPSHOT, "units", "previous_units")
+    summed = aggregate(
+        stored.unionByName(clean_lots(lines), allowMissingColumns=True),
+        SNAPSHOT,
+        units="sum(units)",
+        month=month_of("snapshot_date"),
+        stored_previous="max(previous_units)",
+    )
+    # The first reopened row of a position still follows a row that stays closed.
+    linked = derive(
+        link_snapshots(summed), previous_units="coalesce(previous_units, stored_previous)"
+    ).drop("stored_previous")
+    movements.replace(batch, reopened, tag_linked(linked, cutoff), _FOLLOWED_IN)
 
 
 def arrival_batches(

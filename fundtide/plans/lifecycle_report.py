@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,13 @@ from fundtide.plans.ingest import holdings_lines
 from fundtide.sinks.refresh import Refresh, WrittenReport
 from fundtide.sinks.report import Report
 from fundtide.sources.holdings_csv import chunk_folder
-from fundtide.storage import checkpoint
+from fundtide.storage import stage
 
 DEFAULT_NAME = "client_lifecycle"
 
 
 def write_lifecycle_report(
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     report: Report,
     *,
     cutoff: date = DEFAULT_CUTOFF,
@@ -28,15 +29,15 @@ def write_lifecycle_report(
     refresh_id: str | None = None,
     with_csv: bool = True,
 ) -> WrittenReport:
-    """Write all tables, also empty ones, from holdings lines.
+    """Write all tables, also empty ones, from the holdings lines that `read_lines` gives.
 
-    The lines are parsed once. Every other table is built from the smallest stored result that
-    holds what it needs. See `Refresh` for resuming a stopped run by its `refresh_id`.
+    The lines are read once, or not at all when a stopped run is resumed by its `refresh_id` (see
+    `Refresh`). Every other table is built from the smallest stored result that has what it needs.
     """
     with Refresh(report, refresh_id, with_csv) as run:
-        holdings = run.table("prepare_holdings", prepare_holdings, lines)
+        holdings = run.table("prepare_holdings", lambda: prepare_holdings(read_lines()))
         movements = run.table("tag_movements", tag_movements, holdings, cutoff)
-        positions = run.step(lambda stored: checkpoint(list_positions(stored)), holdings)
+        positions = run.step(lambda stored: stage(list_positions(stored)), holdings)
 
         in_family = run.step(family.select_family, holdings, family_text)
         run.table("family_describe", family.describe_units, in_family)
@@ -75,8 +76,10 @@ def run_lifecycle_report(
     refresh_id: str | None = None,
 ) -> WrittenReport:
     """Turn one holdings CSV file, or a folder of them, into the report `output_dir`/`name`."""
-    report, cutoff = Report(spark, output_dir, name), as_date(cutoff)
-    lines = holdings_lines(chunk_folder(spark, input_path, pattern))
     return write_lifecycle_report(
-        lines, report, cutoff=cutoff, family_text=family_text, refresh_id=refresh_id
+        lambda: holdings_lines(chunk_folder(spark, input_path, pattern)),
+        Report(spark, output_dir, name),
+        cutoff=as_date(cutoff),
+        family_text=family_text,
+        refresh_id=refresh_id,
     )

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtide.frames import spread
 from fundtide.operators.daily.correlation import ReturnSeries, pack_returns
 from fundtide.operators.daily.evolution import requested_funds
 from fundtide.operators.daily.history import KEY, MEASURES, ORIGIN, consolidate
@@ -33,7 +34,8 @@ def history(
     period: Period = STANDARD_PERIOD,
 ) -> DataFrame:
     """The history, reading and parsing only the given measures."""
-    return consolidate(daily_lines(spark, data_dir).selectExpr(*ORIGIN, *KEY, *measures), period)
+    lines = daily_lines(spark, data_dir).selectExpr(*ORIGIN, *KEY, *measures)
+    return consolidate(spread(lines, *ORIGIN), period)
 
 
 def return_series(spark: SparkSession, data_dir: str) -> ReturnSeries:

@@ -37,6 +37,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: smaller for large results, and read column by column."""
+    spark = rows.sparkSession
+    path = work_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 class Folder:
     """Small text files under one path, on any file system that Spark can write to."""
 

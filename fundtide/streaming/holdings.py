@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, cached, derive
+from fundtide.frames import aggregate, derive
 from fundtide.functions.calendar import month_label, month_of
 from fundtide.operators.holdings.balances import POSITION, SNAPSHOT, clean_lots, sum_lots
 from fundtide.operators.holdings.movements import (
@@ -15,7 +15,8 @@ from fundtide.operators.holdings.movements import (
     link_snapshots,
     tag_linked,
 )
-from fundtide.sinks.merged import MergedTable, distinct_parts
+from fundtide.plans.incremental import snapshot_months
+from fundtide.sinks.merged import MergedTable
 from fundtide.streaming.runner import StreamJob
 
 _MONTH = month_label("month")
@@ -68,10 +69,8 @@ class FundMonthHolders(StreamJob):
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         held = clean_lots(rows).selectExpr(f"{month_of('snapshot_date')} AS month", *POSITION)
-        with cached(held) as arrived:
-            months = distinct_parts(arrived, _MONTH)
-            holders = self.holders.read(months).unionByName(arrived).distinct()
-            self.holders.replace(batch, months, holders, _MONTH)
+        months = snapshot_months(rows)
+        self.holders.replace(batch, months, self.holders.read(months).union(held).distinct(), _MONTH)
         counts = aggregate(self.holders.read(months), ["month", "fund"], unique_clients="count(*)")
         self.counts.replace(batch, months, counts, _MONTH)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fundtide.operators.holdings import balances, suggestions
+from fundtide.operators.holdings import balances, estimates, suggestions
 from fundtide.operators.holdings.churn_model import predict_churn
 from fundtide.operators.holdings.segments import TRAITS, segment_clients
 from fundtide.queries import holdings, holdings_sql
@@ -37,6 +37,14 @@ def test_estimated_client_counts(spark, large_data_dir):
     assert found == pytest.approx(exact, rel=0.04, abs=1)
 
 
+def test_estimated_counts_ignore_repeats_and_order(spark):
+    lots = spark.range(50_000, numPartitions=1).selectExpr(
+        "id AS client_id", "'A' AS fund", "DATE '2024-01-31' AS snapshot_date"
+    )
+    shuffled = lots.union(lots).repartition(5)
+    assert_rows(estimates.approx_client_counts(shuffled), estimates.approx_client_counts(lots))
+
+
 def test_estimated_quartiles(spark, large_data_dir, book):
     found = holdings.approx_unit_quantiles(spark, large_data_dir).collect()
     by_fund = book.groupby("fund").units

@@ -58,7 +58,7 @@ def test_a_period_without_data_writes_nothing(spark, drop_folder, tmp_path, capl
 
 
 def test_every_table_of_the_lifecycle_report(spark, data_dir, report):
-    _, tables = write_lifecycle_report(read_table(spark, data_dir, "holding_lines"), report)
+    _, tables = write_lifecycle_report(lambda: read_table(spark, data_dir, "holding_lines"), report)
     assert len(tables) == 21
     for name in tables:
         assert_matches_sql(report.read(name), data_dir, getattr(holdings_sql, name.upper()))
