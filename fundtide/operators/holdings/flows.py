@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, aggregate_for_join
+from fundtide.frames import aggregate, aggregate_for_join, derive
 from fundtide.operators.graphs import page_rank
-from fundtide.storage import checkpoint
 
 # What stands at the open end of a move that is not a one-for-one switch.
 FROM_OUTSIDE = "(IN)"
@@ -37,18 +36,8 @@ def _changes(positions: DataFrame) -> DataFrame:
         "array_contains(months, seen[step - 1]) AS is_exit",
         "array_contains(months, seen[step]) AS is_entry",
     )
-    return steps.where("is_exit != is_entry")
-
-
-def _switches(changes: DataFrame) -> DataFrame:
-    steps = aggregate_for_join(
-        changes,
-        _STEP,
-        from_fund="max(if(is_exit, fund, NULL))",
-        to_fund="max(if(is_entry, fund, NULL))",
-        is_switch="count_if(is_exit) = 1 AND count_if(is_entry) = 1",
-    )
-    return steps.where("is_switch").drop("is_switch")
+    # Regrouping by step leaves Spark free to split the join for a client with very many funds.
+    return steps.where("is_exit != is_entry").repartition(*_STEP)
 
 
 def fund_flows(positions: DataFrame) -> DataFrame:
@@ -57,14 +46,19 @@ def fund_flows(positions: DataFrame) -> DataFrame:
     Exactly one exit with one entry is a switch between the two. Otherwise each exit goes to
     `(OUT)` and each entry comes from `(IN)`. A client's first and last month are not moves.
     """
-    changes = checkpoint(_changes(positions))
-    switches = _switches(changes)
-    others = changes.join(switches, _STEP, "left_anti").selectExpr(
-        *_STEP,
+    in_step = f"OVER (PARTITION BY {', '.join(_STEP)})"
+    changes = derive(
+        _changes(positions),
+        is_switch=f"count_if(is_exit) {in_step} = 1 AND count_if(is_entry) {in_step} = 1",
+        entered=f"max(if(is_entry, fund, NULL)) {in_step}",
+    )
+    return changes.where("is_exit OR NOT is_switch").selectExpr(
+        "client_id",
         f"if(is_exit, fund, '{FROM_OUTSIDE}') AS from_fund",
-        f"if(is_entry, fund, '{TO_OUTSIDE}') AS to_fund",
+        f"CASE WHEN is_entry THEN fund WHEN is_switch THEN entered ELSE '{TO_OUTSIDE}' END to_fund",
+        "from_month",
+        "to_month",
     )
-    return switches.union(others).select("client_id", *_ROUTE, "from_month", "to_month")
 
 
 def flow_matrix(flows: DataFrame) -> DataFrame:
@@ -74,7 +68,14 @@ def flow_matrix(flows: DataFrame) -> DataFrame:
 
 def switch_routes(positions: DataFrame) -> DataFrame:
     """The number of one-for-one `switches` from each fund to each other."""
-    return aggregate(_switches(_changes(positions)), _ROUTE, switches="count(*)")
+    steps = aggregate(
+        _changes(positions),
+        _STEP,
+        from_fund="max(if(is_exit, fund, NULL))",
+        to_fund="max(if(is_entry, fund, NULL))",
+        is_switch="count_if(is_exit) = 1 AND count_if(is_entry) = 1",
+    )
+    return aggregate(steps.where("is_switch"), _ROUTE, switches="count(*)")
 
 
 def fund_flow_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
