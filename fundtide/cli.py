@@ -41,7 +41,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> str:
-    rows = run_forecast_report(spark, args.input, args.output, args.funds, **_workbook_settings(args))
+    settings = _workbook_settings(args)
+    rows = run_forecast_report(spark, args.input, args.output, args.funds, **settings)
     return f"Forecast rows: {rows.count()}"
 
 

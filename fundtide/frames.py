@@ -49,7 +49,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def cores(rows: DataFrame) -> int:
+    """The number of tasks that the cluster of `rows` runs at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a small input by `keys` before costly work, if most cores would get none of it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    tasks = cores(rows)
+    return rows if 2 * rows.rdd.getNumPartitions() > tasks else rows.repartition(tasks, *keys)

@@ -39,7 +39,8 @@ def parse_number(text: str) -> str:
     # Nearly all values are plain, and testing for that first takes less than half the time.
     is_plain = _matches(text, r"-?\d+(?:[.,]\d*|)")
     is_numeral = _matches(numeral, _DECIMAL + r"(?:[eE][+-]?+\d++)?+")
-    return finite(f"double(CASE WHEN {is_plain} THEN {dotted} WHEN {is_numeral} THEN {numeral} END)")
+    valid = f"CASE WHEN {is_plain} THEN {dotted} WHEN {is_numeral} THEN {numeral} END"
+    return finite(f"double({valid})")
 
 
 def parse_whole_number(text: str) -> str:

@@ -96,5 +96,6 @@ def report_name(
 ) -> str | None:
     """The name of the report on one period's history, or None if that history is empty."""
     ends = aggregate(history, [], first_date="min(trade_date)", last_date="max(trade_date)")
-    named = _name_reports(derive(ends, start_date=f"DATE '{period.start}'"), continuous_name).first()
+    covered = derive(ends, start_date=f"DATE '{period.start}'")
+    named = _name_reports(covered, continuous_name).first()
     return named.report_name if named.first_date else None

@@ -15,12 +15,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive
 from fundtide.storage import checkpoint
 
 EDGES_PER_TASK = 1_000_000
 
 
+def _part_count(edges: int, edges_per_task: int) -> int:
+    return max(1, math.ceil(edges / edges_per_task))
+
+
 def _merge_part(edges: pa.Table) -> pa.Table:
     """Point each node of a part to the lowest-drawn node that the part connects it with."""
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks()
@@ -31,6 +35,7 @@ def _merge_part(edges: pa.Table) -> pa.Table:
     order = draws.argsort()
     source, target = order.argsort()[ids].reshape(2, -1)
 
+    # Nodes are now numbered by draw. Hook higher roots onto lower ones and flatten, until done.
     root = np.arange(len(nodes))
     while (root[source] != root[target]).any():
         low, high = np.sort([root[source], root[target]], axis=0)
@@ -52,7 +57,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for step in count():
         dealt = derive(
             edges.select("source", "target"),
-            part=f"pmod(xxhash64(source, target), {max(1, math.ceil(size / edges_per_task))})",
+            part=f"pmod(xxhash64(source, target), {_part_count(size, edges_per_task)})",
             source_draw=f"xxhash64(source, {step})",
             target_draw=f"xxhash64(target, {step})",
         )
@@ -76,6 +81,40 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return derive(joined, **{column: f"coalesce(_merged, {column})"}).select(*rows.columns)
 
 
+def _weigh_nodes(edges: DataFrame, parts: int) -> DataFrame:
+    """Each `node` with its `weight_in`, its `weight_out` and the `part` that it belongs to."""
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)", "weight")
+    nodes = aggregate_for_join(
+        ends,
+        ["node"],
+        weight_in="sum(if(is_source, 0, weight))",
+        weight_out="sum(if(is_source, weight, 0))",
+    )
+    return derive(nodes, part=f"pmod(xxhash64(node), {parts})")
+
+
+def _solve_parts(supplied: DataFrame, inner_links: DataFrame, sweeps: int) -> DataFrame:
+    """Add the `mass` that each node's `supply` grows to along the links within its part."""
+
+    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
+        names, supply = nodes["node"].combine_chunks(), nodes["supply"].to_numpy()
+        source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
+        share, mass = links["share"].to_numpy(), supply
+        for _ in range(sweeps):
+            mass = supply + np.bincount(target, share * mass[source], len(names))
+        return nodes.append_column("mass", pa.array(mass))
+
+    by_part = supplied.groupBy("part").cogroup(inner_links.groupBy("source_part"))
+    return by_part.applyInArrow(solve, derive(supplied, mass="0D").schema)
+
+
+def _resupply(solved: DataFrame, crossing_links: DataFrame) -> DataFrame:
+    """Add each node's `next_supply`: its own unit of mass, and what other parts send it."""
+    sent = crossing_links.join(solved.selectExpr("node AS source", "mass"), "source")
+    received = aggregate(sent, ["target"], inflow="sum(share * mass)").toDF("node", "inflow")
+    return derive(solved.join(received, "node", "left"), next_supply="1 + coalesce(inflow, 0D)")
+
+
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
@@ -90,42 +129,29 @@ def page_rank(
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1: {damping}")
-    edges = checkpoint(edges.select("source", "target", "weight"))
-    parts = max(1, math.ceil(edges.count() / edges_per_task))
-    ends = edges.selectExpr(
-        "stack(2, target, weight, weight * 0, source, weight * 0, weight) AS (node, gained, lost)"
-    )
-    nodes = aggregate(ends, ["node"], weight_in="sum(gained)", weight_out="sum(lost)")
-    nodes = derive(nodes, part=f"pmod(xxhash64(node), {parts})")
-    links = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source",
-        "target",
-        f"{damping!r}D * weight / weight_out AS share",
-        "part AS source_part",
-        f"part = pmod(xxhash64(target), {parts}) AS is_inner",
-    )
+    # Every sweep shrinks the error by the damping factor at least, so this many always suffice.
     sweeps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
 
-    def solve_part(members: pa.Table, inner: pa.Table) -> pa.Table:
-        names, supply = members["node"].combine_chunks(), members["supply"].to_numpy()
-        source, target = (pc.index_in(inner[end], names).to_numpy() for end in ("source", "target"))
-        share, mass = inner["share"].to_numpy(), supply
-        for _ in range(sweeps):
-            mass = supply + np.bincount(target, share * mass[source], len(names))
-        return members.append_column("mass", pa.array(mass))
+    edges = checkpoint(edges.select("source", "target", "weight"))
+    parts = _part_count(edges.count(), edges_per_task)
+    nodes = checkpoint(_weigh_nodes(edges, parts))
+    links = checkpoint(
+        edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+            "source",
+            "target",
+            f"{damping!r}D * weight / weight_out AS share",
+            "part AS source_part",
+            f"part = pmod(xxhash64(target), {parts}) AS is_inner",
+        )
+    )
 
     supplied = derive(nodes, supply="1D")
-    schema = derive(supplied, mass="0D").schema
-    links = checkpoint(links)
-    inner = links.where("is_inner").groupBy("source_part")
-    crossing = links.where("NOT is_inner")
     for _ in range(sweeps):
-        solved = checkpoint(supplied.groupBy("part").cogroup(inner).applyInArrow(solve_part, schema))
-        sent = crossing.join(solved.selectExpr("node AS source", "mass"), "source")
-        received = aggregate(sent, ["target"], inflow="sum(share * mass)").toDF("node", "inflow")
-        updated = derive(solved.join(received, "node", "left"), fresh="1 + coalesce(inflow, 0D)")
-        change, total = updated.selectExpr("sum(abs(fresh - supply))", "sum(mass)").first()
+        solved = checkpoint(_solve_parts(supplied, links.where("is_inner"), sweeps))
+        updated = _resupply(solved, links.where("NOT is_inner"))
+        change, total = updated.selectExpr("sum(abs(next_supply - supply))", "sum(mass)").first()
         if not total or change <= tolerance * (1 - damping) * total:
             break
-        supplied = updated.selectExpr(*nodes.columns, "fresh AS supply")
-    return solved.selectExpr("node", "weight_in", "weight_out", f"mass / {total or 1.0!r}D AS score")
+        supplied = updated.selectExpr(*nodes.columns, "next_supply AS supply")
+    score = f"mass / {total or 1.0!r}D"
+    return solved.selectExpr("node", "weight_in", "weight_out", f"{score} AS score")

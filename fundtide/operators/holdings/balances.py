@@ -47,8 +47,8 @@ def snapshot_dates(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that `clean_lots` drops, unchanged, each with its `reason`."""
     cases = " ".join(f"WHEN {name} IS NULL THEN '{reason}'" for name, reason in _REASONS.items())
-    judged = _parse(lines).selectExpr(*COLUMNS, f"CASE {cases} END AS reason")
-    return judged.where("reason IS NOT NULL")
+    checked = _parse(lines).selectExpr(*COLUMNS, f"CASE {cases} END AS reason")
+    return checked.where("reason IS NOT NULL")
 
 
 def sum_lots(lots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fundtide.frames import aggregate, derive
 from fundtide.functions.calendar import months_apart
 from fundtide.operators.holdings.movements import link_snapshots
-from fundtide.storage import checkpoint
+from fundtide.storage import checkpoint, stage
 
 # Balances within this distance of each other count as unchanged.
 _FELL = "units < previous_units - 1e-6"
@@ -66,25 +66,30 @@ def _examples(activity: DataFrame, months_ahead: int, training_periods: int) ->
 
 
 def _learn_score(training: DataFrame) -> str:
-    """Fit a logistic regression, and return its probability as SQL over the `FEATURES`."""
+    """Fit a logistic regression, and return its probability as SQL over the `FEATURES`.
+
+    Without examples of both outcomes, everyone gets the smoothed share of leavers.
+    """
     size, left = training.selectExpr("count(*)", "count_if(has_left)").first()
     if left in (0, size):
         return f"{(left + 1) / (size + 2)!r}D"
-    labelled = training.selectExpr("double(has_left) AS label", f"array({', '.join(FEATURES)}) AS x")
-    model = LogisticRegression(regParam=1 / size, tol=1e-4).fit(
-        labelled.withColumn("features", array_to_vector("x"))
-    )
+    labelled = derive(training, label="double(has_left)", features=f"array({', '.join(FEATURES)})")
+    vectors = labelled.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=1 / size, tol=1e-4).fit(vectors)
     terms = (f"{float(weight)!r}D * {name}" for name, weight in zip(FEATURES, model.coefficients))
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
 
 
-def predict_churn(holdings: DataFrame, months_ahead: int = 3, training_periods: int = 2) -> DataFrame:
+def predict_churn(
+    holdings: DataFrame, months_ahead: int = 3, training_periods: int = 2
+) -> DataFrame:
     """Score the clients of `months_ahead` before the latest month, beside whether they `has_left`.
 
     The model learns the same question at earlier months whose outcome was known by then, so
     nothing after the scored month affects a `churn_score`.
     """
-    activity = checkpoint(_monthly_activity(holdings))
+    activity = stage(_monthly_activity(holdings))
     examples = checkpoint(_examples(activity, months_ahead, training_periods))
     score = _learn_score(examples.where("period > 0"))
-    return examples.where("period = 0").selectExpr("client_id", f"{score} AS churn_score", "has_left")
+    scored = examples.where("period = 0")
+    return scored.selectExpr("client_id", f"{score} AS churn_score", "has_left")

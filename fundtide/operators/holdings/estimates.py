@@ -1,4 +1,4 @@
-"""Sketch-based summaries for dashboards. Their shuffles do not grow with the number of clients."""
+"""Sketch-based summaries for dashboards. A sketch stays small however large its group is."""
 
 from __future__ import annotations
 
@@ -36,5 +36,5 @@ def approx_unit_quantiles(holdings: DataFrame, rank_error: float = 0.002) -> Dat
         max_units="max(units)",
         quartiles=f"percentile_approx(units, array(0.25, 0.5, 0.75), {round(1 / rank_error)})",
     )
-    quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(("p25", "p50", "p75")))
+    quartiles = ("quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75")
     return summary.selectExpr("fund", "row_count", "min_units", *quartiles, "max_units")

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, aggregate_for_join, derive
+from fundtide.frames import aggregate, aggregate_for_join, cores, derive
 from fundtide.operators import tiles
 from fundtide.operators.holdings.balances import POSITION
 from fundtide.operators.holdings.clients import funds_per_client
@@ -59,10 +59,9 @@ def _count_shared_clients(tile: pa.Table) -> pa.Table:
     rows, columns = tiles.sides(tile)
     holds = tiles.unpack(tile["clients"]).astype(np.float32)
     shared = (holds[rows] @ holds[columns].T).astype(np.int64)
-    i, j = np.nonzero(shared * tiles.distinct_pairs(rows, columns))
-    second, first = np.sort([rows[i], columns[j]], axis=0)
-    names = tile["fund"]
-    return pa.table({"fund_1": names.take(first), "fund_2": names.take(second), "count": shared[i, j]})
+    wanted = tiles.distinct_pairs(rows, columns) & (shared > 0)
+    first, second = map(tile["fund"].take, tiles.pair_positions(rows, columns, wanted))
+    return pa.table({"fund_1": first, "fund_2": second, "count": shared[wanted]})
 
 
 def _wide_overlaps(positions: DataFrame, clients: int, block_size: int) -> DataFrame:
@@ -70,8 +69,8 @@ def _wide_overlaps(positions: DataFrame, clients: int, block_size: int) -> DataF
     groups = math.ceil(clients / _CLIENTS_PER_TILE)
     grouped = derive(positions, client_group=f"pmod(xxhash64(client_id), {groups})")
     holders = aggregate(grouped, ["client_group", "fund"], clients="collect_list(client_id)")
-    cores = positions.sparkSession.sparkContext.defaultParallelism
-    blocks = tiles.block_count(positions.select("fund").distinct().count(), cores, block_size)
+    funds = positions.select("fund").distinct().count()
+    blocks = tiles.block_count(funds, cores(positions), block_size)
     return (
         tiles.triangle(holders, blocks)
         .groupBy("client_group", *tiles.TILE)
@@ -129,7 +128,7 @@ def frequent_fund_sets(
 
     # Half a client below the threshold, so that rounding cannot lose a set that just reaches it.
     support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    tasks = max(baskets.rdd.getNumPartitions(), baskets.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(baskets.rdd.getNumPartitions(), cores(baskets))
     sets = FPGrowth(itemsCol="funds", minSupport=support, numPartitions=tasks).fit(baskets)
     return sets.freqItemsets.where(f"size(items) > 1 AND freq >= {needed}").selectExpr(
         "sort_array(items) AS funds",

@@ -75,23 +75,24 @@ def was_bought(cutoff: date) -> str:
     return opens_with_buy("first_date", "last_date > first_date", cutoff)
 
 
-def _buys(positions: DataFrame, cutoff: date) -> DataFrame:
+def list_buys(positions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The positions that start with a buy, each with the `month` of it."""
     return derive(positions.where(was_bought(cutoff)), month=month_of("first_date"))
 
 
-def acquisition_by_month(positions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def acquisition_by_month(buys: DataFrame) -> DataFrame:
     """The clients with a buy in each month, including existing clients who add a fund."""
-    return aggregate(_buys(positions, cutoff), ["month"], clients_buy="count(DISTINCT client_id)")
+    return aggregate(buys, ["month"], clients_buy="count(DISTINCT client_id)")
 
 
-def acquisition_by_fund_month(positions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def acquisition_by_fund_month(buys: DataFrame) -> DataFrame:
     """Each fund's buyers by month."""
-    return aggregate(_buys(positions, cutoff), ["month", "fund"], clients_buy="count(*)")
+    return aggregate(buys, ["month", "fund"], clients_buy="count(*)")
 
 
-def top_acquisition_funds(positions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def top_acquisition_funds(buys: DataFrame) -> DataFrame:
     """All funds that were ever bought, those with the most buyers first."""
-    buyers = aggregate(_buys(positions, cutoff), ["fund"], unique_buyers="count(*)")
+    buyers = aggregate(buys, ["fund"], unique_buyers="count(*)")
     return buyers.orderBy(F.desc("unique_buyers"), "fund")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,43 +19,42 @@ _STARTS = 4
 _GOOD_ENOUGH = 0.35
 
 
-def _coordinates(kinds: DataFrame) -> tuple[list[str], float]:
-    """SQL for the standardised logarithm of each trait, and the points' total sum of squares."""
+def _standardise(kinds: DataFrame) -> list[str]:
+    """SQL for the logarithm of each trait that varies, scaled to mean 0 and deviation 1."""
+
+    def moments(log: str) -> str:
+        mean, square = (f"sum(clients * pow({log}, {power})) / sum(clients)" for power in (1, 2))
+        return f"struct({mean}, {square}, min({log}) < max({log}))"
+
     logs = [f"log1p({trait})" for trait in TRAITS]
-    moments = kinds.selectExpr(
-        "sum(clients)",
-        *(
-            f"struct(sum(clients * {x}), sum(clients * {x} * {x}), min({x}) < max({x}))"
-            for x in logs
-        ),
-    ).first()
-    clients, coordinates, total = moments[0], [], 0.0
-    for log, (first, second, varies) in zip(logs, moments[1:]):
-        if varies:
-            mean = first / clients
-            coordinates.append(f"({log} - {mean!r}D) / {(second / clients - mean**2) ** 0.5!r}D")
-            total += clients
-        else:
-            coordinates.append("0D")
-    return coordinates, total
-
-
-def _centres(points: DataFrame, segments: int, total_squares: float) -> list[tuple[float, ...]]:
-    few = points.select("point").take(segments + 1)
+    return [
+        f"({log} - {mean!r}D) / {math.sqrt(square - mean**2)!r}D"
+        for log, (mean, square, varies) in zip(logs, kinds.selectExpr(*map(moments, logs)).first())
+        if varies
+    ]
+
+
+def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    few = [row.point for row in points.take(segments + 1)]
     if len(few) <= segments:
-        return [tuple(row.point) for row in few]
+        return few
+    total_squares = points.selectExpr("sum(clients * size(point))").first()[0]
     vectors = points.withColumn("features", array_to_vector("point"))
     attempts = []
     for seed in range(_STARTS):
         model = KMeans(k=segments, weightCol="clients", maxIter=100, seed=seed).fit(vectors)
         unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
         unexplained = model.summary.trainingCost / total_squares
-        attempts.append((unused, unexplained, [tuple(c.tolist()) for c in model.clusterCenters()]))
+        attempts.append((unused, unexplained, [c.tolist() for c in model.clusterCenters()]))
         if not unused and unexplained <= _GOOD_ENOUGH:
             break
     return min(attempts)[-1]
 
 
+def _squared_distance(centre: list[float]) -> str:
+    return " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+
+
 def segment_clients(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Give each row of `client_profiles` a `segment` from 1, numbered by increasing breadth.
 
@@ -61,13 +62,12 @@ def segment_clients(profiles: DataFrame, segments: int = 5) -> DataFrame:
     weighted by their clients.
     """
     kinds = checkpoint(aggregate(profiles, TRAITS, clients="count(*)"))
-    coordinates, total_squares = _coordinates(kinds)
+    coordinates = _standardise(kinds)
+    if not coordinates:
+        return profiles.selectExpr("client_id", *TRAITS, "1 AS segment")
     point = f"array({', '.join(coordinates)})"
-    distances = [
-        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
-        for centre in sorted(_centres(derive(kinds, point=point), segments, total_squares))
-    ]
-    measured = derive(derive(profiles, point=point), distances=f"array({', '.join(distances or ['0D'])})")
-    return measured.selectExpr(
+    centres = sorted(_find_centres(derive(kinds, point=point), segments))
+    distances = f"array({', '.join(map(_squared_distance, centres))})"
+    return derive(derive(profiles, point=point), distances=distances).selectExpr(
         "client_id", *TRAITS, "int(array_position(distances, array_min(distances))) AS segment"
     )

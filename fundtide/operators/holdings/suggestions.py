@@ -13,7 +13,7 @@ from fundtide.frames import aggregate, aggregate_for_join, derive
 from fundtide.functions.calendar import month_of
 from fundtide.operators.holdings.flows import switch_routes
 from fundtide.operators.ordering import number_rows
-from fundtide.storage import checkpoint
+from fundtide.storage import checkpoint, stage
 
 # A rule must explain this share of what follows a fund, so a fund has at most 50 rules.
 _MIN_CONFIDENCE = 0.02
@@ -24,7 +24,7 @@ _POPULARITY_WEIGHT = 0.1
 
 def hold_out_months(positions: DataFrame, months: int) -> DataFrame:
     """The positions as they were known `months` before the latest month, with `is_current`."""
-    positions = checkpoint(positions.select("client_id", "fund", "last_date", "months"))
+    positions = stage(positions.select("client_id", "fund", "last_date", "months"))
     as_of = positions.selectExpr(f"add_months({month_of('max(last_date)')}, {-months:d})").scalar()
     return (
         positions.withColumn("as_of", as_of)
@@ -69,36 +69,46 @@ def _funds_on_offer(known: DataFrame) -> DataFrame:
     return number_rows(offered, [offered.popularity.desc(), "fund"], "place")
 
 
-def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0) -> DataFrame:
-    """For each current client, the `count` best-scoring funds on offer that they never held.
+def _candidates(known: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """The `place` and rule `support` of every fund that could be among a client's best `count`.
 
-    With `months_held_out`, it acts as of that many months ago, so it can be tested on what came
-    after. Only the funds that a rule points to and the most popular ones are scored: the best fund
-    without a rule is always among the first `funds held + count` by popularity.
+    These are the funds that a rule points to, and the most popular ones: the best funds without a
+    rule are always among the first `funds held + count`.
     """
-    known = hold_out_months(positions, months_held_out)
-    offered = _funds_on_offer(known)
-    places = offered.select("fund", "place")
     clients = aggregate_for_join(
         known, ["client_id"], held="count(*)", is_current="bool_or(is_current)"
     ).where("is_current")
     portfolios = known.select("client_id", "fund").join(clients, "client_id", "left_semi")
 
     # Holding a fund votes for the funds that its rules lead to, and vetoes the fund itself.
-    leads = learn_rules(known).join(places.withColumnRenamed("fund", "to_fund"), "to_fund")
-    effects = leads.selectExpr("from_fund AS fund", "place", "confidence", "false AS is_held").union(
-        derive(places, confidence="0D", is_held="true")
-    )
-    votes = portfolios.join(effects, "fund").drop("fund")
+    rules = learn_rules(known).join(offered.withColumnRenamed("fund", "to_fund"), "to_fund")
+    leads = rules.selectExpr("from_fund AS fund", "place", "confidence", "false AS is_veto")
+    vetoes = offered.selectExpr("fund", "place", "0D AS confidence", "true AS is_veto")
     popular = clients.selectExpr(
-        "client_id", f"explode(sequence(1L, held + {count:d})) AS place", "0D", "false"
+        "client_id",
+        f"explode(sequence(1L, held + {count:d})) AS place",
+        "0D AS confidence",
+        "false AS is_veto",
     )
+    votes = portfolios.join(leads.union(vetoes), "fund").drop("fund").unionByName(popular)
     tallies = aggregate(
-        votes.union(popular), ["client_id", "place"], support="sum(confidence)", is_held="bool_or(is_held)"
+        votes, ["client_id", "place"], support="sum(confidence)", is_held="bool_or(is_veto)"
     )
+    return tallies.where("NOT is_held")
+
+
+def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0) -> DataFrame:
+    """For each current client, the `count` best-scoring funds on offer that they never held.
+
+    With `months_held_out`, it acts as of that many months ago, so it can be tested on what came
+    after.
+    """
+    known = hold_out_months(positions, months_held_out)
+    offered = _funds_on_offer(known)
     scored = derive(
-        tallies.where("NOT is_held").join(offered, "place"),
+        _candidates(known, offered, count).join(offered, "place"),
         score=f"support + {_POPULARITY_WEIGHT}D * popularity",
     )
     rank = "row_number() OVER (PARTITION BY client_id ORDER BY score DESC, place)"
-    return scored.selectExpr("client_id", f"{rank} AS rank", "fund", "score").where(f"rank <= {count}")
+    ranked = scored.selectExpr("client_id", f"{rank} AS rank", "fund", "score")
+    return ranked.where(f"rank <= {count}")

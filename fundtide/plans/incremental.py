@@ -94,7 +94,8 @@ def arrival_batches(
     """
     if after is not None:
         lines = lines.where(f"{arrival} > timestamp_micros({after})")
-    first, last = lines.selectExpr(*(f"unix_micros({f}({arrival}))" for f in ("min", "max"))).first()
+    instant = f"unix_micros({arrival})"
+    first, last = lines.selectExpr(f"min({instant})", f"max({instant})").first()
     if first is None:
         return
     ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})

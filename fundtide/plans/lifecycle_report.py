@@ -46,14 +46,18 @@ def write_lifecycle_report(
 
         moves = run.table("fund_flows", flows.fund_flows, positions)
         per_client = run.table("funds_per_client", clients.funds_per_client, positions)
-        combinations = run.table("fund_combinations", portfolios.fund_combinations, positions, is_sorted=True)
+        combinations = run.table(
+            "fund_combinations", portfolios.fund_combinations, positions, is_sorted=True
+        )
         run.table("clients_per_fund", clients.clients_per_fund, positions)
         run.table("clients_per_fund_month", clients.clients_per_fund_month, positions)
         run.table("churn_by_fund_month", retention.churn_by_fund_month, positions)
         run.table("retention_by_fund_month", retention.retention_by_fund_month, positions)
-        run.table("acquisition_by_month", retention.acquisition_by_month, positions, cutoff)
-        run.table("acquisition_by_fund_month", retention.acquisition_by_fund_month, positions, cutoff)
-        run.table("top_acquisition_funds", retention.top_acquisition_funds, positions, cutoff, is_sorted=True)
+
+        buys = run.step(retention.list_buys, positions, cutoff)
+        run.table("acquisition_by_month", retention.acquisition_by_month, buys)
+        run.table("acquisition_by_fund_month", retention.acquisition_by_fund_month, buys)
+        run.table("top_acquisition_funds", retention.top_acquisition_funds, buys, is_sorted=True)
 
         run.table("client_profiles", clients.client_profiles, movements)
         run.table("churn_by_month", retention.churn_by_month, movements)

@@ -57,7 +57,8 @@ def clean_trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines dated within the standard period, restated ones included."""
-    return history.filter_period(_dated_lines(spark, data_dir), STANDARD_PERIOD).select(*ORIGIN, *KEY)
+    dated = _dated_lines(spark, data_dir).select(*ORIGIN, *KEY)
+    return history.filter_period(dated, STANDARD_PERIOD)
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,7 @@ def daily_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that each requested period really covers, and the name of its report."""
-    requested = periods.resolve_periods(read_table(spark, data_dir, "report_periods"), STANDARD_PERIOD)
-    return periods.describe_periods(_dated_lines(spark, data_dir), requested)
+    return periods.describe_periods(_dated_lines(spark, data_dir), inputs.periods(spark, data_dir))
 
 
 def daily_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtide.operators.daily import correlation, forecast, outliers, periods, returns, statistics
 from fundtide.operators.daily.partner_search import nearest_partners
 from fundtide.operators.layout import lay_out_wide
-from fundtide.plans.daily_report import evolve_funds, forecast_funds
+from fundtide.plans.daily_report import build_evolution, build_forecasts
 from fundtide.queries import inputs
-from fundtide.sources.tables import read_table
 from fundtide.storage import checkpoint
 
 
@@ -55,10 +54,9 @@ def fund_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranks within every requested period."""
-    requested = read_table(spark, data_dir, "report_periods")
     all_time = inputs.history(spark, data_dir, period=periods.Period(date.min, date.max))
-    resolved = periods.resolve_periods(requested, inputs.STANDARD_PERIOD)
-    return statistics.period_rankings(periods.rows_by_period(all_time, resolved))
+    by_period = periods.rows_by_period(all_time, inputs.periods(spark, data_dir))
+    return statistics.period_rankings(by_period)
 
 
 def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +114,7 @@ def fund_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day-by-day figures of the requested funds, and return them."""
     funds = inputs.requests(spark, data_dir, "evolution")
     report = inputs.new_report(spark, periods.CONTINUOUS_NAME)
-    stored = report.write("fund_evolution", evolve_funds(inputs.history(spark, data_dir), funds))
+    stored = report.write("fund_evolution", build_evolution(inputs.history(spark, data_dir), funds))
     return stored.orderBy("fund", "trade_date")
 
 
@@ -127,7 +125,7 @@ def business_day_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's net assets ten business days ahead, with a 95% interval."""
-    return forecast_funds(_assets(spark, data_dir))
+    return build_forecasts(_assets(spark, data_dir))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

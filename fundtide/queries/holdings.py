@@ -148,19 +148,23 @@ def retention_by_fund_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_by_fund_month(inputs.positions(spark, data_dir))
 
 
+def _buys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.list_buys(inputs.positions(spark, data_dir))
+
+
 def acquisition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of clients who opened a position in each month."""
-    return retention.acquisition_by_month(inputs.positions(spark, data_dir))
+    return retention.acquisition_by_month(_buys(spark, data_dir))
 
 
 def acquisition_by_fund_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's new buyers, month by month."""
-    return retention.acquisition_by_fund_month(inputs.positions(spark, data_dir))
+    return retention.acquisition_by_fund_month(_buys(spark, data_dir))
 
 
 def top_acquisition_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds, by how many clients ever bought them."""
-    return retention.top_acquisition_funds(inputs.positions(spark, data_dir))
+    return retention.top_acquisition_funds(_buys(spark, data_dir))
 
 
 def client_base_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

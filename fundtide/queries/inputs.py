@@ -11,7 +11,7 @@ from fundtide.frames import spread
 from fundtide.operators.daily.correlation import ReturnSeries, pack_returns
 from fundtide.operators.daily.evolution import requested_funds
 from fundtide.operators.daily.history import KEY, MEASURES, ORIGIN, consolidate
-from fundtide.operators.daily.periods import Period
+from fundtide.operators.daily.periods import Period, resolve_periods
 from fundtide.operators.daily.returns import daily_returns
 from fundtide.operators.holdings.balances import clean_lots, list_positions, sum_lots
 from fundtide.operators.holdings.movements import tag_movements
@@ -46,6 +46,10 @@ def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return requested_funds(read_table(spark, data_dir, "fund_requests"), kind)
 
 
+def periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolve_periods(read_table(spark, data_dir, "report_periods"), STANDARD_PERIOD)
+
+
 def lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lots(read_table(spark, data_dir, "holding_lines"))
 

@@ -57,7 +57,7 @@ class MergedTable:
         return self.spark.read.schema(schema).parquet(*self.folders(parts))
 
     def replace(self, batch: int, parts: Collection[str], rows: DataFrame, part_of: str) -> None:
-        """Commit `batch`, with `rows` in place of everything in `parts`, unless it is merged already.
+        """Commit a new `batch`, with `rows` in place of all that `parts` hold. Skip an old one.
 
         `part_of` is SQL for a row's part, which must be one of `parts` or a new one.
         """

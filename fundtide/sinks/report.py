@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
 from fundtide.functions.calendar import month_label
+from fundtide.storage import Folder
 
 # Spreadsheet tools only take a file for UTF-8 if it starts with this mark.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -38,32 +41,34 @@ def _as_exported(table: DataFrame) -> DataFrame:
 
 
 class Report:
-    """The tables under `folder`/`name`. Writing one replaces it and leaves the others alone."""
+    """The tables under `folder`/`name`. Writing one replaces it and leaves the others alone.
+
+    A table stays readable until its successor is complete. It is then kept under `_replaced/`,
+    so a bad run can be undone; how long to keep it there is up to the folder's owner.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.name = name
         self.path = f"{str(folder).rstrip('/')}/{_checked(name)}"
         self.csv_path = f"{self.path}/{_CSV_FOLDER}"
-
-    def table_path(self, table_name: str) -> str:
-        if table_name.lower() == _CSV_FOLDER:
-            raise ValueError(f"The table name {table_name!r} is taken by the CSV exports.")
-        return f"{self.path}/{_checked(table_name)}"
+        self.files = Folder(spark, self.path)
 
     def write(self, table_name: str, table: DataFrame) -> DataFrame:
         """Create or replace a table, and return it as stored. An empty one keeps its columns."""
-        table.write.parquet(self.table_path(table_name), mode="overwrite")
-        return self.spark.read.schema(table.schema).parquet(self.table_path(table_name))
+        if table_name.lower() == _CSV_FOLDER:
+            raise ValueError(f"The table name {table_name!r} is taken by the CSV exports.")
+        self._save(_checked(table_name), table.write.format("parquet"))
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table_name}")
 
     def read(self, table_name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(table_name))
+        return self.spark.read.parquet(f"{self.path}/{_checked(table_name)}")
 
     def export_csv(self, table_name: str, table: DataFrame) -> None:
-        """Create or replace a table's CSV files. Each starts with a byte-order mark and a header."""
+        """Create or replace a table's CSV files, each with a byte-order mark and a header."""
         first, *others = table.columns
-        marked = _as_exported(table).toDF(_BYTE_ORDER_MARK + first, *others)
-        marked.write.csv(f"{self.csv_path}/{_checked(table_name)}", mode="overwrite", **_CSV_FORMAT)
+        writer = _as_exported(table).toDF(_BYTE_ORDER_MARK + first, *others).write.format("csv")
+        self._save(f"{_CSV_FOLDER}/{_checked(table_name)}", writer.options(**_CSV_FORMAT))
 
     def read_csv(self, table_name: str, like: DataFrame) -> DataFrame:
         """Read an export back with the columns of the table `like`. Months stay text."""
@@ -71,6 +76,15 @@ class Report:
         reader = self.spark.read.schema(_as_exported(like).schema).option("nullValue", "\0")
         return reader.csv(f"{self.csv_path}/{_checked(table_name)}", multiLine=True, **_CSV_FORMAT)
 
+    def _save(self, place: str, writer: DataFrameWriter) -> None:
+        if not self.files.exists(place):
+            writer.save(f"{self.path}/{place}")
+            return
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        writer.save(f"{self.path}/_incoming-{version}")
+        self.files.move(place, f"_replaced/{place}/{version}")
+        self.files.move(f"_incoming-{version}", place)
+
 
 def in_stored_order(stored: DataFrame) -> DataFrame:
     """A table read from a report, in the order in which it was written.

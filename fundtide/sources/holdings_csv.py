@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, derive, derive_once
+from fundtide.frames import aggregate, cores, derive, derive_once
 from fundtide.sources.files import read_folder
 
 COLUMNS = ("fecha_contenido", "nuc", "des_produto", "nr_unidades")
@@ -25,29 +25,28 @@ MISSING_VALUES = (
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 _RECORDS_PER_CHUNK = 1_000
 
-# A quote only opens a quoted field at the start of that field.
+# A quote only opens a quoted field at the start of that field. Lines without quotes are tried
+# first, because they are the quickest to match.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_LINE = rf'(?:[^"\n]*+\n|{_RECORD}\n?+)'
+_RECORD = rf'(?:[^"\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
 _BEFORE_HEADER = r"^\uFEFF?+(?:\r?\n)*+"
+_HEADER = rf"{_BEFORE_HEADER}({_RECORD})"
+_CHUNK = rf"(?:{_BEFORE_HEADER}{_RECORD}|(?!\z))((?:{_RECORD}\n?+){{0,{_RECORDS_PER_CHUNK}}}+)"
 
 
 def chunk_files(files: DataFrame) -> DataFrame:
-    """Cut a table of files into chunks: `source_file`, `header`, `text` and `is_first`."""
+    """Cut a table of files into chunks: `source_file`, `header`, `text` and `is_first`.
+
+    The chunks are dealt out evenly. Cutting is one quick scan; the costly parsing comes after.
+    """
     texts = files.selectExpr("file_name AS source_file", "string(content) AS content")
-    headed = derive(
-        texts,
-        header=f"regexp_extract(content, r'{_BEFORE_HEADER}({_RECORD})', 1)",
-        texts=(
-            f"regexp_extract_all(content, r'(?:{_BEFORE_HEADER}{_LINE}|(?!\\z))"
-            f"({_LINE}{{0,{_RECORDS_PER_CHUNK}}}+)', 1)"
-        ),
-    )
-    chunks = headed.selectExpr("source_file", "header", "posexplode_outer(texts) AS (place, text)")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions())
-    return chunks.selectExpr("* EXCEPT (place)", "coalesce(place, 0) = 0 AS is_first").repartition(
-        tasks
-    )
+    headed = derive(texts, header=f"regexp_extract(content, r'{_HEADER}', 1)")
+    chunks = headed.selectExpr(
+        "source_file",
+        "header",
+        f"posexplode(regexp_extract_all(content, r'{_CHUNK}', 1)) AS (place, text)",
+    ).selectExpr("source_file", "header", "text", "place = 0 AS is_first")
+    return chunks.repartition(max(cores(texts), texts.rdd.getNumPartitions()))
 
 
 def _chunk_lines(lines: DataFrame) -> DataFrame:
@@ -141,7 +140,7 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
     located = derive(derive(chunks, names=names), width="size(names)", **places)
     located = derive_once(located, usable=f"least({', '.join(places)}) >= 0")
 
-    lines = f"regexp_extract_all(text, r'([^\"\\n]*+(?!\")|{_RECORD})\\n?', 1)"
+    lines = rf"regexp_extract_all(text, r'({_RECORD})\n?', 1)"
     records = located.where("usable OR is_first").selectExpr(
         "source_file",
         "usable",

@@ -46,7 +46,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 class Folder:
-    """Small text files under one path, on any file system that Spark can write to."""
+    """The entries under one path, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -82,9 +82,18 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._at(new_name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.exists(target.getParent()):
+            self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._at(name), target):
+            raise OSError(f"Cannot move {self.path}/{name} to {new_name}")
+
     def publish(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = f".{uuid.uuid4().hex}.draft"
         self.write(draft, text)
-        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)

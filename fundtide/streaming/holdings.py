@@ -44,7 +44,8 @@ class PositionStatus(StreamJob):
         stored = self.positions.read()
         snapshots = stored.selectExpr(
             *POSITION,
-            "stack(2, snapshot_date, units, previous_date, previous_units) AS (snapshot_date, units)",
+            "stack(2, snapshot_date, units, previous_date, previous_units) "
+            "AS (snapshot_date, units)",
         )
         holdings = sum_lots(snapshots.dropna().unionByName(clean_lots(rows)))
         linked = derive(link_snapshots(holdings), previous_date=f"lag(snapshot_date) {BY_POSITION}")
@@ -70,7 +71,8 @@ class FundMonthHolders(StreamJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         held = clean_lots(rows).selectExpr(f"{month_of('snapshot_date')} AS month", *POSITION)
         months = snapshot_months(rows)
-        self.holders.replace(batch, months, self.holders.read(months).union(held).distinct(), _MONTH)
+        holders = self.holders.read(months).union(held).distinct()
+        self.holders.replace(batch, months, holders, _MONTH)
         counts = aggregate(self.holders.read(months), ["month", "fund"], unique_clients="count(*)")
         self.counts.replace(batch, months, counts, _MONTH)
 

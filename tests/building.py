@@ -151,7 +151,9 @@ def workbook(
         ),
         "xl/worksheets/sheet1.xml": part("worksheet", f"<sheetData>{second}</sheetData>"),
         "xl/worksheets/sheet2.xml": part("worksheet", f"<sheetData>{first}</sheetData>"),
-        "xl/styles.xml": part("styleSheet", f"<numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs>"),
+        "xl/styles.xml": part(
+            "styleSheet", f"<numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs>"
+        ),
         "xl/sharedStrings.xml": part("sst", "".join(f"<si>{item}</si>" for item in strings)),
     }
     content = io.BytesIO()

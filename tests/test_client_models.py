@@ -33,8 +33,8 @@ def test_estimated_client_counts(spark, large_data_dir):
     sql = f"""SELECT month, fund, count(DISTINCT client_id)
               FROM ({holdings_sql.PREPARE_HOLDINGS}) GROUP BY CUBE (month, fund)"""
     exact = {row[:2]: row[2] for row in run_sql(large_data_dir, sql).fetchall()}
-    found = {row[:2]: row[2] for row in holdings.approx_client_counts(spark, large_data_dir).collect()}
-    assert found == pytest.approx(exact, rel=0.04, abs=1)
+    found = holdings.approx_client_counts(spark, large_data_dir).collect()
+    assert {row[:2]: row[2] for row in found} == pytest.approx(exact, rel=0.04, abs=1)
 
 
 def test_estimated_counts_ignore_repeats_and_order(spark):
@@ -111,8 +111,8 @@ def test_suggestions_beat_the_most_popular_funds(spark, large_data_dir, book, as
     sizes = Counter(fund for funds in held for fund in funds)
     popular = sorted(set(now.fund), key=lambda fund: (-sizes[fund], fund))
 
-    by_client = {}
-    for client, *suggestion in sorted(holdings.next_fund_suggestions(spark, large_data_dir).collect()):
+    found, by_client = holdings.next_fund_suggestions(spark, large_data_dir).collect(), {}
+    for client, *suggestion in sorted(found):
         by_client.setdefault(client, []).append(suggestion)
     assert by_client.keys() == set(now.client_id)
     hits = baseline_hits = 0

@@ -37,7 +37,7 @@ def awkward_returns():
         "twin": by_fund["fund 1"],
         "constant": dict.fromkeys(range(40), 0.1),
         "constant while shared": dict.fromkeys(range(5), 0.3) | {d: d / 7 for d in range(50, 90)},
-        "far off centre": {d: chance.normal() + 1e9 * (d > 20) for d in [*range(9), *range(50, 90)]},
+        "off centre": {d: chance.normal() + 1e9 * (d > 20) for d in [*range(9), *range(50, 90)]},
         "huge": {0: 1e200, 1: 0.5, 2: -0.25, 3: 0.125, 4: 0.3},
         "one day": {3: 1.0},
         "\U0001f600 apart": {200: 1.0, 201: 2.0},
@@ -99,7 +99,8 @@ def test_worked_summary(worked_series):
 
 
 def test_labels_keep_names_and_the_sign_of_small_values(spark):
-    pairs = table(spark, "fund_1 STRING, fund_2 STRING, correlation DOUBLE", [("b%s", "a%", -0.001)])
+    schema = "fund_1 STRING, fund_2 STRING, correlation DOUBLE"
+    pairs = table(spark, schema, [("b%s", "a%", -0.001)])
     assert correlation.top_correlations(pairs).first().label == "Top 1: b%s × a% (corr=-0.00)"
 
 
@@ -129,7 +130,8 @@ def test_summaries_do_not_depend_on_the_tiles(spark, awkward_returns, block_size
 
 def test_clusters_follow_chains_of_long_strong_links(spark):
     x, y, z = np.random.default_rng(5).normal(size=(3, 400))
-    mixes = {"d": x, "c": x + 0.6 * y, "b": 0.6 * x + y, "a": y, "against": -x, "short": x[:29], "z": z}
+    mixes = {"d": x, "c": x + 0.6 * y, "b": 0.6 * x + y, "a": y}
+    mixes |= {"against": -x, "short": x[:29], "z": z}
     series = pack(spark, {fund: dict(enumerate(values)) for fund, values in mixes.items()}, 3)
     assert_rows(
         correlation.correlation_clusters(series),
@@ -187,7 +189,8 @@ def test_landmarks_lead_to_nearly_best_partners(spark):
     by_fund = {"flat": dict.fromkeys(range(50), 0.0), "short": {0: 1.0, 1: 2.0}}
     by_fund["apart"] = dict(enumerate(market, 1_000))
     for n in range(600):
-        values = 0.5 * market + sectors[n % 120] + chance.uniform(0.3, 1.2) * chance.normal(size=120)
+        noise = chance.uniform(0.3, 1.2) * chance.normal(size=120)
+        values = 0.5 * market + sectors[n % 120] + noise
         by_fund[f"fund {n}"] = dict(list(enumerate(values))[chance.choice([0, 0, 0, 70]) :])
     series = pack(spark, by_fund, 100)
     found = partner_search.nearest_partners(series).collect()

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from fundtide.operators.daily import arima, forecast
-from fundtide.plans.daily_report import forecast_funds
+from fundtide.plans.daily_report import build_forecasts
 from fundtide.queries import funds
 from tests.building import assets, business_day, day, history, table
 from tests.comparing import assert_rows
@@ -71,7 +71,7 @@ def test_forecasts_follow_the_model_recursion(spark):
 def test_short_and_failing_funds_are_reported_and_leave_the_others(spark, caplog):
     rows = assets(spark, {"nine": range(9), "flat": [0.1] * 10, "wild": [1e308, -1e308] * 6})
     expected = [("flat", business_day(10 + n), 0.1, 0.1, 0.1) for n in range(10)]
-    assert_rows(forecast_funds(rows), expected)
+    assert_rows(build_forecasts(rows), expected)
     assert sorted(caplog.messages) == [
         "No forecast for 'nine': too_few_points",
         "No forecast for 'wild': fit_failed",
@@ -80,7 +80,8 @@ def test_short_and_failing_funds_are_reported_and_leave_the_others(spark, caplog
 
 def test_only_requested_funds_are_forecast(spark, caplog):
     rows = assets(spark, {"A": range(12), "B": range(12), "no assets": [None]})
-    found = forecast_funds(rows, table(spark, "fund STRING", zip(["A", "a", "no assets"])), horizon=1)
+    requested = table(spark, "fund STRING", zip(["A", "a", "no assets"]))
+    found = build_forecasts(rows, requested, horizon=1)
     assert [row.fund for row in found.collect()] == ["A"]
     assert "'a'" in caplog.text and "'no assets'" in caplog.text
 

@@ -24,9 +24,10 @@ RESTATED = [
 
 @pytest.fixture
 def grid(spark):
+    named = ["NOME\xa0", " Fecha ", "fecha alta", "patrimonio", None, "%"]
     rows = [
         ("a", 3, ["Fecha de envío"]),
-        ("a", 11, ["NOME\xa0", " Fecha ", "fecha alta", "patrimonio", None, "%", *[None] * 3, "FUM"]),
+        ("a", 11, [*named, *[None] * 3, "FUM"]),
         ("a", 12, ["A", "d1", "d2", None, "stray", "1,5", *[None] * 3, "7"]),
         ("a", 13, [*[None] * 9, "beyond"]),
         ("a", 14, ["Total"]),
@@ -68,7 +69,8 @@ def test_batches_with_different_columns_are_stacked(spark):
     typed = table(spark, "trade_date DATE, pct DOUBLE", [(JAN_2, 0.5)])
     text = table(spark, "note STRING, pct STRING, trade_date STRING", [("n", "1,5", "20240103")])
     stacked = history.clean_lines(history.stack_batches(spark, [typed, text]))
-    assert_rows(stacked.select("trade_date", "pct", "note"), [(JAN_2, 0.5, None), (JAN_3, 1.5, "n")])
+    expected = [(JAN_2, 0.5, None), (JAN_3, 1.5, "n")]
+    assert_rows(stacked.select("trade_date", "pct", "note"), expected)
     assert history.consolidate(history.stack_batches(spark, [])).columns == list(history.FIELDS)
 
 
@@ -82,7 +84,11 @@ def test_the_last_file_and_row_win_whole(spark):
     result = history.sort_history(history.consolidate(daily_lines(spark, RESTATED)))
     assert_rows(
         result.select(*history.KEY, "net_assets", "buys"),
-        [("01", JAN_3, "A", 9.0, None), ("1", JAN_2, "A", 3.0, None), (None, JAN_2, None, 1.5, None)],
+        [
+            ("01", JAN_3, "A", 9.0, None),
+            ("1", JAN_2, "A", 3.0, None),
+            (None, JAN_2, None, 1.5, None),
+        ],
         ordered=True,
     )
 
@@ -99,14 +105,17 @@ def test_a_period_without_an_end_stops_today(spark):
     assert_rows(history.filter_period(table(spark, "trade_date DATE", zip(days))), zip(days[1:3]))
 
 
-@pytest.mark.parametrize("text", ["20240102", "2024-1-2", "1/2/2024", "2024-02-30", "2024-W01-2", ""])
+@pytest.mark.parametrize(
+    "text", ["20240102", "2024-1-2", "1/2/2024", "2024-02-30", "2024-W01-2", ""]
+)
 def test_period_bounds_must_be_iso_dates(text):
     with pytest.raises(ValueError):
         Period.of(text)
 
 
 def test_report_names(spark):
-    dated = table(spark, "trade_date DATE", zip([date(2023, 12, 29), JAN_3, JAN_3, date(2026, 1, 1)]))
+    days = [date(2023, 12, 29), JAN_3, JAN_3, date(2026, 1, 1)]
+    dated = table(spark, "trade_date DATE", zip(days))
     requested = table(
         spark,
         "period_id BIGINT, start_date DATE, end_date DATE",

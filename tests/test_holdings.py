@@ -124,7 +124,11 @@ def test_family(holdings, many_partitions):
 
 
 def test_family_ties_and_single_rows(spark):
-    lines = [("20240131", "1", "A", "0.3"), ("20240229", "1", "A", "0.2"), ("20240229", "2", "A", "0.1")]
+    lines = [
+        ("20240131", "1", "A", "0.3"),
+        ("20240229", "1", "A", "0.2"),
+        ("20240229", "2", "A", "0.1"),
+    ]
     assert_rows(
         family.unit_extremes(prepared(spark, lines)).drop("stat"),
         [(0.1, None), (0.3, date(2024, 1, 31)), (0.3, date(2024, 1, 31))],
@@ -151,7 +155,8 @@ def test_churn_and_retention(holdings, positions):
     churn = retention.churn_by_month(tag_movements(holdings)).drop("churn_rate_pct")
     assert_rows(churn, [(NOV, 2, 1), (DEC, 4, 0), (JAN, 3, 1), (FEB, 3, 1)])
     december = "fund = 'B' AND month = '2023-12-01'"
-    assert_rows(retention.churn_by_fund_month(positions).where(december), [(DEC, "B", 3, 2, 200 / 3)])
+    lost = retention.churn_by_fund_month(positions).where(december)
+    assert_rows(lost, [(DEC, "B", 3, 2, 200 / 3)])
     kept = retention.retention_by_fund_month(positions).where(december)
     assert_rows(kept, [(DEC, "B", 3, 1, 100 / 3)])
 
@@ -167,8 +172,9 @@ def test_two_snapshots_in_the_last_month_both_churn_and_continue(spark):
 
 
 def test_acquisition(positions):
-    assert_rows(retention.acquisition_by_month(positions), [(NOV, 1), (DEC, 3), (JAN, 1), (FEB, 1)])
-    top = retention.top_acquisition_funds(positions)
+    buys = retention.list_buys(positions)
+    assert_rows(retention.acquisition_by_month(buys), [(NOV, 1), (DEC, 3), (JAN, 1), (FEB, 1)])
+    top = retention.top_acquisition_funds(buys)
     assert_rows(top, [("B", 3), ("BPI A", 3), ("bpi C", 1)], ordered=True)
 
 

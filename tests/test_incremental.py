@@ -40,15 +40,13 @@ def test_movements_are_right_after_every_batch(spark, tmp_path, order):
 
 
 def test_a_delivery_revises_the_last_tag_and_leaves_settled_months(spark, tmp_path):
-    def delivered(months):
-        rows = [
-            (f"2024{month:02}28", "1", "A", str(10 - month), datetime(2024, month + 1, 3, tzinfo=timezone.utc))
-            for month in range(1, months + 1)
-        ]
-        return table(spark, SCHEMAS["holding_lines"], rows)
+    def line(month):
+        delivered_at = datetime(2024, month + 1, 3, tzinfo=timezone.utc)
+        return f"2024{month:02}28", "1", "A", str(10 - month), delivered_at
 
     def update(months):
-        movements = incremental.update_movements(delivered(months), tmp_path, batches=2)
+        lines = table(spark, SCHEMAS["holding_lines"], map(line, range(1, months + 1)))
+        movements = incremental.update_movements(lines, tmp_path, batches=2)
         return [(row.units, row.tag) for row in movements.orderBy("month").collect()]
 
     assert update(3) == update(3) == [(9, "buy"), (8, "reduce"), (7, "sell")]

@@ -25,16 +25,19 @@ def test_overlaps_are_exact_whichever_way_portfolios_are_counted(spark, narrow,
     held = random_portfolios(80)
     sizes = Counter(fund for funds in held for fund in funds)
     shared = Counter(pair for funds in held for pair in combinations(funds, 2))
+    either = {(a, b): sizes[a] + sizes[b] - n for (a, b), n in shared.items()}
     assert_rows(
         portfolios.fund_pair_overlap(positions_of(spark, held), narrow, block_size),
-        [(b, a, n, sizes[b], sizes[a], n / (sizes[a] + sizes[b] - n)) for (a, b), n in shared.items()],
+        [(b, a, n, sizes[b], sizes[a], n / either[a, b]) for (a, b), n in shared.items()],
     )
 
 
-@pytest.mark.parametrize("min_clients, min_share, needed", [(5, 0.001, 5), (2, 0.07, 14), (999, 0, 999)])
+@pytest.mark.parametrize(
+    "min_clients, min_share, needed", [(5, 0.001, 5), (2, 0.07, 14), (999, 0, 999)]
+)
 def test_frequent_sets(spark, min_clients, min_share, needed):
     held = random_portfolios(9)
-    counts = Counter(s for funds in held for size in range(2, 10) for s in combinations(funds, size))
+    counts = Counter(s for funds in held for n in range(2, 10) for s in combinations(funds, n))
     assert_rows(
         portfolios.frequent_fund_sets(positions_of(spark, held), min_clients, min_share),
         [(list(funds), len(funds), n, n / 200) for funds, n in counts.items() if n >= needed],

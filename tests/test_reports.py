@@ -24,7 +24,8 @@ def drop_folder(tmp_path):
             [2, str(business_day(n)), "B", 200 - n % 3, 2, 1, 1, None, 0.5],
         ]
 
-    return write_folder(tmp_path / "in", {f"{n}.xlsx": workbook([HEADERS, *rows(n)]) for n in range(12)})
+    files = {f"{n}.xlsx": workbook([HEADERS, *rows(n)]) for n in range(12)}
+    return write_folder(tmp_path / "in", files)
 
 
 def test_daily_reports_by_period(spark, drop_folder, tmp_path, caplog):
@@ -42,7 +43,8 @@ def test_daily_reports_by_period(spark, drop_folder, tmp_path, caplog):
     assert report.read("outliers_by_day").columns == [*FIELDS, "lower_bound", "upper_bound"]
     assert "'typo'" in caplog.text
 
-    filtered, tables = run_daily_report(spark, drop_folder, output, start="2024-01-13", end="2024-01-21")
+    one_week = {"start": "2024-01-13", "end": "2024-01-21"}
+    filtered, tables = run_daily_report(spark, drop_folder, output, **one_week)
     assert filtered.name == "Dados_Filtrados_2024-01-15_ate_2024-01-19"
     assert (len(tables), tables["consolidate_daily"].count()) == (9, 10)
 

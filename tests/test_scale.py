@@ -24,7 +24,8 @@ def hot_rows(spark, set_conf, many_partitions):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
+    rows = spark.range(30_000, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
 
 
 def test_a_hot_fund_is_split_when_flagging_outliers(hot_rows):

@@ -3,7 +3,6 @@ from datetime import date
 import pytest
 
 from fundtide.operators.daily.history import FIELDS
-from fundtide.operators.daily.periods import Period
 from fundtide.plans import ingest
 from fundtide.queries import cleaning
 from fundtide.sources.files import name_matches, read_folder
@@ -23,7 +22,10 @@ DROP_FOLDER = {
         ]
     ),
     "b (cópia) 10%+.xlsx": workbook(
-        [[" Nome\xa0", "FECHA", "Moneda", "FUM", "Patrimonio"], ["A", "1/2/2024", "EUR", "7", 101.5]]
+        [
+            [" Nome\xa0", "FECHA", "Moneda", "FUM", "Patrimonio"],
+            ["A", "1/2/2024", "EUR", "7", 101.5],
+        ]
     ),
     "no_date.xlsx": workbook([["FUM", "Día"], [7, 20240104]]),
     "blank.xlsx": workbook([]),
@@ -135,7 +137,7 @@ def test_a_pattern_without_matches_gives_an_empty_history(spark, tmp_path, repor
 
 
 def test_file_audit(spark, tmp_path, caplog):
-    audit = ingest.audit_workbooks(read_folder(spark, write_folder(tmp_path, DROP_FOLDER)), Period())
+    audit = ingest.audit_workbooks(read_folder(spark, write_folder(tmp_path, DROP_FOLDER)))
     assert_rows(
         audit,
         [
