@@ -44,6 +44,12 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
     )
 
 
+def with_overall(rows: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Add aggregates over the whole table to every row. Each is a subquery that reads `rows`."""
+    scalars = {name: rows.selectExpr(sql).scalar() for name, sql in aggregates.items()}
+    return rows.withColumns(scalars)
+
+
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

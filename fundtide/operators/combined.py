@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive, with_overall
 from fundtide.functions.calendar import month_of
+from fundtide.functions.parsing import strip
 from fundtide.operators.daily.correlation import ReturnSeries, correlate_listed
 from fundtide.operators.daily.outliers import outliers_by_fund
 from fundtide.operators.daily.statistics import fund_statistics
@@ -33,7 +34,7 @@ def _client_summary(positions: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     return aggregate(
-        by_last_month.withColumn("latest", by_last_month.selectExpr("max(last_month)").scalar()),
+        with_overall(by_last_month, latest="max(last_month)"),
         ["fund"],
         unique_clients="sum(clients)",
         unique_buyers="sum(buyers)",
@@ -73,3 +74,24 @@ def switch_correlation(routes: DataFrame, series: ReturnSeries) -> DataFrame:
         "correlation",
     )
     return both_ways.where("switches > 0")
+
+
+def fund_name_variants(history: DataFrame, positions: DataFrame) -> DataFrame:
+    """The names that differ from another only in case, padding or Unicode form.
+
+    All reports match names exactly, so each such name splits a fund in two. `usual_name` is the
+    spelling of the group with the most daily rows and clients together.
+    """
+    uses = history.selectExpr("fund", "1 AS is_daily").union(positions.selectExpr("fund", "0"))
+    names = checkpoint(
+        aggregate(uses.dropna(), ["fund"], daily_rows="sum(is_daily)", clients="sum(1 - is_daily)")
+    )
+    keyed = derive(names, spelling=f"collate({strip('fund')}, 'UNICODE_CI')")
+    groups = aggregate_for_join(
+        keyed,
+        ["spelling"],
+        usual_name="min(struct(-(daily_rows + clients), fund)).fund",
+        variants="count(*)",
+    )
+    variants = keyed.join(groups.where("variants > 1"), "spelling")
+    return variants.select("fund", "usual_name", "daily_rows", "clients")

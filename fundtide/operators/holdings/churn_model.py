@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.calendar import months_apart
 from fundtide.operators.holdings.movements import link_snapshots
 from fundtide.storage import checkpoint, stage
@@ -50,8 +50,7 @@ def _monthly_activity(holdings: DataFrame) -> DataFrame:
 
 def _examples(activity: DataFrame, months_ahead: int, training_periods: int) -> DataFrame:
     """Features and outcome of the clients present at each `period`, numbered back from 0."""
-    latest = activity.selectExpr("max(month)").scalar()
-    periods = activity.withColumn("latest", latest).selectExpr(
+    periods = with_overall(activity, latest="max(month)").selectExpr(
         "*", f"explode(sequence(0, {training_periods:d})) AS period"
     )
     age = f"{months_apart('month', 'latest')} - {months_ahead:d} * (period + 1)"

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, derive_once, with_overall
 from fundtide.functions.calendar import months_apart
+from fundtide.functions.numbers import comparable
 from fundtide.operators.holdings.balances import POSITION
 from fundtide.storage import checkpoint
 
@@ -35,7 +35,7 @@ def funds_per_client_kpis(per_client: DataFrame) -> DataFrame:
 
 def clients_with_most_funds(per_client: DataFrame) -> DataFrame:
     """Every client tied at the maximum of `funds_per_client`."""
-    return per_client.where(F.col("num_funds") == per_client.selectExpr("max(num_funds)").scalar())
+    return with_overall(per_client, most="max(num_funds)").where("num_funds = most").drop("most")
 
 
 def clients_per_fund(positions: DataFrame) -> DataFrame:
@@ -49,6 +49,28 @@ def clients_per_fund_month(positions: DataFrame) -> DataFrame:
     return aggregate(held, ["month", "fund"], unique_clients="count(*)")
 
 
+def fund_concentration(holdings: DataFrame) -> DataFrame:
+    """How much each fund depends on few clients at each snapshot, over its positive balances.
+
+    `herfindahl` is the sum of the holders' squared shares: 1 for a single holder, 1/n for n equal
+    ones. Of equally large holders, the lowest id is named.
+    """
+    funds = aggregate(
+        derive_once(holdings, balance=comparable("units")).where("balance > 0"),
+        ["snapshot_date", "fund"],
+        holders="count(*)",
+        units="sum(balance)",
+        largest="min(struct(-balance AS negated, client_id))",
+        squares="sum(balance * balance)",
+    )
+    return derive(
+        funds,
+        largest_client_id="largest.client_id",
+        largest_share="-largest.negated / units",
+        herfindahl="squares / (units * units)",
+    ).drop("largest", "squares")
+
+
 def client_profiles(movements: DataFrame) -> DataFrame:
     """Each client's breadth, activity and recency, measured back from the latest month.
 
@@ -74,7 +96,7 @@ def client_profiles(movements: DataFrame) -> DataFrame:
     )
     recency = months_apart("last_seen", "latest")
     return derive(
-        by_client.withColumn("latest", by_client.selectExpr("max(last_seen)").scalar()),
+        with_overall(by_client, latest="max(last_seen)"),
         recency_months=recency,
         inactivity_months=months_apart("last_moved", "latest"),
         is_current_client="last_seen = latest",

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.numbers import comparable
 from fundtide.operators.ordering import exact_quantiles
 from fundtide.storage import checkpoint
@@ -34,7 +34,7 @@ def describe_units(holdings: DataFrame) -> DataFrame:
     histogram = checkpoint(aggregate(values, ["value"], weight="count(*)"))
     mean = "sum(value * weight) / sum(weight)"
     moments = aggregate(
-        histogram.withColumn("centre", histogram.selectExpr(mean).scalar()),
+        with_overall(histogram, centre=mean),
         [],
         count="double(sum(weight))",
         mean=mean,

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.calendar import month_of, months_apart
 from fundtide.functions.numbers import comparable, percent
 from fundtide.operators.holdings.movements import (
@@ -134,7 +134,7 @@ def cohort_retention(holdings: DataFrame) -> DataFrame:
             last_month="max(month)",
         )
     )
-    ages = cohorts.withColumn("latest", cohorts.selectExpr("max(last_month)").scalar()).selectExpr(
+    ages = with_overall(cohorts, latest="max(last_month)").selectExpr(
         "cohort_month",
         "clients_in",
         f"explode(sequence(0L, {months_apart('cohort_month', 'latest')})) AS months_since",
@@ -147,6 +147,34 @@ def cohort_retention(holdings: DataFrame) -> DataFrame:
     return derive(sized, retention_pct=percent("active_clients", "cohort_clients"))
 
 
+def position_survival(positions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """For each fund, the share of positions that last longer than `months_held` (Kaplan-Meier).
+
+    Unlike `churn_by_fund_month`, this does not count a position of the latest month as lost: it is
+    only `at_risk` for the months whose end it is known to have outlived. Positions from before the
+    cutoff have no known age and are left out. There is a row wherever some position `closed`.
+    """
+    spans = derive(
+        positions,
+        months_held=f"{months_apart('first_date', 'last_date')} + 1",
+        last_month=month_of("last_date"),
+        has_age=f"first_date > DATE '{cutoff}'",
+    )
+    spans = checkpoint(
+        aggregate(spans, ["fund", "months_held", "last_month", "has_age"], size="count(*)")
+    )
+    by_age = aggregate(
+        with_overall(spans, latest="max(last_month)").where("has_age"),
+        ["fund", "months_held"],
+        size="sum(size)",
+        closed="sum(if(last_month < latest, size, 0))",
+    )
+    older = "sum(size) OVER (PARTITION BY fund ORDER BY months_held DESC) - size"
+    closings = by_age.selectExpr("fund", "months_held", f"{older} + closed AS at_risk", "closed")
+    so_far = "exp(sum(ln(1 - closed / at_risk)) OVER (PARTITION BY fund ORDER BY months_held))"
+    return derive(closings.where("closed > 0"), survival=f"if(closed = at_risk, 0D, {so_far})")
+
+
 def fund_month_dashboard(holdings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Per month and fund: holders, rows by tag, units added and removed, churn and retention."""
     linked = derive(link_snapshots(holdings), previous_month=f"lag(month) {BY_POSITION}")

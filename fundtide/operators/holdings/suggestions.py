@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, aggregate_for_join, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive, with_overall
 from fundtide.functions.calendar import month_of
 from fundtide.operators.holdings.flows import switch_routes
 from fundtide.operators.ordering import number_rows
@@ -25,9 +25,9 @@ _POPULARITY_WEIGHT = 0.1
 def hold_out_months(positions: DataFrame, months: int) -> DataFrame:
     """The positions as they were known `months` before the latest month, with `is_current`."""
     positions = stage(positions.select("client_id", "fund", "last_date", "months"))
-    as_of = positions.selectExpr(f"add_months({month_of('max(last_date)')}, {-months:d})").scalar()
+    as_of = f"add_months({month_of('max(last_date)')}, {-months:d})"
     return (
-        positions.withColumn("as_of", as_of)
+        with_overall(positions, as_of=as_of)
         .where("months[0] <= as_of")
         .selectExpr(
             "client_id",
@@ -64,7 +64,7 @@ def learn_rules(known: DataFrame) -> DataFrame:
 def _funds_on_offer(known: DataFrame) -> DataFrame:
     """The funds that somebody holds now, with their `popularity` and their `place` by it."""
     funds = aggregate(known, ["fund"], clients="count(*)", is_offered="bool_or(is_current)")
-    shares = funds.withColumn("total", known.selectExpr("count(*)").scalar()).where("is_offered")
+    shares = with_overall(checkpoint(funds), total="sum(clients)").where("is_offered")
     offered = shares.selectExpr("fund", "clients / total AS popularity")
     return number_rows(offered, [offered.popularity.desc(), "fund"], "place")
 

@@ -92,3 +92,8 @@ def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund days that were sent more than once, and whether their figures changed."""
     lines = inputs.daily_lines(spark, data_dir)
     return audits.audit_restatements(history.clean_lines(lines, STANDARD_PERIOD))
+
+
+def missing_fund_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of business days on which a fund was not sent while others were."""
+    return audits.audit_gaps(history.filter_period(_dated_lines(spark, data_dir), STANDARD_PERIOD))

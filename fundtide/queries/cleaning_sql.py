@@ -99,6 +99,18 @@ FROM versions a JOIN versions z
  AND a.fund IS NOT DISTINCT FROM z.fund
 WHERE a.version = 1 AND z.version = z.versions AND z.versions > 1"""
 
+MISSING_FUND_DAYS = f"""WITH {HISTORY_TABLES},
+sent AS (
+    SELECT DISTINCT fund, trade_date FROM history
+    WHERE fund IS NOT NULL AND isodow(trade_date) <= 5),
+steps AS (
+    SELECT fund, lag(trade_date) OVER (PARTITION BY fund ORDER BY trade_date) AS last_seen,
+           trade_date AS next_seen
+    FROM sent)
+SELECT fund, last_seen, next_seen, count(*) AS missing_days
+FROM steps JOIN (SELECT DISTINCT trade_date AS day FROM sent) ON last_seen < day AND day < next_seen
+GROUP BY ALL"""
+
 _HEADER_TABLES = f"""
 cells AS (
     SELECT DISTINCT source_file, source_row, CAST(n AS INT) AS column_number, cells[n] AS cell

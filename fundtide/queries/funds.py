@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.operators.daily import correlation, forecast, outliers, periods, returns, statistics
 from fundtide.operators.daily.partner_search import nearest_partners
-from fundtide.operators.layout import lay_out_wide
 from fundtide.plans.daily_report import build_evolution, build_forecasts
 from fundtide.queries import inputs
-from fundtide.storage import checkpoint
 
 
 def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +62,14 @@ def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.asset_returns(_assets(spark, data_dir))
 
 
-def returns_pivot(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
-    """The date-by-fund table of returns: one row per cell, or if `wide` one column per fund."""
-    cells = returns.daily_returns(_assets(spark, data_dir))
-    return lay_out_wide(checkpoint(cells), "trade_date", "fund", "ret") if wide else cells
+def returns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date-by-fund table of returns, with one row per filled cell."""
+    return returns.daily_returns(_assets(spark, data_dir))
+
+
+def returns_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same cells with one row per date and one column per fund."""
+    return returns.wide_returns(returns_pivot(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,11 @@ def clients_per_fund_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.clients_per_fund_month(inputs.positions(spark, data_dir))
 
 
+def fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's largest holder and Herfindahl index at every snapshot."""
+    return clients.fund_concentration(inputs.holdings(spark, data_dir))
+
+
 def client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's number of funds and movements, recency and inactivity."""
     return clients.client_profiles(inputs.movements(spark, data_dir))
@@ -177,6 +182,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(inputs.lots(spark, data_dir))
 
 
+def position_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each fund keeps its buyers, allowing for positions that are still open."""
+    return retention.position_survival(inputs.positions(spark, data_dir))
+
+
 def fund_month_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holders, movements, units traded, churn and retention per fund and month."""
     return retention.fund_month_dashboard(inputs.holdings(spark, data_dir))
@@ -203,6 +213,12 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.fund_scorecard(history, inputs.positions(spark, data_dir))
 
 
+def fund_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund names that are probably other spellings of one fund."""
+    history = inputs.history(spark, data_dir, [])
+    return combined.fund_name_variants(history, inputs.positions(spark, data_dir))
+
+
 def switch_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switching route with the correlation of its two funds' returns."""
     routes = flows.switch_routes(inputs.positions(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of `queries.holdings`, stated in DuckDB's SQL over views named like the tables."""
 
-from fundtide.queries.cleaning_sql import number, stripped
+from fundtide.queries.cleaning_sql import HISTORY_TABLES, number, stripped
 from fundtide.queries.funds_sql import CORRELATION_TABLES, FUND_STATISTICS, OUTLIERS_BY_FUND
 
 # Common table expressions, ending in `holdings`.
@@ -250,3 +250,37 @@ SELECT fund, net_assets_mean, buys_sum, sells_sum, outlier_rows,
        coalesce(ever, 0) AS unique_clients, coalesce(buyers, 0) AS unique_buyers,
        coalesce(present, 0) AS current_clients
 FROM trading FULL JOIN clients USING (fund)"""
+
+FUND_NAME_VARIANTS = f"""WITH {HISTORY_TABLES},
+names AS (
+    SELECT fund, coalesce(n, 0) AS daily_rows, coalesce(unique_clients, 0) AS clients,
+           lower(nfc_normalize({stripped("fund")})) AS spelling
+    FROM (SELECT fund, count(*) AS n FROM history WHERE fund IS NOT NULL GROUP BY fund)
+    FULL JOIN ({CLIENTS_PER_FUND}) USING (fund))
+SELECT fund,
+       first(fund) OVER (PARTITION BY spelling ORDER BY daily_rows + clients DESC, fund)
+           AS usual_name,
+       daily_rows, clients
+FROM names QUALIFY count(*) OVER (PARTITION BY spelling) > 1"""
+
+FUND_CONCENTRATION = f"""WITH {_HOLDINGS},
+shares AS (
+    SELECT *, balance / sum(balance) OVER (PARTITION BY snapshot_date, fund) AS share
+    FROM (SELECT *, round(units, 6) AS balance FROM holdings) WHERE balance > 0)
+SELECT snapshot_date, fund, count(*) AS holders, sum(balance) AS units,
+       first(client_id ORDER BY balance DESC, client_id) AS largest_client_id,
+       max(share) AS largest_share, sum(share * share) AS herfindahl
+FROM shares GROUP BY snapshot_date, fund"""
+
+POSITION_SURVIVAL = f"""WITH {_HOLDINGS},
+spans AS (
+    SELECT fund, date_diff('month', min(month), max(month)) + 1 AS length,
+           max(month) < (SELECT max(month) FROM holdings) AS is_closed
+    FROM holdings GROUP BY client_id, fund HAVING min(snapshot_date) > DATE '2023-11-30'),
+closings AS (
+    SELECT fund, months_held, count(*) AS at_risk, count(*) FILTER (length = months_held) AS closed
+    FROM (SELECT DISTINCT fund, length AS months_held FROM spans WHERE is_closed)
+    JOIN spans USING (fund)
+    WHERE length > months_held OR (length = months_held AND is_closed) GROUP BY ALL)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY fund ORDER BY months_held) AS survival
+FROM closings"""

@@ -164,7 +164,7 @@ def test_wide_tables_hold_the_cells_of_the_long_ones(spark, data_dir):
 
     matrix = cells(funds.correlation_matrix_wide(spark, data_dir))
     assert_rows(matrix, funds.correlation_matrix(spark, data_dir))
-    by_date = cells(funds.returns_pivot(spark, data_dir, wide=True))
+    by_date = cells(funds.returns_pivot_wide(spark, data_dir))
     assert_rows([c for c in by_date if c[2] is not None], funds.returns_pivot(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from fundtide.operators.daily import audits, headers, history, periods
 from fundtide.operators.daily.periods import Period
-from tests.building import daily_lines, table
+from tests.building import daily_lines, day, table
 from tests.comparing import assert_rows
 
 GRID = "source_file STRING, source_row BIGINT, cells ARRAY<STRING>"
@@ -153,3 +153,9 @@ def test_unreadable_values_are_listed_once(spark):
             ("a", 12, "ven", "5%", "value_nulled"),
         ],
     )
+
+
+def test_gaps_leave_out_weekends_and_holidays(spark):
+    rows = [("A", day(n)) for n in (0, 1, 3, 4, 5, 7)] + [("B", day(n)) for n in (0, 0, 4, 7)]
+    gaps = audits.audit_gaps(table(spark, "fund STRING, trade_date DATE", rows))
+    assert_rows(gaps, [("B", day(0), day(4), 2)])

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from fundtide.operators import combined
 from fundtide.operators.holdings import balances, clients, family, flows, portfolios, retention
 from fundtide.operators.holdings.movements import first_snapshots, tag_movements
 from tests.building import holding_lines, table
@@ -190,6 +191,26 @@ def test_client_base_and_cohorts(holdings):
     )
 
 
+def test_open_positions_do_not_count_as_closed(positions):
+    assert_rows(
+        retention.position_survival(positions), [("B", 1, 3, 2, 1 / 3), ("BPI A", 2, 1, 1, 0.0)]
+    )
+
+
+def test_concentration(holdings):
+    found = clients.fund_concentration(holdings).where("fund = 'B' AND holders > 1")
+    assert_rows(found, [(date(2023, 12, 31), "B", 3, 14.0, 5, 0.5, 74 / 196)])
+
+
+def test_name_variants(spark, positions):
+    names = ["bpi a ", "B", None, "\xe9", "e\u0301", "e"]
+    assert_rows(
+        combined.fund_name_variants(table(spark, "fund STRING", zip(names)), positions),
+        [("BPI A", "BPI A", 0, 3), ("bpi a ", "BPI A", 1, 0)]
+        + [("\xe9", "e\u0301", 1, 0), ("e\u0301", "e\u0301", 1, 0)],
+    )
+
+
 def test_flows(positions):
     assert_rows(
         flows.fund_flows(positions),
