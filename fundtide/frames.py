@@ -20,6 +20,7 @@ def aggregate_for_join(rows: DataFrame, keys: Sequence[str], /, **aggregates: st
     Adaptive execution only splits a hot join key if both sides come straight from a shuffle, and
     a plain aggregate on the join keys is fused with the join. Grouping by their hash as well gives
     the result a shuffle of its own, whose measured size also decides whether it is broadcast.
+    The hash ignores collations, so the keys must not have one.
     """
     hashed = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
     return aggregate(hashed, ["_hash", *keys], **aggregates).drop("_hash")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, aggregate_for_join, derive, with_overall
+from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.calendar import month_of
 from fundtide.functions.parsing import strip
 from fundtide.operators.daily.correlation import ReturnSeries, correlate_listed
@@ -87,7 +87,7 @@ def fund_name_variants(history: DataFrame, positions: DataFrame) -> DataFrame:
         aggregate(uses.dropna(), ["fund"], daily_rows="sum(is_daily)", clients="sum(1 - is_daily)")
     )
     keyed = derive(names, spelling=f"collate({strip('fund')}, 'UNICODE_CI')")
-    groups = aggregate_for_join(
+    groups = aggregate(
         keyed,
         ["spelling"],
         usual_name="min(struct(-(daily_rows + clients), fund)).fund",
