@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -51,6 +52,11 @@ def with_overall(rows: DataFrame, /, **aggregates: str) -> DataFrame:
     return rows.withColumns(scalars)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

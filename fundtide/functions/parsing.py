@@ -1,7 +1,7 @@
 """Strict readers for the text in sheets and exports. Text that does not fit gives null.
 
-Spark's own casts are too lenient here (they accept `NaN`, `1d` or `2024-1`), so a pattern
-decides what is valid and the cast only converts.
+Spark's own casts are too lenient here (they accept `NaN`, `1d` or `2024-1`), so the text is
+checked first. Parsing takes most of a job's time, so the usual spellings are tried before others.
 """
 
 from fundtide.functions.numbers import finite
@@ -22,11 +22,20 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^{pattern}\z'"
 
 
+def _ends_within(text: str, low: str, high: str) -> str:
+    """Whether `text` starts and ends in a range of ASCII characters. Cheaper than a pattern."""
+    bounds = f"binary('{low}') AND binary('{high}')"
+    return " AND ".join(f"substr(binary({text}), {end}, 1) BETWEEN {bounds}" for end in (1, -1))
+
+
+def _may_be_digits(text: str) -> str:
+    """A quick test after which a cast to an integer succeeds for nothing but plain digits."""
+    return f"{_ends_within(text, '0', '9')} AND NOT contains({text}, '.')"
+
+
 def strip(text: str) -> str:
     """`text` without leading and trailing white space, tabs and no-break spaces included."""
-    # Trimming by a set of characters is slow, and needless between two visible ASCII characters.
-    ends = (f"substr(binary({text}), {place}, 1) BETWEEN X'21' AND X'7E'" for place in (1, -1))
-    return f"if({' AND '.join(ends)}, {text}, btrim({text}, '{_WHITE_SPACE}'))"
+    return f"if({_ends_within(text, '!', '~')}, {text}, btrim({text}, '{_WHITE_SPACE}'))"
 
 
 def parse_number(text: str) -> str:
@@ -36,7 +45,6 @@ def parse_number(text: str) -> str:
     """
     dotted = f"replace({text}, ',', '.')"
     numeral = f"replace({dotted}, ' ', '')"
-    # Nearly all values are plain, and testing for that first takes less than half the time.
     is_plain = _matches(text, r"-?\d+(?:[.,]\d*|)")
     is_numeral = _matches(numeral, _DECIMAL + r"(?:[eE][+-]?+\d++)?+")
     valid = f"CASE WHEN {is_plain} THEN {dotted} WHEN {is_numeral} THEN {numeral} END"
@@ -49,23 +57,25 @@ def parse_whole_number(text: str) -> str:
     No double is involved, so long ids keep every digit. A numeral is whole exactly if rounding
     it to an integer leaves its significant digits unchanged.
     """
-    is_plain = _matches(text, r"\d{1,18}+")
+    plain = f"if({_may_be_digits(text)}, try_cast({text} AS BIGINT), NULL)"
     is_numeral = _matches(f"trim({text})", _DECIMAL + r"(?:[eE][+-]?+0*\d{1,3})?+")
     nearest = f"try_cast(try_cast(trim({text}) AS DECIMAL(20, 0)) AS BIGINT)"
     written_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
     is_whole = f"btrim(string({nearest}), '-0') = {written_digits}"
-    return (
-        f"CASE WHEN {is_plain} THEN bigint({text}) "
-        f"WHEN {is_numeral} THEN if({is_whole}, {nearest}, NULL) END"
-    )
+    return f"coalesce({plain}, if({is_numeral} AND {is_whole}, {nearest}, NULL))"
 
 
 def parse_compact_date(text: str) -> str:
     """A real day written as exactly eight digits, `yyyyMMdd`."""
-    is_plausible = _matches(text, _YEAR + r"(?:0[1-9]|1[0-2])(?!00)\d\d")
-    digits = f"int(if({is_plausible}, {text}, NULL))"
-    month, day = f"make_date({digits} DIV 10000, {digits} DIV 100 % 100, 1)", f"{digits} % 100"
-    return f"if({day} <= day(last_day({month})), date_add({month}, {day} - 1), NULL)"
+    digits = f"try_cast({text} AS INT)"
+    year, month, day = f"{digits} DIV 10000", f"{digits} DIV 100 % 100", f"{digits} % 100"
+    first = f"make_date({year}, {month}, 1)"
+    is_month = (
+        f"octet_length({text}) = 8 AND {_may_be_digits(text)} "
+        f"AND ({year} > 0) IS TRUE AND {month} IN ({', '.join(map(str, range(1, 13)))})"
+    )
+    is_day = f"{day} BETWEEN 1 AND day(last_day({first}))"
+    return f"if({is_month}, if({is_day}, date_add({first}, {day} - 1), NULL), NULL)"
 
 
 def parse_date(text: str) -> str:

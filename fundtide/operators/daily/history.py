@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, derive, derive_once, quoted
+from fundtide.frames import aggregate, derive, derive_once, empty_table, quoted
 from fundtide.functions.numbers import finite
 from fundtide.functions.parsing import parse_date, parse_number
 from fundtide.operators.daily.periods import Period
@@ -22,7 +22,7 @@ ORIGIN = ("source_file", "source_row")
 def stack_batches(spark: SparkSession, batches: Iterable[DataFrame]) -> DataFrame:
     """Stack tables of lines by column name, as text. Columns that a table lacks are null."""
     fields = ", ".join(f"{name} STRING" for name in FIELDS)
-    empty = spark.createDataFrame([], f"source_file STRING, source_row BIGINT, {fields}")
+    empty = empty_table(spark, f"source_file STRING, source_row BIGINT, {fields}")
     as_text = (
         derive(batch, **{name: f"string({name})" for name in FIELDS if name in batch.columns})
         for batch in batches

@@ -1,6 +1,6 @@
 """Finds a nearly best-correlated partner for each fund without comparing all pairs.
 
-Funds that move alike are also close to the same third funds. A few thousand funds serve as
+Funds that move alike are also close to the same third funds. A small share of them serve as
 *landmarks*; every fund is filed under its closest landmarks and compared only with the funds filed
 there, which takes about n^1.5 comparisons. That reasoning says little about a fund without a
 strong partner, so those funds are then compared with all others. Every reported correlation is
@@ -24,6 +24,8 @@ from fundtide.storage import checkpoint
 # A fund is filed under this many landmarks, and looks for partners under this many.
 _FILED_UNDER = 2
 _SEARCHED_UNDER = 6
+# Up to this many blocks, comparing all pairs moves no more copies of each series than the search.
+_EXACT_BLOCKS = (1 + _FILED_UNDER + _SEARCHED_UNDER) // 2
 
 _MATCHES = "fund STRING, partner STRING, shared_days BIGINT, correlation DOUBLE"
 
@@ -85,13 +87,13 @@ def nearest_partners(
     """A `partner` for each varying fund with at least `min_shared_days` returns, or null.
 
     Funds whose landmarks lead to no correlation of `strong` or more get their exact best partner,
-    as do all funds while they fit into one block.
+    as do all funds while there are only a few blocks of them.
     """
     funds = series.table.where(
         f"size(days) >= {min_shared_days:d} AND array_min(returns) < array_max(returns)"
     )
     found, unsettled, remaining = None, funds, series.funds
-    if series.funds > series.block_size:
+    if series.funds > _EXACT_BLOCKS * series.block_size:
         candidates = _search_by_landmarks(series, funds, min_shared_days)
         found = checkpoint(candidates.where(f"correlation >= {strong!r}"))
         unsettled = funds.join(found, "fund", "left_anti")

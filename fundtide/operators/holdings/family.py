@@ -7,10 +7,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive, with_overall
+from fundtide.frames import aggregate, derive
 from fundtide.functions.numbers import comparable
 from fundtide.operators.ordering import exact_quantiles
-from fundtide.storage import checkpoint
+from fundtide.storage import stage
 
 DEFAULT_FAMILY = "bpi"
 _QUANTILES = {"min": 0.0, "25%": 0.25, "50%": 0.5, "75%": 0.75, "max": 1.0}
@@ -25,26 +25,22 @@ def select_family(rows: DataFrame, text: str = DEFAULT_FAMILY, column: str = "fu
     return rows.where(F.col(column).rlike("".join(either_case)))
 
 
+def _as_rows(statistics: DataFrame) -> DataFrame:
+    return statistics.unpivot([], statistics.columns, "stat", "value")
+
+
 def describe_units(holdings: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the balances, as eight rows.
 
     Without balances there are no rows.
     """
-    values = holdings.selectExpr("units AS value")
-    histogram = checkpoint(aggregate(values, ["value"], weight="count(*)"))
-    mean = "sum(value * weight) / sum(weight)"
+    # A recomputed sum can differ in its last digit, so balances are stored before they are keys.
+    values = stage(holdings.selectExpr("units AS value"))
     moments = aggregate(
-        with_overall(histogram, centre=mean),
-        [],
-        count="double(sum(weight))",
-        mean=mean,
-        std="sqrt(try_divide(sum(weight * pow(value - centre, 2)), sum(weight) - 1))",
-    )
-    moments, quantiles = (
-        row.dropna("all").unpivot([], row.columns, "stat", "value")
-        for row in (moments, exact_quantiles(histogram, _QUANTILES))
+        values, [], count="double(count(*))", mean="avg(value)", std="stddev_samp(value)"
     )
-    return moments.union(quantiles)
+    quantiles = exact_quantiles(aggregate(values, ["value"], weight="count(*)"), _QUANTILES)
+    return _as_rows(moments.where("count > 0")).union(_as_rows(quantiles.dropna()))
 
 
 def volume_by_date(holdings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundtide.frames import derive
+from fundtide.frames import derive, empty_table
 from fundtide.storage import Folder
 
 
@@ -54,7 +54,9 @@ class MergedTable:
         if stored is None and self._schema is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
         schema = StructType.fromJson(stored) if stored else self._schema
-        return self.spark.read.schema(schema).parquet(*self.folders(parts))
+        if folders := self.folders(parts):
+            return self.spark.read.schema(schema).parquet(*folders)
+        return empty_table(self.spark, schema)
 
     def replace(self, batch: int, parts: Collection[str], rows: DataFrame, part_of: str) -> None:
         """Commit a new `batch`, with `rows` in place of all that `parts` hold. Skip an old one.

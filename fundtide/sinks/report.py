@@ -96,8 +96,8 @@ def in_stored_order(stored: DataFrame) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
     """One row per `table_name`, with its number of rows."""
-    counts = (
-        aggregate(table, [], **{name: "count(*)"}).select(F.lit(key).alias("table_name"), name)
-        for key, table in tables.items()
-    )
-    return reduce(DataFrame.union, counts)
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    ones = (table.select(F.lit(key), F.lit(1)) for key, table in tables.items())
+    tally = reduce(DataFrame.union, ones, names).toDF("table_name", "one")
+    return aggregate(tally, ["table_name"], **{name: "sum(one)"})

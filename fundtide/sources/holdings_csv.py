@@ -95,14 +95,21 @@ def _chunk_lines(lines: DataFrame) -> DataFrame:
 def chunk_folder(
     spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Cut one UTF-8 file, or the matching files of a folder, into chunks."""
+    """Cut one UTF-8 file, or the matching files of a folder, into chunks.
+
+    Files may be compressed as `.gz` or `.bz2`.
+    """
+
+    def by_lines(name: str, size: str) -> str:
+        return rf"({size} > {whole_file_bytes:d} OR {name} RLIKE r'\.(gz|bz2)\z')"
+
     files = read_folder(spark, path, pattern)
-    chunks = chunk_files(files.where(f"length <= {whole_file_bytes}"))
-    if files.where(f"length > {whole_file_bytes}").isEmpty():
+    chunks = chunk_files(files.where(f"NOT {by_lines('file_name', 'length')}"))
+    if files.where(by_lines("file_name", "length")).isEmpty():
         return chunks
     lines = (
         spark.read.text(str(path), lineSep="\n", pathGlobFilter=pattern)
-        .where(f"_metadata.file_size > {whole_file_bytes}")
+        .where(by_lines("_metadata.file_name", "_metadata.file_size"))
         .selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
             "_metadata.file_block_start AS split",
