@@ -14,7 +14,7 @@ from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, tag_movements
 from fundtide.plans.ingest import holdings_lines
 from fundtide.sinks.refresh import Refresh, WrittenReport
 from fundtide.sinks.report import Report
-from fundtide.sources.holdings_csv import chunk_folder
+from fundtide.sources.csv_chunks import chunk_folder
 from fundtide.storage import stage
 
 DEFAULT_NAME = "client_lifecycle"

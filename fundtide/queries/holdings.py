@@ -20,7 +20,7 @@ from fundtide.operators.holdings.segments import segment_clients
 from fundtide.operators.holdings.suggestions import suggest_funds
 from fundtide.plans import incremental, ingest
 from fundtide.queries import inputs
-from fundtide.sources.holdings_csv import chunk_files
+from fundtide.sources.csv_chunks import chunk_files
 from fundtide.sources.tables import read_table
 from fundtide.storage import work_folder
 

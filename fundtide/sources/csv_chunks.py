@@ -1,0 +1,168 @@
+"""Cuts CSV files of any size into *chunks* of whole records, each with its file's header.
+
+`spark.read.csv` applies one column order to a whole folder, cannot read files that are packed in a
+table, and gives a file with quoted line breaks to a single task. Chunks can be parsed anywhere on
+the cluster. They have the columns `source_file`, `header`, `text` and `is_first`, and every file
+has exactly one first chunk, even if it is empty.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundtide.frames import aggregate, aggregate_for_join, cores, derive
+from fundtide.sources.files import read_folder
+
+# Larger files are read line by line by many tasks, instead of whole by one.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_CHUNK_SIZE = 1_000
+
+# A quote only opens a quoted field at the start of that field. Records without quotes are tried
+# first, because they are the quickest to match.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}")?+[^,\n]*+'
+_RECORD = rf'(?:[^"\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
+_BEFORE_HEADER = r"^﻿?+(?:\r?\n)*+"
+_HEADER = rf"{_BEFORE_HEADER}({_RECORD})"
+_CHUNK = rf"(?:{_BEFORE_HEADER}{_RECORD}|(?!\z))((?:{_RECORD}\n?+){{0,{_CHUNK_SIZE}}}+)"
+_ENDS_IN_QUOTES = rf"^(?:(?!{_OPENED}\z){_FIELD},)*+{_OPENED}\z"
+
+_IN_SPLIT = "PARTITION BY source_file, split ORDER BY line"
+_IN_FILE = "PARTITION BY source_file ORDER BY split"
+
+
+def split_records(text: str) -> str:
+    """SQL for the records of a chunk, empty lines included."""
+    return rf"regexp_extract_all({text}, r'({_RECORD})\n?', 1)"
+
+
+def split_fields(record: str) -> str:
+    """SQL for the fields of a record, still quoted."""
+    bare = rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
+    with_quotes = f"regexp_extract_all(concat({bare}, ','), r'({_FIELD}),', 1)"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({bare}, ','))"""
+
+
+def unquote(field: str) -> str:
+    """SQL for the value of a field."""
+    inner = rf"""regexp_replace({field}, r'^"((?:[^"]++|"")*+)"', '$1')"""
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+
+
+def chunk_files(files: DataFrame) -> DataFrame:
+    """The chunks of a table of files, dealt out evenly before the costly parsing."""
+    texts = files.selectExpr("file_name AS source_file", "string(content) AS content")
+    headed = derive(texts, header=f"regexp_extract(content, r'{_HEADER}', 1)")
+    chunks = headed.selectExpr(
+        "source_file",
+        "header",
+        f"posexplode(regexp_extract_all(content, r'{_CHUNK}', 1)) AS (place, text)",
+    ).selectExpr("source_file", "header", "text", "place = 0 AS is_first")
+    return chunks.repartition(max(cores(texts), texts.rdd.getNumPartitions()))
+
+
+def _follow_quotes(pieces: DataFrame, window: str) -> DataFrame:
+    """Extend `if_outside` and `if_inside` from single pieces of text to all pieces up to each.
+
+    They say whether the text ends inside quotes if it starts outside, or inside. A piece either
+    keeps that state, flips it, or sets it whatever it was, so the state at any point is the last
+    one set, flipped as often as has happened since.
+    """
+    flips = derive(pieces, flips=f"count_if(if_outside AND NOT if_inside) OVER ({window})")
+    sets = "if(if_outside = if_inside, int(if_inside) + flips, NULL)"
+    return derive(
+        derive(flips, last_set=f"last({sets}, true) OVER ({window})"),
+        if_outside="(coalesce(last_set, 0) + flips) % 2 = 1",
+        if_inside="(coalesce(last_set, 1) + flips) % 2 = 1",
+    )
+
+
+def _find_record_starts(lines: DataFrame) -> DataFrame:
+    """Give each line the `start` of its record, as a split and a line.
+
+    A split cannot know whether it begins inside quotes, so it works out both cases. One summary
+    row per split then settles which of them holds.
+    """
+    has_quote, ends_inside = """contains(value, '"')""", f"RLIKE r'{_ENDS_IN_QUOTES}'"
+    alone = derive(
+        lines,
+        if_outside=f"{has_quote} AND value {ends_inside}",
+        if_inside=f"""NOT {has_quote} OR concat('"', value) {ends_inside}""",
+    )
+
+    def latest_start(continues: str) -> str:
+        return f"max(if({continues}, NULL, line)) OVER ({_IN_SPLIT})"
+
+    followed = derive(
+        _follow_quotes(alone, _IN_SPLIT),
+        continues_outside=f"lag(if_outside, 1, false) OVER ({_IN_SPLIT})",
+        continues_inside=f"lag(if_inside, 1, true) OVER ({_IN_SPLIT})",
+    )
+    both_cases = derive(
+        followed,
+        start_outside=latest_start("continues_outside"),
+        start_inside=latest_start("continues_inside"),
+    )
+
+    start_line = "if(begins_inside, start_inside, start_outside)"
+    start = f"nvl2({start_line}, struct(split, {start_line} AS line), NULL)"
+    outcome = ("if_outside", "if_inside", "start_outside", "start_inside")
+    ends = aggregate(
+        both_cases, ["source_file", "split"], **{name: f"max_by({name}, line)" for name in outcome}
+    )
+    settled = derive(
+        _follow_quotes(ends, _IN_FILE), begins_inside=f"lag(if_outside, 1, false) OVER ({_IN_FILE})"
+    )
+    earlier = f"{_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    splits = settled.selectExpr(
+        "source_file", "split", "begins_inside", f"max({start}) OVER ({earlier}) AS carried_start"
+    )
+    placed = both_cases.join(splits, ["source_file", "split"])
+    return derive(placed, start=f"coalesce({start}, carried_start)")
+
+
+def _chunk_lines(lines: DataFrame) -> DataFrame:
+    """The chunks of files that were read as a `value` per `line`, in splits."""
+    place = f"struct(start.split, start.line DIV {_CHUNK_SIZE})"
+    chunks = aggregate(
+        derive(_find_record_starts(lines), place=place),
+        ["source_file", "place"],
+        text=r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')",
+    )
+    headed = derive(chunks, header=f"regexp_extract(text, r'{_HEADER}', 1)")
+    top = r"min(struct(header IN ('', '\r') AS is_blank, place, header))"
+    tops = aggregate_for_join(headed, ["source_file"], top=top)
+    return chunks.join(tops, "source_file").selectExpr(
+        "source_file",
+        "top.header",
+        f"if(place = top.place, regexp_replace(text, r'{_HEADER}', ''), text) AS text",
+        "place = top.place AS is_first",
+    )
+
+
+def chunk_folder(
+    spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The chunks of one UTF-8 file, or of the matching files of a folder.
+
+    Files may be compressed as `.gz` or `.bz2`.
+    """
+
+    def by_lines(name: str, size: str) -> str:
+        return rf"({size} > {whole_file_bytes:d} OR {name} RLIKE r'\.(gz|bz2)\z')"
+
+    files = read_folder(spark, path, pattern)
+    chunks = chunk_files(files.where(f"NOT {by_lines('file_name', 'length')}"))
+    if files.where(by_lines("file_name", "length")).isEmpty():
+        return chunks
+    lines = (
+        spark.read.text(str(path), lineSep="\n", pathGlobFilter=pattern)
+        .where(by_lines("_metadata.file_name", "_metadata.file_size"))
+        .selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line",
+            "value",
+        )
+    )
+    return chunks.union(_chunk_lines(lines))

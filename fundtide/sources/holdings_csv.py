@@ -1,18 +1,13 @@
-"""Reads holdings exports: CSV files whose columns may come in a different order in each file.
-
-`spark.read.csv` applies one column order to a whole folder, cannot read files that are packed in a
-table, and gives a file with quoted line breaks to a single task. Here a file of any size is first
-cut into *chunks* of whole records, each with its file's header, and the chunks are then split into
-fields anywhere on the cluster. All of it runs in the JVM.
-"""
+"""Reads holdings exports: CSV files whose columns may come in a different order in each file."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, cores, derive, derive_once
-from fundtide.sources.files import read_folder
+from fundtide.frames import aggregate, derive, derive_once
+from fundtide.sources.csv_chunks import split_fields, split_records, unquote
 
+# The headers of the snapshot date, the client id, the fund name and the units held.
 COLUMNS = ("fecha_contenido", "nuc", "des_produto", "nr_unidades")
 
 # What spreadsheets and data tools write for a missing value.
@@ -21,119 +16,6 @@ MISSING_VALUES = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Larger files are read line by line by many tasks, instead of whole by one.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-_RECORDS_PER_CHUNK = 1_000
-
-# A quote only opens a quoted field at the start of that field. Lines without quotes are tried
-# first, because they are the quickest to match.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf'(?:[^"\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
-_BEFORE_HEADER = r"^\uFEFF?+(?:\r?\n)*+"
-_HEADER = rf"{_BEFORE_HEADER}({_RECORD})"
-_CHUNK = rf"(?:{_BEFORE_HEADER}{_RECORD}|(?!\z))((?:{_RECORD}\n?+){{0,{_RECORDS_PER_CHUNK}}}+)"
-
-
-def chunk_files(files: DataFrame) -> DataFrame:
-    """Cut a table of files into chunks: `source_file`, `header`, `text` and `is_first`.
-
-    The chunks are dealt out evenly. Cutting is one quick scan; the costly parsing comes after.
-    """
-    texts = files.selectExpr("file_name AS source_file", "string(content) AS content")
-    headed = derive(texts, header=f"regexp_extract(content, r'{_HEADER}', 1)")
-    chunks = headed.selectExpr(
-        "source_file",
-        "header",
-        f"posexplode(regexp_extract_all(content, r'{_CHUNK}', 1)) AS (place, text)",
-    ).selectExpr("source_file", "header", "text", "place = 0 AS is_first")
-    return chunks.repartition(max(cores(texts), texts.rdd.getNumPartitions()))
-
-
-def _chunk_lines(lines: DataFrame) -> DataFrame:
-    """The chunks of files that were read as lines, in splits.
-
-    A line with an odd number of quotes opens or closes a quoted line break. Counting such lines
-    from the top of the file (per split first, then within it) shows which lines belong together.
-    """
-    # Quotes in the middle of a field neither open nor close anything.
-    quotes = r"""regexp_replace(value, r'(?<=[^,"])"++(?=[^,"\r])|[^"]++', '')"""
-    lines = derive(lines, turn=f"length({quotes}) % 2")
-    splits = aggregate(
-        lines,
-        ["source_file", "split"],
-        turns="sum(turn)",
-        top="min(struct(split, line, value)) FILTER (WHERE value NOT IN ('', '\\r'))",
-    ).selectExpr(
-        "source_file",
-        "split",
-        "sum(turns) OVER (PARTITION BY source_file ORDER BY split) - turns AS turns_before",
-        "min(top) OVER (PARTITION BY source_file) AS top",
-    )
-    in_split = "OVER (PARTITION BY source_file, split ORDER BY line)"
-    counted = derive(lines, turns=f"sum(turn) {in_split}").join(splits, ["source_file", "split"])
-    placed = derive(
-        counted.where("(split, line) > (top.split, top.line)"),
-        header="top.value",
-        turns="turns_before + turns",
-    )
-    is_whole = "turn = 0 AND turns % 2 = 0"
-    whole = aggregate(
-        derive(placed.where(is_whole), run=f"line DIV {_RECORDS_PER_CHUNK}"),
-        ["source_file", "header", "split", "run"],
-        text="array_join(collect_list(value), '\\n')",
-    )
-    rejoined = aggregate(
-        derive(placed.where(f"NOT ({is_whole})"), record="(turns + 1) DIV 2"),
-        ["source_file", "header", "record"],
-        text="array_join(sort_array(collect_list(struct(split, line, value))).value, '\\n')",
-    )
-    firsts = splits.selectExpr("source_file", "coalesce(top.value, '') AS header").distinct()
-    bodies = whole.drop("split", "run").union(rejoined.drop("record"))
-    return derive(bodies, is_first="false").union(derive(firsts, text="''", is_first="true"))
-
-
-def chunk_folder(
-    spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Cut one UTF-8 file, or the matching files of a folder, into chunks.
-
-    Files may be compressed as `.gz` or `.bz2`.
-    """
-
-    def by_lines(name: str, size: str) -> str:
-        return rf"({size} > {whole_file_bytes:d} OR {name} RLIKE r'\.(gz|bz2)\z')"
-
-    files = read_folder(spark, path, pattern)
-    chunks = chunk_files(files.where(f"NOT {by_lines('file_name', 'length')}"))
-    if files.where(by_lines("file_name", "length")).isEmpty():
-        return chunks
-    lines = (
-        spark.read.text(str(path), lineSep="\n", pathGlobFilter=pattern)
-        .where(by_lines("_metadata.file_name", "_metadata.file_size"))
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line",
-            "value",
-        )
-    )
-    return chunks.union(_chunk_lines(lines))
-
-
-def _fields(record: str) -> str:
-    """The fields of a record, still quoted."""
-    quoted = f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inner = rf"""regexp_replace({field}, r'^"((?:[^"]++|"")*+)"', '$1')"""
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
-
-
-def _without_line_end(record: str) -> str:
-    return f"if(endswith({record}, '\\r'), left({record}, length({record}) - 1), {record})"
-
 
 def parse_chunks(chunks: DataFrame) -> DataFrame:
     """One row per record: `source_file`, the four needed columns as text, and a `problem`.
@@ -142,24 +24,23 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
     nulls. A record with more fields than its header has the problem `too_many_fields`. A file that
     lacks a needed header gives a single row, with the problem `missing_header`.
     """
-    names = f"transform({_fields(_without_line_end('header'))}, name -> {_unquoted('name')})"
+    names = f"transform({split_fields('header')}, name -> {unquote('name')})"
     places = {f"at_{column}": f"int(array_position(names, '{column}')) - 1" for column in COLUMNS}
     located = derive(derive(chunks, names=names), width="size(names)", **places)
-    located = derive_once(located, usable=f"least({', '.join(places)}) >= 0")
+    checked = derive_once(located, usable=f"least({', '.join(places)}) >= 0")
 
-    lines = rf"regexp_extract_all(text, r'({_RECORD})\n?', 1)"
-    records = located.where("usable OR is_first").selectExpr(
+    records = checked.where("usable OR is_first").selectExpr(
         "source_file",
         "usable",
         "width",
         *places,
-        f"explode(if(usable, {lines}, array(NULL))) AS record",
+        f"explode(if(usable, {split_records('text')}, array(NULL))) AS record",
     )
-    split = derive(
-        records.where("NOT usable OR record NOT IN ('', '\\r')"),
-        fields=_fields(_without_line_end("record")),
+    filled = records.where(r"NOT usable OR record NOT IN ('', '\r')")
+    values = derive(
+        derive(filled, fields=split_fields("record")),
+        **{name: unquote(f"get(fields, at_{name})") for name in COLUMNS},
     )
-    values = derive(split, **{name: _unquoted(f"get(fields, at_{name})") for name in COLUMNS})
     missing = ", ".join(f"'{value}'" for value in MISSING_VALUES)
     return values.selectExpr(
         "source_file",
