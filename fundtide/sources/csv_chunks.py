@@ -22,7 +22,7 @@ _CHUNK_SIZE = 1_000
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}")?+[^,\n]*+'
 _RECORD = rf'(?:[^"\n]*+(?!")|{_FIELD}(?:,{_FIELD})*+)'
-_BEFORE_HEADER = r"^﻿?+(?:\r?\n)*+"
+_BEFORE_HEADER = r"^\x{FEFF}?+(?:\r?\n)*+"
 _HEADER = rf"{_BEFORE_HEADER}({_RECORD})"
 _CHUNK = rf"(?:{_BEFORE_HEADER}{_RECORD}|(?!\z))((?:{_RECORD}\n?+){{0,{_CHUNK_SIZE}}}+)"
 _ENDS_IN_QUOTES = rf"^(?:(?!{_OPENED}\z){_FIELD},)*+{_OPENED}\z"
@@ -49,8 +49,13 @@ def unquote(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
+def _deal_out(chunks: DataFrame, scan: DataFrame) -> DataFrame:
+    """Share the chunks evenly among tasks. Cutting them is quick, and parsing them is not."""
+    return chunks.repartition(max(cores(scan), scan.rdd.getNumPartitions()))
+
+
 def chunk_files(files: DataFrame) -> DataFrame:
-    """The chunks of a table of files, dealt out evenly before the costly parsing."""
+    """The chunks of a table of files."""
     texts = files.selectExpr("file_name AS source_file", "string(content) AS content")
     headed = derive(texts, header=f"regexp_extract(content, r'{_HEADER}', 1)")
     chunks = headed.selectExpr(
@@ -58,7 +63,7 @@ def chunk_files(files: DataFrame) -> DataFrame:
         "header",
         f"posexplode(regexp_extract_all(content, r'{_CHUNK}', 1)) AS (place, text)",
     ).selectExpr("source_file", "header", "text", "place = 0 AS is_first")
-    return chunks.repartition(max(cores(texts), texts.rdd.getNumPartitions()))
+    return _deal_out(chunks, texts)
 
 
 def _follow_quotes(pieces: DataFrame, window: str) -> DataFrame:
@@ -165,4 +170,4 @@ def chunk_folder(
             "value",
         )
     )
-    return chunks.union(_chunk_lines(lines))
+    return chunks.union(_deal_out(_chunk_lines(lines), lines))
