@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,6 +58,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def name_table(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """A table with each of `names` once."""
+    return spark.createDataFrame(pa.table({column: pa.array(set(names), pa.string())}))
+
+
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.operators.daily import correlation, forecast, outliers, periods, returns, statistics
 from fundtide.operators.daily.partner_search import nearest_partners
-from fundtide.plans.daily_report import build_evolution, build_forecasts
+from fundtide.plans.daily_report import build_forecasts, store_evolution
 from fundtide.queries import inputs
 
 
@@ -116,7 +116,7 @@ def fund_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day-by-day figures of the requested funds, and return them."""
     funds = inputs.requests(spark, data_dir, "evolution")
     report = inputs.new_report(spark, periods.CONTINUOUS_NAME)
-    stored = report.write("fund_evolution", build_evolution(inputs.history(spark, data_dir), funds))
+    stored = store_evolution(inputs.history(spark, data_dir), funds, report)
     return stored.orderBy("fund", "trade_date")
 
 

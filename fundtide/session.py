@@ -15,6 +15,10 @@ SETTINGS = {
     # Inputs are small files and well-compressed text: opening costs little next to parsing.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report compiles several hundred classes. Keep them, and load them without a detour through
+    # per-session artifacts, which these jobs do not use.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -136,6 +136,12 @@ def test_a_pattern_without_matches_gives_an_empty_history(spark, tmp_path, repor
     assert stored.columns == [*FIELDS, "other_cells"]
 
 
+def test_a_file_that_vanishes_does_not_stop_the_job(spark, tmp_path):
+    files = read_folder(spark, write_folder(tmp_path, {**DROP_FOLDER, "~$a.xlsx": b"lock"}))
+    (tmp_path / "~$a.xlsx").unlink()
+    assert ingest.workbook_lines(files).count() == 5
+
+
 def test_file_audit(spark, tmp_path, caplog):
     audit = ingest.audit_workbooks(read_folder(spark, write_folder(tmp_path, DROP_FOLDER)))
     assert_rows(
