@@ -13,7 +13,7 @@ _WHITE_SPACE = (
     r"\u2028\u2029\u202F\u205F\u3000"
 )
 
-_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_NUMERAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -46,7 +46,7 @@ def parse_number(text: str) -> str:
     dotted = f"replace({text}, ',', '.')"
     numeral = f"replace({dotted}, ' ', '')"
     is_plain = _matches(text, r"-?\d+(?:[.,]\d*|)")
-    is_numeral = _matches(numeral, _DECIMAL + r"(?:[eE][+-]?+\d++)?+")
+    is_numeral = _matches(numeral, _NUMERAL)
     valid = f"CASE WHEN {is_plain} THEN {dotted} WHEN {is_numeral} THEN {numeral} END"
     return finite(f"double({valid})")
 
@@ -58,11 +58,17 @@ def parse_whole_number(text: str) -> str:
     it to an integer leaves its significant digits unchanged.
     """
     plain = f"if({_may_be_digits(text)}, try_cast({text} AS BIGINT), NULL)"
-    is_numeral = _matches(f"trim({text})", _DECIMAL + r"(?:[eE][+-]?+0*\d{1,3})?+")
+    is_numeral = _matches(f"trim({text})", _NUMERAL)
+    significant = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+    # Rounding a value such as 1e-999999999 would take minutes.
+    is_extreme = rf"{text} RLIKE r'[eE][+-]?0*+\d{{4}}'"
     nearest = f"try_cast(try_cast(trim({text}) AS DECIMAL(20, 0)) AS BIGINT)"
-    written_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    is_whole = f"btrim(string({nearest}), '-0') = {written_digits}"
-    return f"coalesce({plain}, if({is_numeral} AND {is_whole}, {nearest}, NULL))"
+    spelled = (
+        f"CASE WHEN NOT {is_numeral} THEN NULL WHEN {significant} = '' THEN 0 "
+        f"WHEN {is_extreme} THEN NULL "
+        f"WHEN btrim(string({nearest}), '-0') = {significant} THEN {nearest} END"
+    )
+    return f"coalesce({plain}, {spelled})"
 
 
 def parse_compact_date(text: str) -> str:
@@ -70,9 +76,10 @@ def parse_compact_date(text: str) -> str:
     digits = f"try_cast({text} AS INT)"
     year, month, day = f"{digits} DIV 10000", f"{digits} DIV 100 % 100", f"{digits} % 100"
     first = f"make_date({year}, {month}, 1)"
+    # make_date raises on an impossible date, so the month is tested first and the day after it.
     is_month = (
         f"octet_length({text}) = 8 AND {_may_be_digits(text)} "
-        f"AND ({year} > 0) IS TRUE AND {month} IN ({', '.join(map(str, range(1, 13)))})"
+        f"AND ({year} > 0) IS TRUE AND {month} BETWEEN 1 AND 12"
     )
     is_day = f"{day} BETWEEN 1 AND day(last_day({first}))"
     return f"if({is_month}, if({is_day}, date_add({first}, {day} - 1), NULL), NULL)"

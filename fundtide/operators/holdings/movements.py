@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundtide.frames import derive
 from fundtide.functions.numbers import comparable
-from fundtide.operators.holdings.balances import SNAPSHOT
+from fundtide.operators.holdings.balances import SNAPSHOT, sum_lots
 
 # The first snapshot on record. Positions seen by then were opened at some unknown earlier time.
 DEFAULT_CUTOFF = date(2023, 11, 30)
@@ -61,6 +61,10 @@ def tag_movements(holdings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFra
 
 
 def first_snapshots(holdings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The tagged first row of each position that already existed at the cutoff."""
+    """The tagged first row of each position that already existed at the cutoff.
+
+    Later rows only matter by existing, so they are folded into one. Lots serve as well as holdings.
+    """
+    folded = sum_lots(derive(holdings, snapshot_date=f"least(snapshot_date, DATE '{cutoff}' + 1)"))
     inherited = f"previous_units IS NULL AND snapshot_date <= DATE '{cutoff}'"
-    return tag_linked(link_snapshots(holdings).where(inherited), cutoff).select(*MOVEMENT_COLUMNS)
+    return tag_linked(link_snapshots(folded).where(inherited), cutoff).select(*MOVEMENT_COLUMNS)

@@ -54,7 +54,7 @@ def tag_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_snapshot_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each position of the first snapshots on record counts as bought or as sold."""
-    return movements.first_snapshots(inputs.holdings(spark, data_dir))
+    return movements.first_snapshots(inputs.lots(spark, data_dir))
 
 
 def movements_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

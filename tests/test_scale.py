@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -10,11 +11,15 @@ from fundtide.operators.holdings import flows
 from fundtide.queries import funds, holdings
 
 
+def explained(table, mode: str) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def executed_plan(table) -> str:
     table.collect()
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return explained(table, "simple").split("== Initial Plan ==")[0]
 
 
 @pytest.fixture
@@ -56,6 +61,15 @@ def test_holdings_are_parsed_once_and_summed_before_the_shuffle(spark, data_dir)
     assert plan.rindex("Exchange") < plan.rindex("partial_sum")
 
 
+@pytest.mark.parametrize(
+    "query", [holdings.tag_movements, holdings.acquisition_by_month, funds.fund_statistics]
+)
+def test_generated_parsers_are_small_enough_for_the_jit_compiler(spark, data_dir, set_conf, query):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(query(spark, data_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8_000
+
+
 def test_only_the_needed_measure_is_read(spark, data_dir):
     plan = executed_plan(funds.returns_pivot(spark, data_dir))
     assert "patrimonio" in plan and "com_gt_ven" not in plan
