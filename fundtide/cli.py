@@ -1,4 +1,4 @@
-"""The command line: `python -m fundtide daily|forecast|lifecycle ...`."""
+"""The command line: `python -m fundtide daily|forecast|lifecycle|watch|query ...`."""
 
 from __future__ import annotations
 
@@ -14,8 +14,16 @@ from fundtide.operators.holdings.family import DEFAULT_FAMILY
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF
 from fundtide.plans.daily_report import run_daily_report, run_forecast_report
 from fundtide.plans.lifecycle_report import DEFAULT_NAME, run_lifecycle_report
+from fundtide.queries.catalogue import list_queries
 from fundtide.session import build_session
+from fundtide.sinks.report import Report, in_stored_order
+from fundtide.sources.files import watch_folder
 from fundtide.sources.workbooks import STANDARD_LAYOUT, SheetLayout
+from fundtide.streaming.daily import WorkbookIngest
+
+
+def _layout(args: argparse.Namespace) -> SheetLayout:
+    return SheetLayout(args.pattern, args.columns, args.skip_rows)
 
 
 def _workbook_settings(args: argparse.Namespace) -> dict:
@@ -23,7 +31,7 @@ def _workbook_settings(args: argparse.Namespace) -> dict:
         "start": args.start,
         "end": args.end,
         "continuous_name": args.name,
-        "layout": SheetLayout(args.pattern, args.columns, args.skip_rows),
+        "layout": _layout(args),
         "horizon": args.horizon,
     }
 
@@ -60,22 +68,39 @@ def _lifecycle(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"Tables: {report.path}\nCSV: {report.csv_path}"
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> str:
+    job = WorkbookIngest(spark, args.output, layout=_layout(args))
+    job.start(watch_folder(spark, args.input, args.pattern), args.every).awaitTermination()
+    return f"History rows: {job.result().count()}"
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> str:
+    report, name = Report(spark, args.output, args.name), args.query.__name__
+    stored = report.write(name, args.query(spark, args.input))
+    if args.csv:
+        report.export_csv(name, in_stored_order(stored))
+    return f"Table: {report.path}/{name}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument
     add("input", help="input folder, on any file system that Spark reads")
-    add("output", help="folder in which the report is created or refreshed")
+    add("output", help="folder in which the result is created or refreshed")
     add("--master", help="Spark master; by default the one given to spark-submit, or local")
     add("--log-level", type=str.upper, default="WARNING", help="level of the job's own messages")
 
-    workbooks = argparse.ArgumentParser(add_help=False, parents=[shared])
+    sheets = argparse.ArgumentParser(add_help=False, parents=[shared])
+    add = sheets.add_argument
+    add("--pattern", default=STANDARD_LAYOUT.pattern, help="which file names to read")
+    add("--columns", default=STANDARD_LAYOUT.columns, help="which sheet columns to read")
+    add("--skip-rows", type=int, default=STANDARD_LAYOUT.skip_rows, help="rows above the header")
+
+    workbooks = argparse.ArgumentParser(add_help=False, parents=[sheets])
     add = workbooks.add_argument
     add("--start", type=as_date, help=f"first day, as yyyy-MM-dd (default: {DEFAULT_START})")
     add("--end", type=as_date, help="last day, as yyyy-MM-dd (default: today)")
     add("--name", default=CONTINUOUS_NAME, help="name of a report from the default start")
-    add("--pattern", default=STANDARD_LAYOUT.pattern, help="which file names to read")
-    add("--columns", default=STANDARD_LAYOUT.columns, help="which sheet columns to read")
-    add("--skip-rows", type=int, default=STANDARD_LAYOUT.skip_rows, help="rows above the header")
     add("--horizon", type=int, default=DEFAULT_HORIZON, help="business days to forecast")
 
     parser = argparse.ArgumentParser(prog="fundtide", description="Fund and client reports.")
@@ -98,6 +123,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("--family", default=DEFAULT_FAMILY, help="text in the names of the fund family to describe")
     add("--pattern", default="*", help="which file names to read")
     add("--refresh-id", help="name of this refresh; repeat it to resume one that was stopped")
+
+    watch = jobs.add_parser("watch", parents=[sheets], help="fold new workbooks into a history")
+    watch.set_defaults(job=_watch)
+    watch.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+
+    query = jobs.add_parser("query", help="one ready-made query over the landed tables")
+    queries = query.add_subparsers(required=True, metavar="QUERY")
+    for name, function in list_queries().items():
+        one = queries.add_parser(name, parents=[shared], help=function.__doc__.replace("%", "%%"))
+        one.set_defaults(job=_query, query=function)
+        one.add_argument("--name", default="queries", help="name of the report to store it in")
+        one.add_argument("--csv", action="store_true", help="also export it as CSV")
     return parser
 
 

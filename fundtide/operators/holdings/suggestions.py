@@ -105,9 +105,10 @@ def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0
     """
     known = hold_out_months(positions, months_held_out)
     offered = _funds_on_offer(known)
+    # Rounding keeps the order of summation from deciding between equal scores.
     scored = derive(
         _candidates(known, offered, count).join(offered, "place"),
-        score=f"support + {_POPULARITY_WEIGHT}D * popularity",
+        score=f"round(support + {_POPULARITY_WEIGHT}D * popularity, 12)",
     )
     rank = "row_number() OVER (PARTITION BY client_id ORDER BY score DESC, place)"
     ranked = scored.selectExpr("client_id", f"{rank} AS rank", "fund", "score")

@@ -31,7 +31,7 @@ def outliers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both kinds of outlier in one list, with their z-scores."""
+    """The outliers by fund and by day in one list, with their z-scores."""
     return outliers.review_outliers(inputs.history(spark, data_dir, ["pct"]))
 
 
@@ -51,7 +51,7 @@ def fund_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranks within every requested period."""
+    """The funds' ranks on eight statistics within every requested period."""
     all_time = inputs.history(spark, data_dir, period=periods.Period(date.min, date.max))
     by_period = periods.rows_by_period(all_time, inputs.periods(spark, data_dir))
     return statistics.period_rankings(by_period)
@@ -68,7 +68,7 @@ def returns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def returns_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same cells with one row per date and one column per fund."""
+    """The returns with one row per date and one column per fund."""
     return returns.wide_returns(returns_pivot(spark, data_dir))
 
 
@@ -88,7 +88,7 @@ def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs, numbered by correlation and labelled for display."""
+    """All pairs of funds, numbered by correlation and labelled for display."""
     return correlation.top_correlations(_correlated(spark, data_dir))
 
 

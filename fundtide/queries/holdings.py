@@ -124,7 +124,7 @@ def fund_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combination_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different such combinations."""
+    """The number of different combinations of two or more funds."""
     return portfolios.combination_count(fund_combinations(spark, data_dir))
 
 
@@ -198,7 +198,7 @@ def fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of moves along each route."""
+    """The number of moves along each route between funds."""
     return flows.flow_matrix(fund_flows(spark, data_dir))
 
 

@@ -11,7 +11,7 @@ from fundtide.sinks.refresh import is_finished
 from fundtide.sinks.report import Report, count_rows
 from fundtide.sources.tables import read_table
 from tests.building import HEADERS, business_day, workbook, write_folder
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows
 
 HOLDINGS_HEADER = "fecha_contenido,nuc,des_produto,nr_unidades\n"
 
@@ -91,6 +91,19 @@ def test_the_command_line_passes_its_options_on(spark, tmp_path):
     assert report.read("fund_forecast").count() == report.read("fund_evolution").count() == 2
 
 
+def test_the_command_line_catches_up_with_a_drop_folder(spark, drop_folder, tmp_path, capsys):
+    cli.main(["watch", drop_folder, str(tmp_path / "state")])
+    assert "History rows: 24" in capsys.readouterr().out
+
+
+def test_the_command_line_stores_a_query(spark, data_dir, tmp_path):
+    cli.main(["query", "correlation_matrix_wide", data_dir, str(tmp_path), "--csv"])
+    report = Report(spark, tmp_path, "queries")
+    stored = report.read("correlation_matrix_wide")
+    assert stored.count() == len(stored.columns) - 1 > 0
+    assert_rows(report.read_csv("correlation_matrix_wide", stored), stored)
+
+
 def test_both_forms_of_the_landed_lifecycle_report_agree(spark, data_dir):
     rows = reports.lifecycle_report(spark, data_dir).collect()
     assert len(rows) == 21
