@@ -6,14 +6,22 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from fundtide.storage import work_folder
+
 log = logging.getLogger("fundtide")
 
+MAX_LOGGED = 10_000
+
 
 def warn_each(findings: DataFrame, message: str) -> None:
     """Log `message` once per row, with the row's values in its %s slots.
 
-    Findings are summaries, one per file or fund. They are fetched a partition at a time and
-    never held together.
+    If there are more findings than a log can usefully hold, all of them are also stored as a table.
     """
-    for row in findings.hint("rebalance").toLocalIterator():
+    first = findings.orderBy(*findings.columns).take(MAX_LOGGED + 1)
+    for row in first[:MAX_LOGGED]:
         log.warning(message, *row)
+    if len(first) > MAX_LOGGED:
+        path = work_folder(findings.sparkSession, "warnings")
+        findings.write.parquet(path)
+        log.warning("There are more such cases. All of them are listed in %s", path)
