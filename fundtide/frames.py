@@ -73,6 +73,11 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(scan: DataFrame) -> int:
+    """As many tasks as `scan` has partitions, and at least one for each core."""
+    return max(cores(scan), scan.rdd.getNumPartitions())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a small input by `keys` before costly work, if most cores would get none of it."""
     tasks = cores(rows)

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, aggregate_for_join, cores, derive
+from fundtide.frames import aggregate, aggregate_for_join, cores, derive, task_count
 from fundtide.operators import tiles
 from fundtide.operators.holdings.balances import POSITION
 from fundtide.operators.holdings.clients import funds_per_client
@@ -128,7 +128,7 @@ def frequent_fund_sets(
 
     # Half a client below the threshold, so that rounding cannot lose a set that just reaches it.
     support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    tasks = max(baskets.rdd.getNumPartitions(), cores(baskets))
+    tasks = task_count(baskets)
     sets = FPGrowth(itemsCol="funds", minSupport=support, numPartitions=tasks).fit(baskets)
     return sets.freqItemsets.where(f"size(items) > 1 AND freq >= {needed}").selectExpr(
         "sort_array(items) AS funds",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, aggregate_for_join, cores, derive
+from fundtide.frames import aggregate, aggregate_for_join, derive, task_count
 from fundtide.sources.files import read_folder
 
 # Larger files are read line by line by many tasks, instead of whole by one.
@@ -51,7 +51,7 @@ def unquote(field: str) -> str:
 
 def _deal_out(chunks: DataFrame, scan: DataFrame) -> DataFrame:
     """Share the chunks evenly among tasks. Cutting them is quick, and parsing them is not."""
-    return chunks.repartition(max(cores(scan), scan.rdd.getNumPartitions()))
+    return chunks.repartition(task_count(scan))
 
 
 def chunk_files(files: DataFrame) -> DataFrame:

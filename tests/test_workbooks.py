@@ -94,6 +94,23 @@ def test_a_long_sheet_keeps_every_row(spark):
     assert lines.where("fund_code = string(source_row - 12)").distinct().count() == 25_000
 
 
+@pytest.mark.parametrize("slice_bytes", [10, 700])
+def test_slicing_files_changes_nothing(spark, slice_bytes):
+    numbered = sheet_rows([["title"], *[[]] * 9, HEADERS, *([n, 20240102] for n in range(99))], 1)
+    unnumbered = "<row><c><v>1</v></c></row>" * 99
+    files = DROP_FOLDER | {
+        "long.xlsx": workbook(numbered),
+        "unnumbered.xlsx": workbook(unnumbered),
+        "mixed.xlsx": workbook(numbered + unnumbered + sheet_rows([[2]] * 50, 500)),
+        "bad at the end.xlsx": workbook(numbered + sheet_rows([[RawCell('t="s"><v>9</v>')]], 500)),
+    }
+    whole = read_sheets(file_table(spark, files))
+    sliced = read_sheets(file_table(spark, files), slice_bytes=slice_bytes)
+    assert_rows(sheet_cells(sliced), sheet_cells(whole))
+    outline = ["source_file", "error IS NULL", "headers"]
+    assert_rows(*(sheets.where("is_first").selectExpr(*outline) for sheets in (sliced, whole)))
+
+
 @pytest.mark.parametrize(
     "pattern, expected",
     [
