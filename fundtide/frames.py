@@ -16,18 +16,6 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*named)
 
 
-def aggregate_for_join(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Like `aggregate`, for a result that is joined on `keys` to a table where one key may be hot.
-
-    Adaptive execution only splits a hot join key if both sides come straight from a shuffle, and
-    a plain aggregate on the join keys is fused with the join. Grouping by their hash as well gives
-    the result a shuffle of its own, whose measured size also decides whether it is broadcast.
-    The hash ignores collations, so the keys must not have one.
-    """
-    hashed = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
-    return aggregate(hashed, ["_hash", *keys], **aggregates).drop("_hash")
-
-
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})

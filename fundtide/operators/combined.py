@@ -66,8 +66,8 @@ def switch_correlation(routes: DataFrame, series: ReturnSeries) -> DataFrame:
             back="sum(if(from_fund = fund_2, switches, 0))",
         )
     )
-    correlated = pairs.join(correlate_listed(series, pairs), ["fund_1", "fund_2"], "left")
-    both_ways = correlated.selectExpr(
+    correlated = correlate_listed(series, pairs).hint("merge")
+    both_ways = pairs.join(correlated, ["fund_1", "fund_2"], "left").selectExpr(
         "stack(2, fund_1, fund_2, forth, back, fund_2, fund_1, back, forth) "
         "AS (from_fund, to_fund, switches, reverse_switches)",
         "coalesce(shared_days, 0) AS shared_days",

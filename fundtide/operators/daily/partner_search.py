@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, aggregate_for_join
+from fundtide.frames import aggregate
 from fundtide.functions.numbers import comparable
+from fundtide.joins import lookup
 from fundtide.operators import tiles
 from fundtide.operators.daily.correlation import CorrelatedTile, ReturnSeries
 from fundtide.storage import checkpoint
@@ -69,13 +70,13 @@ def _search_by_landmarks(series: ReturnSeries, funds: DataFrame, min_shared_days
     lists = checkpoint(nearest.where(f"choice <= {_SEARCHED_UNDER}"))
 
     # A landmark that attracts many funds gets more tiles; nobody is dropped from its list.
-    sizes = aggregate_for_join(
+    sizes = aggregate(
         lists,
         ["landmark"],
         row_blocks=f"int(count(*) DIV {series.block_size}) + 1",
         column_blocks=f"int(count_if(choice <= {_FILED_UNDER}) DIV {series.block_size}) + 1",
     )
-    searching = lists.join(sizes, "landmark").join(funds, "fund")
+    searching = lists.join(lookup(sizes), "landmark").join(funds.hint("merge"), "fund")
     filed = searching.where(f"choice <= {_FILED_UNDER}")
     within_lists = tiles.rectangle(searching, "row_blocks", filed, "column_blocks")
     return _best(_closest(within_lists, ["landmark"], 2, min_shared_days))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
+from fundtide.joins import lookup
 
 # The day the daily series begins, and the names that report users know.
 DEFAULT_START = date(2024, 1, 2)
@@ -63,7 +64,7 @@ def rows_by_period(rows: DataFrame, periods: DataFrame) -> DataFrame:
         "*", "explode(sequence(year(start_date), year(end_date))) AS period_year"
     )
     holds = F.expr("year(trade_date) = period_year AND trade_date BETWEEN start_date AND end_date")
-    return rows.join(years, holds).select("period_id", *rows.columns)
+    return rows.join(lookup(years), holds).select("period_id", *rows.columns)
 
 
 def _name_reports(covered: DataFrame, continuous_name: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, aggregate_for_join, derive
+from fundtide.frames import aggregate, derive
 from fundtide.storage import checkpoint
 
 EDGES_PER_TASK = 1_000_000
@@ -77,14 +77,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "_merged"), column, "left")
+    joined = rows.join(merges.toDF(column, "_merged").hint("merge"), column, "left")
     return derive(joined, **{column: f"coalesce(_merged, {column})"}).select(*rows.columns)
 
 
 def _weigh_nodes(edges: DataFrame, parts: int) -> DataFrame:
     """Each `node` with its `weight_in`, its `weight_out` and the `part` that it belongs to."""
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)", "weight")
-    nodes = aggregate_for_join(
+    nodes = aggregate(
         ends,
         ["node"],
         weight_in="sum(if(is_source, 0, weight))",
@@ -110,7 +110,7 @@ def _solve_parts(supplied: DataFrame, inner_links: DataFrame, sweeps: int) -> Da
 
 def _resupply(solved: DataFrame, crossing_links: DataFrame) -> DataFrame:
     """Add each node's `next_supply`: its own unit of mass, and what other parts send it."""
-    sent = crossing_links.join(solved.selectExpr("node AS source", "mass"), "source")
+    sent = crossing_links.join(solved.selectExpr("node AS source", "mass").hint("merge"), "source")
     received = aggregate(sent, ["target"], inflow="sum(share * mass)").toDF("node", "inflow")
     return derive(solved.join(received, "node", "left"), next_supply="1 + coalesce(inflow, 0D)")
 
@@ -136,7 +136,7 @@ def page_rank(
     parts = _part_count(edges.count(), edges_per_task)
     nodes = checkpoint(_weigh_nodes(edges, parts))
     links = checkpoint(
-        edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        edges.join(nodes.withColumnRenamed("node", "source").hint("merge"), "source").selectExpr(
             "source",
             "target",
             f"{damping!r}D * weight / weight_out AS share",

@@ -1,11 +1,15 @@
-"""Clients' moves into, out of and between funds, from one observed month to the next."""
+"""Clients' moves into, out of and between funds, from one observed month to the next.
+
+The positions are read twice, so pass stored ones.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, aggregate_for_join, derive
+from fundtide.frames import aggregate, derive
+from fundtide.joins import lookup
 from fundtide.operators.graphs import page_rank
 
 # What stands at the open end of a move that is not a one-for-one switch.
@@ -19,15 +23,15 @@ _ROUTE = ["from_fund", "to_fund"]
 def _changes(positions: DataFrame) -> DataFrame:
     """One row per fund that a client left (`is_exit`) or entered between two observed months.
 
-    Each position is compared with the months in which its client was seen at all. A client's
-    funds are never gathered in one place, however many there are.
+    Each position is compared with the months in which its client was seen at all, so only
+    the funds that changed in one step are ever brought together.
     """
-    seen = aggregate_for_join(
+    seen = aggregate(
         positions.selectExpr("client_id", "explode(months) AS month"),
         ["client_id"],
         seen="sort_array(collect_set(month))",
     )
-    partial = positions.join(seen, "client_id").where("size(months) < size(seen)")
+    partial = positions.join(lookup(seen), "client_id").where("size(months) < size(seen)")
     steps = partial.selectExpr("*", "explode(sequence(1, size(seen) - 1)) AS step").selectExpr(
         "client_id",
         "fund",

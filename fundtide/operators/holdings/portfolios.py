@@ -11,10 +11,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, aggregate_for_join, cores, derive, task_count
+from fundtide.frames import aggregate, cores, derive, task_count
+from fundtide.joins import lookup
 from fundtide.operators import tiles
 from fundtide.operators.holdings.balances import POSITION
-from fundtide.operators.holdings.clients import funds_per_client
+from fundtide.operators.holdings.clients import clients_per_fund, funds_per_client
 from fundtide.storage import checkpoint
 
 # Portfolios up to this size have their pairs listed; larger ones go through matrix products.
@@ -27,10 +28,6 @@ def _portfolios(positions: DataFrame) -> DataFrame:
     return aggregate(positions, ["client_id"], funds="sort_array(collect_list(fund))")
 
 
-def _fund_sizes(positions: DataFrame) -> DataFrame:
-    return aggregate_for_join(positions, ["fund"], clients="count(*)")
-
-
 def _combinations(positions: DataFrame) -> DataFrame:
     return aggregate(_portfolios(positions).where("size(funds) > 1"), ["funds"], count="count(*)")
 
@@ -89,13 +86,14 @@ def fund_pair_overlap(
     positions = checkpoint(positions.select(*POSITION))
     wide = checkpoint(funds_per_client(positions).where(f"num_funds > {narrow:d}"))
     if wide_clients := wide.count():
+        wide = lookup(wide)
         counts = _narrow_overlaps(positions.join(wide, "client_id", "left_anti")).union(
             _wide_overlaps(positions.join(wide, "client_id", "left_semi"), wide_clients, block_size)
         )
     else:
         counts = _narrow_overlaps(positions)
 
-    sizes = _fund_sizes(positions)
+    sizes = lookup(clients_per_fund(positions))
     return (
         aggregate(counts, ["fund_1", "fund_2"], shared_clients="sum(count)")
         .join(sizes.toDF("fund_1", "clients_1"), "fund_1")
@@ -122,7 +120,7 @@ def frequent_fund_sets(
     positions = checkpoint(positions.select(*POSITION))
     clients = positions.select("client_id").distinct().count()
     needed = max(min_clients, math.ceil(Fraction(str(min_share)) * clients), 1)
-    common = _fund_sizes(positions).where(f"clients >= {needed}")
+    common = lookup(clients_per_fund(positions).where(f"unique_clients >= {needed}"))
     baskets = _portfolios(positions.join(common, "fund", "left_semi")).where("size(funds) > 1")
     baskets = checkpoint(baskets.select("funds"))
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, aggregate_for_join, derive, with_overall
+from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.calendar import month_of
+from fundtide.joins import lookup
 from fundtide.operators.holdings.flows import switch_routes
 from fundtide.operators.ordering import number_rows
 from fundtide.storage import checkpoint, stage
@@ -46,7 +47,7 @@ def _successions(known: DataFrame) -> DataFrame:
     ).selectExpr(
         "client_id", "month", "lag(fund) OVER (PARTITION BY client_id ORDER BY month) AS from_fund"
     )
-    followed = added.join(occasions.dropna(), ["client_id", "month"])
+    followed = added.join(occasions.dropna().hint("merge"), ["client_id", "month"])
     return followed.selectExpr("from_fund", "fund AS to_fund", "1L AS cases")
 
 
@@ -54,8 +55,8 @@ def learn_rules(known: DataFrame) -> DataFrame:
     """The `confidence` with which `to_fund` follows `from_fund`."""
     evidence = _successions(known).union(switch_routes(known))
     cases = checkpoint(aggregate(evidence, ["from_fund", "to_fund"], cases="sum(cases)"))
-    totals = aggregate_for_join(cases, ["from_fund"], total="sum(cases)")
-    rules = cases.join(totals, "from_fund").selectExpr(
+    totals = aggregate(cases, ["from_fund"], total="sum(cases)")
+    rules = cases.join(lookup(totals), "from_fund").selectExpr(
         "from_fund", "to_fund", f"cases / (total + {_SMOOTHING}) AS confidence"
     )
     return rules.where(f"confidence >= {_MIN_CONFIDENCE}")
@@ -75,13 +76,12 @@ def _candidates(known: DataFrame, offered: DataFrame, count: int) -> DataFrame:
     These are the funds that a rule points to, and the most popular ones: the best funds without a
     rule are always among the first `funds held + count`.
     """
-    clients = aggregate_for_join(
-        known, ["client_id"], held="count(*)", is_current="bool_or(is_current)"
-    ).where("is_current")
+    everyone = aggregate(known, ["client_id"], held="count(*)", is_current="bool_or(is_current)")
+    clients = lookup(everyone.where("is_current"))
     portfolios = known.select("client_id", "fund").join(clients, "client_id", "left_semi")
 
     # Holding a fund votes for the funds that its rules lead to, and vetoes the fund itself.
-    rules = learn_rules(known).join(offered.withColumnRenamed("fund", "to_fund"), "to_fund")
+    rules = learn_rules(known).join(lookup(offered.selectExpr("fund to_fund", "place")), "to_fund")
     leads = rules.selectExpr("from_fund AS fund", "place", "confidence", "false AS is_veto")
     vetoes = offered.selectExpr("fund", "place", "0D AS confidence", "true AS is_veto")
     popular = clients.selectExpr(
@@ -90,7 +90,7 @@ def _candidates(known: DataFrame, offered: DataFrame, count: int) -> DataFrame:
         "0D AS confidence",
         "false AS is_veto",
     )
-    votes = portfolios.join(leads.union(vetoes), "fund").drop("fund").unionByName(popular)
+    votes = portfolios.join(lookup(leads.union(vetoes)), "fund").drop("fund").unionByName(popular)
     tallies = aggregate(
         votes, ["client_id", "place"], support="sum(confidence)", is_held="bool_or(is_veto)"
     )
@@ -107,7 +107,7 @@ def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0
     offered = _funds_on_offer(known)
     # Rounding keeps the order of summation from deciding between equal scores.
     scored = derive(
-        _candidates(known, offered, count).join(offered, "place"),
+        _candidates(known, offered, count).join(lookup(offered), "place"),
         score=f"round(support + {_POPULARITY_WEIGHT}D * popularity, 12)",
     )
     rank = "row_number() OVER (PARTITION BY client_id ORDER BY score DESC, place)"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
+from fundtide.joins import lookup
 from fundtide.storage import checkpoint
 
 
@@ -64,7 +65,7 @@ def dense_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) ->
     offsets = derive(summary, fresh=f"size - int(low <=> lag(high) {across})").selectExpr(
         *part, f"sum(fresh) {across} - size AS _before"
     )
-    ranked = derive(slices, _local=f"dense_rank() {within}").join(offsets, part)
+    ranked = derive(slices, _local=f"dense_rank() {within}").join(lookup(offsets), part)
     return ranked.select(*rows.columns, F.expr(f"_before + _local AS {name}"))
 
 

@@ -10,6 +10,7 @@ from fundtide.operators.daily import correlation, forecast, outliers, periods, r
 from fundtide.operators.daily.partner_search import nearest_partners
 from fundtide.plans.daily_report import build_forecasts, store_evolution
 from fundtide.queries import inputs
+from fundtide.storage import checkpoint
 
 
 def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +23,17 @@ def _correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose `pct` lies more than two deviations from their fund's mean."""
-    return outliers.outliers_by_fund(inputs.history(spark, data_dir))
+    return outliers.outliers_by_fund(checkpoint(inputs.history(spark, data_dir)))
 
 
 def outliers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose `pct` lies more than two deviations from the mean of their day."""
-    return outliers.outliers_by_day(inputs.history(spark, data_dir))
+    return outliers.outliers_by_day(checkpoint(inputs.history(spark, data_dir)))
 
 
 def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers by fund and by day in one list, with their z-scores."""
-    return outliers.review_outliers(inputs.history(spark, data_dir, ["pct"]))
+    return outliers.review_outliers(checkpoint(inputs.history(spark, data_dir, ["pct"])))
 
 
 def signed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from fundtide.plans import incremental, ingest
 from fundtide.queries import inputs
 from fundtide.sources.csv_chunks import chunk_files
 from fundtide.sources.tables import read_table
-from fundtide.storage import work_folder
+from fundtide.storage import checkpoint, work_folder
 
 
 def holdings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +192,13 @@ def fund_month_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.fund_month_dashboard(inputs.holdings(spark, data_dir))
 
 
+def _months_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(inputs.positions(spark, data_dir).select(*balances.POSITION, "months"))
+
+
 def fund_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's moves into, out of and between funds."""
-    return flows.fund_flows(inputs.positions(spark, data_dir))
+    return flows.fund_flows(_months_held(spark, data_dir))
 
 
 def flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +208,7 @@ def flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds, scored by where switching clients tend to end up."""
-    return flows.fund_flow_rank(flows.switch_routes(inputs.positions(spark, data_dir)))
+    return flows.fund_flow_rank(flows.switch_routes(_months_held(spark, data_dir)))
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +225,7 @@ def fund_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def switch_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switching route with the correlation of its two funds' returns."""
-    routes = flows.switch_routes(inputs.positions(spark, data_dir))
+    routes = flows.switch_routes(_months_held(spark, data_dir))
     return combined.switch_correlation(routes, inputs.return_series(spark, data_dir))
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, aggregate_for_join, derive, task_count
+from fundtide.frames import aggregate, derive, task_count
+from fundtide.joins import lookup
 from fundtide.sources.files import read_folder
+from fundtide.storage import stage
 
 # Larger files are read line by line by many tasks, instead of whole by one.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -129,15 +131,16 @@ def _find_record_starts(lines: DataFrame) -> DataFrame:
 def _chunk_lines(lines: DataFrame) -> DataFrame:
     """The chunks of files that were read as a `value` per `line`, in splits."""
     place = f"struct(start.split, start.line DIV {_CHUNK_SIZE})"
-    chunks = aggregate(
+    joined = aggregate(
         derive(_find_record_starts(lines), place=place),
         ["source_file", "place"],
         text=r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')",
     )
+    chunks = stage(joined)
     headed = derive(chunks, header=f"regexp_extract(text, r'{_HEADER}', 1)")
     top = r"min(struct(header IN ('', '\r') AS is_blank, place, header))"
-    tops = aggregate_for_join(headed, ["source_file"], top=top)
-    return chunks.join(tops, "source_file").selectExpr(
+    tops = aggregate(headed, ["source_file"], top=top)
+    return chunks.join(lookup(tops), "source_file").selectExpr(
         "source_file",
         "top.header",
         f"if(place = top.place, regexp_replace(text, r'{_HEADER}', ''), text) AS text",

@@ -73,14 +73,17 @@ class OutlierAlerts(_HistoryJob):
 
     def __init__(self, spark: SparkSession, path: str, period: Period | None = None):
         super().__init__(spark, path, period)
-        self.alerts = MergedTable(spark, f"{self.path}/alerts", self._alerts_in([]).schema)
-
-    def _alerts_in(self, months: list[str]) -> DataFrame:
-        return outliers_by_day(self.history.read(months).select(*KEY, "pct"))
+        self.alerts = MergedTable(
+            spark,
+            f"{self.path}/alerts",
+            "fund_code STRING, trade_date DATE, fund STRING, pct DOUBLE, "
+            "lower_bound DOUBLE, upper_bound DOUBLE",
+        )
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         months = merge_history(self.history, batch, name_daily_fields(rows), self.period)
-        self.alerts.replace(batch, months, self._alerts_in(months), TRADE_MONTH)
+        alerts = outliers_by_day(self.history.read(months).select(*KEY, "pct"))
+        self.alerts.replace(batch, months, alerts, TRADE_MONTH)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

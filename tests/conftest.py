@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from fundtide import joins
 from fundtide.session import build_session
 from fundtide.sinks.report import Report
 
@@ -35,10 +36,11 @@ def set_conf(spark):
 
 
 @pytest.fixture
-def many_partitions(set_conf):
+def many_partitions(set_conf, monkeypatch):
     """Keeps even tiny tables split over several tasks, and joins them by shuffling."""
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
 @pytest.fixture(scope="session")

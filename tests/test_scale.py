@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from fundtide import joins
 from fundtide.operators.daily import headers, outliers
 from fundtide.operators.holdings import flows
 from fundtide.queries import funds, holdings
@@ -33,6 +34,12 @@ def hot_rows(spark, set_conf, many_partitions):
     return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
 
 
+@pytest.mark.parametrize("width, strategy", [(10, "BroadcastHashJoin"), (200_000, "SortMergeJoin")])
+def test_a_summary_is_only_broadcast_if_it_measures_small(spark, width, strategy):
+    summary = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text")
+    assert strategy in explained(spark.range(1_000).join(joins.lookup(summary), "id"), "simple")
+
+
 def test_a_hot_fund_is_split_when_flagging_outliers(hot_rows):
     history = hot_rows.selectExpr("string(key) AS fund", "sin(id) AS pct")
     assert "skew=true" in executed_plan(outliers.outliers_by_fund(history))
