@@ -11,20 +11,21 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def _bytes_of(column: str, kind: str) -> str:
-    if "string" in kind:
+    if any(part in kind for part in ("string", "binary", "struct")):
         return f"coalesce(octet_length(string({column})), 0) + 16"
     return f"coalesce(array_size({column}), 0) * 8 + 16" if kind.startswith("array") else "8"
 
 
-def lookup(summary: DataFrame) -> DataFrame:
+def lookup(summary: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Store and measure the smaller side of a join, and mark it for the right strategy.
 
     Within `BROADCAST_BYTES` it is broadcast, and the large side is not shuffled at all. Beyond
-    that, both sides are shuffled. Adaptive execution can then split a hot key, which it cannot do
-    while the summary's aggregation is fused with the join. Spark's own choice would rest on
-    estimates from compressed file sizes, by which it can even broadcast the large side.
+    that, both sides are shuffled and joined as the hint `otherwise` says. Adaptive execution can
+    then split a hot key, which it cannot do while the summary's aggregation is fused with the
+    join. Spark's own choice would rest on estimates from compressed file sizes, by which it can
+    even broadcast the large side, or come only after the large side has been shuffled.
     """
     stored = checkpoint(summary)
     row_bytes = " + ".join(_bytes_of(quoted(name), kind) for name, kind in stored.dtypes)
     (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else otherwise)

@@ -1,4 +1,4 @@
-"""Row numbers, dense ranks and exact quantiles over a whole table.
+"""Row numbers, running totals, dense ranks and exact quantiles over a whole table.
 
 A window without a partition key, or Spark's exact `percentile`, would pass every row through one
 task. Here the table is range-sorted into slices, each slice is handled by itself, and a summary
@@ -47,6 +47,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return slices.selectExpr(f"_id + {_per_slice(shifts)} AS {name}", "* EXCEPT (_slice, _id)")
 
 
+def total_before(
+    rows: DataFrame, order: Sequence[Column | str], weight: str, name: str
+) -> DataFrame:
+    """Add the sum of the whole-number `weight` over all rows that come earlier in `order`."""
+    slices = _sorted_slices(rows, order)
+    starts, total = {}, 0
+    for index, size in sorted(aggregate(slices, ["_slice"], size=f"sum({weight})").collect()):
+        starts[index] = total
+        total += size
+    running = f"sum({weight}) OVER (PARTITION BY _slice ORDER BY _id ROWS UNBOUNDED PRECEDING)"
+    before = f"{_per_slice(starts)} + {running} - {weight}"
+    return slices.selectExpr("* EXCEPT (_slice, _id)", f"{before} AS {name}")
+
+
 def dense_rank(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the ascending dense rank of the non-null `value` within each of `groups`.
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by `spark.checkpoint.dir`.
@@ -37,12 +42,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: smaller for large results, and read column by column."""
-    spark = rows.sparkSession
-    path = work_folder(spark, "staged")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `stage` whose tables last only until the end of the block.
+
+    They lie in a new folder of their own, which is then removed. The shuffle files behind each
+    table are freed as soon as it is written, so a long job needs disk for one step at a time.
+    """
+    folder = work_folder(spark, "scratch")
+
+    def store(rows: DataFrame) -> DataFrame:
+        before = spark.conf.get(_FREE_SHUFFLE_FILES)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            return _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        finally:
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+    try:
+        yield store
+    finally:
+        made = Folder(spark, folder)
+        made._files.delete(made._at(""), True)
 
 
 class Folder:
