@@ -1,157 +1,132 @@
 """Connected components and PageRank over a table of `source` and `target` nodes.
 
-Both cut the graph into parts of a bounded number of edges. A task settles everything that lies
-within its part, and Spark joins carry the results between parts, so the number of passes over the
-cluster depends on how much of the graph crosses parts, and not on the length of its paths.
+Both work the same way at every size: the edges are spread over the cluster, and passes of joins
+and aggregations repeat until the result stands.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, cores, derive
 from fundtide.storage import checkpoint
 
 EDGES_PER_TASK = 1_000_000
 
 
-def _part_count(edges: int, edges_per_task: int) -> int:
-    return max(1, math.ceil(edges / edges_per_task))
+def unite(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which `root` points each position to the lowest one it reaches."""
+    while (apart := root[source] != root[target]).any():
+        source, target = source[apart], target[apart]
+        one, other = root[source], root[target]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
-def _merge_part(edges: pa.Table) -> pa.Table:
+def _merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node of a part to the lowest-drawn node that the part connects it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
     ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks()
     encoded = ends.dictionary_encode()
     ids, nodes = encoded.indices.to_numpy(), encoded.dictionary
     draws = np.empty(len(nodes), np.int64)
     draws[ids] = np.concatenate([edges["source_draw"], edges["target_draw"]])
     order = draws.argsort()
-    source, target = order.argsort()[ids].reshape(2, -1)
-
-    # Nodes are now numbered by draw. Hook higher roots onto lower ones and flatten, until done.
-    root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
-        low, high = np.sort([root[source], root[target]], axis=0)
-        np.minimum.at(root, high, low)
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), *order.argsort()[ids].reshape(2, -1))
     nodes = nodes.take(order)
-    return pa.table({"node": nodes, "root": nodes.take(root), "draw": draws[order][root]})
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "draw": draws[order][root]})
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def _merge_neighbours(edges: DataFrame, size: int, seed: int) -> DataFrame:
+    """Each `node` with the connected one, as `component`, that it merges into in this pass."""
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    parts = max(cores(edges), math.ceil(2 * size / EDGES_PER_TASK))
+    dealt = derive(
+        both_ways.repartitionByRange(parts, "source", "target"),
+        source_draw=f"xxhash64(source, {seed})",
+        target_draw=f"xxhash64(target, {seed})",
+    )
+    kind = edges.schema["source"].dataType.simpleString()
+    roots = dealt.mapInArrow(_merge_part, f"node {kind}, root {kind}, draw BIGINT")
+    return aggregate(roots, ["node"], component="min_by(root, draw)")
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.toDF(column, "_merged").hint("merge"), column, "left")
+    return derive(joined, **{column: f"coalesce(_merged, {column})"}).select(*rows.columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected graph with its `component`, named after any one member.
 
     Every pass merges nodes into a connected one with a lower random draw, which shrinks the graph
     by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Edges are dealt out by both ends, so a hub's edges are spread too.
+    analysis", 2020). Edges are dealt out in ranges of both ends: those of an ordinary node meet in
+    one task, which merges them all at once, and those of a hub are spread over several.
     """
+    edges = checkpoint(edges.select("source", "target"))
     members, size = None, edges.count()
     for step in count():
-        dealt = derive(
-            edges.select("source", "target"),
-            part=f"pmod(xxhash64(source, target), {_part_count(size, edges_per_task)})",
-            source_draw=f"xxhash64(source, {step})",
-            target_draw=f"xxhash64(target, {step})",
-        )
-        roots = dealt.groupBy("part").applyInArrow(
-            _merge_part, "node STRING, root STRING, draw BIGINT"
-        )
-        merges = checkpoint(aggregate(roots, ["node"], component="min_by(root, draw)"))
+        merges = checkpoint(_merge_neighbours(edges, size, step))
         members = merges if members is None else checkpoint(_relabel(members, "component", merges))
-        if size <= edges_per_task:
-            return members
         merged = _relabel(_relabel(edges, "source", merges), "target", merges)
         between = merged.where("source != target").selectExpr(
             "greatest(source, target) AS source", "least(source, target) AS target"
         )
         edges = checkpoint(between.distinct())
-        size = edges.count()
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "_merged").hint("merge"), column, "left")
-    return derive(joined, **{column: f"coalesce(_merged, {column})"}).select(*rows.columns)
-
-
-def _weigh_nodes(edges: DataFrame, parts: int) -> DataFrame:
-    """Each `node` with its `weight_in`, its `weight_out` and the `part` that it belongs to."""
-    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)", "weight")
-    nodes = aggregate(
-        ends,
-        ["node"],
-        weight_in="sum(if(is_source, 0, weight))",
-        weight_out="sum(if(is_source, weight, 0))",
-    )
-    return derive(nodes, part=f"pmod(xxhash64(node), {parts})")
-
-
-def _solve_parts(supplied: DataFrame, inner_links: DataFrame, sweeps: int) -> DataFrame:
-    """Add the `mass` that each node's `supply` grows to along the links within its part."""
-
-    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        names, supply = nodes["node"].combine_chunks(), nodes["supply"].to_numpy()
-        source, target = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
-        share, mass = links["share"].to_numpy(), supply
-        for _ in range(sweeps):
-            mass = supply + np.bincount(target, share * mass[source], len(names))
-        return nodes.append_column("mass", pa.array(mass))
-
-    by_part = supplied.groupBy("part").cogroup(inner_links.groupBy("source_part"))
-    return by_part.applyInArrow(solve, derive(supplied, mass="0D").schema)
-
-
-def _resupply(solved: DataFrame, crossing_links: DataFrame) -> DataFrame:
-    """Add each node's `next_supply`: its own unit of mass, and what other parts send it."""
-    sent = crossing_links.join(solved.selectExpr("node AS source", "mass").hint("merge"), "source")
-    received = aggregate(sent, ["target"], inflow="sum(share * mass)").toDF("node", "inflow")
-    return derive(solved.join(received, "node", "left"), next_supply="1 + coalesce(inflow, 0D)")
+        if not (size := edges.count()):
+            return members
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each `node` with its `weight_in`, `weight_out` and PageRank `score`, by edge `weight`.
 
-    Solves `mass = 1 + damping * received mass` by block Jacobi iteration. Scaling the solution to
-    a sum of 1 gives the scores that result when nodes without outgoing edges spread theirs evenly
-    (Del Corso, Gullí and Romani, "Fast PageRank computation via a sparse linear system", 2005).
+    Power iteration, in which nodes without outgoing edges spread their score evenly. It ends when
+    the scores are proven to lie within `tolerance` of the solution, summed over all nodes. A hub's
+    incoming edges are summed before the shuffle, and adaptive execution splits its outgoing ones.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1: {damping}")
-    # Every sweep shrinks the error by the damping factor at least, so this many always suffice.
-    sweeps = math.ceil(math.log(tolerance * (1 - damping) / 100, damping))
-
     edges = checkpoint(edges.select("source", "target", "weight"))
-    parts = _part_count(edges.count(), edges_per_task)
-    nodes = checkpoint(_weigh_nodes(edges, parts))
-    links = checkpoint(
-        edges.join(nodes.withColumnRenamed("node", "source").hint("merge"), "source").selectExpr(
-            "source",
-            "target",
-            f"{damping!r}D * weight / weight_out AS share",
-            "part AS source_part",
-            f"part = pmod(xxhash64(target), {parts}) AS is_inner",
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)", "weight")
+    nodes = checkpoint(
+        aggregate(
+            ends,
+            ["node"],
+            weight_in="sum(if(is_source, 0, weight))",
+            weight_out="sum(if(is_source, weight, 0))",
         )
     )
-
-    supplied = derive(nodes, supply="1D")
-    for _ in range(sweeps):
-        solved = checkpoint(_solve_parts(supplied, links.where("is_inner"), sweeps))
-        updated = _resupply(solved, links.where("NOT is_inner"))
-        change, total = updated.selectExpr("sum(abs(next_supply - supply))", "sum(mass)").first()
-        if not total or change <= tolerance * (1 - damping) * total:
-            break
-        supplied = updated.selectExpr(*nodes.columns, "next_supply AS supply")
-    score = f"mass / {total or 1.0!r}D"
-    return solved.selectExpr("node", "weight_in", "weight_out", f"{score} AS score")
+    size = max(1, nodes.count())
+    scores = derive(nodes, score=f"1D / {size}", previous="0D")
+    while True:
+        change, stranded = scores.selectExpr(
+            "sum(abs(score - previous))", "sum(if(weight_out = 0, score, 0D))"
+        ).first()
+        if not change or change * damping / (1 - damping) <= tolerance:
+            return scores.drop("previous")
+        even_share = (1 - damping + damping * stranded) / size
+        sent = edges.join(scores.withColumnRenamed("node", "source"), "source").selectExpr(
+            "target AS node", "score * weight / weight_out AS inflow"
+        )
+        scores = checkpoint(
+            aggregate(
+                scores.unionByName(sent, allowMissingColumns=True),
+                ["node"],
+                weight_in="max(weight_in)",
+                weight_out="max(weight_out)",
+                score=f"{even_share!r}D + {damping!r}D * coalesce(sum(inflow), 0D)",
+                previous="max(score)",
+            )
+        )
