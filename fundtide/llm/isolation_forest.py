@@ -18,6 +18,10 @@ class IsolationForest:
     """Trees of one depth, each stored as an array in which node i has the children 2i and 2i + 1.
 
     A node that does not split has an infinite cut, so it hands all rows to its first child.
+
+    A split picks its feature in proportion to the feature's range (Guha et al., "Robust Random Cut
+    Forest", 2016), so features must share a scale. Otherwise a rare but tiny deviation, such as
+    one repeated line, would stand out as much as a page of symbols.
     """
 
     def __init__(self, rows: np.ndarray, trees: int, tree_rows: int, seed: int = 0):
@@ -34,11 +38,11 @@ class IsolationForest:
 
     def _grow(self, tree: int, node: int, rows: np.ndarray, random: np.random.Generator) -> None:
         level = node.bit_length() - 1
-        varying = np.flatnonzero((rows != rows[:1]).any(axis=0))
-        if level == self.depth or not len(varying):
+        if level == self.depth or (rows == rows[:1]).all():
             self.path[tree, node << (self.depth - level)] = level + _mean_path(len(rows))
             return
-        feature = self.feature[tree, node] = random.choice(varying)
+        widths = np.ptp(rows, axis=0)
+        feature = self.feature[tree, node] = random.choice(len(widths), p=widths / widths.sum())
         values = rows[:, feature]
         cut = self.cut[tree, node] = random.uniform(values.min(), values.max())
         self._grow(tree, 2 * node, rows[values <= cut], random)

@@ -43,8 +43,9 @@ STATISTICS = (
 
 # What the forest sees: each statistic as a share of another. A share is drawn towards that of the
 # whole corpus by the weight given here, so that chance alone does not make a short text unusual.
+# It is then squared, which keeps the variation among ordinary texts small next to that of junk.
 _SHARES = (
-    ("word_chars", "n_words", 30),
+    ("n_words", "word_chars", 150),
     ("n_symbols", "word_chars", 150),
     ("n_capitals", "word_chars", 150),
     ("n_letterless_words", "n_words", 30),
@@ -88,7 +89,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 def _features(passing: DataFrame) -> list[Column]:
     overall = (f"try_divide(sum({part}), sum({whole}))" for part, whole, _ in _SHARES)
     return [
-        ((F.col(part) + weight * (usual or 0.0)) / (F.col(whole) + weight)).alias(part)
+        F.pow((F.col(part) + weight * (usual or 0.0)) / (F.col(whole) + weight), 2).alias(part)
         for (part, whole, weight), usual in zip(_SHARES, passing.selectExpr(*overall).first())
     ]
 
@@ -125,13 +126,14 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 128
+    docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 32
 ) -> DataFrame:
     """`rule_statistics` with each document's `anomaly_score` and whether it is `kept`.
 
     A document is kept if it passes the fixed rules and scores no higher than the threshold that
     `labels` (`doc_id`, `quality` 0 or 1; others are ignored) calibrate. Each tree is grown on
-    `tree_rows` documents, so at most `trees * tree_rows` rows of statistics are collected.
+    `tree_rows` documents, so at most `trees * tree_rows` rows of statistics are collected. Small
+    trees work best: junk comes in families, whose members would hide each other in a large one.
     """
     statistics = stage(rule_statistics(docs))
     scored = statistics.withColumn("anomaly_score", _anomaly_score(statistics, trees, tree_rows))
