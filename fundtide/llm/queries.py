@@ -13,16 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.llm import secret_scan
-from fundtide.llm.corpus import read_corpus
+from fundtide.llm.corpus import in_fold, read_corpus
 from fundtide.llm.decontamination import find_contamination
+from fundtide.llm.jaccard_join import jaccard_join
+from fundtide.llm.language_model import score_documents
+from fundtide.llm.license_scan import scan_licenses
 from fundtide.llm.packing import pack_documents
+from fundtide.llm.quality_classifier import fit_quality_model, score_quality
 from fundtide.llm.quality_rules import judge_quality
 from fundtide.llm.sharding import assign_shards
+from fundtide.llm.shingles import Similarity
 from fundtide.llm.url_filter import judge_urls
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SHARDS = 40
+CLOSE_COPIES = Similarity(words=3, percent=90)
+GOOD_SCORE = 0.7
 URL_RULES = (
     {"verdict": "allow", "host": "com", "path": "/"},
     {"verdict": "block", "host": "example.com", "path": "/en/"},
@@ -60,12 +67,36 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document consists of or states."""
+    return scan_licenses(read_corpus(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    return jaccard_join(read_corpus(spark, data_dir), CLOSE_COPIES)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
     return judge_urls(read_corpus(spark, data_dir, "pages"), rules)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learned quality. The labels of a quarter are held out, to test it on."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(2, 4)
+    model = fit_quality_model(docs, read_corpus(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return score_quality(docs, model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {GOOD_SCORE}D) AS predicted"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    return score_documents(read_corpus(spark, data_dir), held_out=in_fold(0, 10))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document: counts and a digest of the generic kinds, and all spans."""
     docs, generic = read_corpus(spark, data_dir), secret_scan.GENERIC_RULES
