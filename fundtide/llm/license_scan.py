@@ -36,7 +36,8 @@ _COPYRIGHT_LINE = (
     rf"{_MARGIN}(?:copyright[ :\t]*(?:\(c\)|©|[0-9]{{4}}|[<\[{{])|©|\(c\) *[0-9]{{4}})[^\n]*"
     rf"(?:{_MARGIN}all rights reserved)?"
 )
-_BULLET = rf"{_MARGIN}(?:[1-9]\.|\(?[1-9a-z]\))(?= +[a-z])"
+# The number or letter of a clause, after what starts its line or ends the previous sentence.
+_BULLET = rf"({_MARGIN}|[.:;](?<=[a-z]{{2}}.) ++)(?:[1-9]\.|\(?[1-9a-z]\))(?=\s++[a-z])"
 _DIGEST = "unhex(sha2(replace({}, '\\n', ''), 256))".format
 
 
@@ -47,7 +48,7 @@ def canonical_lines(text: Column) -> Column:
     """
     text = F.concat(F.lit("\n"), F.lower(text))
     text = F.regexp_replace(text, _COPYRIGHT_LINE, "\n")
-    text = F.regexp_replace(text, _BULLET, "\n")
+    text = F.regexp_replace(text, _BULLET, "$1")
     text = F.regexp_replace(text, rf"copyright([^{_WORD_CHARACTERS}]+)owner", "copyright$1holder")
     for variant, standard in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))

@@ -126,6 +126,8 @@ _NOTICE_PARTS = (
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """The identifier, category and text of every catalogue entry."""
     yield "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
+    # The opening paragraph of this header names the licence, so it is enough within a source file.
+    yield "Apache-2.0", "permissive", _APACHE_HEADER.partition("\n\n")[0]
     for identifier, (category, name) in _LICENSES.items():
         texts = [" ".join(parts) for parts in product(*_NOTICE_PARTS, (name, identifier))]
         texts.append(f"SPDX-License-Identifier: {identifier}")
