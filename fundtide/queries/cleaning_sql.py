@@ -104,11 +104,12 @@ sent AS (
     SELECT DISTINCT fund, trade_date FROM history
     WHERE fund IS NOT NULL AND isodow(trade_date) <= 5),
 steps AS (
-    SELECT fund, lag(trade_date) OVER (PARTITION BY fund ORDER BY trade_date) AS last_seen,
-           trade_date AS next_seen
+    SELECT fund, trade_date AS last_seen,
+           lead(trade_date) OVER (PARTITION BY fund ORDER BY trade_date) AS next_seen
     FROM sent)
 SELECT fund, last_seen, next_seen, count(*) AS missing_days
-FROM steps JOIN (SELECT DISTINCT trade_date AS day FROM sent) ON last_seen < day AND day < next_seen
+FROM steps JOIN (SELECT DISTINCT trade_date AS day FROM sent)
+    ON last_seen < day AND (day < next_seen OR next_seen IS NULL)
 GROUP BY ALL"""
 
 _HEADER_TABLES = f"""

@@ -1,11 +1,25 @@
-"""Reads holdings exports: CSV files whose columns may come in a different order in each file."""
+"""Reads holdings exports: CSV files whose columns may come in a different order in each file.
+
+`spark.read.csv` applies one column order to a whole folder, and cannot read files that are packed
+in a table. So the task that scans a file hands it to Arrow's CSV reader, and only the four needed
+columns ever leave that task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import csv
+from codecs import BOM_UTF8
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, derive, derive_once
-from fundtide.sources.csv_chunks import split_fields, split_records, unquote
+from fundtide.frames import aggregate
+from fundtide.sources.csv_splits import Records, by_split, plan_splits, split_header
+from fundtide.sources.files import InputFolder
 
 # The headers of the snapshot date, the client id, the fund name and the units held.
 COLUMNS = ("fecha_contenido", "nuc", "des_produto", "nr_unidades")
@@ -16,46 +30,122 @@ MISSING_VALUES = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# Larger files are read in splits by many tasks, instead of whole by one.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-def parse_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per record: `source_file`, the four needed columns as text, and a `problem`.
+_TEXTS = ("source_file", *COLUMNS, "problem")
+_PARSED = ", ".join(f"{name} STRING" for name in _TEXTS) + ", cases BIGINT"
+_ARROW_PARSED = pa.schema({**dict.fromkeys(_TEXTS, pa.string()), "cases": pa.int64()})
 
-    Columns are found by exact header, the leftmost if it repeats. Short records are padded with
-    nulls. A record with more fields than its header has the problem `too_many_fields`. A file that
-    lacks a needed header gives a single row, with the problem `missing_header`.
-    """
-    names = f"transform({split_fields('header')}, name -> {unquote('name')})"
-    places = {f"at_{column}": f"int(array_position(names, '{column}')) - 1" for column in COLUMNS}
-    located = derive(derive(chunks, names=names), width="size(names)", **places)
-    checked = derive_once(located, usable=f"least({', '.join(places)}) >= 0")
-
-    records = checked.where("usable OR is_first").selectExpr(
-        "source_file",
-        "usable",
-        "width",
-        *places,
-        f"explode(if(usable, {split_records('text')}, array(NULL))) AS record",
-    )
-    filled = records.where(r"NOT usable OR record NOT IN ('', '\r')")
-    values = derive(
-        derive(filled, fields=split_fields("record")),
-        **{name: unquote(f"get(fields, at_{name})") for name in COLUMNS},
-    )
-    missing = ", ".join(f"'{value}'" for value in MISSING_VALUES)
-    return values.selectExpr(
-        "source_file",
-        *(f"if({name} IN ({missing}), NULL, {name}) AS {name}" for name in COLUMNS),
-        "CASE WHEN NOT usable THEN 'missing_header' "
-        "WHEN size(fields) > width THEN 'too_many_fields' END AS problem",
+
+def _needed_columns(records: bytes, names: list[str], problems: Counter) -> pa.Table:
+    padded = []
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        if row.actual_columns > len(names):
+            problems["too_many_fields"] += 1
+        else:
+            padded.append(row.text + "," * (len(names) - row.actual_columns) + "\n")
+        return "skip"
+
+    needed = [str(names.index(column)) for column in COLUMNS]
+    table = arrow_csv.read_csv(
+        pa.BufferReader(b"\n" + records),
+        arrow_csv.ReadOptions(
+            column_names=list(map(str, range(len(names)))),
+            use_threads=False,
+            block_size=len(records) + 1,
+        ),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            include_columns=needed,
+            column_types=dict.fromkeys(needed, pa.string()),
+            null_values=list(MISSING_VALUES),
+            strings_can_be_null=True,
+        ),
     )
+    if padded:
+        return pa.concat_tables([table, _needed_columns("".join(padded).encode(), names, problems)])
+    return table
+
+
+def _parse(name: str, runs: Iterable[bytes], header: bytes | None = None) -> Iterator[pa.RecordBatch]:
+    """Parse runs of lines that start at a record. Without a `header`, they start a file."""
+    starts_file, records, problems, names = header is None, Records(), Counter(), []
+    for run in chain(runs, [None]):
+        text = records.feed(run or b"", is_last=run is None)
+        if starts_file and not header:
+            header, text = split_header(text)
+        names = names or next(csv.reader(header.decode().splitlines(keepends=True)), [])
+        if text and set(COLUMNS) <= set(names):
+            for batch in _needed_columns(text, names, problems).to_batches():
+                nothing = pa.nulls(len(batch))
+                columns = [pa.repeat(name, len(batch)), *batch.columns, nothing, nothing]
+                yield pa.record_batch(columns, _ARROW_PARSED)
+    problems["unclosed_quote"] = records.unclosed
+    if not set(COLUMNS) <= set(names):
+        problems = Counter(missing_header=int(starts_file))
+    found = [{"source_file": name, "problem": kind, "cases": n} for kind, n in problems.items() if n]
+    if found:
+        yield pa.RecordBatch.from_pylist(found, _ARROW_PARSED)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse a table of UTF-8 files into their records, and their problems with the number of `cases`.
+
+    A record has its `source_file` and the four needed columns as text, which are found by exact
+    header, the leftmost if it repeats. Short records are padded with nulls. A `problem` is
+    `too_many_fields` or `unclosed_quote`, whose records are left out, or a file's `missing_header`.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                yield from _parse(name.as_py(), [content.as_py().removeprefix(BOM_UTF8) + b"\n"])
+
+    valid = files.selectExpr("file_name", "binary(make_valid_utf8(string(content))) AS content")
+    return valid.mapInArrow(parse, _PARSED)
+
+
+def _without_start(runs: Iterable[bytes], size: int) -> Iterator[bytes]:
+    for run in runs:
+        yield run[size:]
+        size = max(0, size - len(run))
+
+
+def _parse_splits(lines: DataFrame) -> DataFrame:
+    plan = lines.sparkSession.sparkContext.broadcast(plan_splits(lines.where("is_split")))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        headers, skipped, added = plan.value
+        for (name, start), runs in by_split(batches):
+            own = _without_start(runs, skipped.get((name, start), 0))
+            header = headers[name] if start else None
+            yield from _parse(name, chain(own, [added.get((name, start), b"")]), header)
+
+    return lines.mapInArrow(parse, _PARSED)
+
+
+def parse_folder(
+    spark: SparkSession, path: str, pattern: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """`parse_files` for one file or the matching files of a folder, also `.gz` and `.bz2` ones."""
+
+    def by_lines(name: str, size: str) -> str:
+        return rf"({size} > {whole_file_bytes:d} OR {size} > 0 AND {name} RLIKE r'\.(gz|bz2)\z')"
+
+    folder = InputFolder(spark, path, pattern)
+    whole = folder.files().where(f"NOT {by_lines('file_name', 'length')}")
+    lines = folder.lines(by_lines("_metadata.file_name", "_metadata.file_size"))
+    return parse_files(whole).union(_parse_splits(lines))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The records that have no problem."""
-    return parsed.where("problem IS NULL").drop("problem")
+    return parsed.where("problem IS NULL").drop("problem", "cases")
 
 
 def file_problems(parsed: DataFrame) -> DataFrame:
     """One row per file and problem, with the number of `cases`."""
     found = parsed.where("problem IS NOT NULL")
-    return aggregate(found, ["source_file", "problem"], cases="count(*)")
+    return aggregate(found, ["source_file", "problem"], cases="sum(cases)")

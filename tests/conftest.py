@@ -44,14 +44,21 @@ def many_partitions(set_conf, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data_dir():
+def data_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(data_root):
     """Enough funds and clients for the accuracy of a model to be measured."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture

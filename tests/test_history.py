@@ -157,5 +157,6 @@ def test_unreadable_values_are_listed_once(spark):
 
 def test_gaps_leave_out_weekends_and_holidays(spark):
     rows = [("A", day(n)) for n in (0, 1, 3, 4, 5, 7)] + [("B", day(n)) for n in (0, 0, 4, 7)]
+    rows.append(("stopped", day(3)))
     gaps = audits.audit_gaps(table(spark, "fund STRING, trade_date DATE", rows))
-    assert_rows(gaps, [("B", day(0), day(4), 2)])
+    assert_rows(gaps, [("B", day(0), day(4), 2), ("stopped", day(3), None, 2)])

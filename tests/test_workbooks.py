@@ -146,11 +146,27 @@ def test_ingesting_a_folder(spark, tmp_path, report, caplog):
     ]
 
 
-def test_a_pattern_without_matches_gives_an_empty_history(spark, tmp_path, report):
+def test_hidden_names_are_read_or_reported(spark, tmp_path, report, caplog):
+    files = {"_a.xlsx": DROP_FOLDER["a.xlsx"], ".b.xlsx": b"lock", "_c.xlsx": b"", "_d.txt": b"x"}
+    stored = ingest.ingest_workbook_folder(spark, write_folder(tmp_path / "in", files), report)
+    assert stored.count() == 2
+    assert caplog.messages == ["Skipping .b.xlsx: unreadable", "Skipping _c.xlsx: unreadable"]
+    skipped = report.read(ingest.SKIPPED_FILES).where("error IS NOT NULL")
+    assert_rows(skipped.select("source_file"), [(".b.xlsx",), ("_c.xlsx",)])
+
+
+def test_a_scan_tells_its_caller_about_unreadable_files(spark, caplog):
+    ingest.workbook_cells(file_table(spark, DROP_FOLDER))
+    named = [message.partition(":")[0] for message in caplog.messages]
+    assert named == ["Skipping cut.xlsx", "Skipping half.xlsx", "Skipping zero ñ.xlsx"]
+
+
+def test_a_pattern_without_matches_gives_an_empty_history(spark, tmp_path, report, caplog):
     folder = write_folder(tmp_path / "in", DROP_FOLDER)
     stored = ingest.ingest_workbook_folder(spark, folder, report, layout=SheetLayout("*.ods"))
     assert stored.count() == 0
     assert stored.columns == [*FIELDS, "other_cells"]
+    assert f"No file in {folder} matches *.ods" in caplog.messages
 
 
 def test_a_file_that_vanishes_does_not_stop_the_job(spark, tmp_path):
@@ -159,10 +175,10 @@ def test_a_file_that_vanishes_does_not_stop_the_job(spark, tmp_path):
     assert ingest.workbook_lines(files).count() == 5
 
 
-def test_file_audit(spark, tmp_path, caplog):
-    audit = ingest.audit_workbooks(read_folder(spark, write_folder(tmp_path, DROP_FOLDER)))
+def test_file_audit(spark, tmp_path, report, caplog):
+    ingest.audit_workbooks(read_folder(spark, write_folder(tmp_path / "in", DROP_FOLDER)), report)
     assert_rows(
-        audit,
+        report.read("daily_file_audit"),
         [
             ("a.xlsx", "loaded", 4, 3, 2),
             ("b (cópia) 10%+.xlsx", "loaded", 1, 1, 1),
