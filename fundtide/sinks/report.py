@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from functools import reduce
+from itertools import chain, count, takewhile
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from fundtide.frames import aggregate, derive
 from fundtide.functions.calendar import month_label
 from fundtide.storage import Folder
 
+PROFILE = (
+    "table_name STRING, column_name STRING, row_count BIGINT, filled_count BIGINT, abs_sum DOUBLE"
+)
+
 # Spreadsheet tools only take a file for UTF-8 if it starts with this mark.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_POINTER = "_version-"
 _CSV_FOLDER = "csv"
 _CSV_FORMAT = {
     "header": True,
@@ -43,8 +50,12 @@ def _as_exported(table: DataFrame) -> DataFrame:
 class Report:
     """The tables under `folder`/`name`. Writing one replaces it and leaves the others alone.
 
-    A table stays readable until its successor is complete. It is then kept under `_replaced/`,
-    so a bad run can be undone; how long to keep it there is up to the folder's owner.
+    Each write goes to a new version folder inside the table's, and then publishes a small pointer
+    file beside it. Readers follow the pointer with the highest number, so a write can stop at any
+    point, and no data is ever moved. Older versions are kept, so that a bad run can be undone.
+
+    CSV copies keep one path each, for tools that cannot follow a pointer. Older ones move to
+    `_replaced/`. How long to keep either is up to the folder's owner.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
@@ -58,11 +69,33 @@ class Report:
         """Create or replace a table, and return it as stored. An empty one keeps its columns."""
         if table_name.lower() == _CSV_FOLDER:
             raise ValueError(f"The table name {table_name!r} is taken by the CSV exports.")
-        self._save(_checked(table_name), table.write.format("parquet"))
-        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table_name}")
+        previous = self.version(table_name) or "0"
+        number = f"{int(previous.partition('-')[0]) + 1:010d}"
+        version = f"{number}-{uuid.uuid4().hex[:8]}"
+        table.write.parquet(f"{self.path}/{table_name}/{version}")
+        self.files.publish(f"{table_name}/{_POINTER}{number}", version)
+        return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table_name}/{version}")
+
+    def write_pages(self, table_name: str, pages: Iterable[DataFrame]) -> dict[str, DataFrame]:
+        """Write the first page as `table_name`, and further ones as `table_name_page_2` and so on.
+
+        Pages left from an earlier, wider table are emptied.
+        """
+        names = chain([table_name], (f"{table_name}_page_{number}" for number in count(2)))
+        stored = {name: self.write(name, page) for page, name in zip(pages, names)}
+        for name in takewhile(self.version, names):
+            self.write(name, self.read(name).limit(0))
+        return stored
+
+    def version(self, table_name: str) -> str | None:
+        """The name of the folder, inside the table's, that holds it now; None if there is none."""
+        pointer = next(self.files.names(f"{_checked(table_name)}/{_POINTER}*"), None)
+        return pointer and self.files.read(f"{table_name}/{pointer}")
 
     def read(self, table_name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{_checked(table_name)}")
+        if (version := self.version(table_name)) is None:
+            raise FileNotFoundError(f"{self.path} has no table {table_name!r}")
+        return self.spark.read.parquet(f"{self.path}/{table_name}/{version}")
 
     def export_csv(self, table_name: str, table: DataFrame) -> None:
         """Create or replace a table's CSV files, each with a byte-order mark and a header."""
@@ -72,9 +105,12 @@ class Report:
 
     def read_csv(self, table_name: str, like: DataFrame) -> DataFrame:
         """Read an export back with the columns of the table `like`. Months stay text."""
+        # Columns go by position, since headers may differ only in case.
+        numbered = _as_exported(like).toDF(*map(str, range(len(like.columns))))
         # With the default null marker, quoted empty text would be read as null too.
-        reader = self.spark.read.schema(_as_exported(like).schema).option("nullValue", "\0")
-        return reader.csv(f"{self.csv_path}/{_checked(table_name)}", multiLine=True, **_CSV_FORMAT)
+        reader = self.spark.read.schema(numbered.schema).option("nullValue", "\0")
+        path = f"{self.csv_path}/{_checked(table_name)}"
+        return reader.csv(path, multiLine=True, **_CSV_FORMAT).toDF(*like.columns)
 
     def _save(self, place: str, writer: DataFrameWriter) -> None:
         if not self.files.exists(place):
@@ -101,3 +137,25 @@ def count_rows(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
     ones = (table.select(F.lit(key), F.lit(1)) for key, table in tables.items())
     tally = reduce(DataFrame.union, ones, names).toDF("table_name", "one")
     return aggregate(tally, ["table_name"], **{name: "sum(one)"})
+
+
+def _control_totals(table_name: str, field: StructField, value: str) -> Column:
+    number = value if isinstance(field.dataType, NumericType) else "NULL"
+    return F.struct(
+        F.lit(table_name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        F.expr("count(*)").alias("row_count"),
+        F.expr(f"count_if(string({value}) != '')").alias("filled_count"),
+        F.expr(f"sum(abs(double({number})))").alias("abs_sum"),
+    )
+
+
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Control totals: each column's rows, non-empty values and, for numbers, sum of magnitudes."""
+
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        places = [f"c{place}" for place in range(len(table.columns))]
+        totals = F.array(*(_control_totals(name, *column) for column in zip(table.schema, places)))
+        return table.toDF(*places).select(totals.alias("totals")).selectExpr("inline(totals)")
+
+    return reduce(DataFrame.union, (profile(name, table) for name, table in tables.items()))
