@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtide.joins import lookup
+
 _SHOWN_MEASURES = ("net_assets", "buys", "sells", "pct", "net_inflow", "net_outflow")
 
 
 def requested_funds(requests: DataFrame, kind: str) -> DataFrame:
-    """The distinct fund names in requests of one kind, `evolution` or `forecast`."""
-    return requests.where(F.col("kind") == kind).select("fund").dropna().distinct()
+    """The distinct fund names in requests of one kind, `evolution` or `forecast`, ready to join."""
+    return lookup(requests.where(F.col("kind") == kind).select("fund").dropna().distinct())
 
 
 def only_funds(history: DataFrame, funds: DataFrame) -> DataFrame:

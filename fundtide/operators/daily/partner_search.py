@@ -2,50 +2,53 @@
 
 Funds that move alike are also close to the same third funds. A small share of them serve as
 *landmarks*; every fund is filed under its closest landmarks and compared only with the funds filed
-there, which takes about n^1.5 comparisons. That reasoning says little about a fund without a
-strong partner, so those funds are then compared with all others. Every reported correlation is
-exact.
+there. That reasoning says less about a fund without a strong partner, so those funds then look under
+more landmarks. Either way it takes about n^1.5 comparisons, and every reported correlation is exact.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate
+from fundtide.frames import aggregate, derive
 from fundtide.functions.numbers import comparable
 from fundtide.joins import lookup
 from fundtide.operators import tiles
 from fundtide.operators.daily.correlation import CorrelatedTile, ReturnSeries
 from fundtide.storage import checkpoint
 
-# A fund is filed under this many landmarks, and looks for partners under this many.
+# A fund is filed under this many landmarks. It looks under this many at first, and this many at most.
 _FILED_UNDER = 2
 _SEARCHED_UNDER = 6
-# Up to this many blocks, comparing all pairs moves no more copies of each series than the search.
-_EXACT_BLOCKS = (1 + _FILED_UNDER + _SEARCHED_UNDER) // 2
+_WIDENED_TO = 32
 
 _MATCHES = "fund STRING, partner STRING, shared_days BIGINT, correlation DOUBLE"
 
 
 def _closest(tiled: DataFrame, keys: list[str], count: int, min_shared_days: int) -> DataFrame:
-    """For each row fund of each tile, its `count` most correlated column funds, itself included."""
+    """For each row fund of each tile, its `count` most correlated column funds, itself included.
+
+    If too few have a correlation over enough days, those with the most shared days follow as nulls.
+    """
 
     def matches(table: pa.Table) -> pa.Table:
         tile = CorrelatedTile(table)
         usable = (tile.shared_days >= min_shared_days) & ~np.isnan(tile.correlation)
-        order = np.where(usable, -tile.correlation, np.inf).argsort(axis=1, kind="stable")
-        i, place = np.nonzero(np.take_along_axis(usable, order[:, :count], axis=1))
-        j = order[i, place]
+        remoteness = np.where(usable, -tile.correlation, 2 + 1 / (1 + tile.shared_days))
+        order = remoteness.argsort(axis=1, kind="stable")[:, :count]
+        i, j = np.indices(order.shape)[0].ravel(), order.ravel()
         return pa.table(
             {
                 "fund": tile.names.take(tile.rows[i]),
                 "partner": tile.names.take(tile.columns[j]),
                 "shared_days": tile.shared_days[i, j],
-                "correlation": tile.correlation[i, j],
+                "correlation": pa.array(tile.correlation[i, j], mask=~usable[i, j]),
             }
         )
 
@@ -53,33 +56,50 @@ def _closest(tiled: DataFrame, keys: list[str], count: int, min_shared_days: int
 
 
 def _best(matches: DataFrame) -> DataFrame:
+    """Each fund's best match, whichever of the two found the other."""
+    both_ways = matches.where("fund != partner AND correlation IS NOT NULL").selectExpr(
+        "stack(2, fund, partner, partner, fund) AS (fund, partner)", "shared_days", "correlation"
+    )
     match = f"struct({comparable('-correlation')}, partner, shared_days, correlation)"
-    best = aggregate(matches.where("fund != partner"), ["fund"], best=f"min({match})")
+    best = aggregate(both_ways, ["fund"], best=f"min({match})")
     return best.select("fund", "best.partner", "best.shared_days", "best.correlation")
 
 
-def _search_by_landmarks(series: ReturnSeries, funds: DataFrame, min_shared_days: int) -> DataFrame:
-    wanted = math.ceil(math.sqrt(_FILED_UNDER * _SEARCHED_UNDER * series.funds))
-    landmarks = funds.where(f"pmod(xxhash64(fund, 'landmark'), {series.funds}) < {wanted}")
+def _nearest_landmarks(series: ReturnSeries, min_shared_days: int) -> DataFrame:
+    """Each fund's matches with its closest landmarks, numbered as its first `choice` and so on."""
+    funds, wanted = series.table, math.ceil(math.sqrt(_FILED_UNDER * _SEARCHED_UNDER * series.funds))
+    names = funds.select("fund").orderBy(F.xxhash64("fund", F.lit("landmark"))).limit(wanted)
+    landmarks = funds.join(lookup(names), "fund")
     to_landmarks = tiles.rectangle(funds, series.blocks(), landmarks, series.blocks(wanted))
-    nearest = _closest(to_landmarks, [], _SEARCHED_UNDER, min_shared_days).selectExpr(
-        "fund",
-        "partner AS landmark",
-        "row_number() OVER (PARTITION BY fund ORDER BY correlation DESC, partner) AS choice",
+    order = "correlation DESC, shared_days DESC, partner"
+    nearest = derive(
+        _closest(to_landmarks, [], _WIDENED_TO, min_shared_days),
+        choice=f"row_number() OVER (PARTITION BY fund ORDER BY {order})",
     )
-    lists = checkpoint(nearest.where(f"choice <= {_SEARCHED_UNDER}"))
+    return checkpoint(nearest.where(f"choice <= {_WIDENED_TO}"))
+
 
-    # A landmark that attracts many funds gets more tiles; nobody is dropped from its list.
+def _search(
+    series: ReturnSeries, searching: DataFrame, filed: DataFrame, min_shared_days: int
+) -> DataFrame:
+    """Match the funds `searching` under each landmark with those `filed` there.
+
+    A landmark that attracts many funds gets more tiles; nobody is dropped from its list.
+    """
+    members = searching.selectExpr("fund", "partner AS landmark", "true AS searches").union(
+        filed.selectExpr("fund", "partner", "false")
+    )
     sizes = aggregate(
-        lists,
+        members,
         ["landmark"],
-        row_blocks=f"int(count(*) DIV {series.block_size}) + 1",
-        column_blocks=f"int(count_if(choice <= {_FILED_UNDER}) DIV {series.block_size}) + 1",
+        row_blocks=f"int(ceil(count_if(searches) / {series.block_size}))",
+        column_blocks=f"int(ceil(count_if(NOT searches) / {series.block_size}))",
     )
-    searching = lists.join(lookup(sizes), "landmark").join(funds.hint("merge"), "fund")
-    filed = searching.where(f"choice <= {_FILED_UNDER}")
-    within_lists = tiles.rectangle(searching, "row_blocks", filed, "column_blocks")
-    return _best(_closest(within_lists, ["landmark"], 2, min_shared_days))
+    listed = members.join(lookup(sizes.where("least(row_blocks, column_blocks) > 0")), "landmark")
+    listed = listed.join(series.table.hint("merge"), "fund")
+    rows, columns = listed.where("searches"), listed.where("NOT searches")
+    within_lists = tiles.rectangle(rows, "row_blocks", columns, "column_blocks")
+    return _closest(within_lists, ["landmark"], 2, min_shared_days)
 
 
 def nearest_partners(
@@ -87,20 +107,18 @@ def nearest_partners(
 ) -> DataFrame:
     """A `partner` for each varying fund with at least `min_shared_days` returns, or null.
 
-    Funds whose landmarks lead to no correlation of `strong` or more get their exact best partner,
-    as do all funds while there are only a few blocks of them.
+    The search is widened for the funds that find no correlation of `strong` or more at first.
     """
     funds = series.table.where(
         f"size(days) >= {min_shared_days:d} AND array_min(returns) < array_max(returns)"
     )
-    found, unsettled, remaining = None, funds, series.funds
-    if series.funds > _EXACT_BLOCKS * series.block_size:
-        candidates = _search_by_landmarks(series, funds, min_shared_days)
-        found = checkpoint(candidates.where(f"correlation >= {strong!r}"))
-        unsettled = funds.join(found, "fund", "left_anti")
-        remaining -= found.count()
-
-    against_all = tiles.rectangle(unsettled, series.blocks(remaining), funds, series.blocks())
-    exact = _best(_closest(against_all, [], 2, min_shared_days))
-    partners = exact if found is None else found.union(exact)
+    series = replace(series, table=funds, funds=funds.count())
+    nearest = _nearest_landmarks(series, min_shared_days)
+    filed, is_near = nearest.where(f"choice <= {_FILED_UNDER}"), f"choice <= {_SEARCHED_UNDER}"
+
+    nearby = _search(series, nearest.where(is_near), filed, min_shared_days)
+    found = checkpoint(_best(nearby.union(nearest.drop("choice"))))
+    settled = found.where(f"correlation >= {strong!r}")
+    unsettled = nearest.where(f"NOT {is_near}").join(settled, "fund", "left_anti")
+    partners = _best(found.union(_search(series, unsettled, filed, min_shared_days)))
     return funds.select("fund").join(partners, "fund", "left")

@@ -85,7 +85,9 @@ def predict_churn(
     """Score the clients of `months_ahead` before the latest month, beside whether they `has_left`.
 
     The model learns the same question at earlier months whose outcome was known by then, so
-    nothing after the scored month affects a `churn_score`.
+    nothing after the scored month affects a `churn_score`. `training_periods` bounds its labelled
+    rows: it learns from all clients of that many earlier months, `months_ahead` apart. Features
+    always use a client's whole history, and every client is scored.
     """
     activity = stage(_monthly_activity(holdings))
     examples = checkpoint(_examples(activity, months_ahead, training_periods))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
-from fundtide.joins import lookup
 from fundtide.operators.graphs import page_rank
+from fundtide.storage import checkpoint
 
 # What stands at the open end of a move that is not a one-for-one switch.
 FROM_OUTSIDE = "(IN)"
@@ -31,7 +31,9 @@ def _changes(positions: DataFrame) -> DataFrame:
         ["client_id"],
         seen="sort_array(collect_set(month))",
     )
-    partial = positions.join(lookup(seen), "client_id").where("size(months) < size(seen)")
+    # Storing the summary keeps it out of the join's stage, where a hot client can then be split.
+    joined = positions.join(checkpoint(seen).hint("merge"), "client_id")
+    partial = joined.where("size(months) < size(seen)")
     steps = partial.selectExpr("*", "explode(sequence(1, size(seen) - 1)) AS step").selectExpr(
         "client_id",
         "fund",

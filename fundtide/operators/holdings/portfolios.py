@@ -40,8 +40,18 @@ def fund_combinations(positions: DataFrame) -> DataFrame:
     return labelled.orderBy(F.desc("count"), "funds_combo")
 
 
+def digests(positions: DataFrame) -> DataFrame:
+    """One row per combination of two or more funds, known by 128 bits instead of by its names.
+
+    The digest is built up before the shuffle, so no client's funds are gathered anywhere.
+    """
+    halves = {half: f"bit_xor(xxhash64('{half}', fund))" for half in ("high", "low")}
+    portfolios = aggregate(positions, ["client_id"], funds="count(*)", **halves)
+    return portfolios.where("funds > 1").drop("client_id").distinct()
+
+
 def combination_count(combinations: DataFrame) -> DataFrame:
-    """One row with the number of `fund_combinations`."""
+    """One row with the number of `fund_combinations`, or of their `digests`."""
     return aggregate(combinations, [], total_unique_combinations="count(*)")
 
 

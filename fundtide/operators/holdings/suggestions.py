@@ -2,7 +2,7 @@
 
 The model is a table of rules, "after fund A, clients take fund B this often", learned from the
 order in which clients added funds and from their one-for-one switches. A fund's score for a client
-is the sum of the rules from the funds that they have held, plus a small weight on its popularity.
+is the best rule from any fund that they have held, plus a small weight on its popularity.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from fundtide.functions.calendar import month_of
 from fundtide.joins import lookup
 from fundtide.operators.holdings.flows import switch_routes
 from fundtide.operators.ordering import number_rows
+from fundtide.operators.tiles import block_of
 from fundtide.storage import checkpoint, stage
 
-# A rule must explain this share of what follows a fund, so a fund has at most 50 rules.
-_MIN_CONFIDENCE = 0.02
 # Imaginary further cases, which hold down the confidence of rules with little evidence.
 _SMOOTHING = 10
 _POPULARITY_WEIGHT = 0.1
+_FUNDS_PER_TILE = 256
 
 
 def hold_out_months(positions: DataFrame, months: int) -> DataFrame:
@@ -40,15 +40,37 @@ def hold_out_months(positions: DataFrame, months: int) -> DataFrame:
 
 
 def _successions(known: DataFrame) -> DataFrame:
-    """One row per added fund, with one of the funds that its client added last before it."""
+    """Each added fund is one case, shared among all funds that its client added last before it.
+
+    A client who adds very many funds at once has them matched in tiles, by many tasks.
+    """
     added = known.selectExpr("client_id", "months[0] AS month", "fund")
-    occasions = aggregate(
-        added, ["client_id", "month"], fund="min_by(fund, xxhash64(client_id, fund))"
-    ).selectExpr(
-        "client_id", "month", "lag(fund) OVER (PARTITION BY client_id ORDER BY month) AS from_fund"
+    in_order = "OVER (PARTITION BY client_id ORDER BY month)"
+    blocks = f"int(ceil(count(*) / {_FUNDS_PER_TILE}))"
+    occasions = derive(
+        aggregate(added, ["client_id", "month"], funds="count(*)", blocks=blocks),
+        occasion=f"row_number() {in_order}",
+        blocks_before=f"lag(blocks) {in_order}",
+        blocks_after=f"lead(blocks) {in_order}",
+    )
+    placed = added.join(checkpoint(occasions).hint("merge"), ["client_id", "month"])
+    earlier = placed.selectExpr(
+        "client_id",
+        "occasion + 1 AS occasion",
+        f"{block_of('fund', 'blocks')} AS from_block",
+        "explode(sequence(0, blocks_after - 1)) AS to_block",
+        "fund AS from_fund",
+        "1 / funds AS cases",
+    )
+    later = placed.selectExpr(
+        "client_id",
+        "occasion",
+        "explode(sequence(0, blocks_before - 1)) AS from_block",
+        f"{block_of('fund', 'blocks')} AS to_block",
+        "fund AS to_fund",
     )
-    followed = added.join(occasions.dropna().hint("merge"), ["client_id", "month"])
-    return followed.selectExpr("from_fund", "fund AS to_fund", "1L AS cases")
+    tile = ["client_id", "occasion", "from_block", "to_block"]
+    return earlier.join(later.hint("merge"), tile).select("from_fund", "to_fund", "cases")
 
 
 def learn_rules(known: DataFrame) -> DataFrame:
@@ -56,10 +78,9 @@ def learn_rules(known: DataFrame) -> DataFrame:
     evidence = _successions(known).union(switch_routes(known))
     cases = checkpoint(aggregate(evidence, ["from_fund", "to_fund"], cases="sum(cases)"))
     totals = aggregate(cases, ["from_fund"], total="sum(cases)")
-    rules = cases.join(lookup(totals), "from_fund").selectExpr(
+    return cases.join(lookup(totals), "from_fund").selectExpr(
         "from_fund", "to_fund", f"cases / (total + {_SMOOTHING}) AS confidence"
     )
-    return rules.where(f"confidence >= {_MIN_CONFIDENCE}")
 
 
 def _funds_on_offer(known: DataFrame) -> DataFrame:
@@ -70,29 +91,35 @@ def _funds_on_offer(known: DataFrame) -> DataFrame:
     return number_rows(offered, [offered.popularity.desc(), "fund"], "place")
 
 
+def _score(confidence: str) -> str:
+    # Rounding keeps the order of summation from deciding between equal scores.
+    return f"round({confidence} + {_POPULARITY_WEIGHT}D * popularity, 12)"
+
+
 def _candidates(known: DataFrame, offered: DataFrame, count: int) -> DataFrame:
-    """The `place` and rule `support` of every fund that could be among a client's best `count`.
+    """The `place` and best rule's `confidence` of each fund that can be among a client's first.
 
-    These are the funds that a rule points to, and the most popular ones: the best funds without a
-    rule are always among the first `funds held + count`.
+    Only held funds can stand in the way, so the best `count` are always among the first `funds
+    held + count` rules of some held fund, or as many of the most popular funds. Nothing is lost.
     """
     everyone = aggregate(known, ["client_id"], held="count(*)", is_current="bool_or(is_current)")
-    clients = lookup(everyone.where("is_current"))
-    portfolios = known.select("client_id", "fund").join(clients, "client_id", "left_semi")
-
-    # Holding a fund votes for the funds that its rules lead to, and vetoes the fund itself.
-    rules = learn_rules(known).join(lookup(offered.selectExpr("fund to_fund", "place")), "to_fund")
-    leads = rules.selectExpr("from_fund AS fund", "place", "confidence", "false AS is_veto")
-    vetoes = offered.selectExpr("fund", "place", "0D AS confidence", "true AS is_veto")
-    popular = clients.selectExpr(
-        "client_id",
-        f"explode(sequence(1L, held + {count:d})) AS place",
-        "0D AS confidence",
-        "false AS is_veto",
+    clients = checkpoint(everyone.where("is_current")).hint("merge")
+    portfolios = known.select("client_id", "fund").join(clients, "client_id")
+
+    rules = learn_rules(known).join(offered.withColumnRenamed("fund", "to_fund"), "to_fund")
+    turn = f"row_number() OVER (PARTITION BY from_fund ORDER BY {_score('confidence')} DESC, place)"
+    rules = checkpoint(rules.selectExpr("from_fund AS fund", f"{turn} turn", "place", "confidence"))
+    turns = portfolios.join(lookup(aggregate(rules, ["fund"], rules="count(*)")), "fund").selectExpr(
+        "client_id", "fund", f"explode(sequence(1L, least(rules, held + {count:d}))) AS turn"
     )
-    votes = portfolios.join(lookup(leads.union(vetoes)), "fund").drop("fund").unionByName(popular)
+    led = turns.join(lookup(rules), ["fund", "turn"]).select("client_id", "place", "confidence")
+    popular = clients.selectExpr("client_id", f"explode(sequence(1L, held + {count:d}))", "0D")
+    vetoes = portfolios.join(offered, "fund").selectExpr("client_id", "place", "NULL")
     tallies = aggregate(
-        votes, ["client_id", "place"], support="sum(confidence)", is_held="bool_or(is_veto)"
+        led.union(popular).union(vetoes),
+        ["client_id", "place"],
+        confidence="max(confidence)",
+        is_held="bool_or(confidence IS NULL)",
     )
     return tallies.where("NOT is_held")
 
@@ -104,12 +131,9 @@ def suggest_funds(positions: DataFrame, count: int = 3, months_held_out: int = 0
     after.
     """
     known = hold_out_months(positions, months_held_out)
-    offered = _funds_on_offer(known)
-    # Rounding keeps the order of summation from deciding between equal scores.
-    scored = derive(
-        _candidates(known, offered, count).join(lookup(offered), "place"),
-        score=f"round(support + {_POPULARITY_WEIGHT}D * popularity, 12)",
-    )
+    offered = lookup(_funds_on_offer(known))
+    candidates = _candidates(known, offered, count).join(offered, "place")
+    scored = derive(candidates, score=_score("confidence"))
     rank = "row_number() OVER (PARTITION BY client_id ORDER BY score DESC, place)"
     ranked = scored.selectExpr("client_id", f"{rank} AS rank", "fund", "score")
     return ranked.where(f"rank <= {count}")

@@ -126,6 +126,16 @@ def test_suggestions_beat_the_most_popular_funds(spark, large_data_dir, book, as
     assert hits > 1.3 * baseline_hits > 0
 
 
+def test_rules_use_every_earlier_fund_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "_FUNDS_PER_TILE", 7)
+    earlier, later = [f"old {n}" for n in range(20)], [f"new {n}" for n in range(10)]
+    lines = [("20240131", "1", fund, "1") for fund in earlier]
+    lines += [("20240229", "1", fund, "1") for fund in earlier + later]
+    positions = balances.list_positions(balances.clean_lots(holding_lines(spark, lines)))
+    rules = suggestions.learn_rules(suggestions.hold_out_months(positions, 0))
+    assert_rows(rules, [(old, new, 0.05 / 10.5) for old in earlier for new in later])
+
+
 def test_suggestions_are_the_best_of_all_candidates(spark):
     lines = random_holding_lines(9, 150)
     positions = balances.list_positions(balances.clean_lots(holding_lines(spark, lines)))
@@ -137,7 +147,7 @@ def test_suggestions_are_the_best_of_all_candidates(spark):
     for client in {row.client_id for row in rows if row.is_current}:
         held = {row.fund for row in rows if row.client_id == client}
         scores = {
-            fund: sum(rules.get((own, fund), 0) for own in held) + 0.1 * sizes[fund] / len(rows)
+            fund: max(rules.get((own, fund), 0) for own in held) + 0.1 * sizes[fund] / len(rows)
             for fund in {row.fund for row in rows if row.is_current} - held
         }
         best = sorted(scores, key=lambda fund: (-scores[fund], -sizes[fund], fund))[:3]

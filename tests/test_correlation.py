@@ -3,7 +3,6 @@ import statistics
 import numpy as np
 import pytest
 
-from fundtide.operators import layout
 from fundtide.operators.daily import correlation, partner_search, returns
 from fundtide.queries import funds, inputs
 from tests.building import assets, day, history, table
@@ -143,17 +142,39 @@ def test_clusters_follow_chains_of_long_strong_links(spark):
 def test_wide_matrix_can_be_stored_whatever_the_names(spark, report):
     rising, falling = {0: 1.0, 1: 2.0}, {0: 2.0, 1: 1.0}
     series = pack(spark, {"A.`b`": rising, "a.`B`": falling, "fund": {0: 1.0}}, 2)
-    wide = report.write("wide", correlation.wide_matrix(series))
+    wide = report.write("wide", *correlation.wide_matrix(series))
     assert wide.columns == ["fund", "A.`b`", "a.`B` (2)", "fund (2)"]
     expected = [("A.`b`", 1.0, -1.0, None), ("a.`B`", -1.0, 1.0, None), ("fund", None, None, None)]
     assert_rows(wide, expected)
-    assert_rows(correlation.wide_matrix(series, ["A.`b`"]), [row[:2] for row in expected])
 
 
-def test_a_table_too_wide_for_a_spreadsheet_is_refused(worked_series, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_COLUMNS", 3)
-    with pytest.raises(ValueError, match="long form"):
-        correlation.wide_matrix(worked_series)
+def test_pages_hold_every_cell_once(worked_series):
+    pages = list(correlation.wide_matrix(worked_series, page_columns=3))
+    assert len(pages) > 1 and all(len(page.columns) <= 4 for page in pages)
+    cells = [(r[0], *cell) for page in pages for r in page.collect() for cell in r.asDict().items()]
+    expected = correlation.correlation_matrix(correlation.correlate(worked_series))
+    assert_rows([cell for cell in cells if cell[1] != "fund"], expected)
+
+
+@pytest.fixture
+def compared_pairs(spark, monkeypatch):
+    """Counts the pairs of funds that tasks correlate."""
+    total, original = spark.sparkContext.accumulator(0), correlation.CorrelatedTile
+
+    def counting(table):
+        tile = original(table)
+        total.add(tile.correlation.size)
+        return tile
+
+    for module in (correlation, partner_search):
+        monkeypatch.setattr(module, "CorrelatedTile", counting)
+    return total
+
+
+@pytest.mark.parametrize("query", [funds.correlation_pairs, funds.top_correlations])
+def test_sorted_pairs_are_computed_once(spark, data_dir, compared_pairs, query):
+    query(spark, data_dir).collect()
+    assert compared_pairs.value == inputs.return_series(spark, data_dir).funds ** 2
 
 
 def test_wide_tables_hold_the_cells_of_the_long_ones(spark, data_dir):
@@ -198,6 +219,20 @@ def test_landmarks_lead_to_nearly_best_partners(spark):
     assert_nearly_best(series, found)
 
 
-def test_partners_of_the_landed_funds(spark, data_dir):
+def test_weakly_correlated_funds_take_far_fewer_comparisons_than_all_pairs(spark, compared_pairs):
+    def comparisons(size):
+        noise, before = np.random.default_rng(size).normal(size=(size, 150)), compared_pairs.value
+        series = pack(spark, {str(n): dict(enumerate(row)) for n, row in enumerate(noise)}, 1024)
+        best = (np.corrcoef(noise) - np.eye(size)).max(axis=1)
+        found = partner_search.nearest_partners(series).collect()
+        assert sum(row.correlation >= best[int(row.fund)] - 0.1 for row in found) > 0.97 * size
+        return compared_pairs.value - before
+
+    assert comparisons(2_000) < 4**1.7 * comparisons(500)
+
+
+@pytest.mark.parametrize("scale", ["data_dir", "large_data_dir"])
+def test_partners_of_the_landed_funds(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
     found = funds.approx_correlation_partners(spark, data_dir).collect()
     assert_nearly_best(inputs.return_series(spark, data_dir), found)
