@@ -13,6 +13,7 @@ from fundtide.plans.ingest import workbook_lines
 from fundtide.sinks.merged import MergedTable
 from fundtide.sources.tables import name_daily_fields
 from fundtide.sources.workbooks import STANDARD_LAYOUT, SheetLayout
+from fundtide.storage import scratch
 from fundtide.streaming.runner import StreamJob
 
 
@@ -39,7 +40,9 @@ class WorkbookIngest(_HistoryJob):
         self.layout = layout
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        merge_history(self.history, batch, workbook_lines(rows, self.layout), self.period)
+        with scratch(rows.sparkSession) as store:
+            lines = workbook_lines(rows, self.layout, store)
+            merge_history(self.history, batch, lines, self.period)
 
     def result(self) -> DataFrame:
         return self.history.read()

@@ -16,7 +16,7 @@ from fundtide.operators.holdings.movements import (
     tag_linked,
 )
 from fundtide.plans.incremental import snapshot_months
-from fundtide.sinks.merged import MergedTable
+from fundtide.sinks.merged import MergedTable, distinct_parts
 from fundtide.streaming.runner import StreamJob
 
 _MONTH = month_label("month")
@@ -26,11 +26,14 @@ class PositionStatus(StreamJob):
     """Keeps the latest balance and tag of every position current as `holding_lines` arrive.
 
     Only a position's two latest snapshots are stored. Dates are never withdrawn, so an earlier one
-    cannot become one of those two again, and lines for it change nothing here. A delivery covers
-    nearly every open position, so the table is rewritten as a whole.
+    cannot become one of those two again, and lines for it change nothing here. Positions are hashed
+    into `parts`, and a batch reads and rewrites only those that it has lines for. A stored table
+    keeps the number of parts that it was made with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cutoff: date = DEFAULT_CUTOFF):
+    def __init__(
+        self, spark: SparkSession, path: str, cutoff: date = DEFAULT_CUTOFF, parts: int = 32
+    ):
         super().__init__(spark, path)
         self.cutoff = cutoff
         self.positions = MergedTable(
@@ -39,18 +42,23 @@ class PositionStatus(StreamJob):
             "client_id BIGINT, fund STRING, snapshot_date DATE, units DOUBLE, "
             "previous_units DOUBLE, previous_date DATE, tag STRING",
         )
+        parts = next((name.rpartition("-")[2] for name in self.positions.parts), parts)
+        self._part = f"concat(pmod(xxhash64(client_id, fund), {parts}), '-of-{parts}')"
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        stored = self.positions.read()
+        lots = clean_lots(rows)
+        touched = distinct_parts(lots, self._part)
+        stored = self.positions.read(touched)
         snapshots = stored.selectExpr(
             *POSITION,
             "stack(2, snapshot_date, units, previous_date, previous_units) "
             "AS (snapshot_date, units)",
         )
-        holdings = sum_lots(snapshots.dropna().unionByName(clean_lots(rows)))
+        holdings = sum_lots(snapshots.dropna().unionByName(lots))
         linked = derive(link_snapshots(holdings), previous_date=f"lag(snapshot_date) {BY_POSITION}")
         latest = tag_linked(linked.where("next_date IS NULL"), self.cutoff)
-        self.positions.replace(batch, ["all"], latest.select(*stored.columns), "'all'")
+        by_part = derive(latest, part=self._part).hint("rebalance", "part")
+        self.positions.replace(batch, touched, by_part.select(*stored.columns), self._part)
 
     def result(self) -> DataFrame:
         return self.positions.read().select(*SNAPSHOT, "units", "previous_units", "tag")

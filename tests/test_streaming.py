@@ -11,7 +11,15 @@ from fundtide.sources.tables import SCHEMAS, name_daily_fields
 from fundtide.streaming.daily import FundStatistics, OutlierAlerts, WorkbookIngest
 from fundtide.streaming.holdings import FundMonthHolders, PositionStatus
 from fundtide.streaming.runner import watch_table
-from tests.building import HEADERS, day, random_holding_lines, table, workbook, write_folder
+from tests.building import (
+    HEADERS,
+    day,
+    holding_lines,
+    random_holding_lines,
+    table,
+    workbook,
+    write_folder,
+)
 from tests.comparing import assert_rows
 
 
@@ -78,6 +86,16 @@ def test_position_status_with_late_and_repeated_lines(deliver):
         assert_rows(result, tagged.where("next_date IS NULL").select(*result.columns))
 
 
+def test_a_one_line_batch_rewrites_one_part_of_the_positions(spark, tmp_path):
+    job = PositionStatus(spark, tmp_path, parts=8)
+    job.merge(holding_lines(spark, random_holding_lines(13)), 0)
+    before = set(job.positions.folders())
+    reopened = PositionStatus(spark, tmp_path)
+    reopened.merge(holding_lines(spark, [("20240630", "999", "A", "1")]), 1)
+    assert len(before) == 8 and len(before & set(reopened.positions.folders())) == 7
+    assert reopened.result().count() == job.result().count() + 1
+
+
 def test_holders_count_once_across_batches(deliver):
     lines = sorted(random_holding_lines(15))
     for number, part in enumerate([lines[:250], lines[200:], lines[:20]]):
