@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from fundtide.operators.daily.forecast import DEFAULT_HORIZON
-from fundtide.operators.daily.periods import CONTINUOUS_NAME, DEFAULT_START, as_date
+from fundtide.operators.daily.periods import CONTINUOUS_NAME, DEFAULT_START, Period, as_date
 from fundtide.operators.holdings.family import DEFAULT_FAMILY
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF
 from fundtide.plans.daily_report import run_daily_report, run_forecast_report
 from fundtide.plans.lifecycle_report import DEFAULT_NAME, run_lifecycle_report
 from fundtide.queries.catalogue import list_queries
+from fundtide.queries.funds import PAGED
+from fundtide.queries.inputs import covering
 from fundtide.session import build_session
 from fundtide.sinks.report import Report, in_stored_order
 from fundtide.sources.files import watch_folder
@@ -43,6 +46,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> str:
         args.output,
         evolution_funds=args.evolution,
         forecast_funds=args.forecast,
+        with_csv=args.csv,
+        omit_absent=args.omit_absent,
         **_workbook_settings(args),
     )
     return f"Tables: {written.report.path}" if written else "No data in the period."
@@ -76,10 +81,15 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> str:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> str:
     report, name = Report(spark, args.output, args.name), args.query.__name__
-    stored = report.write(name, args.query(spark, args.input))
+    own_period = {"start", "end"} & inspect.signature(args.query).parameters.keys()
+    options = {end: getattr(args, end) for end in own_period if getattr(args, end)}
+    with covering(spark, Period.of(args.start, args.end)):
+        result = PAGED.get(name, args.query)(spark, args.input, **options)
+    stored = report.write_pages(name, result if name in PAGED else [result])
     if args.csv:
-        report.export_csv(name, in_stored_order(stored))
-    return f"Table: {report.path}/{name}"
+        for page, table in stored.items():
+            report.export_csv(page, in_stored_order(table))
+    return "\n".join(f"Table: {report.path}/{page}/{report.version(page)}" for page in stored)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -96,10 +106,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("--columns", default=STANDARD_LAYOUT.columns, help="which sheet columns to read")
     add("--skip-rows", type=int, default=STANDARD_LAYOUT.skip_rows, help="rows above the header")
 
-    workbooks = argparse.ArgumentParser(add_help=False, parents=[sheets])
+    dated = argparse.ArgumentParser(add_help=False)
+    add = dated.add_argument
+    add("--start", type=as_date, help=f"first trade date, as yyyy-MM-dd (default: {DEFAULT_START})")
+    add("--end", type=as_date, help="last trade date, as yyyy-MM-dd (default: today)")
+
+    workbooks = argparse.ArgumentParser(add_help=False, parents=[sheets, dated])
     add = workbooks.add_argument
-    add("--start", type=as_date, help=f"first day, as yyyy-MM-dd (default: {DEFAULT_START})")
-    add("--end", type=as_date, help="last day, as yyyy-MM-dd (default: today)")
     add("--name", default=CONTINUOUS_NAME, help="name of a report from the default start")
     add("--horizon", type=int, default=DEFAULT_HORIZON, help="business days to forecast")
 
@@ -110,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
     daily.set_defaults(job=_daily)
     daily.add_argument("--evolution", nargs="+", metavar="FUND", help="funds to list day by day")
     daily.add_argument("--forecast", nargs="+", metavar="FUND", help="funds to forecast")
+    daily.add_argument("--csv", action="store_true", help="also export every table as CSV")
+    daily.add_argument("--omit-absent", action="store_true", help="drop measures that no file has")
 
     forecast = jobs.add_parser("forecast", parents=[workbooks], help="only its forecast table")
     forecast.set_defaults(job=_forecast)
@@ -131,7 +146,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = jobs.add_parser("query", help="one ready-made query over the landed tables")
     queries = query.add_subparsers(required=True, metavar="QUERY")
     for name, function in list_queries().items():
-        one = queries.add_parser(name, parents=[shared], help=function.__doc__.replace("%", "%%"))
+        purpose = function.__doc__.replace("%", "%%")
+        one = queries.add_parser(name, parents=[shared, dated], help=purpose)
         one.set_defaults(job=_query, query=function)
         one.add_argument("--name", default="queries", help="name of the report to store it in")
         one.add_argument("--csv", action="store_true", help="also export it as CSV")

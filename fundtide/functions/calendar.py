@@ -25,3 +25,8 @@ def add_business_days(business_day: str, count: str) -> str:
 def month_label(day: str) -> str:
     """The month of `day` as yyyy-MM."""
     return f"substr(string({day}), 1, 7)"
+
+
+def utc_day(instant: str) -> str:
+    """The date of a timestamp in UTC."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 
 from fundtide.frames import aggregate, derive, with_overall
 from fundtide.functions.calendar import month_of
+from fundtide.functions.numbers import comparable
 from fundtide.functions.parsing import strip
+from fundtide.joins import lookup
 from fundtide.operators.daily.correlation import ReturnSeries, correlate_listed
+from fundtide.operators.daily.history import KEY
 from fundtide.operators.daily.outliers import outliers_by_fund
 from fundtide.operators.daily.statistics import fund_statistics
+from fundtide.operators.holdings.balances import sum_lots
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF
 from fundtide.operators.holdings.retention import was_bought
 from fundtide.storage import checkpoint
@@ -95,3 +99,56 @@ def fund_name_variants(history: DataFrame, positions: DataFrame) -> DataFrame:
     )
     variants = keyed.join(groups.where("variants > 1"), "spelling")
     return variants.select("fund", "usual_name", "daily_rows", "clients")
+
+
+def _monthly_changes(lots: DataFrame) -> DataFrame:
+    """Each position's closing balance `now`, that a calendar month `before`, and the `change`."""
+    keys = ["fund", "month", "client_id"]
+    closing = aggregate(sum_lots(lots), keys, units="max_by(units, snapshot_date)")
+    sides = closing.selectExpr(
+        "fund",
+        "client_id",
+        "stack(2, month, units, NULL, add_months(month, 1), NULL, units) AS (month, now, before)",
+    )
+    paired = aggregate(sides, keys, now="max(now)", before="max(before)")
+    return derive(paired, change=comparable("coalesce(now, 0D) - coalesce(before, 0D)"))
+
+
+def attribute_outliers(outliers: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each of `outliers_by_fund` with the clients whose balance moved in its `direction` that month.
+
+    It gets their number, their summed change, and the largest mover, who is the smallest id among
+    equals. All four are null unless the fund has balances in that month and the one before.
+    """
+    days = checkpoint(
+        outliers.selectExpr(
+            *KEY,
+            "pct",
+            "if(pct > upper_bound, 'up', 'down') AS direction",
+            f"{month_of('trade_date')} AS month",
+        )
+    )
+    needed = days.selectExpr("fund", "explode(array(month, add_months(month, -1))) AS month")
+    lots = derive(lots, month=month_of("snapshot_date"))
+    changes = _monthly_changes(lots.join(lookup(needed.distinct()), ["fund", "month"], "left_semi"))
+    directed = changes.selectExpr(
+        "*", "stack(2, 'up', change > 0, 'down', change < 0) AS (direction, moved)"
+    )
+    group = ["fund", "month", "direction"]
+    movers = aggregate(
+        directed,
+        group,
+        movers="count_if(moved)",
+        moved_units="sum(if(moved, change, 0D))",
+        top="min(struct(-abs(change), client_id, change)) FILTER (WHERE moved)",
+        is_known="count(now) > 0 AND count(before) > 0",
+    )
+    return days.join(lookup(movers.where("is_known")), group, "left").selectExpr(
+        *KEY,
+        "pct",
+        "direction",
+        "movers",
+        "moved_units",
+        "top.client_id AS top_client_id",
+        "top.change AS top_client_change",
+    )

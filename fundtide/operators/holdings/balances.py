@@ -33,9 +33,10 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_lots(lines: DataFrame) -> DataFrame:
+def clean_lots(lines: DataFrame, *carried: str) -> DataFrame:
     """The typed form of each line whose four fields are all readable. Also works on streams."""
-    return _parse(lines).select(*SNAPSHOT, "units").dropna()
+    fields = [*SNAPSHOT, "units"]
+    return _parse(lines).select(*fields, *carried).dropna(subset=fields)
 
 
 def snapshot_dates(lines: DataFrame) -> DataFrame:

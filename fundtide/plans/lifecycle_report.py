@@ -11,10 +11,11 @@ from fundtide.operators.daily.periods import as_date
 from fundtide.operators.holdings import clients, family, flows, portfolios, retention
 from fundtide.operators.holdings.balances import list_positions, prepare_holdings
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, tag_movements
+from fundtide.operators.holdings.revisions import revisions
 from fundtide.plans.ingest import holdings_lines
 from fundtide.sinks.refresh import Refresh, WrittenReport
 from fundtide.sinks.report import Report
-from fundtide.sources.csv_chunks import chunk_folder
+from fundtide.sources.holdings_csv import parse_folder
 from fundtide.storage import stage
 
 DEFAULT_NAME = "client_lifecycle"
@@ -34,7 +35,7 @@ def write_lifecycle_report(
     The lines are read once, or not at all when a stopped run is resumed by its `refresh_id` (see
     `Refresh`). Every other table is built from the smallest stored result that has what it needs.
     """
-    with Refresh(report, refresh_id, with_csv) as run:
+    with Refresh(report, refresh_id, with_csv, settings=(cutoff, family_text)) as run:
         holdings = run.table("prepare_holdings", lambda: prepare_holdings(read_lines()))
         movements = run.table("tag_movements", tag_movements, holdings, cutoff)
         positions = run.step(lambda stored: stage(list_positions(stored)), holdings)
@@ -68,6 +69,11 @@ def write_lifecycle_report(
     return run.result()
 
 
+def store_revisions(lines: DataFrame, report: Report, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Create or replace the table of how each month's deliveries revised the published figures."""
+    return report.write("lifecycle_revisions", revisions(lines, cutoff))
+
+
 def run_lifecycle_report(
     spark: SparkSession,
     input_path: str,
@@ -80,10 +86,11 @@ def run_lifecycle_report(
     refresh_id: str | None = None,
 ) -> WrittenReport:
     """Turn one holdings CSV file, or a folder of them, into the report `output_dir`/`name`."""
+    report = Report(spark, output_dir, name)
     return write_lifecycle_report(
-        lambda: holdings_lines(chunk_folder(spark, input_path, pattern)),
-        Report(spark, output_dir, name),
+        lambda: holdings_lines(parse_folder(spark, input_path, pattern), report),
+        report,
         cutoff=as_date(cutoff),
         family_text=family_text,
-        refresh_id=refresh_id,
+        refresh_id=refresh_id and f"{refresh_id} of {input_path}/{pattern}",
     )

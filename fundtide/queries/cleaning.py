@@ -8,9 +8,8 @@ from fundtide.operators.daily import audits, headers, history, periods
 from fundtide.operators.daily.history import FIELDS, KEY, MEASURES, ORIGIN
 from fundtide.plans import incremental, ingest
 from fundtide.queries import inputs
-from fundtide.queries.inputs import STANDARD_PERIOD
+from fundtide.queries.inputs import chosen_period
 from fundtide.sources.tables import read_table
-from fundtide.sources.workbooks import read_sheets, sheet_cells
 from fundtide.storage import work_folder
 
 
@@ -20,19 +19,20 @@ def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data cell of the workbooks, typed, with its file, row, column and header."""
-    return sheet_cells(read_sheets(read_table(spark, data_dir, "daily_workbooks")))
+    return ingest.workbook_cells(read_table(spark, data_dir, "daily_workbooks"))
 
 
 def ingest_daily_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fund history that the workbooks hold, and return its nine standard columns."""
     files = read_table(spark, data_dir, "daily_workbooks")
-    stored = ingest.store_history(files, inputs.new_report(spark, "history"), STANDARD_PERIOD)
+    stored = ingest.store_history(files, inputs.new_report(spark, "history"), chosen_period(spark))
     return stored.select(*FIELDS)
 
 
 def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the daily job uses each file of the drop folder, and how many of its rows count."""
-    return ingest.audit_workbooks(read_table(spark, data_dir, "daily_workbooks"), STANDARD_PERIOD)
+    files = read_table(spark, data_dir, "daily_workbooks")
+    return ingest.audit_workbooks(files, inputs.new_report(spark, "audit"), chosen_period(spark))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def clean_trade_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines dated within the standard period, restated ones included."""
+    """The lines dated within the period, restated ones included."""
     dated = _dated_lines(spark, data_dir).select(*ORIGIN, *KEY)
-    return history.filter_period(dated, STANDARD_PERIOD)
+    return history.filter_period(dated, chosen_period(spark))
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def consolidate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored history by merging the lines in three batches, in order of arrival."""
     lines, path = inputs.daily_lines(spark, data_dir), work_folder(spark, "history")
-    return incremental.update_history(lines, path, STANDARD_PERIOD, batches=3)
+    return incremental.update_history(lines, path, chosen_period(spark), batches=3)
 
 
 def report_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +91,9 @@ def daily_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund days that were sent more than once, and whether their figures changed."""
     lines = inputs.daily_lines(spark, data_dir)
-    return audits.audit_restatements(history.clean_lines(lines, STANDARD_PERIOD))
+    return audits.audit_restatements(history.clean_lines(lines, chosen_period(spark)))
 
 
 def missing_fund_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of business days on which a fund was not sent while others were."""
-    return audits.audit_gaps(history.filter_period(_dated_lines(spark, data_dir), STANDARD_PERIOD))
+    return audits.audit_gaps(filter_period(spark, data_dir))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtide.notices import log
 from fundtide.operators.daily import correlation, forecast, outliers, periods, returns, statistics
+from fundtide.operators.daily.bridge import asset_bridge
 from fundtide.operators.daily.partner_search import nearest_partners
 from fundtide.plans.daily_report import build_forecasts, store_evolution
 from fundtide.queries import inputs
@@ -21,6 +24,26 @@ def _correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.correlate(inputs.return_series(spark, data_dir))
 
 
+def _returns_pages(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return returns.wide_returns(returns_pivot(spark, data_dir))
+
+
+def _matrix_pages(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return correlation.wide_matrix(inputs.return_series(spark, data_dir))
+
+
+# The queries with a column per fund, and how to get all of their pages.
+PAGED = {"returns_pivot_wide": _returns_pages, "correlation_matrix_wide": _matrix_pages}
+
+
+def _store_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    report = inputs.new_report(spark, "wide")
+    pages = report.write_pages(name, PAGED[name](spark, data_dir))
+    if len(pages) > 1:
+        log.warning("This is the first of %d pages. All are in %s", len(pages), report.path)
+    return pages[name].orderBy(pages[name].columns[0])
+
+
 def outliers_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose `pct` lies more than two deviations from their fund's mean."""
     return outliers.outliers_by_fund(checkpoint(inputs.history(spark, data_dir)))
@@ -63,14 +86,19 @@ def asset_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.asset_returns(_assets(spark, data_dir))
 
 
+def fund_asset_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's monthly change in net assets, as purchases, sales and market effect."""
+    return asset_bridge(inputs.history(spark, data_dir, ["net_assets", "buys", "sells"]))
+
+
 def returns_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date-by-fund table of returns, with one row per filled cell."""
     return returns.daily_returns(_assets(spark, data_dir))
 
 
 def returns_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns with one row per date and one column per fund."""
-    return returns.wide_returns(returns_pivot(spark, data_dir))
+    """Store the returns with a column per fund, 16,383 to a page, and return the first page."""
+    return _store_pages(spark, data_dir, "returns_pivot_wide")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +107,18 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix with one row and one column per fund."""
-    return correlation.wide_matrix(inputs.return_series(spark, data_dir))
+    """Store the matrix with a column per fund, 16,383 to a page, and return the first page."""
+    return _store_pages(spark, data_dir, "correlation_matrix_wide")
 
 
 def correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of funds once, from the most to the least correlated."""
-    return correlation.correlation_pairs(_correlated(spark, data_dir))
+    return correlation.correlation_pairs(checkpoint(_correlated(spark, data_dir)))
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of funds, numbered by correlation and labelled for display."""
-    return correlation.top_correlations(_correlated(spark, data_dir))
+    return correlation.top_correlations(checkpoint(_correlated(spark, data_dir)))
 
 
 def correlation_partners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +145,7 @@ def fund_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day-by-day figures of the requested funds, and return them."""
     funds = inputs.requests(spark, data_dir, "evolution")
     report = inputs.new_report(spark, periods.CONTINUOUS_NAME)
-    stored = store_evolution(inputs.history(spark, data_dir), funds, report)
+    stored = store_evolution(inputs.history(spark, data_dir, funds=funds), funds, report)
     return stored.orderBy("fund", "trade_date")
 
 

@@ -148,3 +148,27 @@ FROM calendar c
 ASOF LEFT JOIN weekdays a ON a.fund = c.fund AND a.day <= c.day
 ASOF LEFT JOIN weekdays b ON b.fund = c.fund AND b.day > c.day
 WHERE isodow(c.day) <= 5"""
+
+FUND_ASSET_BRIDGE = f"""WITH {HISTORY_TABLES},
+observed AS (FROM history WHERE fund IS NOT NULL AND net_assets IS NOT NULL),
+months AS (
+    SELECT fund, fund_code, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+           min(trade_date) AS first_date, max(trade_date) AS closing_date,
+           arg_max(net_assets, trade_date) AS closing_assets
+    FROM observed GROUP BY ALL),
+opened AS (
+    SELECT *, coalesce((SELECT max(trade_date) FROM observed o
+                        WHERE o.fund = m.fund AND o.fund_code IS NOT DISTINCT FROM m.fund_code
+                          AND trade_date < month), first_date) AS opening_date
+    FROM months m),
+traded AS (
+    SELECT m.*, max(net_assets) FILTER (trade_date = opening_date) AS opening_assets,
+           coalesce(sum(h.buys) FILTER (trade_date > opening_date), 0) AS buys,
+           coalesce(sum(h.sells) FILTER (trade_date > opening_date), 0) AS sells
+    FROM opened m JOIN history h
+      ON h.fund = m.fund AND h.fund_code IS NOT DISTINCT FROM m.fund_code
+     AND trade_date BETWEEN opening_date AND closing_date
+    GROUP BY ALL)
+SELECT fund, fund_code, month, opening_date, opening_assets, buys, sells,
+       closing_assets - opening_assets - buys + sells AS market_effect, closing_date, closing_assets
+FROM traded"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.operators import combined
+from fundtide.operators.daily.outliers import outliers_by_fund
 from fundtide.operators.holdings import (
     balances,
     clients,
@@ -19,21 +20,22 @@ from fundtide.operators.holdings.churn_model import predict_churn
 from fundtide.operators.holdings.segments import segment_clients
 from fundtide.operators.holdings.suggestions import suggest_funds
 from fundtide.plans import incremental, ingest
+from fundtide.plans.lifecycle_report import DEFAULT_NAME, store_revisions
 from fundtide.queries import inputs
-from fundtide.sources.csv_chunks import chunk_files
+from fundtide.sources.holdings_csv import parse_files
 from fundtide.sources.tables import read_table
 from fundtide.storage import checkpoint, work_folder
 
 
 def holdings_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four needed columns of every record of the CSV exports, as text."""
-    return ingest.holdings_lines(chunk_files(read_table(spark, data_dir, "holding_files")))
+    return ingest.holdings_lines(parse_files(read_table(spark, data_dir, "holding_files")))
 
 
 def ingest_holdings_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balances that the CSV exports hold, and return them."""
-    chunks = chunk_files(read_table(spark, data_dir, "holding_files"))
-    return ingest.store_holdings(chunks, inputs.new_report(spark, "holdings"))
+    parsed = parse_files(read_table(spark, data_dir, "holding_files"))
+    return ingest.store_holdings(parsed, inputs.new_report(spark, "holdings"))
 
 
 def holdings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def fund_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combination_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different combinations of two or more funds."""
-    return portfolios.combination_count(fund_combinations(spark, data_dir))
+    return portfolios.combination_count(portfolios.digests(inputs.positions(spark, data_dir)))
 
 
 def fund_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +145,12 @@ def churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.churn_by_month(inputs.movements(spark, data_dir))
 
 
+def lifecycle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store churn and acquisition as they stood after each month's deliveries, and return them."""
+    lines = read_table(spark, data_dir, "holding_lines")
+    return store_revisions(lines, inputs.new_report(spark, DEFAULT_NAME))
+
+
 def churn_by_fund_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each fund's monthly holders who are seen in it for the last time."""
     return retention.churn_by_fund_month(inputs.positions(spark, data_dir))
@@ -217,6 +225,12 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.fund_scorecard(history, inputs.positions(spark, data_dir))
 
 
+def outlier_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unusual fund day with the clients whose balances moved the same way that month."""
+    unusual = outliers_by_fund(checkpoint(inputs.history(spark, data_dir, ["pct"])))
+    return combined.attribute_outliers(unusual, inputs.lots(spark, data_dir))
+
+
 def fund_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund names that are probably other spellings of one fund."""
     history = inputs.history(spark, data_dir, [])

@@ -13,7 +13,8 @@ lots AS (
            nullif({stripped("des_produto")}, '') AS fund,
            if(regexp_full_match(fecha_contenido, '\d{{8}}'),
               CAST(try_strptime(fecha_contenido, '%Y%m%d') AS DATE), NULL) AS snapshot_date,
-           {number("nr_unidades")} AS units
+           {number("nr_unidades")} AS units,
+           CAST(date_trunc('month', make_timestamp(epoch_us(delivered_at))) AS DATE) AS delivered
     FROM holding_lines),
 holdings AS (
     SELECT client_id, fund, snapshot_date, sum(units) AS units,
@@ -284,3 +285,57 @@ closings AS (
     WHERE length > months_held OR (length = months_held AND is_closed) GROUP BY ALL)
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY fund ORDER BY months_held) AS survival
 FROM closings"""
+
+OUTLIER_ATTRIBUTION = f"""WITH {_HOLDINGS},
+days AS (
+    SELECT fund_code, trade_date, fund, pct, if(pct > upper_bound, 'up', 'down') AS direction,
+           CAST(date_trunc('month', trade_date) AS DATE) AS month
+    FROM ({OUTLIERS_BY_FUND})),
+balances AS (
+    SELECT client_id, fund, month, arg_max(units, snapshot_date) AS units
+    FROM holdings GROUP BY ALL),
+changes AS (
+    SELECT d.*, client_id, round(sum(if(b.month = d.month, units, -units)), 6) AS change,
+           min(b.month) AS earliest, max(b.month) AS latest
+    FROM days d LEFT JOIN balances b
+      ON b.fund = d.fund AND b.month BETWEEN d.month - INTERVAL 1 MONTH AND d.month
+    GROUP BY ALL),
+moves AS (SELECT *, if(if(direction = 'up', change, -change) > 0, change, NULL) move FROM changes),
+summed AS (
+    SELECT fund_code, trade_date, fund, pct, direction, min(earliest) < max(latest) AS known,
+           count(move) AS movers, coalesce(sum(move), 0) AS moved,
+           first(client_id ORDER BY abs(move) DESC, client_id) FILTER (move IS NOT NULL) AS client,
+           first(move ORDER BY abs(move) DESC, client_id) FILTER (move IS NOT NULL) AS top
+    FROM moves GROUP BY ALL)
+SELECT fund_code, trade_date, fund, pct, direction, if(known, movers, NULL) AS movers,
+       if(known, moved, NULL) AS moved_units, if(known, client, NULL) AS top_client_id,
+       if(known, top, NULL) AS top_client_change
+FROM summed"""
+
+LIFECYCLE_REVISIONS = f"""WITH {_HOLDINGS},
+known AS (
+    SELECT as_of_month, client_id, fund, snapshot_date, sum(units) AS units
+    FROM lots JOIN (SELECT DISTINCT delivered AS as_of_month FROM lots) ON delivered <= as_of_month
+    WHERE client_id IS NOT NULL AND fund IS NOT NULL AND snapshot_date IS NOT NULL
+      AND lots.units IS NOT NULL
+    GROUP BY ALL),
+tagged AS (
+    SELECT *, lag(units) OVER position AS previous,
+           previous IS NULL AND (snapshot_date > DATE '2023-11-30'
+                                 OR lead(units) OVER position IS NOT NULL) AS buys,
+           snapshot_date = max(snapshot_date) OVER (PARTITION BY as_of_month, client_id)
+               AND coalesce(round(units, 6) < round(previous, 6), NOT buys) AS churns
+    FROM known
+    WINDOW position AS (PARTITION BY as_of_month, client_id, fund ORDER BY snapshot_date)),
+figures AS (
+    SELECT as_of_month, CAST(date_trunc('month', snapshot_date) AS DATE) AS month,
+           count(DISTINCT client_id) AS active_clients,
+           count(DISTINCT client_id) FILTER (buys) AS clients_buy,
+           count(DISTINCT client_id) FILTER (churns) AS clients_churn
+    FROM tagged GROUP BY ALL)
+SELECT *, 100 * clients_churn / active_clients AS churn_rate_pct,
+       CASE [active_clients, clients_buy, clients_churn]
+                = lag([active_clients, clients_buy, clients_churn])
+                      OVER (PARTITION BY month ORDER BY as_of_month)
+            WHEN true THEN 'unchanged' WHEN false THEN 'revised' ELSE 'new' END AS status
+FROM figures"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.frames import spread
 from fundtide.operators.daily.correlation import ReturnSeries, pack_returns
-from fundtide.operators.daily.evolution import requested_funds
+from fundtide.operators.daily.evolution import only_funds, requested_funds
 from fundtide.operators.daily.history import KEY, MEASURES, ORIGIN, consolidate
 from fundtide.operators.daily.periods import Period, resolve_periods
 from fundtide.operators.daily.returns import daily_returns
@@ -19,8 +20,27 @@ from fundtide.sinks.report import Report
 from fundtide.sources.tables import name_daily_fields, read_table
 from fundtide.storage import work_folder
 
-# The queries run as of a fixed day rather than today, so the same tables give the same results.
+# Unless told otherwise, the queries run as of a fixed day, so the same tables give the same results.
 STANDARD_PERIOD = Period(end=date(2025, 12, 31))
+# The session setting that names another period, as yyyy-MM-dd/yyyy-MM-dd.
+PERIOD_SETTING = "spark.fundtide.period"
+
+
+def chosen_period(spark: SparkSession) -> Period:
+    """The period that the session's queries cover."""
+    setting = spark.conf.get(PERIOD_SETTING, "")
+    return Period.of(*setting.split("/")) if setting else STANDARD_PERIOD
+
+
+@contextmanager
+def covering(spark: SparkSession, period: Period) -> Iterator[None]:
+    """Make the queries that are built within the block cover `period`."""
+    before = spark.conf.get(PERIOD_SETTING, "")
+    spark.conf.set(PERIOD_SETTING, f"{period.start}/{period.end}")
+    try:
+        yield
+    finally:
+        spark.conf.set(PERIOD_SETTING, before)
 
 
 def daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +51,13 @@ def history(
     spark: SparkSession,
     data_dir: str,
     measures: Sequence[str] = MEASURES,
-    period: Period = STANDARD_PERIOD,
+    period: Period | None = None,
+    funds: DataFrame | None = None,
 ) -> DataFrame:
-    """The history, reading and parsing only the given measures."""
+    """The history, reading and parsing only the given measures, of all or only the named `funds`."""
     lines = daily_lines(spark, data_dir).selectExpr(*ORIGIN, *KEY, *measures)
-    return consolidate(spread(lines, *ORIGIN), period)
+    lines = spread(lines, *ORIGIN) if funds is None else only_funds(lines, funds)
+    return consolidate(lines, period or chosen_period(spark))
 
 
 def return_series(spark: SparkSession, data_dir: str) -> ReturnSeries:
@@ -47,7 +69,7 @@ def requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_periods(read_table(spark, data_dir, "report_periods"), STANDARD_PERIOD)
+    return resolve_periods(read_table(spark, data_dir, "report_periods"), chosen_period(spark))
 
 
 def lots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from fundtide import cli
 from fundtide.operators.daily.history import FIELDS
 from fundtide.plans.daily_report import run_daily_report, run_forecast_report
 from fundtide.plans.lifecycle_report import run_lifecycle_report, write_lifecycle_report
-from fundtide.queries import holdings_sql, reports
+from fundtide.queries import holdings_sql, inputs, reports
 from fundtide.sinks.refresh import is_finished
 from fundtide.sinks.report import Report, count_rows
 from fundtide.sources.tables import read_table
@@ -104,6 +104,15 @@ def test_the_command_line_stores_a_query(spark, data_dir, tmp_path):
     assert_rows(report.read_csv("correlation_matrix_wide", stored), stored)
 
 
+def test_the_command_line_sets_the_period_of_a_query(spark, data_dir, tmp_path):
+    period = "--start 2024-02-05 --end 2024-02-07".split()
+    cli.main(["query", "filter_period", data_dir, str(tmp_path), *period])
+    stored = Report(spark, tmp_path, "queries").read("filter_period")
+    ends = stored.selectExpr("string(min(trade_date))", "string(max(trade_date))").first()
+    assert list(ends) == period[1::2]
+    assert inputs.chosen_period(spark) == inputs.STANDARD_PERIOD
+
+
 def test_both_forms_of_the_landed_lifecycle_report_agree(spark, data_dir):
     rows = reports.lifecycle_report(spark, data_dir).collect()
     assert len(rows) == 21

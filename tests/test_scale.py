@@ -9,7 +9,7 @@ import pytest
 from fundtide import joins
 from fundtide.operators.daily import headers, outliers
 from fundtide.operators.holdings import flows
-from fundtide.queries import funds, holdings
+from fundtide.queries import funds, holdings, inputs
 
 
 def explained(table, mode: str) -> str:
@@ -80,3 +80,9 @@ def test_generated_parsers_are_small_enough_for_the_jit_compiler(spark, data_dir
 def test_only_the_needed_measure_is_read(spark, data_dir):
     plan = executed_plan(funds.returns_pivot(spark, data_dir))
     assert "patrimonio" in plan and "com_gt_ven" not in plan
+
+
+def test_requested_funds_are_picked_before_their_lines_are_parsed_or_shuffled(spark, data_dir):
+    requested = inputs.requests(spark, data_dir, "evolution")
+    plan = executed_plan(inputs.history(spark, data_dir, funds=requested))
+    assert plan.rindex("Exchange hashpartitioning") < plan.rindex("Generate") < plan.index("LeftSemi")
