@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundtide.frames import quoted
-from fundtide.storage import checkpoint
+from fundtide.storage import checkpoint_and_measure
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -16,6 +16,19 @@ def _bytes_of(column: str, kind: str) -> str:
     return f"coalesce(array_size({column}), 0) * 8 + 16" if kind.startswith("array") else "8"
 
 
+def weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store `rows`, and give about how many bytes they take."""
+    row_bytes = " + ".join(_bytes_of(quoted(name), kind) for name, kind in rows.dtypes)
+    return checkpoint_and_measure(rows, f"coalesce(sum({row_bytes}), 0)")
+
+
+def for_join(stored: DataFrame, size: int, otherwise: str = "merge") -> DataFrame:
+    """Mark a table of `size` bytes to be broadcast if it is small enough."""
+    if size > BROADCAST_BYTES:
+        return stored.hint(otherwise)
+    return stored.coalesce(1).hint("broadcast")
+
+
 def lookup(summary: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Store and measure the smaller side of a join, and mark it for the right strategy.
 
@@ -25,7 +38,4 @@ def lookup(summary: DataFrame, otherwise: str = "merge") -> DataFrame:
     join. Spark's own choice would rest on estimates from compressed file sizes, by which it can
     even broadcast the large side, or come only after the large side has been shuffled.
     """
-    stored = checkpoint(summary)
-    row_bytes = " + ".join(_bytes_of(quoted(name), kind) for name, kind in stored.dtypes)
-    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return stored.hint("broadcast" if size <= BROADCAST_BYTES else otherwise)
+    return for_join(*weigh(summary), otherwise)

@@ -12,10 +12,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundtide.frames import aggregate, cores, derive
-from fundtide.storage import checkpoint
+from fundtide.joins import for_join, weigh
+from fundtide.storage import checkpoint, checkpoint_and_measure
 
 EDGES_PER_TASK = 1_000_000
 
@@ -33,37 +35,34 @@ def unite(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarra
 
 def _merge_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node of a part to the lowest-drawn node that the part connects it with."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = pa.chunked_array(edges["source"].chunks + edges["target"].chunks).combine_chunks()
-    encoded = ends.dictionary_encode()
-    ids, nodes = encoded.indices.to_numpy(), encoded.dictionary
-    draws = np.empty(len(nodes), np.int64)
-    draws[ids] = np.concatenate([edges["source_draw"], edges["target_draw"]])
-    order = draws.argsort()
-    root = unite(np.arange(len(nodes)), *order.argsort()[ids].reshape(2, -1))
-    nodes = nodes.take(order)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "draw": draws[order][root]})
-
-
-def _merge_neighbours(edges: DataFrame, size: int, seed: int) -> DataFrame:
-    """Each `node` with the connected one, as `component`, that it merges into in this pass."""
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    parts = max(cores(edges), math.ceil(2 * size / EDGES_PER_TASK))
-    dealt = derive(
-        both_ways.repartitionByRange(parts, "source", "target"),
-        source_draw=f"xxhash64(source, {seed})",
-        target_draw=f"xxhash64(target, {seed})",
-    )
-    kind = edges.schema["source"].dataType.simpleString()
-    roots = dealt.mapInArrow(_merge_part, f"node {kind}, root {kind}, draw BIGINT")
-    return aggregate(roots, ["node"], component="min_by(root, draw)")
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= EDGES_PER_TASK:
+            yield from _roots(pa.Table.from_batches(held)).to_batches()
+            held, size = [], 0
+    if held:
+        yield from _roots(pa.Table.from_batches(held)).to_batches()
+
+
+def _roots(edges: pa.Table) -> pa.Table:
+    sides = (edges.select([end, f"{end}_draw"]) for end in ("source", "target"))
+    ends = pa.concat_tables(side.rename_columns(["node", "draw"]) for side in sides)
+    nodes = ends.group_by(["node", "draw"], use_threads=False).aggregate([]).sort_by("draw")
+    places = pc.index_in(ends["node"], nodes["node"]).to_numpy()
+    roots = nodes.take(unite(np.arange(len(nodes)), *places.reshape(2, -1)))
+    return pa.table([nodes["node"], *roots.columns], ["source", "target", "draw"])
+
+
+def _span(edges: DataFrame, size: int, step: int) -> DataFrame:
+    """Replace the edges of each part by an edge from each of its nodes to that node's root."""
+    draws = {f"{end}_draw": f"xxhash64({end}, {step})" if step else end for end in edges.columns}
+    parts = derive(edges, **draws).coalesce(max(cores(edges), math.ceil(size / EDGES_PER_TASK)))
+    return parts.mapInArrow(_merge_part, parts.selectExpr(*edges.columns, "source_draw draw").schema)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "_merged").hint("merge"), column, "left")
+    joined = rows.join(merges.toDF(column, "_merged"), column, "left")
     return derive(joined, **{column: f"coalesce(_merged, {column})"}).select(*rows.columns)
 
 
@@ -72,21 +71,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every pass merges nodes into a connected one with a lower random draw, which shrinks the graph
     by a constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Edges are dealt out in ranges of both ends: those of an ordinary node meet in
-    one task, which merges them all at once, and those of a hub are spread over several.
+    analysis", 2020). In the first pass a node's draw is its own value, which settles at once any
+    star around its lowest node. Edges are merged where they lie, so a hub is never gathered.
     """
-    edges = checkpoint(edges.select("source", "target"))
-    members, size = None, edges.count()
+    edges, size = checkpoint_and_measure(edges.select("source", "target"), "count(*)")
+    members = None
     for step in count():
-        merges = checkpoint(_merge_neighbours(edges, size, step))
-        members = merges if members is None else checkpoint(_relabel(members, "component", merges))
-        merged = _relabel(_relabel(edges, "source", merges), "target", merges)
-        between = merged.where("source != target").selectExpr(
-            "greatest(source, target) AS source", "least(source, target) AS target"
-        )
-        edges = checkpoint(between.distinct())
-        if not (size := edges.count()):
+        forest, size = checkpoint_and_measure(_span(edges, size, step), "count(*)")
+        if step and not size:
             return members
+        stored, weight = weigh(aggregate(forest, ["source"], component="min_by(target, draw)"))
+        merges = for_join(stored, weight)
+        members = _relabel(members, "component", merges) if step else stored.toDF("node", "component")
+        merged = _relabel(_relabel(forest.drop("draw"), "source", merges), "target", merges)
+        edges = merged.where("source != target")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -100,33 +98,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         raise ValueError(f"damping must lie between 0 and 1: {damping}")
     edges = checkpoint(edges.select("source", "target", "weight"))
     ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)", "weight")
-    nodes = checkpoint(
-        aggregate(
-            ends,
-            ["node"],
-            weight_in="sum(if(is_source, 0, weight))",
-            weight_out="sum(if(is_source, weight, 0))",
-        )
+    nodes = aggregate(
+        ends,
+        ["node"],
+        weight_in="sum(if(is_source, 0, weight))",
+        weight_out="sum(if(is_source, weight, 0))",
     )
-    size = max(1, nodes.count())
-    scores = derive(nodes, score=f"1D / {size}", previous="0D")
-    while True:
-        change, stranded = scores.selectExpr(
-            "sum(abs(score - previous))", "sum(if(weight_out = 0, score, 0D))"
-        ).first()
-        if not change or change * damping / (1 - damping) <= tolerance:
-            return scores.drop("previous")
+    nodes, size, stranded = checkpoint_and_measure(nodes, "count(*)", "avg(int(weight_out = 0))")
+    scores, change = derive(nodes, score=f"1D / {size or 1}"), math.inf if size else 0
+    while change * damping / (1 - damping) > tolerance:
         even_share = (1 - damping + damping * stranded) / size
         sent = edges.join(scores.withColumnRenamed("node", "source"), "source").selectExpr(
             "target AS node", "score * weight / weight_out AS inflow"
         )
-        scores = checkpoint(
-            aggregate(
-                scores.unionByName(sent, allowMissingColumns=True),
-                ["node"],
-                weight_in="max(weight_in)",
-                weight_out="max(weight_out)",
-                score=f"{even_share!r}D + {damping!r}D * coalesce(sum(inflow), 0D)",
-                previous="max(score)",
-            )
+        updated = aggregate(
+            scores.unionByName(sent, allowMissingColumns=True),
+            ["node"],
+            weight_in="max(weight_in)",
+            weight_out="max(weight_out)",
+            score=f"{even_share!r}D + {damping!r}D * coalesce(sum(inflow), 0D)",
+            previous="max(score)",
+        )
+        scores, change, stranded = checkpoint_and_measure(
+            updated, "sum(abs(score - previous))", "sum(if(weight_out = 0, score, 0D))"
         )
+    return scores.drop("previous")

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -42,6 +43,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple:
+    """`checkpoint`, followed by the values of SQL `aggregates` over the rows, from the same pass."""
+    observation = Observation()
+    named = (F.expr(sql).alias(f"_{number}") for number, sql in enumerate(aggregates))
+    stored = checkpoint(rows.observe(observation, *named))
+    return stored, *observation.get.values()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
