@@ -115,7 +115,7 @@ def _monthly_changes(lots: DataFrame) -> DataFrame:
 
 
 def attribute_outliers(outliers: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each of `outliers_by_fund` with the clients whose balance moved in its `direction` that month.
+    """Each of `outliers_by_fund` with the clients who moved in its `direction` that month.
 
     It gets their number, their summed change, and the largest mover, who is the smallest id among
     equals. All four are null unless the fund has balances in that month and the one before.

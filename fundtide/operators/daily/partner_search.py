@@ -2,8 +2,9 @@
 
 Funds that move alike are also close to the same third funds. A small share of them serve as
 *landmarks*; every fund is filed under its closest landmarks and compared only with the funds filed
-there. That reasoning says less about a fund without a strong partner, so those funds then look under
-more landmarks. Either way it takes about n^1.5 comparisons, and every reported correlation is exact.
+there. That reasoning says less about a fund without a strong partner, so those funds then look
+under more landmarks. Either way it takes about n^1.5 comparisons, and every reported correlation
+is exact.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from fundtide.operators import tiles
 from fundtide.operators.daily.correlation import CorrelatedTile, ReturnSeries
 from fundtide.storage import checkpoint
 
-# A fund is filed under this many landmarks. It looks under this many at first, and this many at most.
+# A fund is filed under this many landmarks. It looks under this many at first, and at most.
 _FILED_UNDER = 2
 _SEARCHED_UNDER = 6
 _WIDENED_TO = 32
@@ -67,7 +68,8 @@ def _best(matches: DataFrame) -> DataFrame:
 
 def _nearest_landmarks(series: ReturnSeries, min_shared_days: int) -> DataFrame:
     """Each fund's matches with its closest landmarks, numbered as its first `choice` and so on."""
-    funds, wanted = series.table, math.ceil(math.sqrt(_FILED_UNDER * _SEARCHED_UNDER * series.funds))
+    funds = series.table
+    wanted = math.ceil(math.sqrt(_FILED_UNDER * _SEARCHED_UNDER * series.funds))
     names = funds.select("fund").orderBy(F.xxhash64("fund", F.lit("landmark"))).limit(wanted)
     landmarks = funds.join(lookup(names), "fund")
     to_landmarks = tiles.rectangle(funds, series.blocks(), landmarks, series.blocks(wanted))

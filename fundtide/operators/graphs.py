@@ -58,7 +58,8 @@ def _span(edges: DataFrame, size: int, step: int) -> DataFrame:
     """Replace the edges of each part by an edge from each of its nodes to that node's root."""
     draws = {f"{end}_draw": f"xxhash64({end}, {step})" if step else end for end in edges.columns}
     parts = derive(edges, **draws).coalesce(max(cores(edges), math.ceil(size / EDGES_PER_TASK)))
-    return parts.mapInArrow(_merge_part, parts.selectExpr(*edges.columns, "source_draw draw").schema)
+    schema = parts.selectExpr("source", "target", "source_draw AS draw").schema
+    return parts.mapInArrow(_merge_part, schema)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -79,10 +80,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         forest, size = checkpoint_and_measure(_span(edges, size, step), "count(*)")
         if step and not size:
-            return members
+            return members.toDF("node", "component")
         stored, weight = weigh(aggregate(forest, ["source"], component="min_by(target, draw)"))
         merges = for_join(stored, weight)
-        members = _relabel(members, "component", merges) if step else stored.toDF("node", "component")
+        members = _relabel(members, "component", merges) if step else stored
         merged = _relabel(_relabel(forest.drop("draw"), "source", merges), "target", merges)
         edges = merged.where("source != target")
 

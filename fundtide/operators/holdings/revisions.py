@@ -27,7 +27,7 @@ def _so_far(*keys: str) -> str:
 
 
 def _position_changes(lots: DataFrame, cutoff: date) -> DataFrame:
-    """By client, snapshot `day` and delivery: the change in `buys`, and in `sells` on a last row."""
+    """By client, snapshot `day` and delivery: the change in `buys` and in last-row `sells`."""
     arrivals = aggregate(lots, [*SNAPSHOT, "delivered"], units="sum(units)")
     position = _so_far("client_id", "fund")
     balance = f"sum(units) {_so_far('client_id', 'fund', 'day')}"
@@ -44,10 +44,11 @@ def _position_changes(lots: DataFrame, cutoff: date) -> DataFrame:
         previous_units="runner_up.units",
         next_date="date(NULL)",
     )
+    is_buy = opens_with_buy("first_day", "latest.day > first_day", cutoff)
     states = derive(
         tag_linked(last_rows, cutoff),
         sold="if(tag = 'sell', snapshot_date, NULL)",
-        bought=f"if({opens_with_buy('first_day', 'latest.day > first_day', cutoff)}, first_day, NULL)",
+        bought=f"if({is_buy}, first_day, NULL)",
     )
     states = derive(states, was_sold=f"lag(sold) {position}", was_bought=f"lag(bought) {position}")
     events = states.selectExpr(

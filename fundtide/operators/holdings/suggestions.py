@@ -109,7 +109,8 @@ def _candidates(known: DataFrame, offered: DataFrame, count: int) -> DataFrame:
     rules = learn_rules(known).join(offered.withColumnRenamed("fund", "to_fund"), "to_fund")
     turn = f"row_number() OVER (PARTITION BY from_fund ORDER BY {_score('confidence')} DESC, place)"
     rules = checkpoint(rules.selectExpr("from_fund AS fund", f"{turn} turn", "place", "confidence"))
-    turns = portfolios.join(lookup(aggregate(rules, ["fund"], rules="count(*)")), "fund").selectExpr(
+    rule_counts = lookup(aggregate(rules, ["fund"], rules="count(*)"))
+    turns = portfolios.join(rule_counts, "fund").selectExpr(
         "client_id", "fund", f"explode(sequence(1L, least(rules, held + {count:d}))) AS turn"
     )
     led = turns.join(lookup(rules), ["fund", "turn"]).select("client_id", "place", "confidence")

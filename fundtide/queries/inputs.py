@@ -20,7 +20,7 @@ from fundtide.sinks.report import Report
 from fundtide.sources.tables import name_daily_fields, read_table
 from fundtide.storage import work_folder
 
-# Unless told otherwise, the queries run as of a fixed day, so the same tables give the same results.
+# By default the queries run as of a fixed day, so the same tables give the same results.
 STANDARD_PERIOD = Period(end=date(2025, 12, 31))
 # The session setting that names another period, as yyyy-MM-dd/yyyy-MM-dd.
 PERIOD_SETTING = "spark.fundtide.period"
@@ -54,7 +54,7 @@ def history(
     period: Period | None = None,
     funds: DataFrame | None = None,
 ) -> DataFrame:
-    """The history, reading and parsing only the given measures, of all or only the named `funds`."""
+    """The history, reading and parsing only the given measures, of all or the named `funds`."""
     lines = daily_lines(spark, data_dir).selectExpr(*ORIGIN, *KEY, *measures)
     lines = spread(lines, *ORIGIN) if funds is None else only_funds(lines, funds)
     return consolidate(lines, period or chosen_period(spark))

@@ -97,7 +97,8 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             elif (records := inside.feed(run)) and head is None and not inside.unclosed:
                 head = split_header(records)[0][1:]
         unfinished = None if inside.unclosed else inside.rest[1:]
-        row = name, start, header, bool(outside.rest), bool(inside.rest), head or unfinished, bool(head)
+        ends_open = bool(outside.rest), bool(inside.rest)
+        row = name, start, header, *ends_open, head or unfinished, bool(head)
         yield pa.record_batch([[value] for value in row], _SURVEY)
 
 
@@ -137,7 +138,8 @@ def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
     skipped, added = {}, {}
     if owners:
         lends = F.concat_ws("/", "source_file", "start").isin(*("%s/%d" % key for key in owners))
-        for *key, head in sorted(survey.where(lends).select("source_file", "start", "head").collect()):
+        heads = survey.where(lends).select("source_file", "start", "head")
+        for *key, head in sorted(heads.collect()):
             owner = owners[tuple(key)]
             skipped[tuple(key)], added[owner] = len(head), added.get(owner, b"") + head
     return headers, skipped, added

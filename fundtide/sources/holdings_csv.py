@@ -69,7 +69,9 @@ def _needed_columns(records: bytes, names: list[str], problems: Counter) -> pa.T
     return table
 
 
-def _parse(name: str, runs: Iterable[bytes], header: bytes | None = None) -> Iterator[pa.RecordBatch]:
+def _parse(
+    name: str, runs: Iterable[bytes], header: bytes | None = None
+) -> Iterator[pa.RecordBatch]:
     """Parse runs of lines that start at a record. Without a `header`, they start a file."""
     starts_file, records, problems, names = header is None, Records(), Counter(), []
     for run in chain(runs, [None]):
@@ -85,13 +87,13 @@ def _parse(name: str, runs: Iterable[bytes], header: bytes | None = None) -> Ite
     problems["unclosed_quote"] = records.unclosed
     if not set(COLUMNS) <= set(names):
         problems = Counter(missing_header=int(starts_file))
-    found = [{"source_file": name, "problem": kind, "cases": n} for kind, n in problems.items() if n]
+    found = [{"source_file": name, "problem": kind, "cases": n} for kind, n in (+problems).items()]
     if found:
         yield pa.RecordBatch.from_pylist(found, _ARROW_PARSED)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Parse a table of UTF-8 files into their records, and their problems with the number of `cases`.
+    """Parse a table of UTF-8 files into their records, and their problems with a count of `cases`.
 
     A record has its `source_file` and the four needed columns as text, which are found by exact
     header, the leftmost if it repeats. Short records are padded with nulls. A `problem` is

@@ -44,7 +44,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple:
-    """`checkpoint`, followed by the values of SQL `aggregates` over the rows, from the same pass."""
+    """`checkpoint`, followed by the values of SQL `aggregates`, taken in the same pass."""
     observation = Observation()
     named = (F.expr(sql).alias(f"_{number}") for number, sql in enumerate(aggregates))
     stored = checkpoint(rows.observe(observation, *named))

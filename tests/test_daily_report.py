@@ -23,12 +23,11 @@ def exported(report, name):
 
 def test_all_eleven_tables(spark, tmp_path):
     # A doubles whenever B halves, and the other way round. C and the one-day funds never change.
-    days = [business_day(n) for n in range(10)]
-    a = [("1", day, "A", 100 + 100 * (n % 2), 3, 1, 2, None, 10 * (n == 0)) for n, day in enumerate(days)]
-    b = [("2", day, "B", 80 - 40 * (n % 2), 1, 4, None, -3, 0) for n, day in enumerate(days)]
-    c = [("3", day, "C", 7, *[None] * 4, 0) for day in days]
-    brief = [("4", days[0], fund, 1, *[None] * 4, 0) for fund in "DEF"]
-    rows = [(*row[:3], *(v if v is None else float(v) for v in row[3:])) for row in a + b + c + brief]
+    days = [(n, business_day(n)) for n in range(10)]
+    a = [("1", day, "A", 100 + 100 * (n % 2), 3, 1, 2, None, 10 * (n == 0)) for n, day in days]
+    b = [("2", day, "B", 80 - 40 * (n % 2), 1, 4, None, -3, 0) for n, day in days]
+    c = [("3", day, "C", 7, *[None] * 4, 0) for _, day in days]
+    rows = a + b + c + [("4", business_day(0), fund, 1, *[None] * 4, 0) for fund in "DEF"]
     sheet = [HEADERS, *([code, str(day), *rest] for code, day, *rest in rows)]
     folder = write_folder(tmp_path / "in", {"a.xlsx": workbook(sheet)})
     requests = {"evolution_funds": ["B"], "forecast_funds": ["C"], "horizon": 2}
@@ -69,9 +68,9 @@ def test_all_eleven_tables(spark, tmp_path):
 
 
 def test_an_export_has_the_senders_columns_and_no_others(spark, tmp_path):
-    first = [["Fecha", "Nome", "COM", "a=b", " Note", "Note"], [20240102, "A", 1, "x", None, "lost"]]
+    headers = ["Fecha", "Nome", "COM", "a=b", " Note", "Note"]
     files = {
-        "a.xlsx": workbook(first),
+        "a.xlsx": workbook([headers, [20240102, "A", 1, "x", None, "lost"]]),
         "_b.xlsx": workbook([["Fecha", "Nome", "NOTE", "VEN"], [20240103, "A", "y, z"]]),
         "too_early.xlsx": workbook([["Fecha", "Patrimonio", "Unused"], [20200102, 5, "u"]]),
         "empty.xlsx": b"",
@@ -88,7 +87,7 @@ def test_an_export_has_the_senders_columns_and_no_others(spark, tmp_path):
     assert_rows(report.read("skipped_files").drop("error"), [("empty.xlsx", "unreadable")])
 
 
-def test_unknown_columns_that_a_spreadsheet_has_no_room_for_are_listed(spark, tmp_path, monkeypatch):
+def test_unknown_columns_beyond_a_spreadsheets_width_are_listed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(daily_report, "PAGE_COLUMNS", 10)
     files = {"a.xlsx": workbook([["Fecha", "x", "y"], [20240102, "1", "2"]])}
     _, tables = run_daily_report(spark, write_folder(tmp_path / "in", files), tmp_path / "out")

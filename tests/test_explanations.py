@@ -18,9 +18,9 @@ def test_a_trade_belongs_to_the_month_of_the_next_observation(spark):
     first, second, third = date(2024, 1, 5), date(2024, 1, 20), date(2024, 3, 2)
     rows = [(first, 100, 50, 0), (second, 110, 4, 1), (date(2024, 1, 30), None, 7, None)]
     rows += [(third, 0, None, 120), (date(2024, 4, 1), None, 9, 9)]
-    series = history(spark, [(None, day, "A", *r) for day, *r in rows], ["net_assets", "buys", "sells"])
+    keyed = [(None, day, "A", *figures) for day, *figures in rows]
     assert_rows(
-        asset_bridge(series),
+        asset_bridge(history(spark, keyed, ["net_assets", "buys", "sells"])),
         [
             ("A", None, date(2024, 1, 1), first, 100.0, 4.0, 1.0, 7.0, second, 110.0),
             ("A", None, date(2024, 3, 1), second, 110.0, 7.0, 120.0, 3.0, third, 0.0),
@@ -42,7 +42,7 @@ def test_movers_need_balances_in_both_months(spark):
 def test_revisions_when_lines_arrive_in_any_order(spark, tmp_path, set_conf):
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
     chance, minute = random.Random(1), timedelta(minutes=1)
-    month_ends = [datetime(2024, month, 1, tzinfo=timezone.utc) - minute for month in (1, 2, 5, 6, 9)]
+    month_ends = [datetime(2024, n, 1, tzinfo=timezone.utc) - minute for n in (1, 2, 5, 6, 9)]
     lines = [(*line, chance.choice(month_ends)) for line in random_holding_lines(21, 900)]
     lines.append(("bad", "1", "A", "1", month_ends[1] + minute))
     landed = table(spark, SCHEMAS["holding_lines"], lines).toArrow()

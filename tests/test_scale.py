@@ -85,4 +85,4 @@ def test_only_the_needed_measure_is_read(spark, data_dir):
 def test_requested_funds_are_picked_before_their_lines_are_parsed_or_shuffled(spark, data_dir):
     requested = inputs.requests(spark, data_dir, "evolution")
     plan = executed_plan(inputs.history(spark, data_dir, funds=requested))
-    assert plan.rindex("Exchange hashpartitioning") < plan.rindex("Generate") < plan.index("LeftSemi")
+    assert plan.rindex("Exchange hash") < plan.rindex("Generate") < plan.index("LeftSemi")
