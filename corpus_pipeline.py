@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is stored as Parquet and read back."""
     docs = read_corpus(spark, sf_dir)
     *filters, last = (function for _, function in STAGES)
     with scratch(spark) as store:
