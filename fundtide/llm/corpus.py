@@ -34,7 +34,7 @@ def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is not `listed`. Rows that share an id, even null, go together."""
+    """The rows of `docs` whose id is not `listed`. Null ids count as equal."""
     return _filter_by_id(docs, listed, "left_anti")
 
 

@@ -127,7 +127,7 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     automaton_words: int = AUTOMATON_WORDS,
 ) -> DataFrame:
-    """Each document's `n_words`, the benchmark `passages` in it, their `item_ids` and `n_hit` words.
+    """Each document's `n_words`, its benchmark `passages`, their `item_ids` and `n_hit` words.
 
     `benchmark` has an `item_id` and `text_columns`, such as a question and an answer. Words are
     runs of letters, digits and non-ASCII characters, compared without regard to the case of A to

@@ -1,4 +1,4 @@
-"""Isolation forest (Liu, Ting and Zhou, 2008): rows that few random splits isolate are anomalous."""
+"""Isolation forest (Liu, Ting and Zhou, 2008): few random splits isolate an anomalous row."""
 
 from __future__ import annotations
 

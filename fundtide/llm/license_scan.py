@@ -86,14 +86,14 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         otherwise="shuffle_hash",
     )
     texts = texts_of(docs, f"{TEXT_KEY} AS text_key")
-    texts = derive(texts.withColumn("lines", canonical_lines(F.col("text"))), whole=_DIGEST("lines"))
+    texts = texts.withColumn("lines", canonical_lines(F.col("text")))
+    texts = derive(texts, whole=_DIGEST("lines"))
     parts = "concat(split(lines, '\\n\\n+'), split(lines, '\\n'))"
     digests = f"array_distinct(array_prepend(transform({parts}, p -> {_DIGEST('p')}), whole))"
     units = texts.selectExpr("doc_id", "text_key", "whole", f"explode({digests}) AS digest")
     matches = units.join(known, "digest", "left").where("digest = whole OR license IS NOT NULL")
-    ranked = matches.withColumn("rank", F.array_position(F.lit(list(CATEGORIES)), F.col("category")))
     found = aggregate(
-        ranked,
+        matches.withColumn("rank", F.array_position(F.lit(list(CATEGORIES)), F.col("category"))),
         ["doc_id", "text_key", "whole"],
         whole_text_license="max(license) FILTER (WHERE digest = whole)",
         licenses="array_join(sort_array(collect_set(license)), ',')",

@@ -70,8 +70,8 @@ _GPL_HEADER = """This program is free software: you can redistribute it and/or m
 terms of the GNU General Public License as published by the Free Software Foundation, either
 version {version} of the License, or (at your option) any later version."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 TEXTS = {

@@ -79,7 +79,7 @@ def choose_pivots(drawn: Sequence[np.ndarray], radius: float) -> list[np.ndarray
 
 
 def cells(distance: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each set lies in each cell, and whether in its window. The last cell is the outer one.
+    """Whether each set lies in each cell, and whether in its window. The outer cell comes last.
 
     A cell's window has every set within `radius` of any member. By the triangle inequality, such a
     set is at most twice `radius` farther from the cell's pivot than from its own nearest one.

@@ -154,6 +154,6 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
             good = model.marginals(features, lines.offsets).clip(0, 1)
             mean = np.bincount(lines.owner, good * length) / np.bincount(lines.owner, length)
             by_line = pa.ListArray.from_arrays(lines.offsets, good.astype(np.float32))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": mean, "line_scores": by_line})
+            yield pa.record_batch(dict(doc_id=batch["doc_id"], score=mean, line_scores=by_line))
 
     return texts_of(docs).mapInArrow(score, "doc_id BIGINT, score DOUBLE, line_scores ARRAY<FLOAT>")

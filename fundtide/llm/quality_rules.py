@@ -24,7 +24,7 @@ from fundtide.llm.texts import (
     slices,
     sums,
 )
-from fundtide.storage import stage
+from fundtide.storage import scratch, stage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -135,13 +135,14 @@ def judge_quality(
     `tree_rows` documents, so at most `trees * tree_rows` rows of statistics are collected. Small
     trees work best: junk comes in families, whose members would hide each other in a large one.
     """
-    statistics = stage(rule_statistics(docs))
-    scored = statistics.withColumn("anomaly_score", _anomaly_score(statistics, trees, tree_rows))
-    scored = stage(scored)
+    with scratch(docs.sparkSession) as store:
+        statistics = store(rule_statistics(docs))
+        score = _anomaly_score(statistics, trees, tree_rows)
+        scored = stage(statistics.withColumn("anomaly_score", score))
     threshold = calibrate(scored.where("NOT base_failed"), labels)
     return derive(scored, kept=f"NOT base_failed AND anomaly_score <= {threshold!r}D")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps. Rows that share an id go if one of them does."""
+    """The rows of `docs` that `judge_quality` keeps. Rows that share an id go if one does."""
     return without(docs, judge_quality(docs, labels).where("NOT kept"))

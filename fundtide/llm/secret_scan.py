@@ -80,7 +80,8 @@ def candidates(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
     postings = index.where(F.col("trigram").isin(*trigrams))
     met = (f"if({query.sql(flags.get)}, {number}, NULL)" for number, query in queries.items())
     rules = f"array_compact(array({', '.join(met)})) AS rules"
-    return postings.groupBy("doc_id").agg(*held).selectExpr("doc_id", rules).where("size(rules) > 0")
+    intersected = postings.groupBy("doc_id").agg(*held)
+    return intersected.selectExpr("doc_id", rules).where("size(rules) > 0")
 
 
 def _to_verify(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -129,7 +130,7 @@ def find_secrets(
     cut = _to_verify(docs, rules, index).withColumn("pieces", _cut_at_secrets(rules))
     sizes = """transform(
         slice(pieces, 1, size(pieces) - 1),
-        (piece, place) -> struct(place AS place, length(piece) AS chars, octet_length(piece) AS bytes)
+        (piece, i) -> struct(i AS place, length(piece) AS chars, octet_length(piece) AS bytes)
     )"""
     pieces = cut.selectExpr(*_DOCUMENT, "rule", f"inline({sizes})").distinct()
     so_far = "OVER (PARTITION BY doc_id, text_key, rule ORDER BY place)"
@@ -147,13 +148,15 @@ def find_secrets(
 
 
 def secrets_by_document(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """Each row's `doc_id` and its `spans` from `find_secrets`, by start and then rule; often none."""
+    """Each row's `doc_id` and its `spans` from `find_secrets`, by start and then rule, if any."""
     spans = "sort_array(collect_list(struct(start, rule, end, kind)))"
     joined = with_findings(docs, aggregate(secrets, _DOCUMENT, spans=spans))
     return joined.selectExpr("row.doc_id", "coalesce(spans, array()) AS spans")
 
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, secrets: DataFrame, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """All rows of `docs`, with `placeholder` for each secret or run of overlapping secrets.
 
     Rows without one are unchanged, even a null text. In the others, any `n_chars` is counted anew.
@@ -162,10 +165,11 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, placeholder: str = PLACE
         "OVER (PARTITION BY doc_id, text_key ORDER BY byte_start, rule "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
+    between = "collect_list(struct(reach, byte_start)) FILTER (WHERE byte_start >= reach)"
     gaps = aggregate(
         derive(secrets, reach=f"coalesce(max(byte_end) {earlier}, 0)"),
         _DOCUMENT,
-        gaps="sort_array(collect_list(struct(reach, byte_start)) FILTER (WHERE byte_start >= reach))",
+        gaps=f"sort_array({between})",
         tail="max(byte_end)",
     )
     joined = derive(with_findings(docs, gaps), bytes="binary(make_valid_utf8(row.text))")

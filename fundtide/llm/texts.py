@@ -80,7 +80,7 @@ class Spans:
 
 
 class Texts:
-    """Texts as one UTF-8 buffer, in which text i starts at `bounds[i]` and a line feed ends each."""
+    """Texts as one UTF-8 buffer, where text i starts at `bounds[i]`. A line feed ends each."""
 
     def __init__(self, column: pa.Array, lower: bool = False):
         """With `lower`, the letters A to Z are put in lower case."""

@@ -84,7 +84,7 @@ def _forms(addresses: DataFrame) -> DataFrame:
 
 
 def _possible_hits(forms: DataFrame, listed: DataFrame, max_filter_bytes: int) -> DataFrame:
-    """Each form with every `key`, a parent domain and a start of its path, that the filter passes."""
+    """Each form with every `key`, a parent domain and a path's start, that the filter passes."""
     count, labels, lengths = listed.selectExpr(
         "count(*)", "collect_set(size(split(key.host, '[.]')))", "collect_set(length(key.path))"
     ).first()

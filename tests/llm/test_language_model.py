@@ -54,7 +54,8 @@ def fitted(monkeypatch):
 def test_expectation_maximisation_recovers_the_weights_of_each_bucket():
     components, weights = np.array([[0.7, 0.2, 0.1], [0.1, 0.1, 0.8]]), [[0.3, 0.7], [0.9, 0.1]]
     counts = 1e6 * (weights @ components).ravel()
-    found = fit_mixtures(np.repeat([0, 1], 3), np.tile(components.T, (2, 1)), counts, np.ones((3, 2)))
+    estimates = np.tile(components.T, (2, 1))
+    found = fit_mixtures(np.repeat([0, 1], 3), estimates, counts, np.ones((3, 2)))
     np.testing.assert_allclose(found, [*weights, [0.5, 0.5]], atol=0.005)
 
 

@@ -39,7 +39,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
         marginals += list(shares @ paths)
         np.add.at(counts, (paths[:, :-1], paths[:, 1:]), shares[:, None])
         log_z += np.log(weights.sum())
-    for found, expected in zip(crf.forward_backward(scores, moves, offsets), (marginals, counts, log_z)):
+    results = crf.forward_backward(scores, moves, offsets)
+    for found, expected in zip(results, (marginals, counts, log_z)):
         np.testing.assert_allclose(found, expected, atol=1e-9)
 
 

@@ -51,7 +51,7 @@ def brute_force(text):
 
 
 def admits(query, text):
-    results = (term in text if isinstance(term, str) else admits(term, text) for term in query.terms)
+    results = (t in text if isinstance(t, str) else admits(t, text) for t in query.terms)
     return all(results) if query.operator == "AND" else any(results)
 
 
@@ -65,11 +65,11 @@ def test_queries_of_simple_patterns():
 
 def test_a_query_never_excludes_a_match():
     chance = random.Random(0)
+    forms = ["{}{}", "{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2,3}}{}", "(?i:{}){}"]
 
     def pattern(depth):
         if not depth:
             return chance.choice(["a", "B", "abc", "ca", "[ab]", "[^a]", ".", "(?=a)", "é", "bca"])
-        forms = ["{}{}", "{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2,3}}{}", "(?i:{}){}"]
         return chance.choice(forms).format(pattern(depth - 1), pattern(chance.randrange(depth)))
 
     texts = ["".join(chance.choices(["a", "b", "B", "c", "é", "abc"], k=9)) for _ in range(200)]

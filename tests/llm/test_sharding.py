@@ -26,7 +26,8 @@ def assert_balanced(assigned, rows, shards):
 
 def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark, many_partitions):
     chance = random.Random(2)
-    rows = [(n, "x" * chance.randrange(90), chance.random(), chance.gauss(0, 9)) for n in range(300)]
+    texts = ("x" * chance.randrange(90) for _ in range(300))
+    rows = [(n, text, chance.random(), chance.gauss(0, 9)) for n, text in enumerate(texts)]
     target = sum(len(row[1]) + 16 for row in rows) / 7
 
     def width(some, axis):
