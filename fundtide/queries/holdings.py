@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtide.operators import combined
-from fundtide.operators.daily.outliers import outliers_by_fund
+from fundtide.operators.daily import outliers
 from fundtide.operators.holdings import (
     balances,
     clients,
@@ -227,7 +227,7 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unusual fund day with the clients whose balances moved the same way that month."""
-    unusual = outliers_by_fund(checkpoint(inputs.history(spark, data_dir, ["pct"])))
+    unusual = outliers.outliers_by_fund(checkpoint(inputs.history(spark, data_dir, ["pct"])))
     return combined.attribute_outliers(unusual, inputs.lots(spark, data_dir))
 
 
