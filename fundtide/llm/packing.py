@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from fundtide.frames import aggregate, cores, derive
 from fundtide.llm.corpus import texts_of
-from fundtide.llm.texts import offsets_of, ranges
+from fundtide.llm.texts import offsets_of, ranges, release_memory
 from fundtide.llm.tokenizing import Encoder
 
 SEQUENCE_TOKENS = 4096
@@ -146,6 +146,7 @@ def pack_documents(
         # All the pools of a task share an encoder, and so the words that it remembers.
         if not encoders:
             encoders.append(Encoder(definition, by_word))
+        release_memory()
         return _pack_pool(pool, encoders[0], end_id, capacity)
 
     pooled = derive(texts, pool=f"int(pmod(xxhash64(doc_id, text), {pools}))")

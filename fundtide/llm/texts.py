@@ -60,6 +60,12 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, running.dtype), running])[offsets])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into non-empty slices of about `size` bytes of `text`."""
     for batch in batches:
@@ -67,6 +73,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
         cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
+    release_memory()
 
 
 class Spans:
