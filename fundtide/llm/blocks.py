@@ -20,6 +20,8 @@ from fundtide.storage import Store
 
 BLOCK_BYTES = 4 << 20
 
+_COUNTS = "counts BINARY, large_counts BINARY"
+
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each segment of `values`. Spark moves these far faster than arrays."""
@@ -33,6 +35,21 @@ def from_binary(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.nd
     return values, offsets_of(pc.binary_length(column).to_numpy() // values.itemsize)
 
 
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The `_COUNTS` of each segment: one byte per count, and in full the few that need more."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "counts": to_binary(np.minimum(counts, 255).astype(np.uint8), offsets),
+        "large_counts": to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = from_binary(rows["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == 255] = from_binary(rows["large_counts"], np.int64)[0]
+    return counts
+
+
 def _freeze(batch: pa.RecordBatch) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
@@ -47,13 +64,13 @@ def _thaw(payload: pa.BinaryScalar) -> pa.RecordBatch:
 def _add_up(requests: pa.Table) -> pa.Table:
     keys, offsets = from_binary(requests["keys"], np.uint64)
     _, same = np.unique(keys, return_inverse=True)
-    totals = np.bincount(same, from_binary(requests["subtotals"], np.uint32)[0]).astype(np.int64)
+    totals = np.bincount(same, _unpack_counts(requests)).astype(np.int64)
     is_first = np.arange(len(requests)) == 0
     return pa.table(
         {
             "block": requests["block"],
             "bucket": requests["bucket"],
-            "totals": to_binary(totals[same], offsets),
+            **_pack_counts(totals[same], offsets),
             "weight": is_first * totals.sum(),
             "distinct_keys": is_first * np.count_nonzero(totals),
         }
@@ -62,8 +79,7 @@ def _add_up(requests: pa.Table) -> pa.Table:
 
 def totals_of(keys: np.ndarray, tally: pa.Table) -> np.ndarray:
     """The corpus total for each of a block's `keys`, from the block's rows of `Blocks.tally`."""
-    totals, _ = from_binary(tally.sort_by("bucket")["totals"], np.int64)
-    return totals[np.unique(keys, return_inverse=True)[1]]
+    return _unpack_counts(tally.sort_by("bucket"))[np.unique(keys, return_inverse=True)[1]]
 
 
 class Blocks:
@@ -92,7 +108,6 @@ class Blocks:
                 for block, payload in zip(batch["block"], batch["payload"]):
                     keys, weights = occurrences(_thaw(payload))
                     keys, same = np.unique(keys, return_inverse=True)
-                    subtotals = np.bincount(same, weights).astype(np.uint32)
                     bucket = ((keys >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
                     firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
                     offsets = np.append(firsts, len(keys))
@@ -101,13 +116,13 @@ class Blocks:
                             "block": pa.repeat(block, len(firsts)),
                             "bucket": bucket[firsts],
                             "keys": to_binary(keys, offsets),
-                            "subtotals": to_binary(subtotals, offsets),
+                            **_pack_counts(np.bincount(same, weights), offsets),
                         }
                     )
 
         address = "block BIGINT, bucket BIGINT"
-        requests = self._rows.mapInArrow(request, f"{address}, keys BINARY, subtotals BINARY")
-        answer = f"{address}, totals BINARY, weight BIGINT, distinct_keys BIGINT"
+        requests = self._rows.mapInArrow(request, f"{address}, keys BINARY, {_COUNTS}")
+        answer = f"{address}, {_COUNTS}, weight BIGINT, distinct_keys BIGINT"
         return self._store(requests.groupBy("bucket").applyInArrow(_add_up, answer))
 
     def apply(
@@ -121,4 +136,5 @@ class Blocks:
         def call(block: pa.Table, totals: pa.Table) -> pa.Table:
             return function(_thaw(block["payload"][0]), totals)
 
-        return self._rows.groupBy("block").cogroup(tally.groupBy("block")).applyInArrow(call, schema)
+        paired = self._rows.groupBy("block").cogroup(tally.groupBy("block"))
+        return paired.applyInArrow(call, schema)
