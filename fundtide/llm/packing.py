@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import heapq
 import math
 from collections.abc import Sequence
@@ -56,6 +57,24 @@ def difference(sizes: Sequence[int], count: int) -> list[tuple[int, list[int]]]:
     return queue[0][3] if queue else []
 
 
+def _relieve(windows: list[tuple[int, list[int]]], sizes: Sequence[int], capacity: int) -> bool:
+    """Difference the fullest window anew with another, until all fit or no other one helps."""
+    windows.sort()
+    while windows and windows[-1][0] > capacity:
+        load, items = windows.pop()
+        for place, (_, others) in enumerate(windows[: bisect.bisect(windows, (capacity,))]):
+            both = items + others
+            pair = difference([sizes[item] for item in both], 2)
+            if max(pair)[0] < load:
+                break
+        else:
+            return False
+        del windows[place]
+        for load, members in pair:
+            bisect.insort(windows, (load, [both[member] for member in members]))
+    return True
+
+
 def fill_windows(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     """The items of each window, with as few windows as differencing keeps within `capacity`.
 
@@ -65,7 +84,7 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> list[list[int]]:
 
     def attempt(count: int) -> list[list[int]] | None:
         windows = difference(sizes.tolist(), count)
-        fits = all(load <= capacity for load, _ in windows)
+        fits = _relieve(windows, sizes.tolist(), capacity)
         return [items for _, items in windows] if fits else None
 
     count = max(math.ceil(sizes.sum() / capacity), int((2 * sizes > capacity).sum()))
@@ -126,7 +145,7 @@ def pack_documents(
     A document is its token ids and then `end_id`; a null or empty text is that id alone, and a
     repeated row is packed again. Only a document that is longer than a sequence is cut, at
     multiples of `capacity`. A piece has its `doc_id`, its `start` among the `doc_tokens`, its
-    `length`, its `ids` as little-endian unsigned 32-bit numbers, and its `sequence_id` and `offset`.
+    `length`, its `ids` as little-endian unsigned 32-bit numbers, its `sequence_id` and `offset`.
 
     Documents are hashed into pools of about `pool_bytes` of text, which spreads any source or group
     of copies, and each pool is packed by itself. Ties go by id, so the result does not depend on
@@ -154,8 +173,10 @@ def pack_documents(
     return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per sequence: its `ids`, padded to `capacity`, and its pieces' `doc_ids` and `lengths`.
+def assemble_sequences(
+    pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Each sequence's `ids`, padded to `capacity`, and its pieces' `doc_ids` and `lengths`.
 
     A trainer needs the lengths to keep attention from crossing between documents.
     """

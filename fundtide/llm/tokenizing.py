@@ -9,16 +9,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from fundtide.llm.texts import CAPITALS, Texts
+
 _IDS = pa.large_list(pa.uint32())
 _WORDS_PER_CALL = 256
 _DIVIDER = "~"
 
 
+def _detach_stops(column: pa.Array) -> pa.LargeStringArray:
+    """Put a space between a letter from a to z and a following comma or full stop."""
+    texts = Texts(column)
+    stops = np.flatnonzero(texts.mask(b",."))
+    stops = stops[np.isin(texts.data[stops - 1], list(CAPITALS.lower()))]
+    bounds = texts.bounds + np.searchsorted(stops, texts.bounds)
+    spaced = np.insert(texts.data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(bounds), pa.py_buffer(spaced))
+
+
 class Encoder:
     """Encodes texts by the JSON `definition` of a tokenizer, without adding special tokens.
 
-    `by_word` is for tokenizers that drop white space and never look across it. Each distinct word
-    is then encoded once and remembered, which gives the same ids several times faster.
+    `by_word` is for tokenizers that drop white space, and look neither across it nor from a letter
+    to a following comma or full stop. Each distinct word is then encoded once and remembered, which
+    gives the same ids several times faster.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -66,7 +79,7 @@ class Encoder:
         if not self._by_word:
             encoded = self._encode_each(texts.to_pylist())
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(_detach_stops(texts))
         words = split.values.dictionary_encode()
         encoded = self._look_up(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
