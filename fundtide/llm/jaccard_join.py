@@ -8,19 +8,19 @@ exists. No link is lost either way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundtide.frames import aggregate, derive
-from fundtide.joins import lookup
+from fundtide.joins import for_join, lookup, weigh
 from fundtide.llm.blocks import Blocks, to_binary, totals_of
 from fundtide.llm.corpus import only, texts_of, without
 from fundtide.llm.metric_join import REGION_LOAD, join_regions
 from fundtide.llm.shingles import Similarity
-from fundtide.llm.texts import mix, slices, sums
+from fundtide.llm.texts import mix, offsets_of, sums
 from fundtide.operators.graphs import connected_components
 from fundtide.storage import Store, scratch, stage
 
@@ -28,38 +28,80 @@ NEAR_DUPLICATES = Similarity(words=5, percent=80)
 
 # A set is known by its size and two independent 64-bit sums of its shingles.
 _SET = ["n_shingles", "sum_1", "sum_2"]
+_DESCRIBED = (
+    "doc_id BIGINT, n_shingles BIGINT, sum_1 BIGINT, sum_2 BIGINT, may_link BOOLEAN, "
+    "keys ARRAY<BIGINT>, shingles BINARY"
+)
 
 
-def _describe(texts: DataFrame, similarity: Similarity, with_shingles: bool = False) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, offsets = similarity.sets(batch["text"])
-            digests = (sums(values, offsets).view(np.int64) for values in (shingles, mix(shingles)))
-            sets = pa.record_batch([batch["doc_id"], np.diff(offsets), *digests], ["doc_id", *_SET])
-            if with_shingles:
-                sets = sets.append_column("shingles", to_binary(shingles, offsets))
-            yield sets
+def _all_signatures(similarity: Similarity, block: pa.RecordBatch) -> tuple[np.ndarray, None]:
+    return similarity.signatures(*similarity.sets(block["text"])).keys, None
 
-    schema = ", ".join(f"{name} BIGINT" for name in ["doc_id", *_SET])
-    return texts.mapInArrow(describe, schema + ", shingles BINARY" * with_shingles)
 
+def _describe(
+    similarity: Similarity, from_neighbourhoods: bool, block: pa.RecordBatch, tally: pa.Table
+) -> pa.Table:
+    """Each document's set, and whether it `may_link` with any other.
 
-def _neighbourhoods(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The `region` of each `doc_id` that may have a link. Linked documents share their region."""
-
-    def pick(block: pa.RecordBatch, tally: pa.Table) -> pa.Table:
-        signatures = similarity.signatures(block["text"])
+    If so, the set's first copy in the block also has its `shingles`, and the `keys` that it picks.
+    """
+    shingles, offsets = similarity.sets(block["text"])
+    size, digest, second = np.diff(offsets), sums(shingles, offsets), sums(mix(shingles), offsets)
+    if from_neighbourhoods:
+        signatures = similarity.signatures(shingles, offsets)
         owner, keys = signatures.rarest_shared(totals_of(signatures.keys, tally))
-        return pa.table({"source": block["doc_id"].take(owner), "key": keys.view(np.int64)})
+    else:
+        owner, keys = np.flatnonzero(size), np.zeros(np.count_nonzero(size), np.uint64)
+    picks = np.bincount(owner, minlength=len(block))
+    _, firsts = np.unique(digest, return_index=True)
+    stands_in = np.isin(np.arange(len(block)), firsts) & (picks > 0)
+    keys, shingles = keys[stands_in[owner]], shingles[np.repeat(stands_in, size)]
+    return pa.table(
+        {
+            "doc_id": block["doc_id"],
+            "n_shingles": size,
+            "sum_1": digest.view(np.int64),
+            "sum_2": second.view(np.int64),
+            "may_link": picks > 0,
+            "keys": pa.ListArray.from_arrays(offsets_of(picks * stands_in), keys.view(np.int64)),
+            "shingles": to_binary(shingles, offsets_of(size * stands_in)),
+        }
+    )
 
-    with scratch(texts.sparkSession) as briefly:
-        blocks = Blocks(texts, briefly)
-        tally = blocks.tally(lambda block: (similarity.signatures(block["text"]).keys, None))
-        picks = store(blocks.apply(pick, tally, "source BIGINT, key BIGINT"))
-    # All who pick a signature are tied to the first of them, which takes one edge each.
+
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """The `region` of each `node` that shares one of its `keys`. Linked nodes have the same."""
+    picks = nodes.selectExpr("node AS source", "explode(keys) AS key")
+    # All who pick a key are tied to the first of them, which takes one edge each.
     anchors = aggregate(picks, ["key"], target="min(source)", pickers="count(*)")
     edges = picks.join(lookup(anchors.where("pickers > 1").drop("pickers")), "key")
-    return connected_components(edges.drop("key").distinct()).toDF("doc_id", "region")
+    return connected_components(edges.drop("key").distinct()).toDF("node", "region")
+
+
+def _link_sets(
+    rows: DataFrame, similarity: Similarity, region_load: int, store: Store
+) -> DataFrame:
+    """Each distinct set that may link, with its component's `smallest_id` and its `linked` rows."""
+    sets = aggregate(
+        rows.where("may_link"),
+        _SET,
+        node="min(node) FILTER (WHERE size(keys) > 0)",
+        first_id="min(doc_id)",
+        copies="count(doc_id)",
+    )
+    sets, size = weigh(sets.where("copies > 0"))
+    nodes = rows.where("may_link").join(for_join(sets.select("node", "copies"), size), "node")
+    members = nodes.join(lookup(_neighbourhoods(nodes)), "node")
+    members = members.select("region", "node", "copies", "shingles")
+    links = join_regions(members, similarity.percent, store, region_load)
+
+    edges = links.where("node != root").selectExpr("node AS source", "root AS target")
+    totals = aggregate(links, ["node"], linked="sum(linked)")
+    sets = sets.join(totals, "node", "left").join(connected_components(edges), "node", "left")
+    sets = store(derive(sets, component="coalesce(component, node)"))
+    names = aggregate(sets, ["component"], smallest_id="min(first_id)")
+    named = sets.join(lookup(names), "component")
+    return named.selectExpr(*_SET, "smallest_id", "coalesce(linked, copies) AS linked")
 
 
 def jaccard_join(
@@ -79,34 +121,20 @@ def jaccard_join(
     and changes no result. Nor does `from_neighbourhoods`; without it the join starts from a single
     region, which only suits a corpus that is small or consists of a few families of texts.
     """
-    texts = texts_of(docs)
-    takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
     with scratch(docs.sparkSession) as store:
-        rows = store(_describe(texts, similarity))
-        sets = aggregate(rows.where(takes_part), _SET, first_id="min(doc_id)", copies="count(*)")
-        sets = store(derive(sets, node="monotonically_increasing_id()"))
-
-        regions = sets.selectExpr("first_id AS doc_id", "0L AS region")
-        if from_neighbourhoods:
-            regions = _neighbourhoods(only(texts, regions), similarity, store)
-        nodes = sets.withColumnRenamed("first_id", "doc_id").join(regions, "doc_id")
-        members = _describe(only(texts, regions), similarity, with_shingles=True)
-        members = members.join(lookup(nodes), ["doc_id", *_SET]).dropDuplicates(["node"])
-        members = members.select("region", "node", "copies", "shingles")
-        links = join_regions(members, similarity.percent, store, region_load)
-
-        edges = links.where("node != root").selectExpr("node AS source", "root AS target")
-        totals = aggregate(links, ["node"], linked="sum(linked)")
-        sets = sets.join(totals, "node", "left").join(connected_components(edges), "node", "left")
-        sets = store(derive(sets, component="coalesce(component, node)"))
-        names = aggregate(sets, ["component"], smallest_id="min(first_id)")
-        described = rows.join(lookup(sets.join(lookup(names), "component")), _SET, "left")
+        with scratch(docs.sparkSession) as briefly:
+            blocks = Blocks(texts_of(docs), briefly)
+            tally = blocks.tally(partial(_all_signatures, similarity))
+            describe = partial(_describe, similarity, from_neighbourhoods)
+            rows = blocks.apply(describe, tally, _DESCRIBED)
+            rows = store(derive(rows, node="monotonically_increasing_id()"))
+        sets = lookup(_link_sets(rows, similarity, region_load, store))
         return stage(
-            described.selectExpr(
+            rows.join(sets, _SET, "left").selectExpr(
                 "doc_id",
                 "n_shingles",
-                f"if({takes_part}, smallest_id, doc_id) AS component_id",
-                f"if({takes_part}, coalesce(linked, copies) - 1, 0) AS n_links",
+                "nvl2(doc_id, coalesce(smallest_id, doc_id), NULL) AS component_id",
+                "nvl2(doc_id, coalesce(linked - 1, 0), 0) AS n_links",
             )
         )
 

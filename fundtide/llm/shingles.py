@@ -74,14 +74,13 @@ class Similarity:
         """The binary logarithm of the number of parts, which is half again as many as needed."""
         return np.ceil(np.log2(1.5 * (self._max_difference(size) + 1))).astype(np.int64)
 
-    def signatures(self, column: pa.Array) -> Signatures:
+    def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> Signatures:
         """Cut each non-empty set by hash into more parts than a linked set can differ in.
 
         By the pigeonhole principle two linked sets then agree in a whole part (Arasu, Ganti and
         Kaushik, 2006). They meet in the cut of the smaller one, so a set has a cut for each number
         of parts from that of its smallest possible partner to its own.
         """
-        shingles, bounds = self.sets(column)
         size = np.diff(bounds)
         lowest = self._level(-(-size * self.percent // 100))
         cuts = (self._level(size) - lowest + 1) * (size > 0)

@@ -49,7 +49,8 @@ def families():
 def test_linked_sets_always_pick_a_common_signature(percent):
     chance, similarity = random.Random(percent), Similarity(1, percent)
     sets = [set(chance.sample(range(n + n // 8), n)) for n in range(1, 130) for _ in range(4)]
-    signatures = similarity.signatures(pa.array(" ".join(map(str, s)) for s in sets))
+    texts = pa.array(" ".join(map(str, members)) for members in sets)
+    signatures = similarity.signatures(*similarity.sets(texts))
     _, same, counts = np.unique(signatures.keys, return_inverse=True, return_counts=True)
     owner, keys = signatures.rarest_shared(counts[same])
     picked = [set(keys[owner == number]) for number in range(len(sets))]
