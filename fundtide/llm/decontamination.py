@@ -12,11 +12,13 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive, quoted
-from fundtide.llm.corpus import TEXT, TEXT_KEY, repeat_rows, texts_of, without
+from fundtide.llm.corpus import TEXT, TEXT_KEY, repeat_rows
 from fundtide.llm.texts import CONTINUATIONS, DIGITS, LETTERS, Spans, Texts, offsets_of, slices
+from fundtide.storage import stage
 
 WINDOW_WORDS = 10
 # The automaton takes up to 3 KB for each word of the benchmark, in every Python worker.
@@ -27,7 +29,7 @@ _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _PASSAGE_FIELDS = ("first_word", "end_word", "start", "end")
 _PASSAGES = pa.list_(pa.struct([(name, pa.int64()) for name in _PASSAGE_FIELDS]))
 _SCHEMA = (
-    "doc_id BIGINT, text_key BIGINT, n_words BIGINT, item_ids ARRAY<STRING>, "
+    "n_words BIGINT, item_ids ARRAY<STRING>, "
     f"passages ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _PASSAGE_FIELDS)}>>"
 )
 _WORDS_COVERED = """aggregate(
@@ -90,8 +92,6 @@ def _scan(automaton: ahocorasick.Automaton, batch: pa.RecordBatch) -> pa.RecordB
         item_ids[text] = sorted(items)
     return pa.record_batch(
         {
-            "doc_id": batch["doc_id"],
-            "text_key": batch["text_key"],
             "n_words": words.counts,
             "item_ids": pa.array(item_ids, pa.list_(pa.string())),
             "passages": pa.array(passages, _PASSAGES),
@@ -99,14 +99,30 @@ def _scan(automaton: ahocorasick.Automaton, batch: pa.RecordBatch) -> pa.RecordB
     )
 
 
-def _search(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _search(items: DataFrame, window: int) -> Column:
     automaton = _build_automaton(items.select("item_id", "text").collect(), window)
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
+    shared = items.sparkSession.sparkContext.broadcast(automaton)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scan(shared.value, batch) for batch in slices(batches))
+    @F.arrow_udf(_SCHEMA)
+    def search(texts: pa.Array) -> pa.Array:
+        found = [_scan(shared.value, some) for some in slices([pa.record_batch({"text": texts})])]
+        return pa.concat_arrays([batch.to_struct_array() for batch in found])
 
-    return texts.mapInArrow(scan, _SCHEMA)
+    return search(F.expr(TEXT))
+
+
+def _searches(
+    benchmark: DataFrame, text_columns: Sequence[str], window: int, automaton_words: int
+) -> Iterator[Column]:
+    """For each part of the benchmark, a column with what its automaton finds in a row's text."""
+    fields = ", ".join(f"string({quoted(name)})" for name in text_columns)
+    items = benchmark.selectExpr("item_id", f"explode(array({fields})) AS text")
+    items = items.selectExpr("coalesce(string(item_id), '') AS item_id", f"{TEXT} AS text")
+    items = items.distinct()
+    (size,) = items.selectExpr(r"sum(regexp_count(text, r'[0-9A-Za-z\P{ASCII}]+'))").first()
+    parts = max(1, math.ceil((size or 0) / automaton_words))
+    for part in range(parts):
+        yield _search(items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}"), window)
 
 
 def _merge(searches: Sequence[DataFrame]) -> DataFrame:
@@ -139,21 +155,24 @@ def find_contamination(
     `automaton_words` it is dealt into parts of about that size, each with a scan of its own. The
     result is the same, except that passages found by different parts may overlap.
     """
-    fields = ", ".join(f"string({quoted(name)})" for name in text_columns)
-    items = benchmark.selectExpr("item_id", f"explode(array({fields})) AS text")
-    items = items.selectExpr("coalesce(string(item_id), '') AS item_id", f"{TEXT} AS text")
-    items = items.distinct()
-    (size,) = items.selectExpr(r"sum(regexp_count(text, r'[0-9A-Za-z\P{ASCII}]+'))").first()
-    parts = max(1, math.ceil((size or 0) / automaton_words))
-    texts = texts_of(docs, f"{TEXT_KEY} AS text_key")
-    searches = [
-        _search(texts, items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}"), window)
-        for part in range(parts)
+    keys = [F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT_KEY} AS text_key")]
+    results = [
+        docs.select(*keys, search.alias("found")).select("doc_id", "text_key", "found.*")
+        for search in _searches(benchmark, text_columns, window, automaton_words)
     ]
-    found = searches[0] if parts == 1 else _merge(searches)
+    found = results[0] if len(results) == 1 else _merge(results)
     return derive(found.drop("text_key"), n_hit=_WORDS_COVERED)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` without a benchmark passage. Rows that share an id go if one does."""
-    return without(docs, find_contamination(docs, benchmark).where("n_hit > 0"))
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_columns: Sequence[str] = ("text",),
+    window: int = WINDOW_WORDS,
+    automaton_words: int = AUTOMATON_WORDS,
+) -> DataFrame:
+    """The rows of `docs` in which `find_contamination` finds nothing, filtered as they are read."""
+    for part, search in enumerate(_searches(benchmark, text_columns, window, automaton_words)):
+        # Storing the rows between two parts keeps one automaton at a time in a worker's memory.
+        docs = (stage(docs) if part else docs).where(F.size(search["passages"]) == 0)
+    return docs

@@ -65,9 +65,11 @@ def test_passages_of_questions_and_answers_point_into_the_original_text(spark):
     assert [text[p.start : p.end] for p in row.passages] == [QUESTION, "THE  Ørn--River"]
 
 
-def test_only_contaminated_documents_are_dropped(spark):
-    docs = documents(spark, [*ODD_ROWS, (1, f"So: {QUESTION}?")])
-    assert_rows(drop_contaminated(docs, benchmark(spark)), documents(spark, ODD_ROWS))
+@pytest.mark.parametrize("automaton_words", [1000, 10])
+def test_only_contaminated_documents_are_dropped(spark, automaton_words):
+    docs = documents(spark, [*ODD_ROWS, (1, f"So: {QUESTION}?"), (None, "once in a blue moon")])
+    kept = drop_contaminated(docs, benchmark(spark), automaton_words=automaton_words)
+    assert_rows(kept, documents(spark, ODD_ROWS))
 
 
 def test_empty_tables(spark):
