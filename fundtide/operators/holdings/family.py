@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundtide.frames import aggregate, derive
 from fundtide.functions.numbers import comparable
 from fundtide.operators.ordering import exact_quantiles
-from fundtide.storage import stage
+from fundtide.storage import checkpoint_and_measure
 
 DEFAULT_FAMILY = "bpi"
 _QUANTILES = {"min": 0.0, "25%": 0.25, "50%": 0.5, "75%": 0.75, "max": 1.0}
@@ -35,12 +35,13 @@ def describe_units(holdings: DataFrame) -> DataFrame:
     Without balances there are no rows.
     """
     # A recomputed sum can differ in its last digit, so balances are stored before they are keys.
-    values = stage(holdings.selectExpr("units AS value"))
-    moments = aggregate(
-        values, [], count="double(count(*))", mean="avg(value)", std="stddev_samp(value)"
+    values, count, mean, std = checkpoint_and_measure(
+        holdings.selectExpr("units AS value"), "count(*)", "avg(value)", "stddev_samp(value)"
     )
+    moments = {"count": count, "mean": mean, "std": std}
     quantiles = exact_quantiles(aggregate(values, ["value"], weight="count(*)"), _QUANTILES)
-    return _as_rows(moments.where("count > 0")).union(_as_rows(quantiles.dropna()))
+    known = (F.lit(value).cast("double").alias(name) for name, value in moments.items())
+    return _as_rows(quantiles.dropna().select(*known, "*"))
 
 
 def volume_by_date(holdings: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MAX_RECORD_BYTES = 1 << 20
 _QUOTED = rb'(?:"[^"]{0,%d}+")++' % MAX_RECORD_BYTES
 _RECORD = rb'(?:[^"\n]++|(?<![^,\r\n])%s(?!")|(?<=[^,\r\n])")*+\n' % _QUOTED
 _ONE_RECORD, _ALL_RECORDS = re.compile(_RECORD), re.compile(b"(?:%s)*+" % _RECORD)
-_SURVEY = pa.schema(
+_OUTLINE = pa.schema(
     {
         "source_file": pa.string(),
         "start": pa.int64(),
@@ -84,7 +84,7 @@ def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterato
         yield key, map(itemgetter(1), keyed)
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (name, start), runs in by_split(batches):
         outside, inside, header, head = Records(), Records(b'"'), b"", None
         for run in runs:
@@ -99,7 +99,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None if inside.unclosed else inside.rest[1:]
         ends_open = bool(outside.rest), bool(inside.rest)
         row = name, start, header, *ends_open, head or unfinished, bool(head)
-        yield pa.record_batch([[value] for value in row], _SURVEY)
+        yield pa.record_batch([[value] for value in row], _OUTLINE)
 
 
 def _lenders(splits: Sequence[Row]) -> Iterator[tuple[Row, Row]]:
@@ -127,8 +127,8 @@ def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
         "source_file STRING, start BIGINT, header BINARY, open_if_outside BOOLEAN, "
         "open_if_inside BOOLEAN, head BINARY, closes BOOLEAN"
     )
-    survey = checkpoint(lines.mapInArrow(_survey, schema))
-    splits = sorted(survey.withColumn("head", F.length("head")).collect())
+    outlines = checkpoint(lines.mapInArrow(_outline, schema))
+    splits = sorted(outlines.withColumn("head", F.length("head")).collect())
     headers = {split.source_file: bytes(split.header) for split in splits if not split.start}
     owners = {
         lender[:2]: owner[:2]
@@ -138,7 +138,7 @@ def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
     skipped, added = {}, {}
     if owners:
         lends = F.concat_ws("/", "source_file", "start").isin(*("%s/%d" % key for key in owners))
-        heads = survey.where(lends).select("source_file", "start", "head")
+        heads = outlines.where(lends).select("source_file", "start", "head")
         for *key, head in sorted(heads.collect()):
             owner = owners[tuple(key)]
             skipped[tuple(key)], added[owner] = len(head), added.get(owner, b"") + head

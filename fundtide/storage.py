@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_METRICS_WAIT_SECONDS = 5
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +50,13 @@ def checkpoint_and_measure(rows: DataFrame, *aggregates: str) -> tuple:
     observation = Observation()
     named = (F.expr(sql).alias(f"_{number}") for number, sql in enumerate(aggregates))
     stored = checkpoint(rows.observe(observation, *named))
-    return stored, *observation.get.values()
+    deadline = time.monotonic() + _METRICS_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return stored, *observation.get.values()
+        time.sleep(0.002)
+    # The values come as a listener event, which a very busy application may drop.
+    return stored, *stored.selectExpr(*aggregates).first()
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
