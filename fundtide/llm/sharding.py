@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from fundtide.frames import aggregate, derive
 from fundtide.joins import lookup
 from fundtide.operators.ordering import number_rows, total_before
-from fundtide.storage import checkpoint
+from fundtide.storage import checkpoint, checkpoint_and_measure
 
 DIMENSIONS = ("lang", "source", "log1p(n_chars)")
 TARGET_BYTES = 1 << 30
@@ -53,8 +53,9 @@ def _split(nodes: DataFrame, full_widths: Sequence[float], shard_bytes: float) -
     Sorting by node and then along the node's widest axis lines up all bytes, and shard i should
     begin at i * `shard_bytes`. Cutting there finds the weighted median, with no error carried down.
     """
-    widths = ", ".join(f"{_width(axis)} / {full or 1.0!r}D" for axis, full in enumerate(full_widths))
-    widest = f"int(array_position(array({widths}), array_max(array({widths})))) - 1"
+    shares = (f"{_width(axis)} / {full or 1.0!r}D" for axis, full in enumerate(full_widths))
+    widths = f"array({', '.join(shares)})"
+    widest = f"int(array_position({widths}, array_max({widths}))) - 1"
     along = nodes.join(lookup(aggregate(nodes, ["shard"], axis=widest)), "shard")
     order = ["shard", F.expr("point[axis]"), "text_crc32", "doc_id"]
     lined_up = derive(total_before(along, order, "size", "before"), half="int(leaves DIV 2)")
@@ -86,12 +87,13 @@ def assign_shards(
     """
     if target_bytes < 1 or (shards is not None and shards < 1) or not dimensions:
         raise ValueError("Sharding needs a positive target and at least one dimension.")
-    points = checkpoint(_points(docs, dimensions))
-    overall = points.selectExpr("coalesce(sum(size), 1)", *map(_width, range(len(dimensions))))
-    total, *full_widths = overall.first()
+    points, total, *full_widths = checkpoint_and_measure(
+        _points(docs, dimensions), "coalesce(sum(size), 1)", *map(_width, range(len(dimensions)))
+    )
     shards = shards or math.ceil(total / target_bytes)
 
-    nodes = derive(points, shard="0", leaves=str(shards))
+    # Stored, so that the root's constant key is not folded out of the first join.
+    nodes = checkpoint(derive(points, shard="0", leaves=str(shards)))
     for _ in range((shards - 1).bit_length()):
         nodes = checkpoint(_split(nodes, full_widths, total / shards))
 
