@@ -8,6 +8,8 @@ from fundtide.frames import quoted
 from fundtide.storage import checkpoint_and_measure
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+# What a row takes in a hash table, beyond its values.
+_ROW_OVERHEAD = 48
 
 
 def _bytes_of(column: str, kind: str) -> str:
@@ -17,9 +19,9 @@ def _bytes_of(column: str, kind: str) -> str:
 
 
 def weigh(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Store `rows`, and give about how many bytes they take."""
+    """Store `rows`, and give about how many bytes they would take as a broadcast."""
     row_bytes = " + ".join(_bytes_of(quoted(name), kind) for name, kind in rows.dtypes)
-    return checkpoint_and_measure(rows, f"coalesce(sum({row_bytes}), 0)")
+    return checkpoint_and_measure(rows, f"coalesce(sum({row_bytes} + {_ROW_OVERHEAD}), 0)")
 
 
 def for_join(stored: DataFrame, size: int, otherwise: str = "merge") -> DataFrame:
