@@ -12,6 +12,18 @@ TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 # Tells apart the rows that share an id, or have none, but differ in text.
 TEXT_KEY = f"xxhash64({TEXT})"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB of rows at a time, unless it has a limit of its own.
+
+    By default a batch has 10,000 rows. With long texts, the JVM and every Python worker then hold
+    on to buffers of many times that size. The setting changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read `documents`, `labels`, `benchmark` or `pages` from a folder of Parquet tables."""
@@ -20,6 +32,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """The `doc_id` and the never-null, valid `text` of each row, and `more` SQL expressions."""
+    limit_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text", *more)
 
 

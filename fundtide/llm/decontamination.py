@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive, quoted
-from fundtide.llm.corpus import TEXT, TEXT_KEY, repeat_rows
+from fundtide.llm.corpus import TEXT, TEXT_KEY, limit_batches, repeat_rows
 from fundtide.llm.texts import CONTINUATIONS, DIGITS, LETTERS, Spans, Texts, offsets_of, slices
 from fundtide.storage import stage
 
@@ -100,6 +100,7 @@ def _scan(automaton: ahocorasick.Automaton, batch: pa.RecordBatch) -> pa.RecordB
 
 
 def _search(items: DataFrame, window: int) -> Column:
+    limit_batches(items.sparkSession)
     automaton = _build_automaton(items.select("item_id", "text").collect(), window)
     shared = items.sparkSession.sparkContext.broadcast(automaton)
 

@@ -19,7 +19,8 @@ from fundtide.llm.tokenizing import Encoder
 
 SEQUENCE_TOKENS = 4096
 POOL_BYTES = 4 << 20
-POOLS_PER_TASK = 32
+# Bounds what a task sorts, and the words that it remembers.
+POOLS_PER_TASK = 20
 
 _PIECES = (
     "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, "
