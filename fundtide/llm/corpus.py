@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtide.joins import lookup
@@ -13,6 +13,8 @@ TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 TEXT_KEY = f"xxhash64({TEXT})"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Bounds the array from which a row is repeated, however many copies it has.
+_COPIES_AT_ONCE = 1 << 16
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -41,6 +43,21 @@ def in_fold(fold: int, folds: int) -> str:
     return f"(crc32(binary(string(doc_id))) % {folds} <=> {fold})"
 
 
+def smallest_hashes(rows: DataFrame, hashed: Column, size: int, count: int) -> DataFrame:
+    """A stable sample: the `size` of the `count` rows whose 64-bit `hashed` values are smallest.
+
+    A sort with a limit would send `size` rows of every partition to one task. So all but about
+    twice the sample is filtered out first, by a bound that is raised if too few rows lie below it.
+    """
+    wanted = 2 * size
+    while wanted < count:
+        low = rows.where(hashed < (wanted << 64) // count - (1 << 63))
+        if low.count() >= size:
+            return low.orderBy(hashed).limit(size)
+        wanted *= 4
+    return rows.orderBy(hashed).limit(size)
+
+
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = lookup(listed.selectExpr("doc_id AS listed_id").distinct())
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed_id"]), how)
@@ -65,5 +82,6 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Give each row as often as its column `times` says, in place of that column."""
-    repeated = rows.selectExpr("*", f"explode(array_repeat(true, int({times}))) AS _copy")
-    return repeated.drop(times, "_copy")
+    firsts = f"explode(sequence(0L, {times}, {_COPIES_AT_ONCE}L)) AS _done"
+    copies = f"explode(array_repeat(true, int(least({times} - _done, {_COPIES_AT_ONCE})))) AS _copy"
+    return rows.selectExpr("*", firsts).selectExpr("*", copies).drop(times, "_done", "_copy")
