@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
-from fundtide.llm.corpus import texts_of, without
+from fundtide.llm.corpus import TEXT, smallest_hashes, texts_of
 from fundtide.llm.isolation_forest import IsolationForest
 from fundtide.llm.texts import (
     CAPITALS,
@@ -29,6 +30,8 @@ from fundtide.storage import scratch, stage
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
+TREES = 200
+TREE_ROWS = 32
 
 STATISTICS = (
     "n_words",
@@ -55,22 +58,24 @@ _SHARES = (
 _SCORE_STEPS = 1000
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = Texts(batch["text"])
-        words, lines = texts.words(), texts.lines()
-        has_word = np.diff(np.searchsorted(words.start, lines.end), prepend=0) > 0
-        values = (
-            words.counts,
-            np.diff(texts.bounds) - texts.count(WHITE_SPACE + CONTINUATIONS),
-            texts.count(SYMBOLS),
-            sums(repeated_lines(texts, lines) & has_word, lines.offsets),
-            sums(repeated_words(words, texts.hashes(words), REPEAT_WINDOW), words.offsets),
-            sums(has_word, lines.offsets),
-            texts.count(CAPITALS),
-            sums(texts.count(LETTERS, words.start) == 0, words.offsets),
-        )
-        yield pa.record_batch([batch["doc_id"], *values], ["doc_id", *STATISTICS])
+def _measure(column: pa.Array) -> pa.RecordBatch:
+    """The `STATISTICS` of some texts, and `base_failed`."""
+    texts = Texts(column)
+    words, lines = texts.words(), texts.lines()
+    has_word = np.diff(np.searchsorted(words.start, lines.end), prepend=0) > 0
+    repeats = sums(repeated_words(words, texts.hashes(words), REPEAT_WINDOW), words.offsets)
+    values = [
+        words.counts,
+        np.diff(texts.bounds) - texts.count(WHITE_SPACE + CONTINUATIONS),
+        texts.count(SYMBOLS),
+        sums(repeated_lines(texts, lines) & has_word, lines.offsets),
+        repeats,
+        sums(has_word, lines.offsets),
+        texts.count(CAPITALS),
+        sums(texts.count(LETTERS, words.start) == 0, words.offsets),
+    ]
+    failed = (words.counts < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words.counts)
+    return pa.record_batch([*values, failed], [*STATISTICS, "base_failed"])
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -81,32 +86,54 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     that equal an earlier one, and `n_repeat_words` the words in any five-word run that the text
     has twice. A null or empty text has zeros throughout, and fails.
     """
-    schema = ", ".join(f"{name} BIGINT" for name in ("doc_id", *STATISTICS))
-    failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return derive(texts_of(docs).mapInArrow(_measure, schema), base_failed=failed)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield _measure(batch["text"]).add_column(0, "doc_id", batch["doc_id"])
+
+    counts = ", ".join(f"{name} BIGINT" for name in ("doc_id", *STATISTICS))
+    return texts_of(docs).mapInArrow(measure, f"{counts}, base_failed BOOLEAN")
 
 
-def _features(passing: DataFrame) -> list[Column]:
-    overall = (f"try_divide(sum({part}), sum({whole}))" for part, whole, _ in _SHARES)
-    return [
-        F.pow((F.col(part) + weight * (usual or 0.0)) / (F.col(whole) + weight), 2).alias(part)
-        for (part, whole, weight), usual in zip(_SHARES, passing.selectExpr(*overall).first())
+def _features(statistics: pa.RecordBatch | pa.Table, usual: Sequence[float]) -> np.ndarray:
+    shares = [
+        (statistics[part].to_numpy() + weight * share) / (statistics[whole].to_numpy() + weight)
+        for (part, whole, weight), share in zip(_SHARES, usual)
     ]
+    return np.column_stack(shares) ** 2
 
 
-def _anomaly_score(statistics: DataFrame, trees: int, tree_rows: int) -> Column:
-    """Grow a forest on the documents that pass the fixed rules, and give its score as a column."""
-    passing = statistics.where("NOT base_failed")
-    features = _features(passing)
-    drawn = passing.orderBy(F.xxhash64("doc_id", *STATISTICS)).limit(trees * tree_rows)
-    rows = np.column_stack(drawn.select(*features).toArrow().columns)
-    forest = IsolationForest(rows, trees, tree_rows)
+@dataclass(frozen=True)
+class QualityGate:
+    """A corpus's `usual` shares, its `forest`, and the `threshold`: the highest score to keep."""
+
+    usual: Sequence[float]
+    forest: IsolationForest
+    threshold: float = 1.0
+
+    def _scores(self, statistics: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return self.forest.scores(_features(statistics, self.usual))
 
-    @F.arrow_udf("double")
-    def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(np.column_stack(columns)))
+    def anomaly_score(self) -> Column:
+        """The forest's score for a row of `rule_statistics`."""
 
-    return score(*features)
+        @F.arrow_udf("double")
+        def score(*columns: pa.Array) -> pa.Array:
+            return pa.array(self._scores(pa.record_batch(list(columns), list(STATISTICS))))
+
+        return score(*STATISTICS)
+
+    def keeps(self) -> Column:
+        """Whether a row's `text` passes the fixed rules and the forest, in any table or stream."""
+
+        @F.arrow_udf("boolean")
+        def passes(texts: pa.Array) -> pa.Array:
+            parts = slices([pa.record_batch({"text": texts})])
+            statistics = pa.Table.from_batches(_measure(some["text"]) for some in parts)
+            is_ordinary = self._scores(statistics) <= self.threshold
+            return pa.array(is_ordinary & ~statistics["base_failed"].to_numpy())
+
+        return passes(F.expr(TEXT))
 
 
 def calibrate(scored: DataFrame, labels: DataFrame) -> float:
@@ -115,34 +142,56 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
     All labelled rows count, through a histogram of their scores. Among equally good thresholds the
     middle one is taken; but if rejecting nothing is as good, as without labels, the result is 1.
     """
-    labelled = scored.join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
-    steps = derive(labelled, step=f"ceil(anomaly_score * {_SCORE_STEPS})")
+    known = labels.where("quality IN (0, 1)")
+    votes = aggregate(known, ["doc_id"], votes="sum(if(quality = 1, 1, -1))")
+    steps = derive(scored, step=f"ceil(anomaly_score * {_SCORE_STEPS})").join(votes, "doc_id")
     gains = np.zeros(_SCORE_STEPS + 1, np.int64)
-    for step, gain in aggregate(steps, ["step"], gain="sum(if(quality = 1, 1, -1))").collect():
+    for step, gain in aggregate(steps, ["step"], gain="sum(votes)").collect():
         gains[step] = gain
     merit = gains.cumsum()
     best = np.flatnonzero(merit == merit.max())
     return 1.0 if best[-1] == _SCORE_STEPS else int(best[len(best) // 2]) / _SCORE_STEPS
 
 
+def fit_quality_gate(
+    statistics: DataFrame, labels: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS
+) -> QualityGate:
+    """Grow a forest on the stored `rule_statistics` that pass the fixed rules, and calibrate it.
+
+    `labels` has a `doc_id` and a `quality` of 0 or 1; other rows are ignored. Each tree is grown on
+    `tree_rows` documents, so at most `trees * tree_rows` rows of statistics are collected. Small
+    trees work best: junk comes in families, whose members would hide each other in a large one.
+    """
+    passing = statistics.where("NOT base_failed")
+    shares = (f"coalesce(try_divide(sum({part}), sum({whole})), 0D)" for part, whole, _ in _SHARES)
+    count, *usual = passing.selectExpr("count(*)", *shares).first()
+    drawn = smallest_hashes(passing, F.xxhash64("doc_id", *STATISTICS), trees * tree_rows, count)
+    forest = IsolationForest(_features(drawn.toArrow(), usual), trees, tree_rows)
+    gate = QualityGate(usual, forest)
+    scored = passing.withColumn("anomaly_score", gate.anomaly_score())
+    return replace(gate, threshold=calibrate(scored, labels))
+
+
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, trees: int = 200, tree_rows: int = 32
+    docs: DataFrame, labels: DataFrame, trees: int = TREES, tree_rows: int = TREE_ROWS
 ) -> DataFrame:
     """`rule_statistics` with each document's `anomaly_score` and whether it is `kept`.
 
     A document is kept if it passes the fixed rules and scores no higher than the threshold that
-    `labels` (`doc_id`, `quality` 0 or 1; others are ignored) calibrate. Each tree is grown on
-    `tree_rows` documents, so at most `trees * tree_rows` rows of statistics are collected. Small
-    trees work best: junk comes in families, whose members would hide each other in a large one.
+    `fit_quality_gate` finds.
     """
     with scratch(docs.sparkSession) as store:
         statistics = store(rule_statistics(docs))
-        score = _anomaly_score(statistics, trees, tree_rows)
-        scored = stage(statistics.withColumn("anomaly_score", score))
-    threshold = calibrate(scored.where("NOT base_failed"), labels)
-    return derive(scored, kept=f"NOT base_failed AND anomaly_score <= {threshold!r}D")
+        gate = fit_quality_gate(statistics, labels, trees, tree_rows)
+        scored = stage(statistics.withColumn("anomaly_score", gate.anomaly_score()))
+    return derive(scored, kept=f"NOT base_failed AND anomaly_score <= {gate.threshold!r}D")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps. Rows that share an id go if one does."""
-    return without(docs, judge_quality(docs, labels).where("NOT kept"))
+    """The rows of `docs` that `judge_quality` keeps, each judged by its own text whatever its id.
+
+    The texts are measured again as they are read, which costs less than shuffling them into a join.
+    """
+    with scratch(docs.sparkSession) as store:
+        gate = fit_quality_gate(store(rule_statistics(docs)), labels)
+    return docs.where(gate.keeps())

@@ -3,8 +3,15 @@ from collections import Counter
 import numpy as np
 
 from fundtide.llm import queries
+from fundtide.llm.corpus import read_corpus
 from fundtide.llm.isolation_forest import IsolationForest
-from fundtide.llm.quality_rules import calibrate, drop_low_quality, judge_quality
+from fundtide.llm.quality_rules import (
+    calibrate,
+    drop_low_quality,
+    fit_quality_gate,
+    judge_quality,
+    rule_statistics,
+)
 from tests.building import table
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored_rows, words_of
@@ -59,7 +66,31 @@ def test_unlabelled_junk_goes_and_clean_documents_stay(spark):
     assert_rows(drop_low_quality(documents(spark, clean + junk), labels), documents(spark, clean))
 
 
+def test_a_clean_row_stays_although_junk_has_its_id(spark):
+    clean = [(1, prose(1)), (1, prose(1)), (None, prose(2))]
+    docs = documents(spark, [*clean, (1, "too short"), (None, None)])
+    assert_rows(drop_low_quality(docs, labels_of(spark, [])), documents(spark, clean))
+
+
+def test_the_filter_agrees_with_the_verdicts_and_shuffles_nothing(spark, data_dir):
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    kept = drop_low_quality(docs, labels)
+    assert_rows(kept.select("doc_id"), judge_quality(docs, labels).where("kept").select("doc_id"))
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_fitted_gate_filters_a_stream(spark, data_dir, tmp_path):
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    gate = fit_quality_gate(rule_statistics(docs), labels)
+    docs.write.parquet(f"{tmp_path}/arriving")
+    passing = spark.readStream.schema(docs.schema).parquet(f"{tmp_path}/arriving")
+    writer = passing.where(gate.keeps()).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/kept", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert_rows(spark.read.parquet(f"{tmp_path}/kept"), drop_low_quality(docs, labels))
+
+
 def test_no_documents(spark):
+    assert drop_low_quality(documents(spark, []), labels_of(spark, [])).collect() == []
     assert judge_quality(documents(spark, []), labels_of(spark, [(1, 1)])).collect() == []
 
 
