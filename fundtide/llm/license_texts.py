@@ -66,9 +66,30 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either
-version {version} of the License, or (at your option) any later version."""
+_APACHE_FOUNDATION_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to You under the Apache
+License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at"""
+
+_GNU_HEADER = """This {} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {} Public License as published by the Free Software Foundation, either
+version {} of the License, or (at your option) any later version."""
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution."""
 
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
@@ -82,8 +103,18 @@ TEXTS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MPL_HEADER,
-    "GPL-2.0": _GPL_HEADER.format(version=2),
-    "GPL-3.0": _GPL_HEADER.format(version=3),
+    "Zlib": _ZLIB,
+    "GPL-2.0": _GNU_HEADER.format("program", "General", 2),
+    "GPL-3.0": _GNU_HEADER.format("program", "General", 3),
+    "LGPL-2.1": _GNU_HEADER.format("library", "Lesser General", 2.1),
+    "LGPL-3.0": _GNU_HEADER.format("program", "Lesser General", 3),
+    "AGPL-3.0": _GNU_HEADER.format("program", "Affero General", 3),
+}
+
+# Opening paragraphs that settle the licence by themselves, and so are enough within a longer file.
+_OPENINGS = {
+    "Apache-2.0": (_APACHE_HEADER.partition("\n\n")[0], _APACHE_FOUNDATION_HEADER),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
 # From the least to the most restrictive.
@@ -99,8 +130,12 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0"),
+    "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
+    "Zlib": ("permissive", "zlib License"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International License"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, Version 2.0"),
+    "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
+    "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, Version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, Version 3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, Version 2"),
     "GPL-3.0": ("copyleft", "GNU General Public License, Version 3"),
@@ -113,6 +148,14 @@ _LICENSES = {
         "non_commercial",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-SA-4.0": (
+        "non_commercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-NC-ND-4.0": (
+        "non_commercial",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
 }
 
 # A one-line notice is one choice from each of these, and then a licence's name or identifier.
@@ -126,11 +169,11 @@ _NOTICE_PARTS = (
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """The identifier, category and text of every catalogue entry."""
     yield "LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved."
-    # The opening paragraph of this header names the licence, so it is enough within a source file.
-    yield "Apache-2.0", "permissive", _APACHE_HEADER.partition("\n\n")[0]
     for identifier, (category, name) in _LICENSES.items():
         texts = [" ".join(parts) for parts in product(*_NOTICE_PARTS, (name, identifier))]
-        texts.append(f"SPDX-License-Identifier: {identifier}")
+        endings = ("", "-only", "-or-later") if "GPL" in identifier else ("",)
+        texts += [f"SPDX-License-Identifier: {identifier}{ending}" for ending in endings]
+        texts += _OPENINGS.get(identifier, ())
         if body := TEXTS.get(identifier):
             titles = ("", name, f"The {name}", f"The {name} ({identifier})")
             texts += [f"{title}\n\n{body}" for title in titles]

@@ -42,6 +42,20 @@ def test_every_built_in_text_is_recognised_however_it_is_wrapped(spark):
     assert_rows(found, enumerate(TEXTS))
 
 
+def test_tags_and_notices_in_source_files(spark):
+    notices = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": "LGPL-2.1",
+        "# SPDX-License-Identifier: GPL-3.0+": "GPL-3.0",
+        "// Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "# This is free and unencumbered software released into the public domain.": "Unlicense",
+        "This work is licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "# SPDX-License-Identifier: MIT-only": "",
+    }
+    docs = documents(spark, [(n, f"{line}\nint x;") for n, line in enumerate(notices)])
+    assert_rows(scan_licenses(docs).select("doc_id", "licenses"), enumerate(notices.values()))
+
+
 def test_odd_rows_and_an_odd_catalogue_joined_by_shuffling(spark, many_partitions):
     entries = [("B", "own", "one"), ("A", "own", "ONE!"), ("C", None, "..."), ("D", None, None)]
     catalogue = table(spark, "license STRING, category STRING, text STRING", entries)
