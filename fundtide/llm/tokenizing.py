@@ -3,29 +3,72 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fundtide.llm.texts import CAPITALS, Texts
+from fundtide.llm.texts import CAPITALS, WHITE_SPACE, Texts
 
 _IDS = pa.large_list(pa.uint32())
 _WORDS_PER_CALL = 256
 _DIVIDER = "~"
+_SMALL_LETTERS = list(CAPITALS.lower())
+# The other small letters of Latin-1. In UTF-8 each has two bytes, of which the first is the same.
+_ACCENTED = "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ".encode()
+_PLAIN_LETTERS = (CAPITALS.lower() + _ACCENTED).decode()
 
 
-def _detach_stops(column: pa.Array) -> pa.LargeStringArray:
-    """Put a space between a letter from a to z and a following comma or full stop."""
+def _lower_initials(texts: Texts) -> np.ndarray:
+    """The bytes of `texts`, with each capital between white space and a to z in lower case."""
+    data = texts.data.copy()
+    capitals = np.flatnonzero(texts.mask(CAPITALS))
+    initials = capitals[np.isin(data[capitals - 1], list(WHITE_SPACE))]
+    data[initials[np.isin(data[initials + 1], _SMALL_LETTERS)]] += ord("a") - ord("A")
+    return data
+
+
+def _unify_words(column: pa.Array, ignores_case: bool) -> pa.LargeStringArray:
+    """Make words look alike wherever they stand in a sentence, without changing their tokens.
+
+    A space goes between a small Latin letter and a following comma or full stop.
+    """
     texts = Texts(column)
+    data = _lower_initials(texts) if ignores_case else texts.data
     stops = np.flatnonzero(texts.mask(b",."))
-    stops = stops[np.isin(texts.data[stops - 1], list(CAPITALS.lower()))]
+    accented = (data[stops - 2] == _ACCENTED[0]) & np.isin(data[stops - 1], list(_ACCENTED[1::2]))
+    stops = stops[accented | np.isin(data[stops - 1], _SMALL_LETTERS)]
     bounds = texts.bounds + np.searchsorted(stops, texts.bounds)
-    spaced = np.insert(texts.data, stops, ord(" "))
+    spaced = np.insert(data, stops, ord(" "))
     return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(bounds), pa.py_buffer(spaced))
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, and the offsets at which each starts and the last ends."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.values.dictionary_encode(), split.offsets.to_numpy()
+
+
+def _normalize(tokenizer: Tokenizer, text: str) -> str:
+    return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the model sees accented letters, if small Latin words reach it whole and unmarked."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)):
+        return None
+
+    def parts(text: str) -> list[str]:
+        split = tokenizer.pre_tokenizer.pre_tokenize_str(_normalize(tokenizer, text))
+        return [part for part, _ in split]
+
+    spelling = {ord(letter): "".join(parts(letter)) for letter in _ACCENTED.decode()}
+    return spelling if parts(_PLAIN_LETTERS) == [_PLAIN_LETTERS.translate(spelling)] else None
+
+
 class Encoder:
     """Encodes texts by the JSON `definition` of a tokenizer, without adding special tokens.
 
@@ -41,6 +84,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        capitals = CAPITALS.decode()
+        self._ignores_case = _normalize(self._tokenizer, capitals) == capitals.lower()
+        self._spelling = _plain_spelling(self._tokenizer)
         self._divider = self._ids(_DIVIDER)
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], _IDS)
@@ -61,17 +107,33 @@ class Encoder:
         offsets = np.concatenate([[0], ends - np.arange(len(ends))])
         return pa.LargeListArray.from_arrays(offsets, ids[~is_divider])
 
+    def _encode_plain(self, words: list[str]) -> pa.LargeListArray:
+        """Encode words of small Latin letters by the model alone: they need no other step."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            spelt = word if word.isascii() else word.translate(self._spelling)
+            ids += [token.id for token in tokenize(spelt)]
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> np.ndarray:
+        """Encode and remember new `words`, and give their places among all remembered ones."""
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        encoded = (encode(words.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls)
+        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        self._words = pa.concat_arrays([self._words, words])
+        return np.arange(len(self._words) - len(words), len(self._words))
+
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         """The ids of distinct `words`. Those not met before are encoded and remembered."""
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         place = np.full(len(words), -1)
         place[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        encoded = (self._encode_words(new.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls)
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        self._words = pa.concat_arrays([self._words, new])
+        if self._spelling:
+            is_plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+            wanted = (place < 0) & is_plain.to_numpy(zero_copy_only=False)
+            place[wanted] = self._learn(words.filter(wanted), self._encode_plain)
+        place[place < 0] = self._learn(words.filter(place < 0), self._encode_words)
         return self._word_ids.take(place)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +141,6 @@ class Encoder:
         if not self._by_word:
             encoded = self._encode_each(texts.to_pylist())
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(_detach_stops(texts))
-        words = split.values.dictionary_encode()
+        words, firsts = _split_words(_unify_words(texts, self._ignores_case))
         encoded = self._look_up(words.dictionary).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()]
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
