@@ -13,9 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fundtide.frames import aggregate, cores, derive
+from fundtide.joins import lookup
 from fundtide.llm.corpus import texts_of
 from fundtide.llm.texts import offsets_of, ranges, release_memory
 from fundtide.llm.tokenizing import Encoder
+from fundtide.storage import checkpoint_and_measure
 
 SEQUENCE_TOKENS = 4096
 POOL_BYTES = 4 << 20
@@ -101,8 +103,33 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return windows
 
 
+def _deal_into_pools(texts: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their `pool` and their number of `copies` in it, and the number of pools.
+
+    A hash cannot tell the copies of a repeated row apart. If they would overfill a pool, they are
+    counted before the shuffle and then dealt to all pools in turn.
+    """
+    keyed = derive(texts, key="xxhash64(doc_id, text)")
+    groups = aggregate(keyed, ["key"], copies="count(*)", size="sum(octet_length(text) + 100)")
+    groups = derive(groups, key=f"if(copies > 1 AND size > {pool_bytes}, key, NULL)")
+    sizes, size, hot_rows = checkpoint_and_measure(
+        aggregate(groups, ["key"], size="sum(size)"), "coalesce(sum(size), 1)", "count(key)"
+    )
+    pools = math.ceil(size / pool_bytes)
+    rows = derive(keyed, turn="0L", copies="1L")
+    if hot_rows:
+        hot = lookup(sizes.select("key").dropna())
+        counted = aggregate(keyed.join(hot, "key", "left_semi"), keyed.columns, total="count(*)")
+        turns = counted.selectExpr("*", f"explode(sequence(0L, least(total, {pools}) - 1)) AS turn")
+        shares = derive(turns, copies=f"(total - turn - 1) DIV {pools} + 1").drop("total")
+        rows = rows.join(hot, "key", "left_anti").unionByName(shares)
+    pool = f"int((pmod(key, {pools}) + turn) % {pools}) AS pool"
+    return rows.selectExpr("doc_id", "text", "copies", pool), pools
+
+
 def _pack_pool(pool: pa.Table, encoder: Encoder, end_id: int, capacity: int) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    pool = pool.take(np.repeat(np.arange(len(pool)), pool["copies"].to_numpy()))
     ids, bounds = encoder.encode(pool["text"].combine_chunks())
     ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
     doc_tokens = np.diff(bounds) + 1
@@ -156,9 +183,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError(f"capacity must be positive: {capacity}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = texts_of(docs)
-    (size,) = texts.selectExpr("coalesce(sum(octet_length(text) + 100), 1)").first()
-    pools = math.ceil(size / pool_bytes)
+    pooled, pools = _deal_into_pools(texts_of(docs), pool_bytes)
     waves = math.ceil(pools / POOLS_PER_TASK / cores(docs))
     encoders = []
 
@@ -169,7 +194,6 @@ def pack_documents(
         release_memory()
         return _pack_pool(pool, encoders[0], end_id, capacity)
 
-    pooled = derive(texts, pool=f"int(pmod(xxhash64(doc_id, text), {pools}))")
     dealt = pooled.repartitionById(min(pools, waves * cores(docs)), "pool")
     return dealt.groupBy("pool").applyInArrow(pack, _PIECES)
 
