@@ -24,6 +24,7 @@ WINDOW_WORDS = 10
 # The automaton takes up to 3 KB for each word of the benchmark, in every Python worker.
 AUTOMATON_WORDS = 100_000
 
+_EXCERPT_WINDOWS = 1000
 _SEPARATORS = bytes(byte for byte in range(256) if byte not in LETTERS + DIGITS)
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _PASSAGE_FIELDS = ("first_word", "end_word", "start", "end")
@@ -112,6 +113,15 @@ def _search(items: DataFrame, window: int) -> Column:
     return search(F.expr(TEXT))
 
 
+def _excerpts(items: DataFrame, window: int) -> DataFrame:
+    """Cut each item into bounded, overlapping excerpts, which together have exactly its windows."""
+    split = derive(items, words=r"regexp_extract_all(text, r'[0-9A-Za-z\P{ASCII}]+', 0)")
+    firsts = f"sequence(1, greatest(1, size(words) - {window - 1}), {_EXCERPT_WINDOWS})"
+    runs = f"transform({firsts}, at -> slice(words, at, {_EXCERPT_WINDOWS + window - 1}))"
+    cut = split.selectExpr("item_id", f"explode({runs}) AS run")
+    return cut.selectExpr("item_id", "array_join(run, ' ') AS text", "size(run) AS n_words")
+
+
 def _searches(
     benchmark: DataFrame, text_columns: Sequence[str], window: int, automaton_words: int
 ) -> Iterator[Column]:
@@ -119,8 +129,8 @@ def _searches(
     fields = ", ".join(f"string({quoted(name)})" for name in text_columns)
     items = benchmark.selectExpr("item_id", f"explode(array({fields})) AS text")
     items = items.selectExpr("coalesce(string(item_id), '') AS item_id", f"{TEXT} AS text")
-    items = items.distinct()
-    (size,) = items.selectExpr(r"sum(regexp_count(text, r'[0-9A-Za-z\P{ASCII}]+'))").first()
+    items = _excerpts(items, window).distinct()
+    (size,) = items.selectExpr("sum(n_words)").first()
     parts = max(1, math.ceil((size or 0) / automaton_words))
     for part in range(parts):
         yield _search(items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}"), window)
@@ -153,8 +163,8 @@ def find_contamination(
     `first_word` and `end_word`, and its `start` and `end` in code points of the original text.
 
     One automaton scans each text once, without a shuffle. The benchmark is measured first: beyond
-    `automaton_words` it is dealt into parts of about that size, each with a scan of its own. The
-    result is the same, except that passages found by different parts may overlap.
+    `automaton_words` it is dealt into parts of about that size, each with a scan of its own, and so
+    is a single long item. The result is the same, except that passages of two parts may overlap.
     """
     keys = [F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT_KEY} AS text_key")]
     results = [

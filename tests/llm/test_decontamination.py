@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from fundtide.llm import queries
+from fundtide.llm import decontamination, queries
 from fundtide.llm.decontamination import drop_contaminated, find_contamination
 from tests.building import table
 from tests.comparing import assert_rows
@@ -57,6 +57,25 @@ def test_odd_rows_with_one_automaton_or_several(spark, automaton_words):
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, ITEMS))
 
 
+def test_a_long_item_is_shared_out_among_automata_and_loses_no_window(spark, monkeypatch):
+    sizes, build = [], decontamination._build_automaton
+
+    def build_and_measure(items, window):
+        automaton = build(items, window)
+        sizes.append(len(automaton))
+        return automaton
+
+    monkeypatch.setattr(decontamination, "_build_automaton", build_and_measure)
+    words = [f"Wö😀{number}" for number in range(12_010)]
+    items = [(1, ", ".join(words))]
+    firsts = [*range(985, 1005), *range(11_990, 12_005)]
+    rows = [(-1, " ".join(words)), *((at, " ".join(words[at : at + 10])) for at in firsts)]
+    docs = documents(spark, rows)
+    found = find_contamination(docs, benchmark(spark, items), automaton_words=3000)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(rows, items))
+    assert sum(sizes) == 12_001 and max(sizes) <= 6000
+
+
 def test_passages_of_questions_and_answers_point_into_the_original_text(spark):
     items = table(spark, "item_id STRING, q STRING, a STRING", [("x", QUESTION, "The Ørn river")])
     text = f"😀 Ünï ... {QUESTION}?? ñ ñ \t THE  Ørn--River!"
