@@ -2,9 +2,11 @@
 
 Funds that move alike are also close to the same third funds. A small share of them serve as
 *landmarks*; every fund is filed under its closest landmarks and compared only with the funds filed
-there. That reasoning says less about a fund without a strong partner, so those funds then look
-under more landmarks. Either way it takes about n^1.5 comparisons, and every reported correlation
-is exact.
+there. Such a pass takes about n^1.5 log n comparisons, and every reported correlation is exact.
+
+How much a pass finds depends on the data. So a sample of funds is compared with all others, and
+passes with new landmarks follow until the search has found nearly best partners for that sample.
+At worst every fund has then been a landmark, and the result is exact.
 """
 
 from __future__ import annotations
@@ -15,25 +17,43 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundtide.frames import aggregate, derive
 from fundtide.functions.numbers import comparable
 from fundtide.joins import lookup
 from fundtide.operators import tiles
 from fundtide.operators.daily.correlation import CorrelatedTile, ReturnSeries
-from fundtide.storage import checkpoint
+from fundtide.storage import checkpoint, checkpoint_and_measure
+
+# A partner is nearly best if its correlation is at most this far below the best.
+_TOLERANCE = 0.1
+# A search that fails 10% of all funds fails at most 3% of 200 about once in 7,000 samples.
+_SAMPLED_FUNDS = 200
+_MISSED_SHARE = 0.03
+
+_MATCHES = "fund STRING, partner STRING, shared_days BIGINT, correlation DOUBLE, remoteness DOUBLE"
+
+
+def _affinity(correlation: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """How much closer than usual each row fund is to each column fund, between -1 and 1.
+
+    By plain correlation, all funds would crowd under the landmarks that follow the market best.
+    """
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        values = np.where(usable, values, 0.0)
+        return (values - values.sum(axis=0) / usable.sum(axis=0).clip(1)) * usable
 
-# A fund is filed under this many landmarks. It looks under this many at first, and at most.
-_FILED_UNDER = 2
-_SEARCHED_UNDER = 6
-_WIDENED_TO = 32
+    def scaled(values: np.ndarray) -> np.ndarray:
+        return values / np.linalg.norm(values, axis=0).clip(1e-9)
 
-_MATCHES = "fund STRING, partner STRING, shared_days BIGINT, correlation DOUBLE"
+    usual = correlation.sum(axis=1, where=usable) / usable.sum(axis=1).clip(1)
+    market, deviations = scaled(centred(usual[:, None])), centred(correlation)
+    return scaled(deviations - market * (market * deviations).sum(axis=0))
 
 
-def _closest(tiled: DataFrame, keys: list[str], count: int, min_shared_days: int) -> DataFrame:
-    """For each row fund of each tile, its `count` most correlated column funds, itself included.
+def _closest(tiled: DataFrame, keys: list[str], min_shared_days: int, lists: int = 0) -> DataFrame:
+    """Each fund's best match in each tile, and each row fund's `lists` least remote column funds.
 
     If too few have a correlation over enough days, those with the most shared days follow as nulls.
     """
@@ -41,23 +61,34 @@ def _closest(tiled: DataFrame, keys: list[str], count: int, min_shared_days: int
     def matches(table: pa.Table) -> pa.Table:
         tile = CorrelatedTile(table)
         usable = (tile.shared_days >= min_shared_days) & ~np.isnan(tile.correlation)
-        remoteness = np.where(usable, -tile.correlation, 2 + 1 / (1 + tile.shared_days))
-        order = remoteness.argsort(axis=1, kind="stable")[:, :count]
-        i, j = np.indices(order.shape)[0].ravel(), order.ravel()
+        closeness = _affinity(tile.correlation, usable) if lists else tile.correlation
+        remoteness = np.where(usable, -closeness, 2 + 1 / (1 + tile.shared_days))
+        wanted = np.zeros_like(usable)
+        if lists:
+            np.put_along_axis(wanted, remoteness.argsort(axis=1, kind="stable")[:, :lists], True, 1)
+        ids = tile.names.combine_chunks().dictionary_encode().indices.to_numpy()
+        is_candidate = usable & (ids[tile.rows, None] != ids[tile.columns])
+        others = np.where(is_candidate, tile.correlation, -np.inf)
+        for axis in (0, 1) if others.size else ():
+            np.put_along_axis(wanted, others.argmax(axis=axis, keepdims=True), True, axis)
+        i, j = np.nonzero(wanted)
         return pa.table(
             {
                 "fund": tile.names.take(tile.rows[i]),
                 "partner": tile.names.take(tile.columns[j]),
                 "shared_days": tile.shared_days[i, j],
                 "correlation": pa.array(tile.correlation[i, j], mask=~usable[i, j]),
+                "remoteness": remoteness[i, j],
             }
         )
 
     return tiled.groupBy(*keys, *tiles.TILE).applyInArrow(matches, _MATCHES)
 
 
-def _best(matches: DataFrame) -> DataFrame:
-    """Each fund's best match, whichever of the two found the other."""
+def _best(matches: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each fund's best match, whichever of the two found the other, now or `earlier`."""
+    if earlier is not None:
+        matches = matches.select(*earlier.columns).union(earlier)
     both_ways = matches.where("fund != partner AND correlation IS NOT NULL").selectExpr(
         "stack(2, fund, partner, partner, fund) AS (fund, partner)", "shared_days", "correlation"
     )
@@ -66,61 +97,57 @@ def _best(matches: DataFrame) -> DataFrame:
     return best.select("fund", "best.partner", "best.shared_days", "best.correlation")
 
 
-def _nearest_landmarks(series: ReturnSeries, min_shared_days: int) -> DataFrame:
-    """Each fund's matches with its closest landmarks, numbered as its first `choice` and so on."""
+def _against_all(series: ReturnSeries, chosen: str, parts: int) -> DataFrame:
+    """Tiles in which all funds meet the `chosen` ones, which are one of so many equal `parts`."""
+    # Affinities are relative to their tile, so the blocks must not depend on the number of cores.
+    blocks = max(1, math.ceil(series.funds / series.block_size))
     funds = series.table
-    wanted = math.ceil(math.sqrt(_FILED_UNDER * _SEARCHED_UNDER * series.funds))
-    names = funds.select("fund").orderBy(F.xxhash64("fund", F.lit("landmark"))).limit(wanted)
-    landmarks = funds.join(lookup(names), "fund")
-    to_landmarks = tiles.rectangle(funds, series.blocks(), landmarks, series.blocks(wanted))
-    order = "correlation DESC, shared_days DESC, partner"
-    nearest = derive(
-        _closest(to_landmarks, [], _WIDENED_TO, min_shared_days),
-        choice=f"row_number() OVER (PARTITION BY fund ORDER BY {order})",
-    )
-    return checkpoint(nearest.where(f"choice <= {_WIDENED_TO}"))
+    return tiles.rectangle(funds, blocks, funds.where(chosen), math.ceil(blocks / parts))
+
+
+def _sample(series: ReturnSeries, min_shared_days: int) -> tuple[DataFrame, int]:
+    """A sample of the funds that have any partner, with their `best` correlation; and its size."""
+    parts = max(1, series.funds // (2 * _SAMPLED_FUNDS))
+    part_of, exact = f"pmod(xxhash64(fund, 'sample'), {parts})", None
+    for part in range(parts):
+        matches = _closest(_against_all(series, f"{part_of} = {part}", parts), [], min_shared_days)
+        sampled = _best(matches, exact).where(f"{part_of} <= {part}")
+        exact, size = checkpoint_and_measure(sampled, "count(*)")
+        if size >= _SAMPLED_FUNDS:
+            break
+    return exact.selectExpr("fund", "correlation AS best"), size
 
 
 def _search(
-    series: ReturnSeries, searching: DataFrame, filed: DataFrame, min_shared_days: int
+    series: ReturnSeries, nearest: DataFrame, lists: int, min_shared_days: int
 ) -> DataFrame:
-    """Match the funds `searching` under each landmark with those `filed` there.
+    """File each fund under `lists` of its `nearest` landmarks, and match the funds of each list.
 
     A landmark that attracts many funds gets more tiles; nobody is dropped from its list.
     """
-    members = searching.selectExpr("fund", "partner AS landmark", "true AS searches").union(
-        filed.selectExpr("fund", "partner", "false")
-    )
-    sizes = aggregate(
-        members,
-        ["landmark"],
-        row_blocks=f"int(ceil(count_if(searches) / {series.block_size}))",
-        column_blocks=f"int(ceil(count_if(NOT searches) / {series.block_size}))",
-    )
-    listed = members.join(lookup(sizes.where("least(row_blocks, column_blocks) > 0")), "landmark")
-    listed = listed.join(series.table.hint("merge"), "fund")
-    rows, columns = listed.where("searches"), listed.where("NOT searches")
-    within_lists = tiles.rectangle(rows, "row_blocks", columns, "column_blocks")
-    return _closest(within_lists, ["landmark"], 2, min_shared_days)
-
+    choice = "row_number() OVER (PARTITION BY fund ORDER BY remoteness, partner)"
+    filed = derive(nearest, choice=choice).where(f"choice <= {lists}")
+    members = filed.selectExpr("fund", "partner AS landmark")
+    sizes = aggregate(members, ["landmark"], blocks=f"int(ceil(count(*) / {series.block_size}))")
+    listed = members.join(lookup(sizes), "landmark").join(series.table.hint("merge"), "fund")
+    return _closest(tiles.triangle(listed, "blocks"), ["landmark"], min_shared_days)
 
-def nearest_partners(
-    series: ReturnSeries, min_shared_days: int = 30, strong: float = 0.6
-) -> DataFrame:
-    """A `partner` for each varying fund with at least `min_shared_days` returns, or null.
 
-    The search is widened for the funds that find no correlation of `strong` or more at first.
-    """
+def nearest_partners(series: ReturnSeries, min_shared_days: int = 30) -> DataFrame:
+    """A `partner` for each varying fund with at least `min_shared_days` returns, or null."""
     funds = series.table.where(
         f"size(days) >= {min_shared_days:d} AND array_min(returns) < array_max(returns)"
     )
     series = replace(series, table=funds, funds=funds.count())
-    nearest = _nearest_landmarks(series, min_shared_days)
-    filed, is_near = nearest.where(f"choice <= {_FILED_UNDER}"), f"choice <= {_SEARCHED_UNDER}"
-
-    nearby = _search(series, nearest.where(is_near), filed, min_shared_days)
-    found = checkpoint(_best(nearby.union(nearest.drop("choice"))))
-    settled = found.where(f"correlation >= {strong!r}")
-    unsettled = nearest.where(f"NOT {is_near}").join(settled, "fund", "left_anti")
-    partners = _best(found.union(_search(series, unsettled, filed, min_shared_days)))
-    return funds.select("fund").join(partners, "fund", "left")
+    sample, sampled = _sample(series, min_shared_days)
+    lists = math.ceil(math.log(max(2, series.funds)))
+    parts, found = max(1, math.ceil(math.sqrt(series.funds) / lists)), None
+    for part in range(parts):
+        tiled = _against_all(series, f"pmod(xxhash64(fund, 'landmark'), {parts}) = {part}", parts)
+        nearest = checkpoint(_closest(tiled, [], min_shared_days, lists))
+        nearby = _search(series, nearest, lists, min_shared_days)
+        found = checkpoint(_best(nearby.union(nearest), found))
+        served = sample.join(found, "fund").where(f"correlation >= best - {_TOLERANCE}").count()
+        if sampled - served <= _MISSED_SHARE * sampled:
+            break
+    return funds.select("fund").join(found, "fund", "left")

@@ -5,6 +5,7 @@ import pytest
 
 from fundtide.operators.daily import correlation, partner_search, returns
 from fundtide.queries import funds, inputs
+from fundtide.storage import checkpoint
 from tests.building import assets, day, history, table
 from tests.comparing import assert_rows
 
@@ -231,6 +232,33 @@ def test_weakly_correlated_funds_take_far_fewer_comparisons_than_all_pairs(spark
     assert comparisons(2_000) < 4**1.7 * comparisons(500)
 
 
+@pytest.mark.parametrize("market, peer", [(0.6, 0.8), (0.0, 0.3)])
+def test_the_one_close_peer_is_found_among_thousands_of_funds(spark, market, peer):
+    chance, size, days = np.random.default_rng(7), 4_000, 500
+    values = (
+        market**0.5 * chance.normal(size=days)
+        + (peer - market) ** 0.5 * chance.normal(size=(size // 2, days)).repeat(2, axis=0)
+        + (1 - peer) ** 0.5 * chance.normal(size=(size, days))
+    )
+    rows = [(str(n), list(range(days)), row) for n, row in enumerate(values.tolist())]
+    packed = table(spark, "fund STRING, days ARRAY<INT>, returns ARRAY<DOUBLE>", rows)
+    series = correlation.ReturnSeries(checkpoint(packed), size, 1024)
+    found = sorted(partner_search.nearest_partners(series).collect(), key=lambda r: int(r.fund))
+    exact = np.corrcoef(values) - 2 * np.eye(size)
+    reported = np.array([row.correlation for row in found])
+    assert reported == pytest.approx(exact[range(size), [int(row.partner) for row in found]])
+    assert np.mean(reported < exact.max(axis=1) - 0.1) <= 0.05
+
+
+@pytest.mark.parametrize("size", [0, 1, 2])
+def test_partners_among_very_few_funds(spark, size):
+    noise = np.random.default_rng(8).normal(size=(size, 40))
+    series = pack(spark, {str(n): dict(enumerate(row)) for n, row in enumerate(noise)}, 1)
+    found = partner_search.nearest_partners(series).collect()
+    assert len(found) == size
+    assert_nearly_best(series, found)
+
+
 @pytest.mark.parametrize("scale", ["data_dir", "large_data_dir"])
 def test_partners_of_the_landed_funds(spark, request, scale):
     data_dir = request.getfixturevalue(scale)
