@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fundtide.storage import checkpoint
-
-# A quote that is still open after this many bytes is taken for a mistake.
+# A quoted field may have any length if a comma or a line end follows its closing quote. If other
+# text follows, an opening quote more than this many bytes earlier is taken for a mistake.
 MAX_RECORD_BYTES = 1 << 20
 
+_WITHIN = rb'(?:[^"]++|"")*+'
+_QUOTED = rb'"(?:%s"(?=[,\r\n])|(?:[^"]|""){0,%d}+"(?!"))' % (_WITHIN, MAX_RECORD_BYTES)
 # A quote opens a quoted field only at the start of that field.
-_QUOTED = rb'(?:"[^"]{0,%d}+")++' % MAX_RECORD_BYTES
-_RECORD = rb'(?:[^"\n]++|(?<![^,\r\n])%s(?!")|(?<=[^,\r\n])")*+\n' % _QUOTED
-_ONE_RECORD, _ALL_RECORDS = re.compile(_RECORD), re.compile(b"(?:%s)*+" % _RECORD)
+_FIELDS = rb'(?:[^"\n]++|(?<![^,\r\n])%s|(?<=[^,\r\n])")*+' % _QUOTED
+_ONE_RECORD, _ALL_RECORDS = re.compile(_FIELDS + b"\n"), re.compile(b"(?:%s\n)*+" % _FIELDS)
+_OPEN_RECORD, _STAYS_OPEN = re.compile(b'%s"%s' % (_FIELDS, _WITHIN)), re.compile(_WITHIN)
+_ENDS_FIELD = re.compile(rb'%s"[,\r\n]' % _WITHIN)
 _OUTLINE = pa.schema(
     {
         "source_file": pa.string(),
@@ -35,9 +38,11 @@ _OUTLINE = pa.schema(
         # Whether the split ends within quotes, if it begins outside them and if it begins inside.
         "open_if_outside": pa.bool_(),
         "open_if_inside": pa.bool_(),
-        # If it begins inside: its part of that record, unless too long, and whether that ends it.
-        "head": pa.binary(),
+        # If it begins inside: the size of its part of that record, unless that is malformed,
+        # whether that part ends the record, and whether other text follows the closing quote.
+        "head": pa.int64(),
         "closes": pa.bool_(),
+        "is_stray": pa.bool_(),
     }
 )
 
@@ -48,18 +53,45 @@ class Records:
     def __init__(self, rest: bytes = b""):
         self.rest = rest
         self.unclosed = 0
-
-    def feed(self, lines: bytes, is_last: bool = False) -> bytes:
-        """The records that `lines` complete. A line whose quote never closes is only counted."""
+        self._held = None
+
+    def feed(self, lines: bytes, is_last: bool = False) -> Iterator[bytes]:
+        """The records that `lines` complete. A line whose quote never closes is only counted.
+
+        The lines after an open quote wait on disk, until it is known whether they are one field.
+        """
+        if self.rest and not is_last and _STAYS_OPEN.fullmatch(lines):
+            self._held = self._held or SpooledTemporaryFile(MAX_RECORD_BYTES)
+            self._held.write(lines)
+            return
+        if self._held:
+            is_field = self._held.tell() <= MAX_RECORD_BYTES or _ENDS_FIELD.match(lines)
+            self._held.seek(0)
+            if is_field:
+                self.rest += self._held.read()
+            else:
+                yield self._complete(b"", is_last=True)
+                while some := self._held.readlines(MAX_RECORD_BYTES):
+                    yield self._complete(b"".join(some), is_last=False)
+            self.close()
+        yield self._complete(lines, is_last)
+
+    def close(self) -> None:
+        """Let go of the lines that are still waiting."""
+        if self._held:
+            self._held.close()
+            self._held = None
+
+    def _complete(self, lines: bytes, is_last: bool) -> bytes:
         text, whole, start = self.rest + lines, [], 0
         while True:
             end = _ALL_RECORDS.match(text, start).end() if b'"' in text else len(text)
             whole.append(text[start:end])
-            if len(text) - end <= (0 if is_last else MAX_RECORD_BYTES):
+            if end == len(text) or (not is_last and _OPEN_RECORD.fullmatch(text, end)):
                 self.rest = text[end:]
                 return b"".join(whole)
             self.unclosed += 1
-            start = text.index(b"\n", end) + 1
+            start = text.find(b"\n", end) + 1 or len(text)
 
 
 def split_header(records: bytes) -> tuple[bytes, bytes]:
@@ -87,18 +119,25 @@ def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterato
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (name, start), runs in by_split(batches):
         outside, inside, header, head = Records(), Records(b'"'), b"", None
+        size, is_stray, is_malformed = 0, None, False
         for run in runs:
-            is_settled = (head is not None or inside.unclosed) and inside.rest == outside.rest
-            records = outside.feed(run)
-            if not start and not header:
-                header, _ = split_header(records)
-            if is_settled:
-                inside.rest = outside.rest
-            elif (records := inside.feed(run)) and head is None and not inside.unclosed:
-                head = split_header(records)[0][1:]
-        unfinished = None if inside.unclosed else inside.rest[1:]
+            size += len(run)
+            if is_stray is None and not _STAYS_OPEN.fullmatch(run):
+                is_stray = not _ENDS_FIELD.match(run)
+            if (head or is_malformed) and not inside.rest and not outside.rest:
+                inside = outside
+            for records in outside.feed(run):
+                if not start and not header:
+                    header, _ = split_header(records)
+            for records in () if inside is outside else inside.feed(run):
+                is_malformed = not head and bool(inside.unclosed)
+                if records and not head and not is_malformed:
+                    head = _ONE_RECORD.match(records).end() - 1
+        outside.close()
+        inside.close()
+        unfinished = None if is_malformed else size
         ends_open = bool(outside.rest), bool(inside.rest)
-        row = name, start, header, *ends_open, head or unfinished, bool(head)
+        row = name, start, header, *ends_open, head or unfinished, bool(head), bool(is_stray)
         yield pa.record_batch([[value] for value in row], _OUTLINE)
 
 
@@ -110,14 +149,30 @@ def _lenders(splits: Sequence[Row]) -> Iterator[tuple[Row, Row]]:
         is_open = owner.open_if_inside if begins_inside else owner.open_if_outside
         place, begins_inside = first, False
         for last in range(first, len(splits) if is_open else first):
-            if splits[last].head is None or (size := size + splits[last].head) > MAX_RECORD_BYTES:
+            if splits[last].head is None or (splits[last].is_stray and size > MAX_RECORD_BYTES):
                 break
+            size += splits[last].head
             if splits[last].closes:
                 yield from ((lender, owner) for lender in splits[first : last + 1])
                 place, begins_inside = last, True
                 break
 
 
+def _heads(lines: DataFrame, sizes: dict[tuple, int]) -> DataFrame:
+    """The first so many bytes of each split in `sizes`."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, start), runs in by_split(batches):
+            if size := sizes.get((name, start)):
+                head = bytearray()
+                for run in runs:
+                    head += run[: size - len(head)]
+                yield pa.record_batch({"name": [name], "start": [start], "head": [bytes(head)]})
+
+    wanted = lines.where(F.col("start").isin(*{start for _, start in sizes}))
+    return wanted.mapInArrow(heads, "name STRING, start BIGINT, head BINARY")
+
+
 def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
     """The header of each file; and by split, the bytes to skip at its start and the text to add.
 
@@ -125,21 +180,15 @@ def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
     """
     schema = (
         "source_file STRING, start BIGINT, header BINARY, open_if_outside BOOLEAN, "
-        "open_if_inside BOOLEAN, head BINARY, closes BOOLEAN"
+        "open_if_inside BOOLEAN, head BIGINT, closes BOOLEAN, is_stray BOOLEAN"
     )
-    outlines = checkpoint(lines.mapInArrow(_outline, schema))
-    splits = sorted(outlines.withColumn("head", F.length("head")).collect())
+    splits = sorted(lines.mapInArrow(_outline, schema).collect())
     headers = {split.source_file: bytes(split.header) for split in splits if not split.start}
-    owners = {
-        lender[:2]: owner[:2]
-        for _, of_file in groupby(splits, itemgetter(0))
-        for lender, owner in _lenders(list(of_file))
-    }
-    skipped, added = {}, {}
-    if owners:
-        lends = F.concat_ws("/", "source_file", "start").isin(*("%s/%d" % key for key in owners))
-        heads = outlines.where(lends).select("source_file", "start", "head")
-        for *key, head in sorted(heads.collect()):
-            owner = owners[tuple(key)]
-            skipped[tuple(key)], added[owner] = len(head), added.get(owner, b"") + head
+    owners, skipped, added = {}, {}, {}
+    for _, of_file in groupby(splits, itemgetter(0)):
+        for lender, owner in _lenders(list(of_file)):
+            owners[lender[:2]], skipped[lender[:2]] = owner[:2], lender.head
+    for *key, head in sorted(_heads(lines, skipped).collect()) if skipped else ():
+        owner = owners[tuple(key)]
+        added[owner] = added.get(owner, b"") + head
     return headers, skipped, added

@@ -74,8 +74,8 @@ def _parse(
 ) -> Iterator[pa.RecordBatch]:
     """Parse runs of lines that start at a record. Without a `header`, they start a file."""
     starts_file, records, problems, names = header is None, Records(), Counter(), []
-    for run in chain(runs, [None]):
-        text = records.feed(run or b"", is_last=run is None)
+    fed = (records.feed(run or b"", is_last=run is None) for run in chain(runs, [None]))
+    for text in chain.from_iterable(fed):
         if starts_file and not header:
             header, text = split_header(text)
         names = names or next(csv.reader(header.decode().splitlines(keepends=True)), [])
