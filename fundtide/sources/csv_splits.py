@@ -45,6 +45,7 @@ _OUTLINE = pa.schema(
         "is_stray": pa.bool_(),
     }
 )
+_RESOLVED = _OUTLINE.append(pa.field("owner", pa.int64()))
 
 
 class Records:
@@ -101,6 +102,20 @@ def split_header(records: bytes) -> tuple[bytes, bytes]:
     return records[:end], records[end:]
 
 
+def cut_file(text: bytes, size: int) -> Iterator[tuple[bytes | None, bytes]]:
+    """Runs of whole records of about `size` bytes. All but the first come with the header."""
+    header, first, place = None, 0, 0
+    while place < len(text):
+        place = _ALL_RECORDS.match(text, place, place + size).end()
+        record = _ONE_RECORD.match(text, place)
+        place = record.end() if record else text.find(b"\n", place) + 1 or len(text)
+        piece = text[first:place]
+        found = header or split_header(b"".join(Records().feed(piece, is_last=True)))[0]
+        if found or place == len(text):
+            yield header, piece
+            header, first = found, place
+
+
 def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
     """Each split's `source_file` and `start`, with its `line`s joined into runs of text."""
 
@@ -158,6 +173,13 @@ def _lenders(splits: Sequence[Row]) -> Iterator[tuple[Row, Row]]:
                 break
 
 
+def _resolve(outlines: pa.Table) -> pa.Table:
+    """A file's first split, and each split that lends its head, with the start of its `owner`."""
+    splits = [Row(**split) for split in outlines.sort_by("start").to_pylist()]
+    loans = [{**lender.asDict(), "owner": owner.start} for lender, owner in _lenders(splits)]
+    return pa.Table.from_pylist([splits[0].asDict(), *loans], _RESOLVED)
+
+
 def _heads(lines: DataFrame, sizes: dict[tuple, int]) -> DataFrame:
     """The first so many bytes of each split in `sizes`."""
 
@@ -176,18 +198,20 @@ def _heads(lines: DataFrame, sizes: dict[tuple, int]) -> DataFrame:
 def plan_splits(lines: DataFrame) -> tuple[dict, dict, dict]:
     """The header of each file; and by split, the bytes to skip at its start and the text to add.
 
-    One small row per split is collected, as Spark itself keeps one for each.
+    Tasks carry the quote state through each file's outlines. Only the headers and the ends of the
+    records that cross a split are collected.
     """
     schema = (
         "source_file STRING, start BIGINT, header BINARY, open_if_outside BOOLEAN, "
         "open_if_inside BOOLEAN, head BIGINT, closes BOOLEAN, is_stray BOOLEAN"
     )
-    splits = sorted(lines.mapInArrow(_outline, schema).collect())
-    headers = {split.source_file: bytes(split.header) for split in splits if not split.start}
-    owners, skipped, added = {}, {}, {}
-    for _, of_file in groupby(splits, itemgetter(0)):
-        for lender, owner in _lenders(list(of_file)):
-            owners[lender[:2]], skipped[lender[:2]] = owner[:2], lender.head
+    outlines = lines.mapInArrow(_outline, schema).groupBy("source_file")
+    headers, owners, skipped, added = {}, {}, {}, {}
+    for split in outlines.applyInArrow(_resolve, f"{schema}, owner BIGINT").collect():
+        if split.owner is None:
+            headers[split.source_file] = bytes(split.header)
+        else:
+            owners[split[:2]], skipped[split[:2]] = (split.source_file, split.owner), split.head
     for *key, head in sorted(_heads(lines, skipped).collect()) if skipped else ():
         owner = owners[tuple(key)]
         added[owner] = added.get(owner, b"") + head

@@ -2,7 +2,7 @@
 
 `spark.read.csv` applies one column order to a whole folder, and cannot read files that are packed
 in a table. So the task that scans a file hands it to Arrow's CSV reader, and only the four needed
-columns ever leave that task.
+columns leave that task. Only an oversized packed file is first cut up and dealt out.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate
-from fundtide.sources.csv_splits import Records, by_split, plan_splits, split_header
+from fundtide.frames import aggregate, cores
+from fundtide.sources.csv_splits import Records, by_split, cut_file, plan_splits, split_header
 from fundtide.sources.files import InputFolder
 
 # The headers of the snapshot date, the client id, the fund name and the units held.
@@ -92,21 +92,56 @@ def _parse(
         yield pa.RecordBatch.from_pylist(found, _ARROW_PARSED)
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def _valid(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_name", "binary(make_valid_utf8(string(content))) AS content")
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            yield name.as_py(), content.as_py().removeprefix(BOM_UTF8) + b"\n"
+
+
+def _parse_whole(files: DataFrame) -> DataFrame:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, text in _texts(batches):
+            yield from _parse(name, [text])
+
+    return _valid(files).mapInArrow(parse, _PARSED)
+
+
+def _parse_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"name": pa.string(), "header": pa.binary(), "piece": pa.binary()})
+        for name, text in _texts(batches):
+            for header, piece in cut_file(text, piece_bytes):
+                yield pa.record_batch([[name], [header], [piece]], schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, header, piece in zip(*batch.columns):
+                yield from _parse(name.as_py(), [piece.as_py()], header.as_py())
+
+    pieces = _valid(files).mapInArrow(cut, "name STRING, header BINARY, piece BINARY")
+    return pieces.repartition(tasks).mapInArrow(parse, _PARSED)
+
+
+def parse_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Parse a table of UTF-8 files into their records, and their problems with a count of `cases`.
 
     A record has its `source_file` and the four needed columns as text, which are found by exact
     header, the leftmost if it repeats. Short records are padded with nulls. A `problem` is
     `too_many_fields` or `unclosed_quote`, whose records are left out, or a file's `missing_header`.
-    """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                yield from _parse(name.as_py(), [content.as_py().removeprefix(BOM_UTF8) + b"\n"])
-
-    valid = files.selectExpr("file_name", "binary(make_valid_utf8(string(content))) AS content")
-    return valid.mapInArrow(parse, _PARSED)
+    The files are measured first, and those beyond `whole_file_bytes` are parsed by many tasks.
+    """
+    is_large = f"coalesce(octet_length(content), 0) > {whole_file_bytes:d}"
+    (size,) = files.where(is_large).selectExpr("sum(octet_length(content))").first()
+    if not size:
+        return _parse_whole(files)
+    tasks = max(cores(files), size // WHOLE_FILE_BYTES)
+    dealt = _parse_pieces(files.where(is_large), whole_file_bytes // 8, tasks)
+    return _parse_whole(files.where(f"NOT {is_large}")).union(dealt)
 
 
 def _without_start(runs: Iterable[bytes], size: int) -> Iterator[bytes]:
@@ -139,7 +174,7 @@ def parse_folder(
     folder = InputFolder(spark, path, pattern)
     whole = folder.files().where(f"NOT {by_lines('file_name', 'length')}")
     lines = folder.lines(by_lines("_metadata.file_name", "_metadata.file_size"))
-    return parse_files(whole).union(_parse_splits(lines))
+    return _parse_whole(whole).union(_parse_splits(lines))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
