@@ -40,6 +40,13 @@ _WORDS_COVERED = """aggregate(
         seen.total + greatest(0L, next.end_word - greatest(next.first_word, seen.reach)) AS total,
         greatest(seen.reach, next.end_word) AS reach),
     seen -> seen.total)"""
+# With starts and ends sorted separately, a gap lies wherever a start is beyond the previous end.
+_FUSED_PASSAGES = """zip_with(
+    filter(by_start, (p, i) -> i = 0 OR p.first_word > get(by_end, i - 1).end_word),
+    filter(by_end, (p, i) -> coalesce(get(by_start, i + 1).first_word > p.end_word, true)),
+    (head, tail) -> struct(
+        head.first_word AS first_word, tail.end_word AS end_word,
+        head.start AS start, tail.end AS end))"""
 
 
 def _build_automaton(items: Iterable[tuple[str, str]], window: int) -> ahocorasick.Automaton:
@@ -137,14 +144,18 @@ def _searches(
 
 
 def _merge(searches: Sequence[DataFrame]) -> DataFrame:
+    """Combine what several automata found, fusing the passages that overlap or touch."""
+    passages = "flatten(collect_set(passages))"
     merged = aggregate(
         reduce(DataFrame.union, searches),
         ["doc_id", "text_key", "n_words"],
         item_ids="sort_array(array_distinct(flatten(collect_set(item_ids))))",
-        passages="sort_array(array_distinct(flatten(collect_set(passages))))",
+        by_start=f"sort_array({passages})",
+        by_end=f"sort_array(transform({passages}, p -> (p.end_word AS end_word, p.end AS end)))",
         copies=f"count(*) DIV {len(searches)}",
     )
-    return repeat_rows(merged, "copies")
+    fused = derive(merged, passages=_FUSED_PASSAGES).drop("by_start", "by_end")
+    return repeat_rows(fused, "copies")
 
 
 def find_contamination(
@@ -164,7 +175,7 @@ def find_contamination(
 
     One automaton scans each text once, without a shuffle. The benchmark is measured first: beyond
     `automaton_words` it is dealt into parts of about that size, each with a scan of its own, and so
-    is a single long item. The result is the same, except that passages of two parts may overlap.
+    is a single long item. The result is the same either way.
     """
     keys = [F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{TEXT_KEY} AS text_key")]
     results = [

@@ -76,6 +76,19 @@ def test_a_long_item_is_shared_out_among_automata_and_loses_no_window(spark, mon
     assert sum(sizes) == 12_001 and max(sizes) <= 6000
 
 
+def test_passages_are_the_same_with_one_automaton_or_several(spark):
+    words = [f"wö{number}" for number in range(80)]
+    overlapping, touching, nested = [(0, 12), (5, 17), (9, 21)], [(21, 31), (31, 33)], [(2, 4)]
+    ranges = [*overlapping, *touching, *nested, (34, 44), (36, 38), (60, 70)]
+    items = benchmark(spark, [(n, " ".join(words[a:b])) for n, (a, b) in enumerate(ranges)])
+    docs = documents(spark, [*ODD_ROWS, *[(1, ", ".join(words))] * 2])
+    one, several = (find_contamination(docs, items, automaton_words=size) for size in (1000, 20))
+    found = several.collect()
+    spans = [[(p.first_word, p.end_word) for p in row.passages] for row in found if row.n_hit]
+    assert spans == [[(0, 33), (34, 44), (60, 70)]] * 2
+    assert sorted(map(repr, found)) == sorted(map(repr, one.collect()))
+
+
 def test_passages_of_questions_and_answers_point_into_the_original_text(spark):
     items = table(spark, "item_id STRING, q STRING, a STRING", [("x", QUESTION, "The Ørn river")])
     text = f"😀 Ünï ... {QUESTION}?? ñ ñ \t THE  Ørn--River!"
