@@ -100,13 +100,13 @@ def _to_verify(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
 
 
 def _cut_at_secrets(rules: Sequence[Rule]) -> Column:
-    """The text in pieces, of which every second one is a secret by the row's `rule`."""
+    """The text in pieces, by the row's `rule`: in turn other text, a lead and its secret."""
     text = F.replace("text", F.lit("\0"), F.lit("\1"))
     marked = (
         F.when(
             F.col("rule") == number,
             F.regexp_replace(
-                text, f"(?<lead>{rule.lead})(?<secret>{rule.secret})", "${lead}\0${secret}\0"
+                text, f"(?<lead>{rule.lead})(?<secret>{rule.secret})", "\0${lead}\0${secret}\0"
             ),
         )
         for number, rule in enumerate(rules)
@@ -120,6 +120,7 @@ def find_secrets(
     """One row per secret: `doc_id`, `text_key`, `rule` (its number), `kind` and where it lies.
 
     `start` and `end` count code points and `byte_start` and `byte_end` bytes; ends are exclusive.
+    `match_start` is the code point at which the whole match begins, its lead included.
     Secrets of different rules may overlap, and those of a repeated row are listed once.
 
     A rule runs only on the documents whose postings satisfy its trigram query, or on all if it has
@@ -134,9 +135,14 @@ def find_secrets(
     )"""
     pieces = cut.selectExpr(*_DOCUMENT, "rule", f"inline({sizes})").distinct()
     so_far = "OVER (PARTITION BY doc_id, text_key, rule ORDER BY place)"
-    placed = derive(pieces, end=f"sum(chars) {so_far}", byte_end=f"sum(bytes) {so_far}")
+    placed = derive(
+        pieces,
+        end=f"sum(chars) {so_far}",
+        byte_end=f"sum(bytes) {so_far}",
+        lead_chars=f"lag(chars) {so_far}",
+    )
     min_length = F.lit([rule.min_length for rule in rules])[F.col("rule")]
-    return placed.where((F.col("place") % 2 == 1) & (F.col("chars") >= min_length)).select(
+    return placed.where((F.col("place") % 3 == 2) & (F.col("chars") >= min_length)).select(
         *_DOCUMENT,
         "rule",
         F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
@@ -144,6 +150,7 @@ def find_secrets(
         "end",
         F.expr("byte_end - bytes AS byte_start"),
         "byte_end",
+        F.expr("end - chars - lead_chars AS match_start"),
     )
 
 

@@ -34,7 +34,7 @@ ROWS = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, group=1):
     lead = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     kinds = [
         ("assign", lead + "([A-Za-z0-9+/_.=-]+)", 6),
@@ -42,7 +42,7 @@ def brute_force(text):
         ("hex", "([0-9a-f]+)", 24),
     ]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -121,8 +121,18 @@ def test_no_documents(spark):
 def test_the_stored_documents(spark, data_dir):
     expected = []
     for doc_id, text in stored_rows(data_dir, "documents", "doc_id", "text"):
-        listed = ",".join("%s:%d:%d" % span for span in brute_force(text))
+        listed = ",".join("%s:%d:%d" % span for span in brute_force(text, group=0))
         counts = map(listed.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert_rows(queries.secret_spans(spark, data_dir), expected)
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    rows = [(1, f'é token = "{HEX}"'), (2, f"secret=short ApiKey:{ACCESS}")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 1, 1, 0, "assign:13:40,access:20:40")]
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)),
+        [(*row, hashlib.sha256(spans.encode()).hexdigest(), spans) for *row, spans in expected],
+    )
