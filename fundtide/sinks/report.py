@@ -24,6 +24,9 @@ PROFILE = (
 # Spreadsheet tools only take a file for UTF-8 if it starts with this mark.
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _POINTER = "_version-"
+# Tables of pairs repeat every fund's name in no order. Parquet's usual dictionary of 1 MB would
+# overflow at some 30,000 names, after which each row spells its names out.
+_PARQUET_FORMAT = {"compression": "zstd", "parquet.dictionary.page.size": 8 * 1024 * 1024}
 _CSV_FOLDER = "csv"
 _CSV_FORMAT = {
     "header": True,
@@ -72,7 +75,7 @@ class Report:
         previous = self.version(table_name) or "0"
         number = f"{int(previous.partition('-')[0]) + 1:010d}"
         version = f"{number}-{uuid.uuid4().hex[:8]}"
-        table.write.parquet(f"{self.path}/{table_name}/{version}")
+        table.write.options(**_PARQUET_FORMAT).parquet(f"{self.path}/{table_name}/{version}")
         self.files.publish(f"{table_name}/{_POINTER}{number}", version)
         return self.spark.read.schema(table.schema).parquet(f"{self.path}/{table_name}/{version}")
 
