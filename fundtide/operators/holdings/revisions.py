@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, in_bounded_tasks
 from fundtide.functions.calendar import month_of, utc_day
 from fundtide.functions.numbers import percent
-from fundtide.operators.holdings.balances import SNAPSHOT, clean_lots
+from fundtide.operators.holdings.balances import POSITION, SNAPSHOT, clean_lots
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, opens_with_buy, tag_linked
 
 COUNTS = ("active_clients", "clients_buy", "clients_churn")
@@ -26,12 +26,13 @@ def _so_far(*keys: str) -> str:
     return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY delivered, day)"
 
 
-def _position_changes(lots: DataFrame, cutoff: date) -> DataFrame:
+def _position_changes(lots: DataFrame, count: int, cutoff: date) -> DataFrame:
     """By client, snapshot `day` and delivery: the change in `buys` and in last-row `sells`."""
+    lots = in_bounded_tasks(lots, count, *POSITION)
     arrivals = aggregate(lots, [*SNAPSHOT, "delivered"], units="sum(units)")
     position = _so_far("client_id", "fund")
     balance = f"sum(units) {_so_far('client_id', 'fund', 'day')}"
-    rows = derive(arrivals.repartition("client_id", "fund"), day="snapshot_date")
+    rows = derive(arrivals, day="snapshot_date")
     rows = derive(rows, version=f"struct(day, delivered, {balance} AS units)")
     rows = derive(rows, latest=f"max(version) {position}", first_day=f"min(day) {position}")
     # Of a new version and the latest before it, the earlier day may now be the last but one.
@@ -54,17 +55,22 @@ def _position_changes(lots: DataFrame, cutoff: date) -> DataFrame:
     events = states.selectExpr(
         "client_id",
         "delivered",
-        "stack(5, day, 0, 0, bought, 1, 0, was_bought, -1, 0, sold, 0, 1, was_sold, 0, -1) "
-        "AS (day, buys, sells)",
+        """stack(5,
+            day, 0, 0, false,
+            bought, 1, 0, bought <=> was_bought, was_bought, -1, 0, bought <=> was_bought,
+            sold, 0, 1, sold <=> was_sold, was_sold, 0, -1, sold <=> was_sold
+        ) AS (day, buys, sells, cancels)""",
     )
+    events = events.where("day IS NOT NULL AND NOT cancels").drop("cancels")
     keys = ["client_id", "day", "delivered"]
-    return aggregate(events.where("day IS NOT NULL"), keys, buys="sum(buys)", sells="sum(sells)")
+    events = in_bounded_tasks(events, count, *keys)
+    return aggregate(events, keys, buys="sum(buys)", sells="sum(sells)")
 
 
-def _count_changes(changes: DataFrame) -> DataFrame:
+def _count_changes(changes: DataFrame, count: int) -> DataFrame:
     """What each delivery adds to or takes from each month's `COUNTS`."""
     client, in_month = _so_far("client_id"), _so_far("client_id", "month")
-    rows = derive(changes.repartition("client_id"), month=month_of("day"))
+    rows = derive(in_bounded_tasks(changes, count, "client_id"), month=month_of("day"))
     rows = derive(
         rows,
         active=f"int(row_number() {in_month} = 1)",
@@ -89,7 +95,8 @@ def revisions(lines: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     are `new`, `revised` or `unchanged` since the previous one.
     """
     lines = derive(lines, delivered=month_of(utc_day("delivered_at")))
-    changes = _count_changes(_position_changes(clean_lots(lines, "delivered"), cutoff))
+    lots, count = clean_lots(lines, "delivered"), lines.count()
+    changes = _count_changes(_position_changes(lots, count, cutoff), count)
     months = lines.selectExpr("collect_set(delivered)").scalar()
     known = changes.withColumn("months", months).withColumn("as_of_month", F.explode("months"))
     totals = {name: f"sum({name})" for name in COUNTS}
