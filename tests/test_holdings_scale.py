@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fundtide import frames
+from fundtide.operators.holdings.balances import prepare_holdings
 from fundtide.operators.holdings.revisions import revisions
 from tests.building import holding_lines, random_holding_lines
 from tests.test_scale import explained
@@ -34,3 +35,12 @@ def shuffles(rows) -> list[int]:
 
 def test_every_step_of_the_revisions_is_sized_by_the_lines(lines, tasks):
     assert shuffles(revisions(lines)) == [tasks] * 3
+
+
+def test_holdings_keep_each_position_together_in_date_order(lines, tasks):
+    prepared = prepare_holdings(lines)
+    assert shuffles(prepared) == [tasks]
+    rows = prepared.selectExpr("spark_partition_id()", "client_id", "fund", "snapshot_date")
+    rows = [tuple(row) for row in rows.collect()]
+    assert rows == sorted(rows)
+    assert len({row[:3] for row in rows}) == len({row[1:3] for row in rows})
