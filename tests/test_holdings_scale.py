@@ -7,6 +7,7 @@ import pytest
 from fundtide import frames
 from fundtide.operators.holdings.balances import prepare_holdings
 from fundtide.operators.holdings.revisions import revisions
+from fundtide.queries import holdings
 from tests.building import holding_lines, random_holding_lines
 from tests.test_scale import explained
 
@@ -44,3 +45,8 @@ def test_holdings_keep_each_position_together_in_date_order(lines, tasks):
     rows = [tuple(row) for row in rows.collect()]
     assert rows == sorted(rows)
     assert len({row[:3] for row in rows}) == len({row[1:3] for row in rows})
+
+
+def test_first_snapshots_are_summed_in_tasks_sized_by_the_lines(spark, tmp_path, lines, tasks):
+    lines.write.parquet(f"{tmp_path}/holding_lines.parquet")
+    assert shuffles(holdings.first_snapshot_rule(spark, str(tmp_path))) == [tasks]
