@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, in_bounded_tasks
 from fundtide.functions.calendar import month_label, month_of
 from fundtide.operators.holdings.balances import POSITION, SNAPSHOT, clean_lots, sum_lots
 from fundtide.operators.holdings.movements import (
@@ -79,7 +79,9 @@ class FundMonthHolders(StreamJob):
     def merge(self, rows: DataFrame, batch: int) -> None:
         held = clean_lots(rows).selectExpr(f"{month_of('snapshot_date')} AS month", *POSITION)
         months = snapshot_months(rows)
-        holders = self.holders.read(months).union(held).distinct()
+        stored = self.holders.read(months)
+        count = stored.count() + rows.count()
+        holders = in_bounded_tasks(stored.union(held), count, *POSITION).distinct()
         self.holders.replace(batch, months, holders, _MONTH)
         counts = aggregate(self.holders.read(months), ["month", "fund"], unique_clients="count(*)")
         self.counts.replace(batch, months, counts, _MONTH)

@@ -8,6 +8,8 @@ from fundtide import frames
 from fundtide.operators.holdings.balances import prepare_holdings
 from fundtide.operators.holdings.revisions import revisions
 from fundtide.queries import holdings
+from fundtide.sinks.merged import MergedTable
+from fundtide.streaming.holdings import FundMonthHolders
 from tests.building import holding_lines, random_holding_lines
 from tests.test_scale import explained
 
@@ -50,3 +52,22 @@ def test_holdings_keep_each_position_together_in_date_order(lines, tasks):
 def test_first_snapshots_are_summed_in_tasks_sized_by_the_lines(spark, tmp_path, lines, tasks):
     lines.write.parquet(f"{tmp_path}/holding_lines.parquet")
     assert shuffles(holdings.first_snapshot_rule(spark, str(tmp_path))) == [tasks]
+
+
+@pytest.fixture
+def merged(monkeypatch):
+    """The rows that each merge stores."""
+    seen, original = [], MergedTable.replace
+
+    def recording(self, batch, parts, rows, part_of):
+        seen.append(rows)
+        original(self, batch, parts, rows, part_of)
+
+    monkeypatch.setattr(MergedTable, "replace", recording)
+    return seen
+
+
+def test_holders_are_merged_in_tasks_sized_by_all_rows(spark, tmp_path, lines, tasks, merged):
+    for batch in (0, 1):
+        FundMonthHolders(spark, tmp_path).merge(lines, batch)
+    assert shuffles(merged[0]) == [tasks] < shuffles(merged[2])
