@@ -11,11 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtide.frames import aggregate, derive
+from fundtide.frames import aggregate, derive, in_bounded_tasks
 from fundtide.functions.calendar import month_label, month_of
 from fundtide.operators.daily.history import FIELDS, MEASURES, ORIGIN, clean_lines, keep_last
 from fundtide.operators.daily.periods import Period
-from fundtide.operators.holdings.balances import SNAPSHOT, clean_lots, snapshot_dates
+from fundtide.operators.holdings.balances import POSITION, SNAPSHOT, clean_lots, snapshot_dates
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, link_snapshots, tag_linked
 from fundtide.sinks.merged import MergedTable, distinct_parts
 
@@ -70,8 +70,9 @@ def merge_movements(
     months = snapshot_months(lines)
     reopened = [part for part in movements.parts if months and part >= months[0]]
     stored = movements.read(reopened).select(*SNAPSHOT, "units", "previous_units")
+    lots = stored.unionByName(clean_lots(lines), allowMissingColumns=True)
     summed = aggregate(
-        stored.unionByName(clean_lots(lines), allowMissingColumns=True),
+        in_bounded_tasks(lots, stored.count() + lines.count(), *POSITION),
         SNAPSHOT,
         units="sum(units)",
         month=month_of("snapshot_date"),

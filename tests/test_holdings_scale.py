@@ -7,6 +7,7 @@ import pytest
 from fundtide import frames
 from fundtide.operators.holdings.balances import prepare_holdings
 from fundtide.operators.holdings.revisions import revisions
+from fundtide.plans.incremental import merge_movements, open_movements
 from fundtide.queries import holdings
 from fundtide.sinks.merged import MergedTable
 from fundtide.streaming.holdings import FundMonthHolders
@@ -71,3 +72,9 @@ def test_holders_are_merged_in_tasks_sized_by_all_rows(spark, tmp_path, lines, t
     for batch in (0, 1):
         FundMonthHolders(spark, tmp_path).merge(lines, batch)
     assert shuffles(merged[0]) == [tasks] < shuffles(merged[2])
+
+
+def test_movements_are_merged_in_tasks_sized_by_all_rows(spark, tmp_path, lines, tasks, merged):
+    for batch in (0, 1):
+        merge_movements(open_movements(spark, tmp_path), batch, lines)
+    assert shuffles(merged[0]) == [tasks] < shuffles(merged[1])
