lifecycle_report_restart: size the report's tasks by rows

Symptom: The life-cycle report spills to disk once the holdings are large.
Evidence: Stored balances take about 4 bytes a row and tasks were sized by bytes. Listing positions, monthly churn and tagging each sort all that their task reads (up to 1.41, 1.25 and 0.62 million rows on 0.07 GB), and flows sorted a row per position and month.
Fix: Stored tables are read and tagged about 500,000 rows a task, and a client's months are gathered from one row per position.
Effect: at 1 GB of input CPU 3486 -> 2757 s, shuffle 9.13 -> 9.17 GB, spill 1.49 -> 0.00 GB, read 4.71 -> 4.71 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 470 -> 252 MB; at 6 GB of input CPU 14813 -> 13106 s, shuffle 55.50 -> 57.71 GB, spill 19.09 -> 0.00 GB, read 30.79 -> 30.66 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 3330 -> 3161 s, shuffle 11.45 -> 11.47 GB, spill 1.58 -> 0.00 GB, read 5.79 -> 5.74 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = 500_000
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by `keys` and compute the named SQL aggregates."""
@@ -82,3 +85,22 @@ def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     within `keys` then need no further shuffle, and hold only their task's share in memory.
     """
     return rows.repartition(max(cores(rows), math.ceil(count / ROWS_PER_TASK)), *keys)
+
+
+@contextmanager
+def bounded_scans(stored: DataFrame) -> Iterator[int]:
+    """Within the block, read `stored` about `ROWS_PER_TASK` rows a task. Gives its row count.
+
+    An aggregate that collects values sorts all that its task reads, before any shuffle. A task
+    still gets at least one row group. The setting is the session's, so other scans follow it too.
+    """
+    conf, count = stored.sparkSession.conf, stored.count()
+    before = conf.get(_SCAN_TASKS, None)
+    conf.set(_SCAN_TASKS, max(int(before or 1), cores(stored), math.ceil(count / ROWS_PER_TASK)))
+    try:
+        yield count
+    finally:
+        if before is None:
+            conf.unset(_SCAN_TASKS)
+        else:
+            conf.set(_SCAN_TASKS, before)

@@ -26,10 +26,9 @@ def _changes(positions: DataFrame) -> DataFrame:
     Each position is compared with the months in which its client was seen at all, so only
     the funds that changed in one step are ever brought together.
     """
+    # Spark sorts this aggregate's input, so the months stay in one row per position.
     seen = aggregate(
-        positions.selectExpr("client_id", "explode(months) AS month"),
-        ["client_id"],
-        seen="sort_array(collect_set(month))",
+        positions, ["client_id"], seen="sort_array(array_distinct(flatten(collect_set(months))))"
     )
     # Storing the summary keeps it out of the join's stage, where a hot client can then be split.
     joined = positions.join(checkpoint(seen).hint("merge"), "client_id")

@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtide.frames import bounded_scans, in_bounded_tasks
 from fundtide.operators.daily.periods import as_date
 from fundtide.operators.holdings import clients, family, flows, portfolios, retention
-from fundtide.operators.holdings.balances import list_positions, prepare_holdings
+from fundtide.operators.holdings.balances import POSITION, list_positions, prepare_holdings
 from fundtide.operators.holdings.movements import DEFAULT_CUTOFF, tag_movements
 from fundtide.operators.holdings.revisions import revisions
 from fundtide.plans.ingest import holdings_lines
@@ -21,30 +22,29 @@ from fundtide.storage import stage
 DEFAULT_NAME = "client_lifecycle"
 
 
-def write_lifecycle_report(
-    read_lines: Callable[[], DataFrame],
-    report: Report,
-    *,
-    cutoff: date = DEFAULT_CUTOFF,
-    family_text: str = family.DEFAULT_FAMILY,
-    refresh_id: str | None = None,
-    with_csv: bool = True,
-) -> WrittenReport:
-    """Write all tables, also empty ones, from the holdings lines that `read_lines` gives.
-
-    The lines are read once, or not at all when a stopped run is resumed by its `refresh_id` (see
-    `Refresh`). Every other table is built from the smallest stored result that has what it needs.
-    """
-    with Refresh(report, refresh_id, with_csv, settings=(cutoff, family_text)) as run:
-        holdings = run.table("prepare_holdings", lambda: prepare_holdings(read_lines()))
-        movements = run.table("tag_movements", tag_movements, holdings, cutoff)
-        positions = run.step(lambda stored: stage(list_positions(stored)), holdings)
+def _write_from_holdings(
+    run: Refresh, holdings: DataFrame, cutoff: date, family_text: str
+) -> DataFrame:
+    """Write the tables that read every balance, and return the stored positions."""
+    with bounded_scans(holdings) as count:
+        by_position = in_bounded_tasks(holdings, count, *POSITION)
+        movements = run.table("tag_movements", tag_movements, by_position, cutoff)
+        positions = run.step(lambda: stage(list_positions(holdings)))
 
         in_family = run.step(family.select_family, holdings, family_text)
         run.table("family_describe", family.describe_units, in_family)
         run.table("family_volume", family.volume_by_date, in_family, is_sorted=True)
         run.table("family_extremes", family.unit_extremes, in_family)
 
+        run.table("client_profiles", clients.client_profiles, movements)
+        run.table("churn_by_month", retention.churn_by_month, movements)
+        run.wait()
+    return positions.result()
+
+
+def _write_from_positions(run: Refresh, positions: DataFrame, cutoff: date) -> None:
+    """Write the other tables. Positions are far fewer than balances, and so take fewer tasks."""
+    with bounded_scans(positions):
         moves = run.table("fund_flows", flows.fund_flows, positions)
         per_client = run.table("funds_per_client", clients.funds_per_client, positions)
         combinations = run.table(
@@ -60,12 +60,31 @@ def write_lifecycle_report(
         run.table("acquisition_by_fund_month", retention.acquisition_by_fund_month, buys)
         run.table("top_acquisition_funds", retention.top_acquisition_funds, buys, is_sorted=True)
 
-        run.table("client_profiles", clients.client_profiles, movements)
-        run.table("churn_by_month", retention.churn_by_month, movements)
         run.table("funds_per_client_kpis", clients.funds_per_client_kpis, per_client)
         run.table("clients_with_most_funds", clients.clients_with_most_funds, per_client)
         run.table("combination_count", portfolios.combination_count, combinations)
         run.table("flow_matrix", flows.flow_matrix, moves, is_sorted=True)
+        run.wait()
+
+
+def write_lifecycle_report(
+    read_lines: Callable[[], DataFrame],
+    report: Report,
+    *,
+    cutoff: date = DEFAULT_CUTOFF,
+    family_text: str = family.DEFAULT_FAMILY,
+    refresh_id: str | None = None,
+    with_csv: bool = True,
+) -> WrittenReport:
+    """Write all tables, also empty ones, from the holdings lines that `read_lines` gives.
+
+    The lines are read once, or not at all when a stopped run is resumed by its `refresh_id` (see
+    `Refresh`). Every other table is built from the smallest stored result that has what it needs.
+    """
+    with Refresh(report, refresh_id, with_csv, settings=(cutoff, family_text)) as run:
+        holdings = run.table("prepare_holdings", lambda: prepare_holdings(read_lines()))
+        positions = _write_from_holdings(run, holdings.result(), cutoff, family_text)
+        _write_from_positions(run, positions, cutoff)
     return run.result()
 
 

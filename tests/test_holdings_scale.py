@@ -1,17 +1,21 @@
 """Jobs on holdings take more tasks as the lines grow, so that no task holds more of them."""
 
 import re
+from datetime import date
 
 import pytest
 
 from fundtide import frames
-from fundtide.operators.holdings.balances import prepare_holdings
+from fundtide.operators.holdings import flows
+from fundtide.operators.holdings.balances import list_positions, prepare_holdings
 from fundtide.operators.holdings.revisions import revisions
+from fundtide.plans import lifecycle_report
 from fundtide.plans.incremental import merge_movements, open_movements
 from fundtide.queries import holdings
 from fundtide.sinks.merged import MergedTable
 from fundtide.streaming.holdings import FundMonthHolders
-from tests.building import holding_lines, random_holding_lines
+from tests.building import holding_lines, random_holding_lines, table
+from tests.comparing import assert_rows
 from tests.test_scale import explained
 
 
@@ -78,3 +82,56 @@ def test_movements_are_merged_in_tasks_sized_by_all_rows(spark, tmp_path, lines,
     for batch in (0, 1):
         merge_movements(open_movements(spark, tmp_path), batch, lines)
     assert shuffles(merged[0]) == [tasks] < shuffles(merged[1])
+
+
+def test_the_report_reads_and_tags_holdings_in_tasks_sized_by_rows(
+    spark, report, tasks, monkeypatch
+):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 40)
+    scans = []
+
+    def recording(operator):
+        return lambda stored: scans.append(stored.rdd.getNumPartitions()) or operator(stored)
+
+    retention = lifecycle_report.retention
+    monkeypatch.setattr(lifecycle_report, "list_positions", recording(list_positions))
+    monkeypatch.setattr(retention, "churn_by_month", recording(retention.churn_by_month))
+    lines = holding_lines(spark, [("20240131", str(n), "A", "1") for n in range(40 * tasks)])
+    _, tables = lifecycle_report.write_lifecycle_report(lambda: lines, report, with_csv=False)
+    assert scans == [tasks, tasks]
+    assert len(tables["tag_movements"].inputFiles()) == tasks
+    assert len(tables) == 21
+
+
+@pytest.mark.parametrize("before", [None, "3"])
+def test_bounded_scans_leave_the_session_as_it_was_even_after_an_error(spark, before):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if before:
+        session.conf.set(setting, before)
+    with pytest.raises(KeyError), frames.bounded_scans(session.range(0)):
+        raise KeyError
+    assert session.conf.get(setting, None) == before
+
+
+@pytest.fixture
+def odd_positions(spark):
+    """Repeated rows, overlapping months, and a missing client, fund and date."""
+    rows = [(1, "A", 1), (1, "A", 1), (1, "A", 2), (1, "B", 4), (1, "C", 1), (1, "C", 2)]
+    rows += [(1, "C", 4), (1, "D", None), (2, "A", None), (None, "A", 1), (None, "B", 2)]
+    rows += [(3, None, 1), (3, "A", 2)]
+    dated = [(client, fund, month and date(2024, month, 9)) for client, fund, month in rows]
+    return list_positions(table(spark, "client_id BIGINT, fund STRING, snapshot_date DATE", dated))
+
+
+def test_flows_of_odd_positions(odd_positions):
+    january, february, april = (date(2024, month, 1) for month in (1, 2, 4))
+    expected = [(1, "A", "B", february, april), (3, None, "A", january, february)]
+    assert_rows(flows.fund_flows(odd_positions), expected)
+    assert_rows(flows.fund_flows(odd_positions.limit(0)), [])
+
+
+def test_a_clients_months_are_gathered_from_one_row_per_position(odd_positions, monkeypatch):
+    stored = []
+    monkeypatch.setattr(flows, "checkpoint", lambda rows: stored.append(rows) or rows)
+    flows.fund_flows(odd_positions)
+    assert "Generate" not in explained(stored[0], "simple")
