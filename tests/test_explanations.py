@@ -4,7 +4,10 @@ import random
 from datetime import date, datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
+import pytest
 
+from fundtide import frames, joins
+from fundtide.operators import combined
 from fundtide.operators.combined import attribute_outliers
 from fundtide.operators.daily.bridge import asset_bridge
 from fundtide.operators.holdings.balances import clean_lots
@@ -12,6 +15,10 @@ from fundtide.queries import holdings, holdings_sql
 from fundtide.sources.tables import SCHEMAS
 from tests.building import history, holding_lines, random_holding_lines, table
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.test_scale import explained
+
+LOTS = "client_id BIGINT, fund STRING, snapshot_date DATE, units DOUBLE"
+OUTLIERS = "fund STRING, trade_date DATE, pct DOUBLE, upper_bound DOUBLE, fund_code STRING"
 
 
 def test_a_trade_belongs_to_the_month_of_the_next_observation(spark):
@@ -39,6 +46,39 @@ def test_movers_need_balances_in_both_months(spark):
     assert_rows(found.select(*found.columns[4:]), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_movers_among_gaps_repeats_and_nulls(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    jan, feb, mar, apr = (date(2024, month, 20) for month in (1, 2, 3, 4))
+    rows = [(1, "A", jan, 5.0), (1, "A", mar, 2.0), (1, "A", mar, 2.0), (2, "A", jan, 1.0)]
+    rows += [(2, "A", date(2024, 2, 1), 70.0), (2, "A", feb, None), (None, "A", feb, 3.0)]
+    rows += [(1, "", jan, 6.0), (1, "", feb, 6.0), (1, None, jan, 1.0), (1, None, feb, 2.0)]
+    lots = table(spark, LOTS, [*rows, (3, "A", None, 8.0)])
+    expected = [
+        ("A", feb, -9.0, 2, -6.0, 1, -5.0),
+        ("A", feb, 9.0, 1, 3.0, None, 3.0),
+        *[("A", mar, 9.0, 1, 4.0, 1, 4.0)] * 2,
+        ("", feb, 9.0, 0, 0.0, None, None),
+        *[(fund, day, -9.0, *[None] * 4) for fund, day in (("A", apr), ("B", feb), (None, feb))],
+    ]
+    outliers = table(spark, OUTLIERS, [(*row[:3], 1.0) for row in expected])
+    found = attribute_outliers(outliers, lots)
+    assert_rows(found.select("fund", "trade_date", "pct", *found.columns[5:]), expected)
+    assert_rows(attribute_outliers(outliers, lots.limit(0)).select("movers"), [(None,)] * 8)
+    assert_rows(attribute_outliers(outliers.limit(0), lots), [])
+
+
+def test_lots_are_shuffled_once_and_into_tasks_sized_by_rows(spark, monkeypatch):
+    stored, tasks = [], spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(combined, "lookup", lambda rows: stored.append(rows) or joins.lookup(rows))
+    outliers = table(spark, OUTLIERS, [("A", date(2024, 2, 1), 9.0, 1.0)])
+    attribute_outliers(outliers, table(spark, LOTS, [(1, "A", date(2024, 1, 31), 5.0)] * tasks))
+    plan = explained(stored[-1], "simple").splitlines()
+    shuffles = [line for line in plan if "Exchange" in line and "client_id" in line]
+    assert len(shuffles) == 1 and f", {tasks})" in shuffles[0]
+
+
 def test_revisions_when_lines_arrive_in_any_order(spark, tmp_path, set_conf):
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
     chance, minute = random.Random(1), timedelta(minutes=1)
