@@ -9,9 +9,11 @@ from statistics import stdev
 from fundtide.plans import daily_report
 from fundtide.plans.daily_report import run_daily_report
 from fundtide.queries import cleaning, inputs, reports
+from fundtide.sinks.report import Report
 from tests import plain_workbooks
 from tests.building import HEADERS, business_day, workbook, write_folder
 from tests.comparing import assert_rows
+from tests.test_scale import explained
 
 
 def exported(report, name):
@@ -95,6 +97,20 @@ def test_unknown_columns_beyond_a_spreadsheets_width_are_listed(spark, tmp_path,
     assert tables["consolidate_daily"].first()[9:] == ("1", "x=1; y=2")
 
 
+def test_the_sorted_pair_tables_neither_reread_nor_shuffle_the_matrix(spark, data_dir, monkeypatch):
+    built, original = {}, Report.write
+
+    def recording(self, name, rows):
+        built[name] = rows
+        return original(self, name, rows)
+
+    monkeypatch.setattr(Report, "write", recording)
+    reports.daily_report_filtered(spark, data_dir)
+    for name in ("correlation_pairs", "top_correlations"):
+        plan = explained(built[name], "simple")
+        assert "Exchange" not in plan and "FileScan" not in plan
+
+
 def test_the_cells_of_the_landed_workbooks(spark, data_dir):
     expected = [
         (name, row, place, headers.get(place))
